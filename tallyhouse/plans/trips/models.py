@@ -1,0 +1,78 @@
+"""Learn the partners' tariffs and how long their deliveries take."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.measures import finite, or_zero
+from tallyhouse.functions.times import hour_of_day
+from tallyhouse.operators.evaluation import regression_quality
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.learning import HOLDOUT_START, ModelOutputs, fit_line, is_from, one_hot
+from tallyhouse.plans.trips.job import completed
+from tallyhouse.sources.scratch import materialize
+
+# An unexplained share of the fares' variance below this is rounding noise: the line fits exactly.
+_EXACT_FIT = 1e-14
+# The distances, in km, at which the growth of the duration with the distance may change.
+_DISTANCE_BENDS = (2, 5, 12, 30)
+# A partner with this many trips is given half of the speed difference that they show.
+_PARTNER_PRIOR_TRIPS = 5
+
+
+def fit_tariffs(trips: DataFrame) -> DataFrame:
+    """Fit each partner's ``base_fare`` and ``fare_per_km`` by least squares, all in one aggregation.
+
+    ``fare_rmse`` is the error of that line. All three are null for a partner with only one distance.
+    """
+    fare, km = F.col("fare_amount"), F.col("distance_km")
+    spread = F.regr_syy(fare, km)
+    unexplained = spread - F.regr_slope(fare, km) * F.regr_sxy(fare, km)
+    tariff = {
+        "base_fare": F.regr_intercept(fare, km),
+        "fare_per_km": F.regr_slope(fare, km),
+        "fare_rmse": F.when(unexplained > spread * _EXACT_FIT, F.sqrt(unexplained / F.count("*"))).otherwise(0.0),
+    }
+    has_line = F.min(km) < F.max(km)
+    return (
+        completed(trips)
+        .where(F.isnotnull("partner") & (km > 0) & (fare > 0))
+        .groupBy("partner")
+        .agg(F.count("*").alias("trip_count"), *(F.when(has_line, value).alias(name) for name, value in tariff.items()))
+    )
+
+
+def predict_durations(trips: DataFrame, holdout_start: date = HOLDOUT_START) -> ModelOutputs:
+    """Give each completed trip with metrics its ``predicted_hours``, from what is known at dispatch.
+
+    A regression learns the logarithm of the duration from the distance and the hour of dispatch, and each
+    partner adds the median of its errors. Logarithm and median keep rare breakdowns from lengthening every
+    promise. Only trips that were dispatched before the holdout are learned from.
+    """
+    examples = (
+        completed(trips)
+        .where((F.col("distance_km") > 0) & (F.col("trip_hours") > 0))
+        .select(
+            "trip_id",
+            "partner",
+            "trip_hours",
+            is_from("dispatch_ts", holdout_start).alias("is_holdout"),
+            or_zero(finite(F.log1p("distance_km"))).alias("log_km"),
+            hour_of_day("dispatch_ts").alias("hour"),
+        )
+    )
+    training = examples.where(~F.col("is_holdout"))
+    beyond_bends = [F.greatest(F.col("log_km") - F.log1p(F.lit(km)), F.lit(0.0)) for km in _DISTANCE_BENDS]
+    log_hours = fit_line(training, [F.col("log_km"), *beyond_bends, *one_hot("hour", range(24))], F.log("trip_hours"))
+
+    trust = F.count("*") / (F.count("*") + _PARTNER_PRIOR_TRIPS)
+    median_error = F.percentile_approx(F.log("trip_hours") - log_hours, 0.5)
+    shifts = materialize(training.groupBy("partner").agg((median_error * trust).alias("shift")))
+
+    scores = lookup_join(examples, shifts, "partner", "left").select(
+        "trip_id", "trip_hours", "is_holdout", F.exp(log_hours + or_zero("shift")).alias("predicted_hours")
+    )
+    mean_duration = training.agg(F.avg("trip_hours")).scalar()
+    quality = regression_quality(scores.where("is_holdout"), "trip_hours", "predicted_hours", baseline=mean_duration)
+    return ModelOutputs(scores, quality)
