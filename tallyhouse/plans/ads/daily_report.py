@@ -20,6 +20,7 @@ from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
+from tallyhouse.sources.tables import read_table
 
 _INDEX_SCHEMA = "report_date date, revision string"
 _REPORT_SCHEMA = f"campaign_id bigint, impression_count bigint, total_spend double, click_count bigint, {_INDEX_SCHEMA}"
@@ -51,8 +52,17 @@ def refresh_days(impressions: DataFrame, folder: str, days: Sequence[date | None
     index.replace(others.union(refreshed.select("day", revision)))
 
 
+def update_report(spark: SparkSession, data_dir: str, folder: str, days: Sequence[date] = ()) -> None:
+    """Recompute the given days of the daily campaign report from the raw tables, or all days if none is given."""
+    impressions = read_table(spark, data_dir, "ad_impressions")
+    if days:
+        refresh_days(impressions, folder, days)
+    else:
+        write_report(impressions, folder)
+
+
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The report in a folder. Superseded revisions are skipped without opening their files."""
+    """The daily campaign report in a folder. Superseded revisions are skipped without opening their files."""
     partition = F.concat_ws("/", "report_date", "revision")
     one_per_day = [row[0] for row in _index(spark, folder).read().select(partition).collect()]
     stored = spark.read.schema(_REPORT_SCHEMA).parquet(f"{folder}/days").where(partition.isin(one_per_day))

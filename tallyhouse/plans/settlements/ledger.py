@@ -17,16 +17,6 @@ LEDGER_SCHEMA = table_schema("settlements", SETTLEMENT_TYPES)
 _ID, *_DETAILS = LEDGER_SCHEMA.names
 
 
-def ledger_table(spark: SparkSession, folder: str) -> StoredTable:
-    """The ledger in a folder: one row per settlement id."""
-    return StoredTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, merge=current_states)
-
-
-def rejects_table(spark: SparkSession, folder: str) -> StoredTable:
-    """The delivered rows that had no settlement id, each once however often it was sent."""
-    return StoredTable(spark, f"{folder}/rejects", LEDGER_SCHEMA, merge=lambda rows: rows.distinct())
-
-
 def apply_delivery(delivery: DataFrame, folder: str) -> None:
     """Merge raw or typed settlement rows into the ledger in a folder, and set aside those without an id.
 
@@ -36,7 +26,7 @@ def apply_delivery(delivery: DataFrame, folder: str) -> None:
     rows = convert(delivery, SETTLEMENT_TYPES).select(*LEDGER_SCHEMA.names)
     ledger = ledger_table(spark, folder)
     ledger.add(rows_of(state_changes(ledger, rows), "after"))
-    rejects_table(spark, folder).add(rows.where(F.isnull(_ID)))
+    _rejects_table(spark, folder).add(rows.where(F.isnull(_ID)))
 
 
 def update_ledger(spark: SparkSession, delivery: CsvSource, folder: str) -> None:
@@ -44,6 +34,25 @@ def update_ledger(spark: SparkSession, delivery: CsvSource, folder: str) -> None
     apply_delivery(load_settlements(spark, delivery), folder)
 
 
+def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger in a folder: the current row of every settlement."""
+    return ledger_table(spark, folder).read()
+
+
+def read_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered rows that had no settlement id, each once however often it was sent."""
+    return _rejects_table(spark, folder).read()
+
+
+def ledger_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The table that holds the ledger in a folder."""
+    return StoredTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, merge=current_states)
+
+
+def _rejects_table(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/rejects", LEDGER_SCHEMA, merge=lambda rows: rows.distinct())
+
+
 def current_states(settlements: DataFrame) -> DataFrame:
     """Each settlement's current row."""
     return rows_of(_newest(settlements), "state")

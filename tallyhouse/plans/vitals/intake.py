@@ -1,34 +1,42 @@
 """Load monitor exports without hiding faults: rows with unreadable values go to a quarantine."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.conversion import convert
 from tallyhouse.operators.quality import unreadable_columns
 from tallyhouse.plans.vitals.job import READING_TYPES, define_observation_schema
-from tallyhouse.sources.csv import CsvSource, read_csv_text
+from tallyhouse.sources.csv import CsvSource, read_csv
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import table_schema
 
 
-def accepted_table(spark: SparkSession, folder: str) -> StoredTable:
-    """The typed readings of the last load into a folder."""
-    return StoredTable(spark, f"{folder}/accepted", table_schema("vital_observations", READING_TYPES))
-
-
-def quarantine_table(spark: SparkSession, folder: str) -> StoredTable:
-    """The faulty rows of the last load into a folder, as the text that arrived, with their ``bad_columns``."""
-    return StoredTable(spark, f"{folder}/quarantine", table_schema("vital_observations", {"bad_columns": "string"}))
-
-
 def load_with_quarantine(spark: SparkSession, observations: CsvSource, folder: str) -> None:
     """Divide the rows of a monitor CSV between a typed table and a quarantine.
 
     A row is quarantined if its time or a measurement is there but unreadable; missing and implausible
     values are accepted. Each load takes the place of the one before, so repeating it changes nothing.
     """
-    arrived = read_csv_text(spark, observations, define_observation_schema().names)
+    arrived = read_csv(spark, observations, schema=define_observation_schema())
     checked = arrived.withColumn("bad_columns", unreadable_columns(arrived, READING_TYPES))
     is_sound = F.col("bad_columns") == ""
-    accepted_table(spark, folder).replace(convert(checked.where(is_sound).drop("bad_columns"), READING_TYPES))
-    quarantine_table(spark, folder).replace(checked.where(~is_sound))
+    _accepted(spark, folder).replace(convert(checked.where(is_sound).drop("bad_columns"), READING_TYPES))
+    _quarantine(spark, folder).replace(checked.where(~is_sound))
+
+
+def read_accepted(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed readings of the last monitor load into a folder."""
+    return _accepted(spark, folder).read()
+
+
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The faulty rows of the last monitor load into a folder, as they arrived, with their ``bad_columns``."""
+    return _quarantine(spark, folder).read()
+
+
+def _accepted(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/accepted", table_schema("vital_observations", READING_TYPES))
+
+
+def _quarantine(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/quarantine", table_schema("vital_observations", {"bad_columns": "string"}))

@@ -110,6 +110,9 @@ TABLES = {
     },
 }
 
+# How many files a stream takes into one batch at most, unless the caller says otherwise.
+FILES_PER_BATCH = 1_000
+
 _SPARK_TYPES = {
     kind.simpleString(): kind for kind in (StringType(), IntegerType(), LongType(), DoubleType(), TimestampType())
 }
@@ -126,6 +129,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(table_schema(name)).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, inbox: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
+def stream_table(spark: SparkSession, inbox: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read rows of a raw table as a stream, from a folder in which Parquet files keep arriving."""
     return spark.readStream.schema(table_schema(name)).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)

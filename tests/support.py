@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.literal import literal_rows
@@ -120,6 +121,23 @@ def assert_matches_sql(spark: SparkSession, query: Callable, data_dir: str) -> N
         assert_same_rows(result, expected.fetchall())
 
 
+def exact_auc(rows: Sequence[tuple[bool, float]]) -> float:
+    """The area under the ROC curve of labels with their scores, from all pairs of a positive and a negative."""
+    positives, negatives = (np.array([score for label, score in rows if label == kind]) for kind in (True, False))
+    return float((np.sign(positives[:, None] - negatives).mean() + 1) / 2)
+
+
+def exact_page_rank(edges: Sequence[tuple]) -> dict:
+    """The PageRank of ``(source, target, weight)`` edges with damping 0.85, by solving its equations."""
+    place = {node: i for i, node in enumerate({node for edge in edges for node in edge[:2]})}
+    flow = np.zeros((len(place), len(place)))
+    for source, target, weight in edges:
+        flow[place[target], place[source]] += weight
+    flow[:, flow.sum(axis=0) == 0] = 1
+    ranks = np.linalg.solve(np.eye(len(place)) - 0.85 * flow / flow.sum(axis=0), np.full(len(place), 0.15 / len(place)))
+    return dict(zip(place, ranks))
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a frame, and return the physical plan that it ended up with."""
     frame.collect()
