@@ -7,12 +7,14 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.literal import literal_rows
+from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import TABLES, table_schema
 
 # Settings under which small tables take the paths of large ones: no broadcasts, and many slices. The time
@@ -43,6 +45,20 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_write(after: int) -> Iterator[None]:
+    """Let so many writes to stored tables succeed, and all later ones fail."""
+    write, allowed = StoredTable._write, iter(range(after))
+
+    def write_or_fail(*arguments) -> None:
+        if next(allowed, None) is None:
+            raise OSError("storage is down")
+        write(*arguments)
+
+    with mock.patch.object(StoredTable, "_write", write_or_fail):
+        yield
+
+
 def raw_table(spark: SparkSession, name: str, columns: str, rows: Iterable[Sequence], **constants) -> DataFrame:
     """A raw table from tuples for the space-separated columns. Other columns are constants or null."""
     records = [constants | dict(zip(columns.split(), row, strict=True)) for row in rows]
@@ -111,6 +127,12 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query over the tables in a folder."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(spark: SparkSession, query: Callable, data_dir: str) -> None:
     """Compare a query's column names, types and rows with those of its SQL."""
     result = query(spark, data_dir)
