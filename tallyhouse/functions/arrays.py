@@ -1,0 +1,18 @@
+"""Search sorted arrays."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import ColumnOrName, as_column
+
+
+def count_smaller(array: ColumnOrName, value: ColumnOrName, at_most: int) -> Column:
+    """How many elements of a sorted array are smaller than a value, by binary search; 0 if either is null.
+
+    The search has enough steps for ``at_most`` elements, and doesn't count those beyond its reach.
+    """
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(array, below + step - 1) < as_column(value), below + step).otherwise(below)
+
+    return F.aggregate(F.lit([2**level for level in reversed(range(at_most.bit_length()))]), F.lit(0), advance)

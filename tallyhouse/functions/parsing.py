@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
 
+# A whole number, perhaps signed and padded with spaces.
+INTEGER = r" *[+-]?\d+ *"
+
 # The parts of an ISO 8601 date-time.
-_DATE = r"\d{4}-\d{2}-\d{2}"
-_HOUR_AND_MINUTE = r"[ T]\d{2}:\d{2}"
-_SECOND = r":\d{2}(?:\.\d+)?"
-_OFFSET = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
+_DATE = r"\d\d\d\d-\d\d-\d\d"
+_HOUR_AND_MINUTE = r"[ T]\d\d:\d\d"
+_SECOND = r":\d\d(?:\.\d+)?"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def has_shape(text: ColumnOrName, pattern: str) -> Column:
@@ -27,27 +30,31 @@ def parse_timestamp(text: ColumnOrName) -> Column:
     text = F.trim(as_column(text))
     to_the_minute = _DATE + _HOUR_AND_MINUTE
     with_seconds_and_zone = (
-        F.when(has_shape(text, to_the_minute + _SECOND), F.concat(text, F.lit("Z")))
+        F.when(has_shape(text, to_the_minute + _SECOND), _in_utc(text))
         .when(has_shape(text, to_the_minute + _SECOND + _OFFSET), text)
         .when(has_shape(text, _DATE), F.concat(text, F.lit("T00:00:00Z")))
         .when(has_shape(text, to_the_minute), F.concat(text, F.lit(":00Z")))
         .when(has_shape(text, to_the_minute + _OFFSET), F.regexp_replace(text, to_the_minute, "$0:00"))
     )
-    return with_seconds_and_zone.try_cast("timestamp")
+    return F.try_to_timestamp(with_seconds_and_zone)
 
 
 def parse_exact_timestamp(text: ColumnOrName) -> Column:
     """Read a UTC time written exactly as ``yyyy-MM-dd HH:mm:ss``."""
     text = as_column(text)
-    is_exact = has_shape(text, _DATE + r" \d{2}:\d{2}:\d{2}")
-    return F.when(is_exact, F.concat(text, F.lit("Z"))).try_cast("timestamp")
+    return F.try_to_timestamp(F.when(has_shape(text, _DATE + r" \d\d:\d\d:\d\d"), _in_utc(text)))
+
+
+def _in_utc(zoneless: Column) -> Column:
+    """Text that a cast reads as UTC. The choice is made once per query, and spares a zone lookup per row."""
+    return F.when(F.current_timezone().isin("UTC", "Etc/UTC"), zoneless).otherwise(F.concat(zoneless, F.lit("Z")))
 
 
 def parse_date(text: ColumnOrName) -> Column:
     """Read ``yyyy-MM-dd``, ignoring outer spaces."""
-    return F.when(has_shape(text, f" *{_DATE} *"), as_column(text)).try_cast("date")
+    return F.try_to_date(F.when(has_shape(text, f" *{_DATE} *"), as_column(text)))
 
 
 def parse_integer(text: ColumnOrName, integer_type: str = "int") -> Column:
     """Read digits with an optional sign, ignoring outer spaces. ``98.0`` and overflows are unreadable."""
-    return F.when(has_shape(text, r" *[+-]?\d+ *"), as_column(text)).try_cast(integer_type)
+    return F.when(has_shape(text, INTEGER), as_column(text)).try_cast(integer_type)

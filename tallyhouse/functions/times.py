@@ -19,7 +19,8 @@ def elapsed(start: ColumnOrName, end: ColumnOrName, unit: int, *, null_as_zero:
     seconds = F.unix_seconds(end) - F.unix_seconds(start)
     if null_as_zero:
         return F.greatest(seconds, F.lit(0)) / unit
-    return F.when(seconds < 0, 0).otherwise(seconds) / unit
+    # Unlike `greatest` this keeps null, and unlike `when` it lets Spark parse times that are text only once.
+    return (seconds + F.abs(seconds)) / (2 * unit)
 
 
 def utc_date(time: ColumnOrName) -> Column:

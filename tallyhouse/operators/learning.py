@@ -1,9 +1,12 @@
 """Fit models with Spark's MLlib and get them back as column expressions.
 
-A model that is an expression scores rows inside generated code, on tables and streams alike.
+Large tables are first merged into weighted cells, so that the iterations of a fit don't pass over their rows. A
+model that is an expression then scores the rows inside generated code, on tables and streams alike.
 """
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.functions.times import midnight
+from tallyhouse.sources.scratch import cached
 
 # Models learn from the time before this day and are judged on the time from it, unless another is given.
 HOLDOUT_START = date(2025, 11, 1)
@@ -24,6 +28,8 @@ _RIDGE = 1e-5
 # Coefficients are rounded, so that the order in which tasks finish doesn't show in the scores.
 _DECIMALS = 6
 _SEED = 1
+# With fewer examples than this, starting a task takes longer than its share of an iteration.
+_EXAMPLES_PER_TASK = 20_000
 
 
 class ModelOutputs(NamedTuple):
@@ -48,49 +54,63 @@ def probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def fit_line(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """Fit a label to non-null features by least squares, in one pass; return the prediction, 0 without rows."""
-    examples = _examples(training, features, label, F.lit(1))
-    return _fit(examples, features, "gaussian")
+def to_cells(rows: DataFrame, steps: Mapping[str, float], label: Column | None = None) -> DataFrame:
+    """Merge the rows whose named columns agree when rounded to multiples of their steps.
 
-
-def fit_log_odds(training: DataFrame, features: Sequence[Column], label: Column, weight: Column | None = None) -> Column:
-    """Fit a logistic regression on non-null features; return the predicted log odds, 0 without rows.
-
-    The label is a boolean, or the share of positive cases among the ``weight`` cases that a row stands for.
+    A cell has those columns, the number of its rows as ``weight``, and their mean ``label`` if there is one. The
+    number of cells depends on the range of the columns, not on the number of rows.
     """
-    examples = _examples(training, features, label, F.lit(1) if weight is None else weight).persist()
-    try:
-        return _fit(examples, features, "binomial")
-    finally:
-        examples.unpersist()
+    cells = rows.groupBy(*((F.rint(F.col(name) / step) * step).alias(name) for name, step in steps.items()))
+    labels = [] if label is None else [F.avg(label.cast("double")).alias("label")]
+    return cells.agg(F.count("*").alias("weight"), *labels)
 
 
-def _examples(training: DataFrame, features: Sequence[Column], label: Column, weight: Column) -> DataFrame:
-    return training.select(_vector(features), label.cast("double").alias("label"), weight.cast("double").alias("weight"))
+def fit_line(training: DataFrame, features: Sequence[Column], label: Column, weight: Column | None = None) -> Column:
+    """Fit a label to non-null features by weighted least squares; return the prediction, 0 without rows."""
+    return _fit(training, features, label, weight, "gaussian")
 
 
-def _vector(features: Sequence[Column]) -> Column:
-    return array_to_vector(F.array(*features).cast("array<double>")).alias("features")
-
+def fit_log_odds(
+    training: DataFrame, features: Sequence[Column], label: Column, weight: Column | None = None
+) -> Column:
+    """Fit a logistic regression on non-null features; return the predicted log odds, 0 without rows.
 
-def _fit(examples: DataFrame, features: Sequence[Column], family: str) -> Column:
-    if examples.isEmpty():
-        return F.lit(0.0)
-    model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3).fit(examples)
-    terms = (feature * round(float(weight), _DECIMALS) for feature, weight in zip(features, model.coefficients))
-    return sum(terms, F.lit(round(model.intercept, _DECIMALS)))
+    The label is a boolean, or the share of positive cases among the ``weight`` cases that a row stands for.
+    """
+    return _fit(training, features, label, weight, "binomial")
 
 
-def fit_clusters(frame: DataFrame, point: Sequence[Column], clusters: int) -> Column:
-    """Cluster the rows' points by k-means, and return the number of the centre nearest to a row.
+def fit_clusters(frame: DataFrame, point: Sequence[Column], clusters: int, weight: Column | None = None) -> Column:
+    """Cluster the rows' points by weighted k-means, and return the number of the centre nearest to a row.
 
     Centres are numbered from 0 in the order of their coordinates. Few distinct points give fewer clusters.
     """
-    if frame.isEmpty():
-        return F.lit(0)
-    model = KMeans(k=clusters, seed=_SEED, tol=1e-2, maxIter=50).fit(frame.select(_vector(point)))
+    with _examples(frame, point, weight) as examples:
+        if examples is None:
+            return F.lit(0)
+        model = KMeans(k=clusters, weightCol="weight", seed=_SEED, tol=1e-2, maxIter=50).fit(examples)
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     distances = [sum((value - at) ** 2 for value, at in zip(point, centre)) for centre in centres]
     choices = (F.struct(distance.alias("distance"), F.lit(i).alias("number")) for i, distance in enumerate(distances))
     return F.array_min(F.array(*choices))["number"]
+
+
+def _fit(training: DataFrame, features: Sequence[Column], label: Column, weight: Column | None, family: str) -> Column:
+    with _examples(training, features, weight, label.cast("double").alias("label")) as examples:
+        if examples is None:
+            return F.lit(0.0)
+        model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3).fit(examples)
+    terms = (feature * round(float(factor), _DECIMALS) for feature, factor in zip(features, model.coefficients))
+    return sum(terms, F.lit(round(model.intercept, _DECIMALS)))
+
+
+@contextmanager
+def _examples(
+    rows: DataFrame, features: Sequence[Column], weight: Column | None, *others: Column
+) -> Iterator[DataFrame | None]:
+    """The rows as MLlib takes them, cached and in no more tasks than they are worth; ``None`` without rows."""
+    vector = array_to_vector(F.array(*features).cast("array<double>")).alias("features")
+    weight = (F.lit(1) if weight is None else weight).cast("double").alias("weight")
+    with cached(rows.select(vector, weight, *others)) as examples:
+        count = examples.count()
+        yield examples.coalesce(math.ceil(count / _EXAMPLES_PER_TASK)) if count else None

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import as_column
 from tallyhouse.functions.measures import first_match, or_zero
-from tallyhouse.functions.parsing import has_shape, parse_date, parse_integer, parse_timestamp
+from tallyhouse.functions.parsing import INTEGER, has_shape, parse_date, parse_timestamp
 from tallyhouse.operators.conversion import converted
 
 # The types that text can be inferred to have, narrowest first, each with its bit in a set of types.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16}
 _NUMBER = r" *(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|[+-]?Infinity) *"
+_BEGINS_WITH_YEAR = r"\A *\d{4}-"
 
 
 def infer_column_types(text_rows: DataFrame) -> DataFrame:
@@ -43,22 +44,21 @@ def infer_column_types(text_rows: DataFrame) -> DataFrame:
 
 def _fitting_types(text: Column) -> Column:
     """The set of types that can hold a text's value, as bits; null for null."""
-    is_small = parse_integer(text, "bigint").try_cast("int").isNotNull()
-    as_number = first_match(
-        {
-            _bits("int", "bigint", "double"): is_small,
-            _bits("bigint", "double"): parse_integer(text, "bigint").isNotNull(),
-        },
-        _bits("double"),
-    )
-    as_time = first_match(
-        {
-            _bits("date", "timestamp"): parse_date(text).isNotNull(),
-            _bits("timestamp"): parse_timestamp(text).isNotNull(),
-        },
-        _bits(),
+    integer = text.try_cast("bigint")
+    as_integer = {
+        _bits("int", "bigint", "double"): integer.between(-(2**31), 2**31 - 1),
+        _bits("bigint", "double"): integer.isNotNull(),
+    }
+    as_time = {
+        _bits("date", "timestamp"): parse_date(text).isNotNull(),
+        _bits("timestamp"): parse_timestamp(text).isNotNull(),
+    }
+    return (
+        F.when(has_shape(text, INTEGER), first_match(as_integer, _bits("double")))
+        .when(has_shape(text, _NUMBER), _bits("double"))
+        .when(text.rlike(_BEGINS_WITH_YEAR), first_match(as_time, _bits()))
+        .when(text.isNotNull(), _bits())
     )
-    return F.when(has_shape(text, _NUMBER), as_number).when(text.contains("-"), as_time).when(text.isNotNull(), _bits())
 
 
 def _bits(*types: str) -> int:

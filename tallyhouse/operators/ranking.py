@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
-from tallyhouse.functions.measures import or_zero
-from tallyhouse.operators.slices import Slices
+from tallyhouse.operators.slices import SUM, Running, run_in_slices
 
 
 def top_n(frame: DataFrame, n: int, by: ColumnOrName, ties: Sequence[str]) -> DataFrame:
@@ -58,39 +57,14 @@ def rank(
     """Add each row's exact rank in its group, or in the whole table, as the column ``name``.
 
     The greatest value has rank 1 and null comes last; ``ascending`` reverses that. Equal values share a
-    rank and leave a gap after them, unless ``dense``. The ranking runs at once; see ``Slices``.
+    rank and leave a gap after them, unless ``dense``. The frame is computed at once; see ``run_in_slices``.
     """
-    slices = Slices(within, [F.col(by).asc_nulls_first() if ascending else F.col(by).desc_nulls_last()])
-    rows = slices.cut(frame, {"_local": (F.dense_rank() if dense else F.rank()).over(slices.inside)})
-    summaries = slices.summarise(
-        rows,
-        {
-            "_places": F.max("_local") if dense else F.count("*"),
-            "_last_local": F.max("_local"),
-            "_first": F.min_by(by, "_local"),
-            "_last": F.max_by(by, "_local"),
-        },
-    )
-    # A run of equal values may go on from one slice into the next.
-    goes_on = (F.row_number().over(slices.across) > 1) & F.lag("_last").over(slices.across).eqNullSafe(F.col("_first"))
-    earlier = slices.across.rowsBetween(Window.unboundedPreceding, -1)
-    summaries = summaries.withColumns({"_goes_on": goes_on, "_taken": or_zero(F.sum("_places").over(earlier))})
-
     if dense:
-        # A value that goes on was counted in both slices.
-        offset = F.col("_taken") - F.count_if("_goes_on").over(slices.across)
-        opening_rank = offset + 1
+        inside, places = F.dense_rank(), F.count_distinct(by) + F.max(F.isnull(by).cast("int"))
     else:
-        # A value that goes on keeps the rank it got in the slice where it began.
-        offset = F.col("_taken")
-        last_begins_here = ~F.col("_goes_on") | (F.col("_last_local") > 1)
-        inherited = F.max(F.when(last_begins_here, offset + F.col("_last_local"))).over(earlier)
-        opening_rank = F.when(F.col("_goes_on"), inherited).otherwise(offset + 1)
-
-    rows = slices.carry_over(rows, summaries, {"_offset": offset, "_opening_rank": opening_rank})
-    shifted = F.when(F.col("_local") == 1, F.col("_opening_rank")).otherwise(F.col("_offset") + F.col("_local"))
-    ranks = F.coalesce(shifted, "_local").cast(rank_type)
-    return rows.withColumn(name, ranks).drop("_local", "_offset", "_opening_rank")
+        inside, places = F.rank(), F.count("*")
+    ranked = run_in_slices(frame, within, by, {name: Running(inside.over, places, SUM, descending=not ascending)})
+    return ranked.withColumn(name, F.col(name).cast(rank_type))
 
 
 def sorted_values(frame: DataFrame, column: str, position: str | None = None) -> DataFrame:

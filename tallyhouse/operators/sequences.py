@@ -3,49 +3,47 @@
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName
-from tallyhouse.functions.measures import or_zero
+from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.slices import Slices
+from tallyhouse.operators.slices import MAX, MIN, SUM, Fold, Running, run_in_slices
 
+# The position, in microseconds, of rows without a time: before every timestamp.
+_UNTIMED = -(2**62)
 
-def accumulate_before(
-    frame: DataFrame,
-    within: Sequence[str],
-    order: Sequence[str],
-    *,
-    sums: Mapping[str, Column] | None = None,
-    maxima: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Add sums and maxima over the rows that come before each row in its group.
 
-    The mappings name the new columns and give the values to accumulate; nulls are skipped. With nothing
-    before a row, a sum is 0 and a maximum null. Rows that are equal in ``order`` follow one another in no
-    particular order. The work runs at once; see ``Slices``.
+def accumulate(frame: DataFrame, within: Sequence[str], time: str, computations: Mapping[str, Running]) -> DataFrame:
+    """Add named columns made with ``sum_before``, ``max_before`` and ``min_after``, all from one shuffle.
+
+    They cover the rows of the same group whose timestamp is strictly earlier or later, so rows at the same time
+    never count for each other. A null time is the earliest. The frame is computed at once; see ``run_in_slices``.
     """
-    sums, maxima = sums or {}, maxima or {}
-    folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
-    own = {name: f"_own_{name}" for name in folds}
-    earlier = {name: f"_earlier_{name}" for name in folds}
-
-    slices = Slices(within, [F.col(name) for name in order])
-    rows_before = slices.inside.rowsBetween(Window.unboundedPreceding, -1)
-    slices_before = slices.across.rowsBetween(Window.unboundedPreceding, -1)
-    rows = slices.cut(
-        frame.withColumns({own[name]: value for name, value in {**sums, **maxima}.items()}),
-        {name: fold(own[name]).over(rows_before) for name, fold in folds.items()},
-    )
-    summaries = slices.summarise(rows, {name: fold(own[name]) for name, fold in folds.items()})
-    carried = {earlier[name]: fold(name).over(slices_before) for name, fold in folds.items()}
-    return (
-        slices.carry_over(rows, summaries, carried)
-        .withColumns({name: or_zero(earlier[name]) + or_zero(name) for name in sums})
-        .withColumns({name: F.greatest(earlier[name], name) for name in maxima})
-        .drop(*own.values(), *earlier.values())
-    )
+    positioned = frame.withColumn("_position", F.coalesce(F.unix_micros(time), F.lit(_UNTIMED)))
+    return run_in_slices(positioned, within, "_position", computations).drop("_position")
+
+
+def sum_before(value: ColumnOrName) -> Running:
+    """The sum of a value over the earlier rows; 0 if none has one."""
+    return _over_others(as_column(value), SUM, descending=False)
+
+
+def max_before(value: ColumnOrName) -> Running:
+    """The greatest value among the earlier rows; null if none has one."""
+    return _over_others(as_column(value), MAX, descending=False)
+
+
+def min_after(value: ColumnOrName) -> Running:
+    """The least value among the later rows; null if none has one."""
+    return _over_others(as_column(value), MIN, descending=True)
+
+
+def _over_others(value: Column, fold: Fold, descending: bool) -> Running:
+    def inside(window: WindowSpec) -> Column:
+        return fold.over_rows(value).over(window.rangeBetween(Window.unboundedPreceding, -1))
+
+    return Running(inside, fold.over_rows(value), fold, descending)
 
 
 def flag_events_within(

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.arrays import count_smaller
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
@@ -49,8 +50,7 @@ def add_standing(frame: DataFrame, value: str, group: str, name: str, error: flo
     """
     if not 1 / PERCENTILE_ACCURACY < error < 1:
         raise ValueError(f"error must lie between {1 / PERCENTILE_ACCURACY} and 1")
-    depth = math.ceil(-math.log2(error - 1 / PERCENTILE_ACCURACY))
-    rungs = 2**depth
+    rungs = 2 ** math.ceil(-math.log2(error - 1 / PERCENTILE_ACCURACY))
     fractions = F.expr(f"array({', '.join(f'{rung / rungs}D' for rung in range(1, rungs))})")
 
     keyed = frame.withColumn("_group", F.struct(group))
@@ -58,10 +58,5 @@ def add_standing(frame: DataFrame, value: str, group: str, name: str, error: flo
     ladders = materialize(
         keyed.groupBy("_group").agg(F.percentile_approx(value, fractions, PERCENTILE_ACCURACY).alias("_ladder"))
     )
-    rows = lookup_join(keyed, ladders, "_group").withColumn("_below", F.lit(0))
-    for level in reversed(range(depth)):
-        higher = F.col("_below") + 2**level
-        rows = rows.withColumn(
-            "_below", F.when(F.get("_ladder", higher - 1) < F.col(value), higher).otherwise(F.col("_below"))
-        )
-    return rows.select(*frame.columns, F.when(F.col(value).isNotNull(), F.col("_below") / rungs).alias(name))
+    standing = F.when(F.isnotnull(value), count_smaller("_ladder", value, at_most=rungs - 1) / rungs)
+    return lookup_join(keyed, ladders, "_group").select(*frame.columns, standing.alias(name))

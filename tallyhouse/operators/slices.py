@@ -1,71 +1,126 @@
-"""The common ground of ordered computations that never put a whole group into one task.
+"""Window computations that never put a large group into one task.
 
-A plain window sorts each group in a single task. Here the rows are cut into *slices* instead: ranges of
-about equal size in the order of group and sort key. A large group spans many slices and many small groups
-share one. The window runs within each slice; then a summary of each slice tells the later slices of the
-same group what came before them.
+A plain window sorts each group in a single task. Here a random draw of the rows serves as *borders*, which cut
+each group's range of values into *slices*: a large group into many, and most small ones not at all. The window
+runs within each slice, and a summary of each slice tells the later slices of its group what came before them.
+The draw only divides the work; every row is computed exactly, and shuffled once.
+
+The rows that equal a border form a slice of their own. None of them comes before another, so they are dealt out
+over all tasks. A frequent value is all but sure to be drawn, so not even a mass of copies fills a task.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.functions.arrays import count_smaller
+from tallyhouse.functions.measures import or_zero
+from tallyhouse.session import fits_one_partition, shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
-_SLICE = "_slice"
-_ONE_GROUP = "_one_group"
+# Slices differ in size by chance; with this many to a partition, the differences even out.
+_BORDERS_PER_PARTITION = 32
+
+_ONE_GROUP, _SLICE, _SALT = "_one_group", "_slice", "_salt"
+
+
+class Fold(NamedTuple):
+    """How partial results combine: as an aggregate over rows, and as a function of two values that may be null."""
+
+    over_rows: Callable[[Column], Column]
+    of_pair: Callable[[Column, Column], Column]
+
 
+SUM = Fold(F.sum, lambda one, other: or_zero(one) + or_zero(other))
+MAX = Fold(F.max, F.greatest)
+MIN = Fold(F.min, F.least)
 
-class Slices:
-    """Rows in the order of ``within`` and ``order``, cut into slices. Without ``within`` all form one group.
 
-    ``inside`` is the window over a group's rows in one slice, and ``across`` the window over a group's
-    summaries, of which there is one per slice.
+class Running(NamedTuple):
+    """A computation along a group's ordered rows, in the parts that let it run slice by slice.
+
+    ``inside`` computes it over the window of one slice, and ``summary`` aggregates what a slice adds to the rows
+    of later slices. Rows with equal values must not affect each other.
     """
 
-    def __init__(self, within: Sequence[str], order: Sequence[Column]) -> None:
-        self._groups = list(within) or [_ONE_GROUP]
-        self._order = list(order)
-        self.inside = Window.partitionBy(_SLICE, *self._groups).orderBy(*order)
-        self.across = Window.partitionBy(*self._groups).orderBy(_SLICE)
+    inside: Callable[[WindowSpec], Column]
+    summary: Column
+    fold: Fold
+    descending: bool = False
 
-    def cut(self, frame: DataFrame, windowed: Mapping[str, Column]) -> DataFrame:
-        """Slice the rows and add columns that are computed over ``inside``.
+    def window(self, parts: Sequence[str], by: str) -> WindowSpec:
+        """Each part's rows in this computation's direction, null being least.
 
-        The borders are drawn from a sample and would differ in a second run, so the result is written once
-        for both the summaries and the final pass to read. Ties are parted by the input partition they come
-        from, so that not even one frequent value fills a slice beyond its share.
-        """
-        sliced = (
-            frame.withColumns({_ONE_GROUP: F.lit(True), _SLICE: F.spark_partition_id()})
-            .repartitionByRange(*self._groups, *self._order, _SLICE)
-            .withColumn(_SLICE, F.spark_partition_id())
-            .repartitionById(shuffle_partitions(frame.sparkSession), F.col(_SLICE))
-        )
-        return materialize(sliced.withColumns(dict(windowed)))
-
-    def summarise(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-        """One row per slice and group."""
-        return rows.groupBy(_SLICE, *self._groups).agg(*(value.alias(name) for name, value in aggregates.items()))
-
-    def carry_over(self, rows: DataFrame, summaries: DataFrame, carried: Mapping[str, Column]) -> DataFrame:
-        """Give the rows values computed on their summaries; null in the slice where their group begins.
-
-        Only one group can cross each border, so fewer summaries are broadcast than there are slices.
+        Leading with a hash speeds up the sort, whose quick comparison sees only the first bytes of a key.
         """
-        continued = (
-            summaries.select(
-                F.col(_SLICE).alias("_carried_slice"),
-                *(F.col(group).alias(f"_carried_{group}") for group in self._groups),
-                *(value.alias(name) for name, value in carried.items()),
-                F.lag(_SLICE).over(self.across).alias("_slice_before"),
-            )
-            .where(F.col("_slice_before").isNotNull())
-            .drop("_slice_before")
-        )
-        same_part = [F.col(_SLICE) == F.col("_carried_slice")]
-        same_part += [F.col(group).eqNullSafe(F.col(f"_carried_{group}")) for group in self._groups]
-        helpers = [name for name in continued.columns if name not in carried]
-        return rows.join(F.broadcast(continued), same_part, "left").drop(_SLICE, _ONE_GROUP, *helpers)
+        return Window.partitionBy(F.hash(*parts), *parts).orderBy(F.desc(by) if self.descending else F.asc(by))
+
+
+def run_in_slices(frame: DataFrame, within: Sequence[str], by: str, computations: Mapping[str, Running]) -> DataFrame:
+    """Add the named computations over each group's rows in the order of ``by``. No ``within`` means one group.
+
+    The frame is computed at once and written to the shared folder, because it is read several times.
+    """
+    groups = list(within) or [_ONE_GROUP]
+    rows = materialize(frame.withColumn(_ONE_GROUP, F.lit(True)))
+    carried = {name: f"_carried_{name}" for name in computations}
+
+    def inside(*parts: str) -> dict[str, Column]:
+        return {name: running.inside(running.window(parts, by)) for name, running in computations.items()}
+
+    if fits_one_partition(rows):
+        rows = rows.withColumns(inside(*groups) | dict.fromkeys(carried.values(), F.lit(None)))
+    else:
+        rows = cut_into_slices(rows, groups, by)
+        earlier = _fold_earlier_slices(rows, groups, {carried[name]: running for name, running in computations.items()})
+        same_slice = [F.col(key).eqNullSafe(F.col(f"_of_{key}")) for key in (*groups, _SLICE)]
+        rows = rows.withColumns(inside(*groups, _SLICE, _SALT)).join(F.broadcast(earlier), same_slice, "left")
+
+    totals = {name: running.fold.of_pair(F.col(carried[name]), F.col(name)) for name, running in computations.items()}
+    helpers = [name for name in rows.columns if name not in (*frame.columns, *computations)]
+    return rows.withColumns(totals).drop(*helpers)
+
+
+def cut_into_slices(table: DataFrame, groups: Sequence[str], by: str) -> DataFrame:
+    """Give the rows of a written table their ``_slice``, which is null in uncut groups, and their ``_salt``.
+
+    The number of borders depends on the shuffle partitions and not on the data, which bounds what is broadcast:
+    the borders themselves, and at most four summaries for each.
+    """
+    partitions = shuffle_partitions(table.sparkSession)
+    border_count = _BORDERS_PER_PARTITION * partitions
+    # A row's place in its file decides its lot, so that every reader and every retried task draws the same.
+    rows = table.withColumns(
+        {"_lot": F.xxhash64("_metadata.file_name", "_metadata.row_index"), "_group": F.xxhash64(*groups)}
+    )
+    drawn = rows.where(F.pmod("_lot", F.lit(table.count() // border_count + 1)) == 0)
+    borders = drawn.groupBy("_group").agg(F.sort_array(F.collect_set(by)).alias("_borders"))
+
+    # Even slices lie between two borders. Odd ones hold one value each, beginning with null.
+    below = F.when(F.isnotnull("_borders"), count_smaller("_borders", by, at_most=2 * border_count - 1))
+    is_border = F.when(F.isnull(by), -1).when(F.get("_borders", "_below") == F.col(by), 1).otherwise(0)
+    return (
+        rows.join(F.broadcast(borders), "_group", "left")
+        .withColumn("_below", below)
+        .withColumn(_SLICE, 2 * F.col("_below") + is_border)
+        .withColumn(_SALT, F.when(F.col(_SLICE) % 2 != 0, F.pmod("_lot", F.lit(border_count))))
+        .drop("_lot", "_group", "_borders", "_below")
+    )
+
+
+def _fold_earlier_slices(rows: DataFrame, groups: Sequence[str], computations: Mapping[str, Running]) -> DataFrame:
+    """One row per slice of a cut group, with what the slices before it add to each computation."""
+    summaries = (
+        rows.where(F.isnotnull(_SLICE))
+        .groupBy(*groups, _SLICE)
+        .agg(*(running.summary.alias(name) for name, running in computations.items()))
+    )
+
+    def before(name: str, running: Running) -> Column:
+        earlier = running.window(groups, _SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        return running.fold.over_rows(F.col(name)).over(earlier).alias(name)
+
+    keys = (F.col(key).alias(f"_of_{key}") for key in (*groups, _SLICE))
+    return summaries.select(*keys, *(before(name, running) for name, running in computations.items()))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import known_place, or_zero
 from tallyhouse.functions.times import MINUTE, elapsed
+from tallyhouse.operators.conversion import select_once
 from tallyhouse.operators.ranking import rank
-from tallyhouse.operators.sequences import accumulate_before
+from tallyhouse.operators.sequences import accumulate, max_before
 from tallyhouse.operators.sketches import add_standing
 from tallyhouse.plans.bioreactors.job import COMPLETED, completed_yields
 
@@ -37,22 +38,15 @@ def reactor_scorecard(measured_runs: DataFrame, reactors: DataFrame) -> DataFram
 def run_turnaround(runs: DataFrame) -> DataFrame:
     """Give each run the latest end of its reactor's earlier runs, the idle time since, and an overlap flag.
 
-    Runs that start together don't count against each other. So each run enters the sequence twice: once to
-    ask for the latest end so far, and once, after all that start with it have asked, to add its own end.
+    Runs that start together don't count against each other.
     """
-    tells = F.col("tells")
-    turns = (
-        runs.where(F.isnotnull("reactor_id") & (F.col("end_ts") >= F.col("start_ts")))
-        .select("run_id", "reactor_id", "start_ts", "end_ts", F.explode(F.lit([False, True])).alias("tells"))
-        .withColumn("run_id", F.when(~tells, F.col("run_id")))
-    )
-    own_end = {"previous_end_ts": F.when(tells, F.col("end_ts"))}
-    return (
-        accumulate_before(turns, ["reactor_id"], ["start_ts", "tells"], maxima=own_end)
-        .where(~tells)
-        .drop("tells")
-        .withColumn("idle_minutes", elapsed("previous_end_ts", "start_ts", MINUTE))
-        .withColumn("is_overlap", F.coalesce(F.col("previous_end_ts") > F.col("start_ts"), F.lit(False)))
+    timed = select_once(runs.where(F.isnotnull("reactor_id")), "run_id", "reactor_id", "start_ts", "end_ts")
+    possible = timed.where(F.col("end_ts") >= F.col("start_ts"))
+    return accumulate(possible, ["reactor_id"], "start_ts", {"previous_end_ts": max_before("end_ts")}).withColumns(
+        {
+            "idle_minutes": elapsed("previous_end_ts", "start_ts", MINUTE),
+            "is_overlap": F.coalesce(F.col("previous_end_ts") > F.col("start_ts"), F.lit(False)),
+        }
     )
 
 

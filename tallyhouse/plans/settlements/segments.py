@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import finite, or_zero
-from tallyhouse.operators.learning import fit_clusters
+from tallyhouse.operators.learning import fit_clusters, to_cells
 from tallyhouse.plans.settlements.job import successful
 from tallyhouse.sources.scratch import materialize
 
+# The centres are found from merged merchants, whose counts and amounts agree to about five percent.
+_CELL_STEP = 0.05
+
 
 def segment_merchants(settlements: DataFrame, segments: int = 5) -> DataFrame:
     """Give each paid merchant a ``segment`` by k-means on its number of payouts and their mean amount.
@@ -21,5 +24,8 @@ def segment_merchants(settlements: DataFrame, segments: int = 5) -> DataFrame:
         .groupBy("merchant_id")
         .agg(F.count("*").alias("settlement_count"), F.avg("gross_amount").alias("avg_gross_amount"))
     )
-    point = [F.log("settlement_count"), or_zero(finite(F.log("avg_gross_amount")))]
-    return profiles.withColumn("segment", fit_clusters(profiles, point, segments))
+    point = {"log_count": F.log("settlement_count"), "log_amount": or_zero(finite(F.log("avg_gross_amount")))}
+    located = profiles.withColumns(point)
+    cells = to_cells(located, dict.fromkeys(point, _CELL_STEP))
+    nearest = fit_clusters(cells, [F.col(axis) for axis in point], segments, F.col("weight"))
+    return located.withColumn("segment", nearest).drop(*point)

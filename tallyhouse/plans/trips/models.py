@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import finite, or_zero
 from tallyhouse.functions.times import hour_of_day
+from tallyhouse.operators.conversion import select_once
 from tallyhouse.operators.evaluation import regression_quality
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.learning import HOLDOUT_START, ModelOutputs, fit_line, is_from, one_hot
+from tallyhouse.operators.learning import HOLDOUT_START, ModelOutputs, fit_line, is_from, one_hot, to_cells
 from tallyhouse.plans.trips.job import completed
 from tallyhouse.sources.scratch import materialize
 
@@ -17,6 +18,8 @@ from tallyhouse.sources.scratch import materialize
 _EXACT_FIT = 1e-14
 # The distances, in km, at which the growth of the duration with the distance may change.
 _DISTANCE_BENDS = (2, 5, 12, 30)
+# For training, trips of the same hour are merged if their distances agree to about two percent.
+_CELL_STEPS = {"log_km": 0.02, "hour": 1}
 # A partner with this many trips is given half of the speed difference that they show.
 _PARTNER_PRIOR_TRIPS = 5
 
@@ -64,11 +67,12 @@ def predict_durations(trips: DataFrame, holdout_start: date = HOLDOUT_START) ->
     )
     training = examples.where(~F.col("is_holdout"))
     beyond_bends = [F.greatest(F.col("log_km") - F.log1p(F.lit(km)), F.lit(0.0)) for km in _DISTANCE_BENDS]
-    log_hours = fit_line(training, [F.col("log_km"), *beyond_bends, *one_hot("hour", range(24))], F.log("trip_hours"))
+    features = [F.col("log_km"), *beyond_bends, *one_hot("hour", range(24))]
+    log_hours = fit_line(to_cells(training, _CELL_STEPS, F.log("trip_hours")), features, F.col("label"), F.col("weight"))
 
     trust = F.count("*") / (F.count("*") + _PARTNER_PRIOR_TRIPS)
-    median_error = F.percentile_approx(F.log("trip_hours") - log_hours, 0.5)
-    shifts = materialize(training.groupBy("partner").agg((median_error * trust).alias("shift")))
+    errors = select_once(training, "partner", (F.log("trip_hours") - log_hours).alias("error"))
+    shifts = materialize(errors.groupBy("partner").agg((F.percentile_approx("error", 0.5) * trust).alias("shift")))
 
     scores = lookup_join(examples, shifts, "partner", "left").select(
         "trip_id", "trip_hours", "is_holdout", F.exp(log_hours + or_zero("shift")).alias("predicted_hours")

@@ -1,23 +1,35 @@
 """Warn when a patient who isn't Critical now is likely to be so soon."""
 
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_present
 from tallyhouse.functions.measures import or_zero
 from tallyhouse.functions.times import HOUR, elapsed
 from tallyhouse.operators.evaluation import classification_quality
-from tallyhouse.operators.learning import HOLDOUT_START, ModelOutputs, fit_log_odds, is_from, probability
-from tallyhouse.operators.sequences import accumulate_before, flag_events_within
-from tallyhouse.plans.vitals.job import CRITICAL
+from tallyhouse.operators.learning import HOLDOUT_START, ModelOutputs, fit_log_odds, is_from, probability, to_cells
+from tallyhouse.operators.sequences import accumulate, max_before, min_after, sum_before
+from tallyhouse.plans.vitals.job import CRITICAL, on_timeline
 from tallyhouse.sources.scratch import materialize
 
-# Per measurement: the least and the greatest value that isn't a device fault, and a healthy value.
-_MEASUREMENTS = {"systolic": (40, 300, 120), "heart_rate": (20, 300, 75)}
+
+class _Measurement(NamedTuple):
+    """The least and the greatest value that isn't a device fault, and a healthy value."""
+
+    least: int
+    greatest: int
+    healthy: int
+
+
+_MEASUREMENTS = {"systolic": _Measurement(40, 300, 120), "heart_rate": _Measurement(20, 300, 75)}
+# A time and a plausible value form one number, of which the value takes the last three digits.
+_VALUE_RANGE = 1_000
 # A patient's baseline starts as if this many healthy readings had come before the first real one.
 _PRIOR_READINGS = 2
+# For training, shares are rounded to quarters, and pressures and rates to tens.
+_SHARE_STEP, _MEASUREMENT_STEP = 0.25, 10
 
 
 def warn_of_deterioration(
@@ -29,60 +41,68 @@ def warn_of_deterioration(
     baseline, and earlier Critical readings. It learns only from moments whose whole horizon lies before the
     holdout, since the label of a later one would reveal holdout readings.
     """
-    history = _with_history(_moments(graded))
-    examples = materialize(
-        flag_events_within(
-            history.where(~F.col("is_critical")),
-            history.where("is_critical"),
-            "patient_id",
-            start="reading_ts",
-            length=horizon + timedelta(microseconds=1),
-            event_time="reading_ts",
-            flags={"turned_critical": F.lit(True)},
-        )
-    )
     horizon_end = F.timestamp_micros(F.unix_micros("reading_ts") + horizon // timedelta(microseconds=1))
-    training = examples.where(~is_from(horizon_end, holdout_start))
-    scores = examples.select(
-        "patient_id",
-        "reading_ts",
-        "turned_critical",
-        is_from("reading_ts", holdout_start).alias("is_holdout"),
-        probability(fit_log_odds(training, _features(), F.col("turned_critical"))).alias("risk"),
+    outcome = {
+        "turned_critical": F.coalesce(F.col("next_critical_ts") <= horizon_end, F.lit(False)),
+        "is_holdout": is_from("reading_ts", holdout_start),
+    }
+    shares, measurements = _share_features(), _measurement_features()
+    steps = dict.fromkeys(shares, _SHARE_STEP) | dict.fromkeys(measurements, _MEASUREMENT_STEP)
+    examples = materialize(
+        _with_history(_moments(graded))
+        .where(~F.col("is_critical"))
+        .withColumns(outcome | {name: value.cast("float") for name, value in (shares | measurements).items()})
+        .select("patient_id", "reading_ts", *outcome, *steps)
     )
+
+    cells = to_cells(examples.where(~is_from(horizon_end, holdout_start)), steps, F.col("turned_critical"))
+    log_odds = fit_log_odds(cells, [F.col(name) for name in steps], F.col("label"), F.col("weight"))
+    scores = examples.withColumn("risk", probability(log_odds)).drop(*steps)
     return ModelOutputs(scores, classification_quality(scores.where("is_holdout"), F.col("turned_critical"), "risk"))
 
 
 def _moments(graded: DataFrame) -> DataFrame:
     """One row per patient and time, with the highest plausible value of each measurement."""
-    measurements = (
-        F.max(F.when(F.col(name).between(least, greatest), F.col(name))).alias(name)
-        for name, (least, greatest, _) in _MEASUREMENTS.items()
+    highest = (
+        F.max(F.when(F.col(name).between(limits.least, limits.greatest), F.col(name))).alias(name)
+        for name, limits in _MEASUREMENTS.items()
     )
     return (
-        graded.where(all_present("patient_id", "reading_ts"))
+        on_timeline(graded, *_MEASUREMENTS)
         .groupBy("patient_id", "reading_ts")
-        .agg(F.bool_or(F.col("alert_level") == CRITICAL).alias("is_critical"), *measurements)
+        .agg(F.bool_or(F.col("alert_level") == CRITICAL).alias("is_critical"), *highest)
     )
 
 
 def _with_history(moments: DataFrame) -> DataFrame:
-    """Add what was known about the patient before each moment."""
-    sums = {"moments_before": F.lit(1), "critical_before": F.col("is_critical").cast("int")}
-    maxima = {"last_critical_ts": F.when(F.col("is_critical"), F.col("reading_ts"))}
+    """Add what was known about the patient before each moment, and when they were next Critical."""
+    critical_ts = F.when(F.col("is_critical"), F.col("reading_ts"))
+    history = {
+        "moments_before": sum_before(F.lit(1)),
+        "critical_before": sum_before(F.col("is_critical").cast("int")),
+        "last_critical_ts": max_before(critical_ts),
+    }
     for name in _MEASUREMENTS:
-        sums |= {f"{name}_sum": F.col(name), f"{name}_count": F.isnotnull(name).cast("int")}
-        maxima[f"last_{name}"] = F.when(F.isnotnull(name), F.struct("reading_ts", F.col(name).alias("value")))
-    return accumulate_before(moments, ["patient_id"], ["reading_ts"], sums=sums, maxima=maxima)
-
-
-def _features() -> list[Column]:
-    features = [
-        F.col("critical_before") / (F.col("moments_before") + _PRIOR_READINGS),
-        or_zero(1 / (1 + elapsed("last_critical_ts", "reading_ts", HOUR))),
-    ]
-    for name, (_, _, healthy) in _MEASUREMENTS.items():
-        baseline = (F.col(f"{name}_sum") + _PRIOR_READINGS * healthy) / (F.col(f"{name}_count") + _PRIOR_READINGS)
-        last = F.col(f"last_{name}.value")
-        features += [F.coalesce(name, last, baseline) - healthy, or_zero(F.col(name) - last), baseline - healthy]
+        history[f"{name}_sum"] = sum_before(name)
+        history[f"{name}_count"] = sum_before(F.isnotnull(name).cast("int"))
+        history[f"{name}_latest"] = max_before(F.unix_millis("reading_ts") * _VALUE_RANGE + F.col(name))
+    return accumulate(moments, ["patient_id"], "reading_ts", {"next_critical_ts": min_after(critical_ts)} | history)
+
+
+def _share_features() -> dict[str, Column]:
+    return {
+        "critical_share": F.col("critical_before") / (F.col("moments_before") + _PRIOR_READINGS),
+        "critical_recency": or_zero(1 / (1 + elapsed("last_critical_ts", "reading_ts", HOUR))),
+    }
+
+
+def _measurement_features() -> dict[str, Column]:
+    features = {}
+    for name, measurement in _MEASUREMENTS.items():
+        prior_sum = _PRIOR_READINGS * measurement.healthy
+        baseline = (F.col(f"{name}_sum") + prior_sum) / (F.col(f"{name}_count") + _PRIOR_READINGS)
+        last = F.pmod(f"{name}_latest", F.lit(_VALUE_RANGE))
+        features[f"{name}_excess"] = F.coalesce(name, last, baseline) - measurement.healthy
+        features[f"{name}_change"] = or_zero(F.col(name) - last)
+        features[f"{name}_baseline_excess"] = baseline - measurement.healthy
     return features

@@ -1,15 +1,24 @@
-"""Load monitor exports without hiding faults: rows with unreadable values go to a quarantine."""
+"""Load monitor exports without hiding faults: rows with unreadable values go to a quarantine.
+
+The CSV is parsed once, by one write that fills the folders ``outcome=accepted`` and ``outcome=quarantined``. So
+the two always come from the same load, and together hold every row of it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.conversion import convert
-from tallyhouse.operators.quality import unreadable_columns
+from tallyhouse.functions.columns import names_where
+from tallyhouse.operators.conversion import convert, select_once
 from tallyhouse.plans.vitals.job import READING_TYPES, define_observation_schema
-from tallyhouse.sources.csv import CsvSource, read_csv
+from tallyhouse.sources.csv import CsvSource, read_csv_text
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import table_schema
 
+_ACCEPTED, _QUARANTINED = "accepted", "quarantined"
+_COLUMNS = define_observation_schema().names
+# The columns in which quarantined rows keep the text that arrived.
+_TEXT_OF = {name: f"{name}_text" for name in READING_TYPES}
+
 
 def load_with_quarantine(spark: SparkSession, observations: CsvSource, folder: str) -> None:
     """Divide the rows of a monitor CSV between a typed table and a quarantine.
@@ -17,26 +26,30 @@ def load_with_quarantine(spark: SparkSession, observations: CsvSource, folder: s
     A row is quarantined if its time or a measurement is there but unreadable; missing and implausible
     values are accepted. Each load takes the place of the one before, so repeating it changes nothing.
     """
-    arrived = read_csv(spark, observations, schema=define_observation_schema())
-    checked = arrived.withColumn("bad_columns", unreadable_columns(arrived, READING_TYPES))
-    is_sound = F.col("bad_columns") == ""
-    _accepted(spark, folder).replace(convert(checked.where(is_sound).drop("bad_columns"), READING_TYPES))
-    _quarantine(spark, folder).replace(checked.where(~is_sound))
+    arrived = read_csv_text(spark, observations, _COLUMNS)
+    typed = convert(arrived.withColumns({text: F.col(name) for name, text in _TEXT_OF.items()}), READING_TYPES)
+    unreadable = names_where({name: F.isnotnull(text) & F.isnull(name) for name, text in _TEXT_OF.items()})
+    is_faulty = F.col("bad_columns") != ""
+    _loads(spark, folder).replace(
+        select_once(typed, *typed.columns)
+        .withColumn("bad_columns", unreadable)
+        .withColumns({text: F.when(is_faulty, F.col(text)) for text in _TEXT_OF.values()})
+        .withColumn("outcome", F.when(is_faulty, _QUARANTINED).otherwise(_ACCEPTED)),
+        partition_by=["outcome"],
+    )
 
 
 def read_accepted(spark: SparkSession, folder: str) -> DataFrame:
     """The typed readings of the last monitor load into a folder."""
-    return _accepted(spark, folder).read()
+    return _loads(spark, folder).read().where(F.col("outcome") == _ACCEPTED).select(*_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The faulty rows of the last monitor load into a folder, as they arrived, with their ``bad_columns``."""
-    return _quarantine(spark, folder).read()
-
-
-def _accepted(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/accepted", table_schema("vital_observations", READING_TYPES))
+    faulty = _loads(spark, folder).read().where(F.col("outcome") == _QUARANTINED)
+    return faulty.select(*(F.col(_TEXT_OF.get(name, name)).alias(name) for name in _COLUMNS), "bad_columns")
 
 
-def _quarantine(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/quarantine", table_schema("vital_observations", {"bad_columns": "string"}))
+def _loads(spark: SparkSession, folder: str) -> StoredTable:
+    notes = dict.fromkeys([*_TEXT_OF.values(), "bad_columns", "outcome"], "string")
+    return StoredTable(spark, f"{folder}/loads", table_schema("vital_observations", READING_TYPES | notes))

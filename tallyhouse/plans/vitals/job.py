@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.measures import first_match
-from tallyhouse.operators.conversion import convert
+from tallyhouse.operators.conversion import convert, select_once
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.sources.csv import CsvSource, read_csv
@@ -59,6 +59,12 @@ def alerts_only(graded: DataFrame) -> DataFrame:
     return graded.where(F.col("alert_level").isin(*ALERT_LIMITS))
 
 
+def on_timeline(graded: DataFrame, *columns: str) -> DataFrame:
+    """The patient, time, level and given columns of the readings that have both a patient and a time."""
+    identified = graded.where(F.isnotnull("patient_id"))
+    return select_once(identified, "patient_id", "reading_ts", "alert_level", *columns).where(F.isnotnull("reading_ts"))
+
+
 def level_counts() -> list[Column]:
     """The aggregates ``critical_count`` and ``warning_count`` over graded readings."""
     return [F.count_if(F.col("alert_level") == level).alias(f"{level.lower()}_count") for level in ALERT_LIMITS]

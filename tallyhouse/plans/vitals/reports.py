@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_present
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.sequences import accumulate_before
-from tallyhouse.plans.vitals.job import CRITICAL, NORMAL, WARNING, latest_reading_per_patient, level_counts
+from tallyhouse.operators.sequences import accumulate, sum_before
+from tallyhouse.plans.vitals.job import CRITICAL, NORMAL, WARNING, latest_reading_per_patient, level_counts, on_timeline
 
 
 def current_team_alerts(graded: DataFrame, patients: DataFrame) -> DataFrame:
@@ -27,7 +26,7 @@ def alert_episodes(graded: DataFrame) -> DataFrame:
     so the alert moments of one episode are those with the same number of Normal moments before them.
     """
     moments = (
-        graded.where(all_present("patient_id", "reading_ts"))
+        on_timeline(graded)
         .groupBy("patient_id", "reading_ts")
         .agg(
             F.bool_and(F.col("alert_level") == NORMAL).alias("is_normal"),
@@ -35,7 +34,7 @@ def alert_episodes(graded: DataFrame) -> DataFrame:
         )
     )
     return (
-        accumulate_before(moments, ["patient_id"], ["reading_ts"], sums={"episode": F.col("is_normal").cast("int")})
+        accumulate(moments, ["patient_id"], "reading_ts", {"episode": sum_before(F.col("is_normal").cast("int"))})
         .where(~F.col("is_normal"))
         .groupBy("patient_id", "episode")
         .agg(

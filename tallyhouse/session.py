@@ -1,5 +1,6 @@
 """Spark sessions, and the few facts about a session that operators size their work by."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,5 +39,16 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a frame's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= limit
+    return estimated_bytes(frame) <= _bytes_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def fits_one_partition(table: DataFrame) -> bool:
+    """Whether a written table is so small that adaptive execution would merge it into one partition anyway."""
+    spark, merging = table.sparkSession, "spark.sql.adaptive.coalescePartitions"
+    merges = all(spark.conf.get(f"{feature}.enabled").lower() == "true" for feature in ("spark.sql.adaptive", merging))
+    return merges and estimated_bytes(table) <= _bytes_setting(spark, f"{merging}.minPartitionSize")
+
+
+def _bytes_setting(spark: SparkSession, key: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

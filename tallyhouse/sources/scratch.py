@@ -6,6 +6,8 @@ folder that this application makes for itself and that is removed when the appli
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +48,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return IterationState().advance(frame)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors for a while. Its lineage stays, so a lost part is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 class IterationState:
     """The state of an iterative job. Only its newest table is kept, so storage doesn't grow with the steps."""
 

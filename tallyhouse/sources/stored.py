@@ -5,7 +5,7 @@ write that stops halfway changes nothing, readers are never disturbed, and nothi
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,9 +65,9 @@ class StoredTable:
             self.compact()
         return True
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the given rows the table's whole content."""
-        self._write(rows, self.last_number() + 1, _WHOLE)
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Make the given rows the table's whole content. A table that is never added to may be partitioned."""
+        self._write(rows, self.last_number() + 1, _WHOLE, partition_by)
 
     def compact(self) -> None:
         """Store the merged content, so that reading it is a plain scan."""
@@ -102,6 +102,6 @@ class StoredTable:
     def _rows_in(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, number: int, kind: str, partition_by: Sequence[str] = ()) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().int}")
+        writer.partitionBy(*partition_by).parquet(f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().int}")
