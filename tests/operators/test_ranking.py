@@ -5,8 +5,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import latest_per_key, rank, sorted_values, top_groups, top_n, top_n_per_group
-from tallyhouse.operators.slices import Slices
+from tallyhouse.operators.slices import cut_into_slices
 from tallyhouse.sources.literal import literal_rows
+from tallyhouse.sources.scratch import materialize
 from tests.support import assert_same_rows, final_plan, rows_of, values_of
 
 VALUE_POOLS = {
@@ -33,8 +34,8 @@ def test_rank_equals_the_plain_window(spark, at_scale, pool, within, ascending,
 
 def test_one_value_of_one_group_is_spread_over_slices(spark, at_scale):
     copies = spark.range(16_000, numPartitions=16).select(F.lit("hot").alias("team"), F.lit(1.0).alias("score"))
-    slices = Slices(["team"], [F.col("score")])
-    sizes = values_of(slices.summarise(slices.cut(copies, {}), {"rows": F.count("*")}), "rows")
+    slices = cut_into_slices(materialize(copies), ["team"], "score")
+    sizes = values_of(slices.groupBy("_slice", "_salt").count(), "count")
     assert sum(sizes) == 16_000
     assert max(sizes) <= 3_000
 

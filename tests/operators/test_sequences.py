@@ -3,25 +3,32 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sequences import accumulate_before, flag_events_within
+from tallyhouse.operators.sequences import accumulate, flag_events_within, max_before, min_after, sum_before
 from tallyhouse.sources.literal import literal_rows
 from tests.support import assert_same_rows
 
+EPOCH = datetime(1970, 1, 1)
 KEYS = ["hot"] * 5 + [None] * 3 + ["a", "b"]
 
 
 def test_accumulation_equals_brute_force(spark, at_scale):
     chance = random.Random(1)
-    rows = [(chance.choice(KEYS), time, chance.choice([None, chance.randrange(-50, time + 1)])) for time in range(300)]
+    minutes = [*range(300), *(chance.randrange(300) for _ in range(100)), *[150] * 100]
+    rows = [
+        (chance.choice(KEYS), EPOCH + timedelta(minutes=at), chance.choice([None, chance.randrange(-50, at + 1)]))
+        for at in minutes
+    ]
     chance.shuffle(rows)
     expected = []
     for key, time, value in rows:
         before = [v for k, t, v in rows if k == key and t < time and v is not None]
-        expected.append((key, time, value, sum(before), max(before, default=None)))
+        after = [v for k, t, v in rows if k == key and t > time and v is not None]
+        expected.append((key, time, value, sum(before), max(before, default=None), min(after, default=None)))
 
-    frame = literal_rows(spark, rows, "key string, time int, value int")
-    found = accumulate_before(frame, ["key"], ["time"], sums={"total": F.col("value")}, maxima={"peak": F.col("value")})
-    assert found.columns == ["key", "time", "value", "total", "peak"]
+    frame = literal_rows(spark, rows, "key string, time timestamp, value int")
+    computations = {"total": sum_before("value"), "peak": max_before("value"), "trough": min_after("value")}
+    found = accumulate(frame, ["key"], "time", computations)
+    assert found.columns == ["key", "time", "value", "total", "peak", "trough"]
     assert_same_rows(found, expected)
 
 
@@ -31,7 +38,7 @@ def test_events_within_a_period_equal_brute_force(spark, at_scale):
 
     def moment():
         near_a_border = timedelta(minutes=10 * chance.randrange(-60, 60), microseconds=chance.choice([-1, 0, 0, 1]))
-        return None if chance.random() < 0.05 else datetime(1970, 1, 1) + near_a_border
+        return None if chance.random() < 0.05 else EPOCH + near_a_border
 
     probes = [(chance.choice(KEYS), moment()) for _ in range(400)]
     events = [(chance.choice(KEYS), moment(), chance.choice([True, False, None])) for _ in range(150)]
