@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arrays import count_smaller
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.search import count_smaller
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
@@ -58,5 +58,5 @@ def add_standing(frame: DataFrame, value: str, group: str, name: str, error: flo
     ladders = materialize(
         keyed.groupBy("_group").agg(F.percentile_approx(value, fractions, PERCENTILE_ACCURACY).alias("_ladder"))
     )
-    standing = F.when(F.isnotnull(value), count_smaller("_ladder", value, at_most=rungs - 1) / rungs)
-    return lookup_join(keyed, ladders, "_group").select(*frame.columns, standing.alias(name))
+    placed = count_smaller(lookup_join(keyed, ladders, "_group"), "_ladder", value, "_rung", at_most=rungs - 1)
+    return placed.select(*frame.columns, F.when(F.isnotnull(value), F.col("_rung") / rungs).alias(name))

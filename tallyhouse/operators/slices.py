@@ -15,8 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arrays import count_smaller
 from tallyhouse.functions.measures import or_zero
+from tallyhouse.operators.search import count_smaller
 from tallyhouse.session import fits_one_partition, shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
@@ -99,12 +99,11 @@ def cut_into_slices(table: DataFrame, groups: Sequence[str], by: str) -> DataFra
     borders = drawn.groupBy("_group").agg(F.sort_array(F.collect_set(by)).alias("_borders"))
 
     # Even slices lie between two borders. Odd ones hold one value each, beginning with null.
-    below = F.when(F.isnotnull("_borders"), count_smaller("_borders", by, at_most=2 * border_count - 1))
     is_border = F.when(F.isnull(by), -1).when(F.get("_borders", "_below") == F.col(by), 1).otherwise(0)
     return (
         rows.join(F.broadcast(borders), "_group", "left")
-        .withColumn("_below", below)
-        .withColumn(_SLICE, 2 * F.col("_below") + is_border)
+        .transform(count_smaller, "_borders", by, "_below", at_most=2 * border_count - 1)
+        .withColumn(_SLICE, F.when(F.isnotnull("_borders"), 2 * F.col("_below") + is_border))
         .withColumn(_SALT, F.when(F.col(_SLICE) % 2 != 0, F.pmod("_lot", F.lit(border_count))))
         .drop("_lot", "_group", "_borders", "_below")
     )
