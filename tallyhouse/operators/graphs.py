@@ -6,19 +6,22 @@ Weighted graphs are given as one row per ``source`` and ``target``. They are rea
 written table, such as one from ``materialize``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero
 from tallyhouse.operators.joins import balanced_pieces, lookup_join
-from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import IterationState, materialize
+from tallyhouse.session import fits_broadcast, shuffle_partitions
+from tallyhouse.sources.scratch import IterationState, cached, materialize
 
 # This many steps form one Spark job, after which the state is written and tested for convergence.
 _STEPS_PER_JOB = 7
 
+_LINK_KEYS = ["node", "piece"]
+
 
 def shortest_distances(edges: DataFrame, weight: str, origin: object) -> DataFrame:
     """The least total weight of a path from the origin to each ``node`` that it reaches, as ``distance``.
@@ -84,23 +87,31 @@ def _propagate(
         update.alias("value"),
     ]
 
-    # The links are partitioned and sorted once, so that the steps shuffle only values. A lost part of the
-    # cache is rebuilt from the written edges.
-    join_keys = ["node", "piece"]
-    links = links.repartition(shuffle_partitions(edges.sparkSession), *join_keys).sortWithinPartitions(*join_keys)
-    links.persist()
-    try:
-        progress = IterationState()
-        state = nodes.withColumns({"previous": F.lit(None).cast("double"), "value": start})
+    progress = IterationState()
+    state = nodes.withColumns({"previous": F.lit(None).cast("double"), "value": start})
+    with _kept_in_place(links) as links:
         while True:
             for _ in range(_STEPS_PER_JOB):
-                received = state.withColumn("piece", every_piece).join(links, join_keys).where(is_own | sends)
+                received = state.withColumn("piece", every_piece).join(links, _LINK_KEYS).where(is_own | sends)
                 state = received.groupBy(F.col("target").alias("node")).agg(*next_row)
             state = progress.advance(state)
             if is_settled(state):
                 return state
-    finally:
-        links.unpersist()
+
+
+@contextmanager
+def _kept_in_place(links: DataFrame) -> Iterator[DataFrame]:
+    """The links in a form that no step has to shuffle: broadcast within the session's limit, else presorted.
+
+    A lost part of the cache is rebuilt from the written links.
+    """
+    links = materialize(links)
+    if fits_broadcast(links):
+        yield F.broadcast(links)
+    else:
+        partitioned = links.repartition(shuffle_partitions(links.sparkSession), *_LINK_KEYS)
+        with cached(partitioned.sortWithinPartitions(*_LINK_KEYS)) as presorted:
+            yield presorted.hint("merge")
 
 
 def _split_hubs(edges: DataFrame) -> tuple[DataFrame, DataFrame]:

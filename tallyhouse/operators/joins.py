@@ -5,8 +5,9 @@ when one side is an aggregate on the join key. These joins therefore split hot k
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import fits_broadcast, shuffle_partitions
@@ -15,6 +16,10 @@ from tallyhouse.session import fits_broadcast, shuffle_partitions
 _PIECES_PER_PARTITION = 4
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
+# A Bloom filter of at most 2^20 words. Of ten million keys, it lets about one in twenty other keys pass.
+_FILTER_WORD_BITS = 20
+_BITS_PER_KEY = 4
+
 
 def lookup_join(
     facts: DataFrame,
@@ -58,6 +63,27 @@ def without_match(frame: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup_join(frame, others.select(key).distinct(), key, "left_anti")
 
 
+def possible_matches(history: DataFrame, news: DataFrame, key: str) -> DataFrame:
+    """Narrow a large table, without shuffling it, to the rows whose key is in a smaller one, and a few more.
+
+    The range of the new keys lets the scan skip old rows where keys grow with time. The other rows must pass a
+    Bloom filter, whose size is capped however many keys there are; that bound is what allows broadcasting it.
+    """
+    code = F.xxhash64(key)
+    word = F.shiftrightunsigned(code, 64 - _FILTER_WORD_BITS)
+    places = (F.shiftright(code, 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_KEY))
+    bits = reduce(lambda one, other: one.bitwiseOR(other), map(_only_bit, places))
+    words = news.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+    in_range = history.where(F.col(key).between(news.agg(F.min(key)).scalar(), news.agg(F.max(key)).scalar()))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return in_range.join(F.broadcast(words), is_marked, "left_semi")
+
+
+def _only_bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
 def balanced_pieces(frame: DataFrame) -> int:
     """Into how many equal pieces a frame's rows should fall; a key with more rows than one piece is hot."""
     return _PIECES_PER_PARTITION * shuffle_partitions(frame.sparkSession)

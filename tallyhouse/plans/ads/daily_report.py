@@ -1,7 +1,7 @@
 """A stored report of totals per day and campaign, in which single days can be recomputed.
 
-The rows lie in ``days/report_date=.../revision=...``, and a small index names each day's current revision.
-A refresh writes new revisions of its days and then switches the index. So it replaces all of its days at
+The rows lie in ``days/revision=.../report_date=...``, and a small index names each day's current revision.
+A refresh writes a new revision of its days and then switches the index. So it replaces all of its days at
 once or none, it touches no other day, and it deletes nothing that a reader may be using.
 """
 
@@ -64,8 +64,10 @@ def update_report(spark: SparkSession, data_dir: str, folder: str, days: Sequenc
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """The daily campaign report in a folder. Superseded revisions are skipped without opening their files."""
     partition = F.concat_ws("/", "report_date", "revision")
-    one_per_day = [row[0] for row in _index(spark, folder).read().select(partition).collect()]
-    stored = spark.read.schema(_REPORT_SCHEMA).parquet(f"{folder}/days").where(partition.isin(one_per_day))
+    revision_of = dict(_index(spark, folder).read().select(partition, "revision").collect())
+    paths = {_revision_path(folder, revision) for revision in revision_of.values()}
+    reader = spark.read.schema(_REPORT_SCHEMA).option("basePath", f"{folder}/days")
+    stored = reader.parquet(*paths).where(partition.isin(*revision_of))
     return stored.select("report_date", "campaign_id", "impression_count", "total_spend", "click_count")
 
 
@@ -94,7 +96,11 @@ def _write_revision(totals: DataFrame, folder: str) -> Column:
 
     Dividing the rows by range gives a quiet day one file and spreads a busy day over several tasks.
     """
-    revision = F.lit(f"r{uuid.uuid4().hex}").alias("revision")
+    revision = f"r{uuid.uuid4().hex}"
     by_day = totals.repartitionByRange(shuffle_partitions(totals.sparkSession), "report_date", "campaign_id")
-    by_day.select("*", revision).write.partitionBy("report_date", "revision").parquet(f"{folder}/days", mode="append")
-    return revision
+    by_day.write.partitionBy("report_date").parquet(_revision_path(folder, revision))
+    return F.lit(revision).alias("revision")
+
+
+def _revision_path(folder: str, revision: str) -> str:
+    return f"{folder}/days/revision={revision}"

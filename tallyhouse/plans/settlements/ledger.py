@@ -4,11 +4,13 @@ The current state is the greatest row in a total order, so it doesn't matter how
 deliveries, in which order these come, or how often one is applied.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.conversion import convert
+from tallyhouse.operators.joins import possible_matches
 from tallyhouse.plans.settlements.job import PENDING, SETTLEMENT_TYPES, load_settlements
+from tallyhouse.session import estimated_bytes
 from tallyhouse.sources.csv import CsvSource
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import table_schema
@@ -16,6 +18,9 @@ from tallyhouse.sources.tables import table_schema
 LEDGER_SCHEMA = table_schema("settlements", SETTLEMENT_TYPES)
 _ID, *_DETAILS = LEDGER_SCHEMA.names
 
+# Narrowing the ledger takes two more passes over a delivery's ids; it pays once the ledger is this many times larger.
+NARROW_FROM_RATIO = 4
+
 
 def apply_delivery(delivery: DataFrame, folder: str) -> None:
     """Merge raw or typed settlement rows into the ledger in a folder, and set aside those without an id.
@@ -55,21 +60,21 @@ def _rejects_table(spark: SparkSession, folder: str) -> StoredTable:
 
 def current_states(settlements: DataFrame) -> DataFrame:
     """Each settlement's current row."""
-    return rows_of(_newest(settlements), "state")
+    return rows_of(_states(settlements, "state").groupBy(_ID).agg(F.max("state").alias("state")), "state")
 
 
 def state_changes(ledger: StoredTable, delivery: DataFrame) -> DataFrame:
     """The settlements that a delivery would insert or update, with their states ``before`` and ``after``.
 
-    Of the ledger, only the rows of delivered settlements are compared. ``before`` is null for a new one.
+    ``before`` is null for a new one. A large ledger is first narrowed to about the delivered settlements, so
+    the one shuffle grows with the delivery and not with the ledger.
     """
-    delivered = _newest(delivery)
-    held = _newest(ledger.unmerged().join(delivery.select(_ID).distinct(), _ID, "left_semi"))
-    return (
-        delivered.withColumnRenamed("state", "after")
-        .join(held.withColumnRenamed("state", "before"), _ID, "left")
-        .where(F.isnull("before") | (F.col("after") > F.col("before")))
-    )
+    held = ledger.unmerged()
+    if estimated_bytes(held) > NARROW_FROM_RATIO * estimated_bytes(delivery):
+        held = possible_matches(held, delivery, _ID)
+    states = _states(held, "before").unionByName(_states(delivery, "after"), allowMissingColumns=True)
+    newest = states.groupBy(_ID).agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    return newest.where(F.isnull("before") | (F.col("after") > F.col("before")))
 
 
 def rows_of(states: DataFrame, state: str) -> DataFrame:
@@ -77,13 +82,8 @@ def rows_of(states: DataFrame, state: str) -> DataFrame:
     return states.where(F.isnotnull(state)).select(_ID, *(F.col(state)[name].alias(name) for name in _DETAILS))
 
 
-def _newest(settlements: DataFrame) -> DataFrame:
-    return settlements.where(F.isnotnull(_ID)).groupBy(_ID).agg(F.max(_state()).alias("state"))
-
-
-def _state() -> Column:
-    """A row as a struct that sorts by precedence: the later time, then anything over PENDING, then the values."""
-    is_decided = ~F.col("settlement_status").eqNullSafe(PENDING)
-    return F.struct(
-        "settlement_ts", is_decided.alias("is_decided"), "settlement_status", "merchant_id", "gross_amount", "fee_amount"
-    )
+def _states(settlements: DataFrame, name: str) -> DataFrame:
+    """The rows with an id, as structs that sort by precedence: the later time, anything over PENDING, the values."""
+    is_decided = (~F.col("settlement_status").eqNullSafe(PENDING)).alias("is_decided")
+    state = F.struct("settlement_ts", is_decided, "settlement_status", "merchant_id", "gross_amount", "fee_amount")
+    return settlements.where(F.isnotnull(_ID)).select(_ID, state.alias(name))

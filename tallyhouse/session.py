@@ -1,5 +1,6 @@
 """Spark sessions, and the few facts about a session that operators size their work by."""
 
+import os
 import re
 from collections.abc import Mapping
 
@@ -13,16 +14,27 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and stream batches generate the same code again and again; these let Spark compile it once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.ui.enabled": "false",
 }
 
+# Spark's defaults suit long tasks on many machines. These suit short tasks in one process.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings.
 
     Any other session gives the same results: they depend neither on its time zone nor on ANSI mode.
     """
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    recommended = DEFAULT_SETTINGS | (SINGLE_MACHINE_SETTINGS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("tallyhouse").config(map={**recommended, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -6,14 +6,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.sources.stored import StoredTable
-
 # State that grows with the stream is kept on disk, and only its changes are checkpointed.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -30,15 +30,6 @@ def start_updating(
         return _writer(stream, folder, interval).outputMode("update").foreachBatch(store).start()
 
 
-def store_updates(table: StoredTable, updates: DataFrame, number: int) -> None:
-    """Add a stateful stream's batch to a table, unless an earlier attempt already did.
-
-    A batch that is skipped must still be computed, since that is what advances the stream's state.
-    """
-    if not table.add(updates, number):
-        updates.write.format("noop").mode("append").save()
-
-
 def _writer(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.plans.vitals.job import READING_TYPES, grade_raw_readings, latest_reading_per_patient
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import table_schema
-from tallyhouse.streaming.sinks import start_updating, store_updates
+from tallyhouse.streaming.sinks import start_updating
 
 _SCHEMA = table_schema("vital_observations", READING_TYPES | {"alert_level": "string"})
 
@@ -15,14 +15,13 @@ _SCHEMA = table_schema("vital_observations", READING_TYPES | {"alert_level": "st
 def start(readings: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep a board of every patient's newest reading. A late, older reading never replaces a newer one.
 
-    The stream's state is one reading per patient, and a batch writes only the patients that it touched.
+    A batch stores the newest reading of each patient that it touches, and the table keeps the newest of those.
     """
 
-    def store(newest: DataFrame, number: int) -> None:
-        store_updates(_table(newest.sparkSession, folder), newest, number)
+    def store(batch: DataFrame, number: int) -> None:
+        _table(batch.sparkSession, folder).add(latest_reading_per_patient(batch), number)
 
-    identified = grade_raw_readings(readings).where(F.isnotnull("patient_id"))
-    return start_updating(latest_reading_per_patient(identified), folder, store, interval)
+    return start_updating(grade_raw_readings(readings).where(F.isnotnull("patient_id")), folder, store, interval)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

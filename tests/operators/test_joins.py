@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import flag_members, lookup_join, without_match
+from tallyhouse.operators.joins import flag_members, lookup_join, possible_matches, without_match
 from tallyhouse.sources.literal import literal_rows
 from tests.support import assert_same_rows, final_plan, values_of
 
@@ -59,3 +59,14 @@ def test_membership_neither_multiplies_rows_nor_matches_null(spark):
     members = literal_rows(spark, [(1,), (1,), (None,)], "key int")
     assert_same_rows(flag_members(frame, members, "key", "flag"), [(1, True), (1, True), (2, None), (None, None)])
     assert_same_rows(without_match(frame, members, "key"), [(2,), (None,)])
+
+
+def test_narrowing_keeps_every_match_and_few_other_rows_without_shuffling_them(spark, at_scale):
+    history = spark.range(300_000, numPartitions=5).select(F.format_string("S%06d", "id").alias("key"))
+    news = history.where("key LIKE '%7'").union(literal_rows(spark, [(None,), ("unknown",)], "key string"))
+    narrowed = possible_matches(history, news, "key")
+    kept = values_of(narrowed, "key")
+    assert sum(key.endswith("7") for key in kept) == 30_000
+    assert len(kept) < 30_100
+    assert narrowed.rdd.getNumPartitions() == 5
+    assert possible_matches(history, news.limit(0), "key").isEmpty()

@@ -55,14 +55,14 @@ def stored_counts(spark, folder):
 
 def test_a_refresh_replaces_exactly_its_days(spark, tmp_path, at_scale):
     daily_report.write_report(impressions_on(spark, None, 1, 2, 3), str(tmp_path))
-    untouched = sorted(tmp_path.glob("days/report_date=2025-01-02/*/*"))
+    untouched = sorted(tmp_path.glob("days/*/report_date=2025-01-02/*"))
     assert daily_report.latest_day(spark, str(tmp_path)) == date(2025, 1, 3)
 
     corrected = impressions_on(spark, None, None, 1, 1, 2, 2, 4)
     for _ in range(2):
         daily_report.refresh_days(corrected, str(tmp_path), [None, *(date(2025, 1, day) for day in (1, 3, 4))])
         assert stored_counts(spark, tmp_path) == [(0, 2), (1, 2), (2, 1), (4, 1)]
-    assert untouched and untouched == sorted(tmp_path.glob("days/report_date=2025-01-02/*/*"))
+    assert untouched and untouched == sorted(tmp_path.glob("days/*/report_date=2025-01-02/*"))
 
 
 def test_a_refresh_that_stops_halfway_leaves_the_report_as_it_was(spark, tmp_path):

@@ -114,8 +114,9 @@ def test_balances_follow_status_changes_through_a_failure_between_their_two_writ
 
 
 def test_a_running_stream_keeps_its_state_on_disk_without_changing_the_session(spark, rough_dir, tmp_path):
-    readings = stream_table(spark, f"{rough_dir}/vital_observations.parquet", "vital_observations")
-    query = vitals_board.start(readings, str(tmp_path), interval="1 second")
+    impressions = stream_table(spark, f"{rough_dir}/ad_impressions.parquet", "ad_impressions")
+    campaigns = read_table(spark, rough_dir, "ad_campaigns")
+    query = campaign_totals.start(impressions, campaigns, str(tmp_path), interval="1 second")
     try:
         query.processAllAvailable()
         assert query.isActive
