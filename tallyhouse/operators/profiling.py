@@ -1,6 +1,6 @@
-"""Describe raw tables: what their text holds and how well their keys match. Each takes one pass."""
+"""Describe raw tables: what their text holds, what they repeat and how well their keys match. Each takes one pass."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from tallyhouse.operators.conversion import converted
 # The types that text can be inferred to have, narrowest first, each with its bit in a set of types.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16}
 _NUMBER = r" *(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|[+-]?Infinity) *"
-_BEGINS_WITH_YEAR = r"\A *\d{4}-"
 
 
 def infer_column_types(text_rows: DataFrame) -> DataFrame:
@@ -43,21 +42,25 @@ def infer_column_types(text_rows: DataFrame) -> DataFrame:
 
 
 def _fitting_types(text: Column) -> Column:
-    """The set of types that can hold a text's value, as bits; null for null."""
+    """The set of types that can hold a text's value, as bits; null for null.
+
+    Telltale characters pick the one pattern that is worth trying, since patterns are the costly part.
+    """
+
+    def fits(is_readable: Column, *types: str) -> Column:
+        return F.when(is_readable, _bits(*types)).otherwise(_bits())
+
     integer = text.try_cast("bigint")
     as_integer = {
-        _bits("int", "bigint", "double"): integer.between(-(2**31), 2**31 - 1),
+        _bits("int", "bigint", "double"): (F.octet_length(text) < 10) | integer.between(-(2**31), 2**31 - 1),
         _bits("bigint", "double"): integer.isNotNull(),
     }
-    as_time = {
-        _bits("date", "timestamp"): parse_date(text).isNotNull(),
-        _bits("timestamp"): parse_timestamp(text).isNotNull(),
-    }
     return (
-        F.when(has_shape(text, INTEGER), first_match(as_integer, _bits("double")))
+        F.when(text.isNull(), None)
+        .when(text.contains(":"), fits(parse_timestamp(text).isNotNull(), "timestamp"))
+        .when(~text.contains(".") & has_shape(text, INTEGER), first_match(as_integer, _bits("double")))
         .when(has_shape(text, _NUMBER), _bits("double"))
-        .when(text.rlike(_BEGINS_WITH_YEAR), first_match(as_time, _bits()))
-        .when(text.isNotNull(), _bits())
+        .otherwise(fits(text.contains("-") & parse_date(text).isNotNull(), "date", "timestamp"))
     )
 
 
@@ -81,6 +84,43 @@ def conversion_counts(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return frame.agg(F.array(*per_column).alias("counts")).select(F.inline("counts"))
 
 
+def spelling_counts(frame: DataFrame, codes: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Count, for each code of each named column, the rows that have it exactly and those that misspell it.
+
+    A misspelling differs from the code only in case or in outer spaces.
+    """
+    per_code = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(code).alias("code"),
+            F.count_if(text == code).alias("exact_rows"),
+            F.count_if((text != code) & (F.lower(F.trim(text)) == code.lower())).alias("misspelt_rows"),
+        )
+        for name, text in zip(codes, map(as_column, codes))
+        for code in codes[name]
+    ]
+    return frame.agg(F.array(*per_code).alias("counts")).select(F.inline("counts"))
+
+
+def repeat_counts(frame: DataFrame, key: str) -> DataFrame:
+    """Tell in one row how far ``key`` is from naming each row once.
+
+    Of the ``row_count`` rows, ``null_key_rows`` have no key and ``surplus_copies`` merely repeat another row.
+    ``conflicting_keys`` stand on rows that differ. Only the keys and 128-bit fingerprints are shuffled.
+    """
+    # The hash skips nulls, so their places are hashed too.
+    content = [part for column in map(as_column, frame.columns) for part in (column, column.isNull())]
+    fingerprint = (F.xxhash64(F.lit(half), *content) for half in range(2))
+    per_key = frame.groupBy(key).agg(F.count("*").alias("rows"), F.count_distinct(*fingerprint).alias("versions"))
+    rows, versions = F.col("rows"), F.col("versions")
+    return per_key.agg(
+        or_zero(F.sum(rows)).alias("row_count"),
+        _total(F.isnull(key), rows).alias("null_key_rows"),
+        or_zero(F.sum(rows - versions)).alias("surplus_copies"),
+        F.count_if(F.isnotnull(key) & (versions > 1)).alias("conflicting_keys"),
+    )
+
+
 def join_key_counts(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Tell in one row what an inner join on ``key`` would lose and multiply, without running the join."""
     sides = facts.select(key, F.lit(True).alias("is_fact")).union(lookup.select(key, F.lit(False)))
@@ -88,15 +128,15 @@ def join_key_counts(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
         F.count_if("is_fact").alias("fact_rows"), F.count_if(~F.col("is_fact")).alias("lookup_rows")
     )
     fact_rows, lookup_rows, has_key = F.col("fact_rows"), F.col("lookup_rows"), F.col(key).isNotNull()
-
-    def total(condition: Column, rows: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, rows)))
-
     return per_key.agg(
-        total(~has_key, fact_rows).alias("null_key_rows"),
-        total(has_key & (lookup_rows == 0), fact_rows).alias("orphan_rows"),
-        total(has_key & (lookup_rows > 0), fact_rows).alias("matched_rows"),
-        total(has_key, fact_rows * lookup_rows).alias("joined_rows"),
+        _total(~has_key, fact_rows).alias("null_key_rows"),
+        _total(has_key & (lookup_rows == 0), fact_rows).alias("orphan_rows"),
+        _total(has_key & (lookup_rows > 0), fact_rows).alias("matched_rows"),
+        _total(has_key, fact_rows * lookup_rows).alias("joined_rows"),
         F.count_if(has_key & (lookup_rows > 1)).alias("repeated_keys"),
         F.count_if(has_key & (fact_rows == 0)).alias("unused_keys"),
     )
+
+
+def _total(condition: Column, rows: Column) -> Column:
+    return or_zero(F.sum(F.when(condition, rows)))

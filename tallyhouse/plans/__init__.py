@@ -1,6 +1,7 @@
 """The business jobs, one package per domain.
 
-In each package, ``job`` holds the steps of the domain's batch job and ``run``, which takes them from CSV to
-all outputs. ``queries`` binds reports to the folder of raw tables, as functions of ``(spark, data_dir)``.
-The ``.sql`` file named after a query states the same result in DuckDB SQL, and the tests compare the two.
+In each package, ``job`` holds the steps of the domain's batch job. Its ``analyse`` takes loaded tables through
+them to all outputs, and its ``run`` does so from CSV. ``queries`` binds reports to the folder of raw tables, as
+functions of ``(spark, data_dir)``. The ``.sql`` file named after a query states the same result in DuckDB SQL,
+and the tests compare the two.
 """

@@ -33,6 +33,11 @@ def ad_band_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.band_click_rates(_impressions(spark, data_dir), _campaigns(spark, data_dir))
 
 
+def ad_resent_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The impressions, spend and clicks that each campaign's summary counts again because they were resent."""
+    return reports.resent_billing(_impressions(spark, data_dir), _campaigns(spark, data_dir))
+
+
 def approx_heavy_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaigns with at least half a percent of all ad traffic, with estimated counts."""
     return reports.heavy_campaigns(_impressions(spark, data_dir))

@@ -1,11 +1,11 @@
-"""Relate clicks to engagement, and find the campaigns that dominate the traffic."""
+"""Relate clicks to engagement, and find the campaigns that are overbilled or dominate the traffic."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero, percent_of
 from tallyhouse.operators.sketches import frequent_keys
-from tallyhouse.plans.ads.job import add_engagement_metrics, delivered_once, totals_by
+from tallyhouse.plans.ads.job import CLICKED, add_engagement_metrics, delivered, delivered_once, totals_by
 
 
 def band_click_rates(impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -22,6 +22,22 @@ def band_click_rates(impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
+def resent_billing(impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """What resent impressions add to the totals of each known campaign that has any, and so what to credit it."""
+    resent = (
+        delivered(impressions)
+        .groupBy("impression_id", "campaign_id", "spend_amount", "clicked")
+        .agg((F.count("*") - 1).alias("surplus"))
+        .where(F.col("surplus") > 0)
+    )
+    credits = resent.groupBy("campaign_id").agg(
+        F.sum("surplus").alias("surplus_impressions"),
+        or_zero(F.sum(F.col("surplus") * F.col("spend_amount"))).alias("surplus_spend"),
+        or_zero(F.sum(F.when(F.col("clicked") == CLICKED, F.col("surplus")))).alias("surplus_clicks"),
+    )
+    return credits.join(campaigns, "campaign_id", "left_semi")
+
+
 def heavy_campaigns(impressions: DataFrame, min_share: float = 0.005, error: float = 0.001) -> DataFrame:
     """The campaigns, known or not, with at least the given share of all traffic, and their estimated rows."""
     return frequent_keys(impressions, "campaign_id", min_share, error)

@@ -1,25 +1,28 @@
-"""Show what the loaders silently turn into null, and what the joins silently lose or multiply."""
+"""Show what the jobs do silently: values turned into null, and rows lost, multiplied or counted twice."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.profiling import conversion_counts, join_key_counts
+from tallyhouse.operators.profiling import conversion_counts, join_key_counts, repeat_counts, spelling_counts
 from tallyhouse.operators.results import stack
-from tallyhouse.plans.bioreactors.job import RUN_TYPES
-from tallyhouse.plans.kyc.job import CUSTOMER_TYPES
-from tallyhouse.plans.music.job import TRACK_TYPES
-from tallyhouse.plans.settlements.job import SETTLEMENT_TYPES
-from tallyhouse.plans.vaccines.job import REQUIRED_TYPES
-from tallyhouse.plans.vitals.job import READING_TYPES
+from tallyhouse.plans.ads import job as ads
+from tallyhouse.plans.bioreactors import job as bioreactors
+from tallyhouse.plans.kyc import job as kyc
+from tallyhouse.plans.music import job as music
+from tallyhouse.plans.settlements import job as settlements
+from tallyhouse.plans.triage import job as triage
+from tallyhouse.plans.trips import job as trips
+from tallyhouse.plans.vaccines import job as vaccines
+from tallyhouse.plans.vitals import job as vitals
 from tallyhouse.sources.tables import TABLES, read_table
 
 # The types that the loaders give to the columns of each raw table.
 _LOADED_TYPES = {
-    "settlements": SETTLEMENT_TYPES,
-    "vital_observations": READING_TYPES,
-    "bioreactor_runs": RUN_TYPES,
-    "merchants": CUSTOMER_TYPES,
-    "vaccine_batches": REQUIRED_TYPES,
-    "music_tracks": TRACK_TYPES,
+    "settlements": settlements.SETTLEMENT_TYPES,
+    "vital_observations": vitals.READING_TYPES,
+    "bioreactor_runs": bioreactors.RUN_TYPES,
+    "merchants": kyc.CUSTOMER_TYPES,
+    "vaccine_batches": vaccines.REQUIRED_TYPES,
+    "music_tracks": music.TRACK_TYPES,
 }
 
 # Each fact table's lookup table, and the key by which the jobs join them.
@@ -30,6 +33,31 @@ _LOOKUPS = {
     "ad_impressions": ("ad_campaigns", "campaign_id"),
 }
 
+# The codes by which the jobs select rows, per raw table and column.
+_SELECTING_CODES = {
+    "ad_impressions": {"delivery_status": [ads.DELIVERED], "clicked": [ads.CLICKED]},
+    "bioreactor_runs": {"run_status": [bioreactors.COMPLETED]},
+    "delivery_trips": {"status": [trips.COMPLETED]},
+    "merchants": {"kyc_status": kyc.OPEN_STATUSES},
+    "music_tracks": {"status": [music.PUBLISHED]},
+    "patients": {"priority": triage.URGENT_PRIORITIES, "status": [triage.ACTIVE]},
+    "settlements": {"settlement_status": [settlements.SUCCESS, settlements.PENDING]},
+    "vaccine_batches": {"release_status": [vaccines.RELEASED]},
+}
+
+# The column that is meant to name a row, in each raw table whose export may repeat rows.
+_ROW_KEYS = {
+    "ad_impressions": "impression_id",
+    "bioreactor_runs": "run_id",
+    "delivery_trips": "trip_id",
+    "merchants": "merchant_id",
+    "patients": "case_id",
+    "rides": "rideid",
+    "settlements": "settlement_id",
+    "vaccine_batches": "batch_id",
+    "vital_observations": "observation_id",
+}
+
 
 def text_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values are null, readable and unreadable in every text column that a loader converts."""
@@ -47,3 +75,17 @@ def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         for table, (lookup, key) in _LOOKUPS.items()
     }
     return stack(audits, "fact_table")
+
+
+def code_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows the jobs pass over only because a status or priority is in another case or padded."""
+    audits = {
+        table: spelling_counts(read_table(spark, data_dir, table), codes) for table, codes in _SELECTING_CODES.items()
+    }
+    return stack(audits, "table_name")
+
+
+def repeated_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each table are copies, which the jobs count again, and how many ids name differing rows."""
+    audits = {table: repeat_counts(read_table(spark, data_dir, table), key) for table, key in _ROW_KEYS.items()}
+    return stack(audits, "table_name")

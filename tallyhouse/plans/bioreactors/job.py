@@ -67,9 +67,13 @@ class BioreactorOutputs(NamedTuple):
     yield_ranking: DataFrame
 
 
+def analyse(runs: DataFrame, reactors: DataFrame) -> BioreactorOutputs:
+    """Compute all outputs from a table of runs and their reactors."""
+    measured = compute_run_metrics(runs)
+    completed = join_reactor_metadata(measured.where(F.col("run_status") == COMPLETED), reactors)
+    return BioreactorOutputs(join_reactor_metadata(measured, reactors), dense_rank_runs_by_yield(completed))
+
+
 def run(spark: SparkSession, runs: CsvSource, reactors: CsvSource) -> BioreactorOutputs:
     """Measure the runs in a CSV and rank the completed ones by yield within each process type."""
-    typed_runs, register = load_bioreactor_data(spark, runs, reactors)
-    measured = join_reactor_metadata(compute_run_metrics(typed_runs), register)
-    completed = join_reactor_metadata(compute_run_metrics(typed_runs.where(F.col("run_status") == COMPLETED)), register)
-    return BioreactorOutputs(measured, dense_rank_runs_by_yield(completed))
+    return analyse(*load_bioreactor_data(spark, runs, reactors))

@@ -112,18 +112,25 @@ class KycOutputs(NamedTuple):
     risk_overview: DataFrame
 
 
-def run(
-    spark: SparkSession,
-    customers: CsvSource,
-    min_score: int = MIN_REVIEW_SCORE,
-    max_score: int = MAX_REVIEW_SCORE,
-    lenient: bool = False,
+def analyse(
+    customers: DataFrame, min_score: int = MIN_REVIEW_SCORE, max_score: int = MAX_REVIEW_SCORE, lenient: bool = False
 ) -> KycOutputs:
-    """Screen a customer CSV, and report who awaits review and how risky the customers are.
+    """Compute all outputs from typed customers.
 
     Under the strict rules the overview describes the review queue. Under the lenient ones any email with an
     @ passes, and the overview describes all who pass, whatever their status.
     """
-    reachable = remove_invalid_emails(load_kyc_data(spark, customers), LENIENT_EMAIL if lenient else STRICT_EMAIL)
+    reachable = remove_invalid_emails(customers, LENIENT_EMAIL if lenient else STRICT_EMAIL)
     queue = filter_review_customers(reachable, min_score, max_score)
     return KycOutputs(queue, risk_overview(reachable if lenient else queue, lenient))
+
+
+def run(
+    spark: SparkSession,
+    customers: CsvSource,
+    min_score: int = MIN_REVIEW_SCORE,
+    max_score: int = MAX_REVIEW_SCORE,
+    lenient: bool = False,
+) -> KycOutputs:
+    """Screen a customer CSV, and report who awaits review and how risky the customers are."""
+    return analyse(load_kyc_data(spark, customers), min_score, max_score, lenient)

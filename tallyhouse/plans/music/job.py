@@ -69,7 +69,12 @@ class MusicOutputs(NamedTuple):
     top_genres: DataFrame
 
 
+def analyse(tracks: DataFrame, genre_count: int = 5) -> MusicOutputs:
+    """Compute all outputs from a table of tracks."""
+    catalogue = add_release_calendar(fill_missing_genre(tracks))
+    return MusicOutputs(catalogue, unique_published_artists(catalogue), top_n_genres_by_streams(catalogue, genre_count))
+
+
 def run(spark: SparkSession, tracks: CsvSource, genre_count: int = 5) -> MusicOutputs:
     """Complete the catalogue in a track CSV and report its most streamed genres."""
-    catalogue = add_release_calendar(fill_missing_genre(load_music_tracks(spark, tracks)))
-    return MusicOutputs(catalogue, unique_published_artists(catalogue), top_n_genres_by_streams(catalogue, genre_count))
+    return analyse(load_music_tracks(spark, tracks), genre_count)

@@ -18,3 +18,13 @@ def order_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_delayed_list(spark: SparkSession, data_dir: str, threshold: float = job.LATE_AFTER_HOURS) -> DataFrame:
     """The orders that were delivered more than the given hours late."""
     return job.get_delayed_orders(job.compute_delay(_orders(spark, data_dir)), threshold)
+
+
+def order_most_delayed_partner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partner whose orders add up to the most hours of delay."""
+    return job.most_delayed_partner(job.compute_delay(_orders(spark, data_dir)))
+
+
+def order_worst_delay_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reason with the highest mean delay over the orders whose delay is known."""
+    return job.most_common_delay_reason(job.compute_delay(_orders(spark, data_dir)))

@@ -57,8 +57,12 @@ class RideOutputs(NamedTuple):
     top_earners: DataFrame
 
 
+def analyse(rides: DataFrame, loyal_from: int = LOYAL_FROM_RIDES) -> RideOutputs:
+    """Compute all outputs from a table of rides."""
+    loyal = find_loyal_customers(rides, loyal_from)
+    return RideOutputs(apply_discounts(rides, loyal), loyal, top_three_longest_trips(rides), get_top_earners(rides))
+
+
 def run(spark: SparkSession, rides: CsvSource, loyal_from: int = LOYAL_FROM_RIDES) -> RideOutputs:
     """Find the loyal customers in a ride CSV and give every ride its discount rate."""
-    loaded = load_rides_csv(spark, rides)
-    loyal = find_loyal_customers(loaded, loyal_from)
-    return RideOutputs(apply_discounts(loaded, loyal), loyal, top_three_longest_trips(loaded), get_top_earners(loaded))
+    return analyse(load_rides_csv(spark, rides), loyal_from)

@@ -100,11 +100,15 @@ class SettlementOutputs(NamedTuple):
     ranking: DataFrame
 
 
-def run(spark: SparkSession, settlements: CsvSource, merchants: CsvSource) -> SettlementOutputs:
-    """Enrich a settlement CSV from a merchant CSV and rank all merchants by net amount."""
-    payouts, payees = load_settlement_data(spark, settlements, merchants)
+def analyse(settlements: DataFrame, merchants: DataFrame) -> SettlementOutputs:
+    """Compute all outputs from typed settlements and their merchants."""
     return SettlementOutputs(
-        enrich_settlements(payouts, payees),
-        merchants_without_successful_settlement(payees, payouts),
-        rank_merchants(payouts, payees),
+        enrich_settlements(settlements, merchants),
+        merchants_without_successful_settlement(merchants, settlements),
+        rank_merchants(settlements, merchants),
     )
+
+
+def run(spark: SparkSession, settlements: CsvSource, merchants: CsvSource) -> SettlementOutputs:
+    """Enrich a settlement CSV from a merchant CSV and rank all merchants by net amount."""
+    return analyse(*load_settlement_data(spark, settlements, merchants))

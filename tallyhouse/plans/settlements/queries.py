@@ -40,6 +40,11 @@ def merchant_review_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.review_exposure(read_table(spark, data_dir, "merchants"), _settlements(spark, data_dir))
 
 
+def merchant_payout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each merchant was reported to be paid, against what remains without copies and reversed settlements."""
+    return reports.payout_reconciliation(_settlements(spark, data_dir))
+
+
 def merchant_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month's merchants, ranked by net amount, with their rank of the month before."""
     return reports.monthly_ranking(_settlements(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Follow merchants over time, and weigh what they were paid against their open identity reviews."""
+"""Follow merchants over time, and weigh what they were paid against reversals and open identity reviews."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from tallyhouse.operators.conversion import select_once
 from tallyhouse.operators.ranking import rank
 from tallyhouse.plans.kyc.job import MAX_REVIEW_SCORE, MIN_REVIEW_SCORE, filter_review_customers
 from tallyhouse.plans.settlements.job import net_amount, successful
+from tallyhouse.plans.settlements.ledger import current_states
 
 
 def review_exposure(
@@ -31,6 +32,26 @@ def review_exposure(
     return exposure.withColumns({name: or_zero(name) for name in ("settlement_count", "total_net_amount")})
 
 
+def payout_reconciliation(settlements: DataFrame) -> DataFrame:
+    """Set each paid merchant's ``reported_amount`` against its ``confirmed_amount``, with their ``difference``.
+
+    The first sums every row that reports a success, as the rankings do. The second counts each settlement with
+    an id once, and only if it is still successful; so copies and reversals make the difference.
+    """
+
+    def paid(rows: DataFrame, name: str) -> DataFrame:
+        return successful(rows).where(F.isnotnull("merchant_id")).select("merchant_id", net_amount().alias(name))
+
+    reported, confirmed = "reported_amount", "confirmed_amount"
+    return (
+        paid(settlements, reported)
+        .unionByName(paid(current_states(settlements), confirmed), allowMissingColumns=True)
+        .groupBy("merchant_id")
+        .agg(*(to_cents(or_zero(F.sum(name))).alias(name) for name in (reported, confirmed)))
+        .withColumn("difference", to_cents(F.col(reported) - F.col(confirmed)))
+    )
+
+
 def monthly_ranking(settlements: DataFrame) -> DataFrame:
     """Rank the merchants of each month by net amount, next to their ``previous_rank`` of the month before."""
     paid = successful(settlements).where(all_present("merchant_id", "gross_amount", "fee_amount"))

@@ -86,17 +86,24 @@ class TripOutputs(NamedTuple):
     worst_reason: DataFrame
 
 
-def run(
-    spark: SparkSession,
-    trips: CsvSource,
-    delay_threshold: float = SIGNIFICANT_HOURS,
-    min_distance: float = SIGNIFICANT_KM,
+def analyse(
+    trips: DataFrame, delay_threshold: float = SIGNIFICANT_HOURS, min_distance: float = SIGNIFICANT_KM
 ) -> TripOutputs:
-    """Measure the trips in a CSV and summarise each partner's delays."""
-    measured = compute_trip_metrics(load_delivery_trips(spark, trips))
+    """Compute all outputs from a table of trips."""
+    measured = compute_trip_metrics(trips)
     return TripOutputs(
         measured,
         filter_significant_delays(measured, delay_threshold, min_distance),
         partner_delay_summary(measured),
         highest_average_delay_reason(measured),
     )
+
+
+def run(
+    spark: SparkSession,
+    trips: CsvSource,
+    delay_threshold: float = SIGNIFICANT_HOURS,
+    min_distance: float = SIGNIFICANT_KM,
+) -> TripOutputs:
+    """Measure the trips in a CSV and summarise each partner's delays."""
+    return analyse(load_delivery_trips(spark, trips), delay_threshold, min_distance)

@@ -22,6 +22,10 @@ REQUIRED_TYPES = {
 RELEASED = "RELEASED"
 REVIEW_AFTER_DAYS = 30
 
+# The accepted potency, in percent of the labelled strength, unless the caller gives other bounds.
+MIN_POTENCY = 95.0
+MAX_POTENCY = 105.0
+
 
 def load_vaccine_batches(spark: SparkSession, source: CsvSource) -> DataFrame:
     """Read the batch CSV, with both dates as dates."""
@@ -62,10 +66,20 @@ class VaccineOutputs(NamedTuple):
     release_ready: DataFrame
 
 
+def analyse(
+    batches: DataFrame, low: float = MIN_POTENCY, high: float = MAX_POTENCY, as_of: date | None = None
+) -> VaccineOutputs:
+    """Compute all outputs from typed batches."""
+    stable = add_stability_dates(filter_potency_range(drop_incomplete_batches(batches), low, high), as_of)
+    return VaccineOutputs(stable, count_release_ready_batches(batches))
+
+
 def run(
-    spark: SparkSession, batches: CsvSource, low: float = 95.0, high: float = 105.0, as_of: date | None = None
+    spark: SparkSession,
+    batches: CsvSource,
+    low: float = MIN_POTENCY,
+    high: float = MAX_POTENCY,
+    as_of: date | None = None,
 ) -> VaccineOutputs:
     """Report the stability dates of the complete batches in a CSV whose potency is within the bounds."""
-    loaded = load_vaccine_batches(spark, batches)
-    stable = add_stability_dates(filter_potency_range(drop_incomplete_batches(loaded), low, high), as_of)
-    return VaccineOutputs(stable, count_release_ready_batches(loaded))
+    return analyse(load_vaccine_batches(spark, batches), low, high, as_of)

@@ -108,8 +108,12 @@ class VitalsOutputs(NamedTuple):
     team_alerts: DataFrame
 
 
+def analyse(readings: DataFrame, patients: DataFrame) -> VitalsOutputs:
+    """Compute all outputs from typed readings and their patients."""
+    graded = classify_readings(readings)
+    return VitalsOutputs(graded, latest_reading_per_patient(graded), care_team_alert_summary(graded, patients))
+
+
 def run(spark: SparkSession, observations: CsvSource, patients: CsvSource) -> VitalsOutputs:
     """Grade the readings in a monitor CSV and summarise the alerts per care team."""
-    readings, registrations = load_monitoring_data(spark, observations, patients)
-    graded = classify_readings(readings)
-    return VitalsOutputs(graded, latest_reading_per_patient(graded), care_team_alert_summary(graded, registrations))
+    return analyse(*load_monitoring_data(spark, observations, patients))

@@ -40,6 +40,18 @@ def test_conversion_counts_add_up(spark):
     assert rows_of(profiling.conversion_counts(frame, {"n": "int"})) == [("n", 1, 2, 3)]
 
 
+def test_only_case_and_outer_spaces_make_a_misspelling(spark):
+    frame = literal_rows(spark, [("Paid",), ("PAID",), ("Paid ",), ("Unpaid",), ("",), (None,)], "status string")
+    counts = profiling.spelling_counts(frame, {"status": ["Paid", "Open"]})
+    assert rows_of(counts) == [("status", "Paid", 1, 2), ("status", "Open", 0, 0)]
+
+
+def test_copies_are_told_from_conflicts_even_if_only_a_null_moves(spark):
+    rows = [(1, "x", None)] * 3 + [(2, "x", None), (2, None, "x"), (None, "a", "b"), (None, "a", "b"), (None, "", "")]
+    frame = literal_rows(spark, rows, "key int, one string, other string")
+    assert rows_of(profiling.repeat_counts(frame, "key")) == [(8, 3, 3, 1)]
+
+
 def test_join_key_counts(spark):
     facts = literal_rows(spark, [(key,) for key in (None, None, 9, 1, 1, 1, 2)], "key int")
     lookup = literal_rows(spark, [(key,) for key in (None, None, 1, 1, 2, 3, 3, 4, 5)], "key int")

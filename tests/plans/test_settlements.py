@@ -1,5 +1,6 @@
 import random
 from datetime import datetime
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -98,6 +99,31 @@ def test_a_delivery_that_stopped_halfway_can_be_applied_again_and_again(spark, t
     assert_same_rows(ledger.read_rejects(spark, folder), REJECTED)
 
 
+def test_a_small_delivery_changes_only_its_own_settlements_in_a_large_ledger(spark, tmp_path):
+    held = [(f"S{i}", "M", "2025-01-02", 1.0, 0.0, "PENDING") for i in range(5_000)]
+    later, earlier, new = (("S7", "2025-01-03"), ("S4000", "2025-01-01"), ("T", "2025-01-01"))
+    delivery = [(key, "M", time, 1.0, 0.0, "SUCCESS") for key, time in (later, earlier, new)] + [held[9]]
+    with mock.patch.object(ledger, "possible_matches", wraps=ledger.possible_matches) as narrowing:
+        for rows in (held, delivery):
+            ledger.apply_delivery(raw_table(spark, "settlements", COLUMNS, rows), str(tmp_path))
+    assert narrowing.call_count == 1
+    paid = job.successful(ledger.read_ledger(spark, str(tmp_path)))
+    assert sorted(values_of(paid, "settlement_id")) == ["S7", "T"]
+    assert ledger.ledger_table(spark, str(tmp_path)).unmerged().count() == 5_002
+
+
+def test_reconciliation_discounts_copies_reversals_and_rows_without_an_id(spark):
+    rows = [("1", "copied", "2025-01-01", "SUCCESS")] * 3 + [(None, "no id", "2025-01-01", "SUCCESS")]
+    rows += [("2", "reversed", "2025-01-01", "SUCCESS"), ("2", "reversed", "2025-01-02", "REVERSED")]
+    rows += [("3", "in order", "2025-01-01", "PENDING"), ("3", "in order", "2025-01-02", "SUCCESS")]
+    columns = "settlement_id merchant_id settlement_ts settlement_status"
+    raw = raw_table(spark, "settlements", columns, rows, gross_amount=5.0, fee_amount=1.0)
+    assert_same_rows(
+        reports.payout_reconciliation(convert(raw, job.SETTLEMENT_TYPES)),
+        [("copied", 12.0, 4.0, 8.0), ("no id", 4.0, 0.0, 4.0), ("reversed", 4.0, 0.0, 4.0), ("in order", 4.0, 4.0, 0.0)],
+    )
+
+
 def test_segments_are_compact(spark, small_dir):
     rows = rows_of(queries.merchant_segments(spark, small_dir), "settlement_count", "avg_gross_amount", "segment")
     points, segments = np.log([row[:2] for row in rows]), np.array([row[2] for row in rows])

@@ -3,6 +3,7 @@
 import csv
 import inspect
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -26,6 +27,9 @@ AT_SCALE = {
     "spark.sql.ansi.enabled": "false",
 }
 
+# Joins without a key, code that leaves the JVM, and windows without a partition.
+_UNSCALABLE_STEPS = r"CartesianProduct|NestedLoopJoin|Python|InPandas|Sort .*\n.*Exchange SinglePartition"
+
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -134,8 +138,9 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
 
 
 def assert_matches_sql(spark: SparkSession, query: Callable, data_dir: str) -> None:
-    """Compare a query's column names, types and rows with those of its SQL."""
+    """Compare a query's column names, types and rows with those of its SQL, and check that its plan scales."""
     result = query(spark, data_dir)
+    assert not re.findall(_UNSCALABLE_STEPS, planned(result))
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(sql_beside(query))
         types = [_DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
@@ -160,7 +165,12 @@ def exact_page_rank(edges: Sequence[tuple]) -> dict:
     return dict(zip(place, ranks))
 
 
+def planned(frame: DataFrame) -> str:
+    """A frame's physical plan as it stands."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a frame, and return the physical plan that it ended up with."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
+    return planned(frame)
