@@ -1,44 +1,60 @@
 """Running impressions, spend and clicks per campaign, with every impression billed once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.ranking import latest_per_key
-from tallyhouse.plans.ads.job import delivered, totals_by, with_campaign_names
+from tallyhouse.plans.ads.job import TOTAL_COLUMNS, delivered, totals_by, with_campaign_names
+from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.sinks import start_updating
 
-_SCHEMA = "campaign_id bigint, campaign_name string, impression_count bigint, total_spend double, click_count bigint"
+_SCHEMA = (
+    "campaign_id bigint, campaign_name string, impression_count bigint, total_spend double, click_count bigint,"
+    " batch bigint"
+)
 
 
 def start(impressions: DataFrame, campaigns: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the totals of the known campaigns, ignoring impressions that are sent again.
 
-    A copy may come any time later, so the state holds the id of every delivered impression. It is spread
-    over the executors by that id and kept on disk. A batch writes only the campaigns that it changed.
+    A copy may come any time later, so the state holds every delivered impression. It is spread over the
+    executors and kept on disk. A batch stores the totals of its new impressions, and the table adds them up.
     """
 
-    def store(totals: DataFrame, number: int) -> None:
-        # Computing the batch advances the stream's state, so it is computed in full and only once.
-        totals.persist().count()
-        try:
-            _table(totals.sparkSession, folder).add(with_campaign_names(totals, campaigns), number)
-        finally:
-            totals.unpersist()
+    def store(new_impressions: DataFrame, number: int) -> None:
+        with cached(totals_by(new_impressions, "campaign_id")) as totals:
+            # Computing the batch advances the stream's state, so it is done even if the write is skipped.
+            totals.count()
+            named = with_campaign_names(totals, campaigns).withColumn("batch", F.lit(number).cast("bigint"))
+            _table(totals.sparkSession, folder).add(named, number)
 
     billable = delivered(impressions).select("impression_id", "campaign_id", "spend_amount", "clicked")
-    return start_updating(totals_by(billable.dropDuplicates(["impression_id"]), "campaign_id"), folder, store, interval)
+    return start_updating(first_arrivals(billable), folder, store, interval)
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives. It needs the update mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation merges them before the
+    shuffle. In a stream the current time is that of the batch, so a row is new if it was seen at no other time.
+    """
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    return seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")).where("_is_new").drop("_is_new")
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The totals as of the last finished batch."""
-    return _table(spark, folder).read()
+    return _table(spark, folder).read().drop("batch")
 
 
-def _newest_totals(totals: DataFrame) -> DataFrame:
-    """A campaign's count only ever grows, so its row with the greatest count is the newest."""
-    return latest_per_key(totals, ["campaign_id"], ["impression_count"])
+def _add_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("campaign_id").agg(
+        F.max_by("campaign_name", "batch").alias("campaign_name"),
+        *(F.sum(name).alias(name) for name in TOTAL_COLUMNS),
+        F.max("batch").alias("batch"),
+    )
 
 
 def _table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/totals", _SCHEMA, merge=_newest_totals)
+    return StoredTable(spark, f"{folder}/totals", _SCHEMA, merge=_add_up)
