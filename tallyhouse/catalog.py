@@ -11,6 +11,7 @@ from tallyhouse import plans
 from tallyhouse.plans.ads import daily_report
 from tallyhouse.plans.settlements import ledger
 from tallyhouse.plans.vitals import intake
+from tallyhouse.sources.csv import import_table
 from tallyhouse.streaming import campaign_totals, delay_alerts, merchant_balances, team_alerts, vitals_board
 
 _STREAMS = {
@@ -43,6 +44,7 @@ def updates() -> dict[str, Callable]:
         "daily_report": daily_report.update_report,
         "ledger": ledger.update_ledger,
         "monitor_intake": intake.load_with_quarantine,
+        "raw_table": import_table,
     }
 
 

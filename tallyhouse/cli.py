@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse import catalog
 from tallyhouse.session import build_session
-from tallyhouse.sources.csv import CsvFiles, CsvSource
+from tallyhouse.sources.csv import CsvFiles, CsvSource, stream_csv
 from tallyhouse.sources.tables import FILES_PER_BATCH, stream_table, table_schema
 
 _COMMANDS = {
@@ -22,6 +23,15 @@ _COMMANDS = {
     "read": catalog.stored_results,
 }
 
+
+def _pair_of(value_type: type) -> Callable[[str], tuple]:
+    def pair(text: str) -> tuple:
+        key, value = text.split("=", 1)
+        return key, value_type(value)
+
+    return pair
+
+
 # How a function's parameter is given on the command line, by its annotation.
 _OPTION_STYLES = {
     bool: {"action": "store_true"},
@@ -30,8 +40,9 @@ _OPTION_STYLES = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[date]: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "nargs": "+"},
+    Sequence[tuple[str, int]]: {"type": _pair_of(int), "metavar": "NAME=NUMBER", "nargs": "+"},
     CsvSource: {"metavar": "CSV"},
-    DataFrame: {"metavar": "PARQUET"},
+    DataFrame: {"metavar": "FOLDER"},
 }
 
 # The raw tables behind the streams' parameters: those that keep arriving, and those that are looked up.
@@ -47,6 +58,8 @@ _LOOKED_UP = {"campaigns": "ad_campaigns", "patients": "patients"}
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in the arguments."""
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     execute(build_session(options.master, dict(options.conf)), options)
 
 
@@ -92,16 +105,14 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         _add_pairs(parser, "--csv-option", "KEY=VALUE", "a Spark CSV option, for other dialects")
     if signature.return_annotation is StreamingQuery:
         parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="default: %(default)s")
+        parser.add_argument("--csv", action="store_true", help="the arriving files are CSV exports, not Parquet")
     elif signature.return_annotation is not None:
         parser.add_argument("--output", help="a new folder for the result as Parquet; without it, a preview is shown")
 
 
 def _add_pairs(parser: argparse.ArgumentParser, flag: str, shape: str, meaning: str) -> None:
-    def pair(text: str) -> tuple[str, str]:
-        key, value = text.split("=", 1)
-        return key, value
-
-    parser.add_argument(flag, type=pair, action="append", default=[], metavar=shape, help=f"{meaning}; repeatable")
+    style = {"type": _pair_of(str), "action": "append", "default": []}
+    parser.add_argument(flag, **style, metavar=shape, help=f"{meaning}; repeatable")
 
 
 def _summary(function: Callable) -> str:
@@ -117,7 +128,8 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
     if parameter.annotation is not DataFrame:
         return given
     if parameter.name in _ARRIVING:
-        return stream_table(spark, given, _ARRIVING[parameter.name], options.files_per_batch)
+        read_stream = stream_csv if options.csv else stream_table
+        return read_stream(spark, given, _ARRIVING[parameter.name], options.files_per_batch)
     return spark.read.schema(table_schema(_LOOKED_UP[parameter.name])).parquet(given)
 
 

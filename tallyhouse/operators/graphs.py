@@ -6,6 +6,8 @@ Weighted graphs are given as one row per ``source`` and ``target``. They are rea
 written table, such as one from ``materialize``.
 """
 
+import itertools
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -17,6 +19,8 @@ from tallyhouse.operators.joins import balanced_pieces, lookup_join
 from tallyhouse.session import fits_broadcast, shuffle_partitions
 from tallyhouse.sources.scratch import IterationState, cached, materialize
 
+_log = logging.getLogger(__name__)
+
 # This many steps form one Spark job, after which the state is written and tested for convergence.
 _STEPS_PER_JOB = 7
 
@@ -90,13 +94,15 @@ def _propagate(
     progress = IterationState()
     state = nodes.withColumns({"previous": F.lit(None).cast("double"), "value": start})
     with _kept_in_place(links) as links:
-        while True:
+        for steps in itertools.count(_STEPS_PER_JOB, _STEPS_PER_JOB):
             for _ in range(_STEPS_PER_JOB):
                 received = state.withColumn("piece", every_piece).join(links, _LINK_KEYS).where(is_own | sends)
                 state = received.groupBy(F.col("target").alias("node")).agg(*next_row)
             state = progress.advance(state)
             if is_settled(state):
-                return state
+                break
+            _log.info("The values are still changing after %d steps.", steps)
+    return state
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Learn how likely a delivered ad is to be clicked."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,37 +20,49 @@ _HOURS_PER_DAY_PART = 3
 # How much campaigns are taken to differ before their clicks are seen, as a variance of log odds.
 _CAMPAIGN_VARIANCE = 0.2
 
+_CONTEXT = ("watch_step", "day_part")
+
+
+class ClickModel(NamedTuple):
+    """The log odds of a click by watched share and time of day, and each campaign's ``shift`` of them."""
+
+    log_odds: Column
+    shifts: DataFrame
+
+    def predict(self, impressions: DataFrame) -> DataFrame:
+        """Add the ``click_probability`` to impressions that have passed through ``add_context``."""
+        shifted = lookup_join(impressions, self.shifts, "campaign_id", "left")
+        chance = probability(self.log_odds + or_zero("shift"))
+        return shifted.select(*impressions.columns, chance.alias("click_probability"))
 
-def predict_clicks(impressions: DataFrame, holdout_start: date = HOLDOUT_START) -> ModelOutputs:
-    """Give each delivered impression with a known outcome a ``click_probability``.
+
+def add_context(impressions: DataFrame) -> DataFrame:
+    """Add what the model knows of an impression besides its campaign: its ``watch_step`` and ``day_part``."""
+    day_part = (hour_of_day("impression_ts") / _HOURS_PER_DAY_PART).cast("int")
+    return impressions.withColumns({"watch_step": _watch_step(), "day_part": day_part})
+
+
+def fit_click_model(training: DataFrame) -> ClickModel:
+    """Learn from impressions with their context and outcome. Only their counts are used, so they are read once.
 
     A logistic regression learns from the watched share and the time of day. Each campaign then shifts the
     log odds by how far its clicks differ from that; a campaign with few impressions shifts them little, and
-    a new one not at all. Only impressions before the holdout are learned from, and only as counts, so
-    training passes over them once.
+    a new one not at all.
     """
-    described = impressions.where(F.col("clicked").isin(CLICKED, NOT_CLICKED)).withColumns(
-        {
-            "is_holdout": is_from("impression_ts", holdout_start),
-            "watch_step": _watch_step(),
-            "day_part": (hour_of_day("impression_ts") / _HOURS_PER_DAY_PART).cast("int"),
-        }
-    )
-    context = ["watch_step", "day_part"]
-    examples = materialize(delivered_once(described, "clicked", "is_holdout", "campaign_id", *context))
-    counts = materialize(
-        examples.where(~F.col("is_holdout"))
-        .groupBy("campaign_id", *context)
-        .agg(F.count("*").alias("shown"), F.count_if(F.col("clicked") == CLICKED).alias("clicks"))
-    )
-
-    per_context = counts.groupBy(*context).agg(F.sum("shown").alias("shown"), F.sum("clicks").alias("clicks"))
+    tallies = F.count("*").alias("shown"), F.count_if(F.col("clicked") == CLICKED).alias("clicks")
+    counts = materialize(training.groupBy("campaign_id", *_CONTEXT).agg(*tallies))
+    per_context = counts.groupBy(*_CONTEXT).agg(F.sum("shown").alias("shown"), F.sum("clicks").alias("clicks"))
     features = one_hot("watch_step", range(_WATCH_STEPS + 1)) + one_hot("day_part", range(24 // _HOURS_PER_DAY_PART))
     log_odds = fit_log_odds(per_context, features, F.col("clicks") / F.col("shown"), weight=F.col("shown"))
+    return ClickModel(log_odds, materialize(_campaign_shifts(counts, probability(log_odds))))
 
-    scores = lookup_join(examples, _campaign_shifts(counts, probability(log_odds)), "campaign_id", "left").select(
-        "impression_id", "clicked", "is_holdout", probability(log_odds + or_zero("shift")).alias("click_probability")
-    )
+
+def predict_clicks(impressions: DataFrame, holdout_start: date = HOLDOUT_START) -> ModelOutputs:
+    """Score each delivered impression with a known outcome, learning only from those before the holdout."""
+    labelled = impressions.where(F.col("clicked").isin(CLICKED, NOT_CLICKED))
+    described = add_context(labelled).withColumn("is_holdout", is_from("impression_ts", holdout_start))
+    examples = materialize(delivered_once(described, "clicked", "is_holdout", "campaign_id", *_CONTEXT))
+    scores = fit_click_model(examples.where(~F.col("is_holdout"))).predict(examples).drop("campaign_id", *_CONTEXT)
     quality = classification_quality(scores.where("is_holdout"), F.col("clicked") == CLICKED, "click_probability")
     return ModelOutputs(scores, quality)
 

@@ -1,7 +1,10 @@
 """Campaign reports over the raw ``ad_impressions`` and ``ad_campaigns`` tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.learning import HOLDOUT_START
 from tallyhouse.plans.ads import daily_report, job, reports
 from tallyhouse.plans.ads.click_model import predict_clicks
 from tallyhouse.sources.scratch import new_scratch_path
@@ -55,11 +58,11 @@ def ad_daily_report_refresh(spark: SparkSession, data_dir: str, folder: str | No
     return daily_report.read_report(spark, folder)
 
 
-def ad_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_click_model(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """The click probability of every delivered impression, learned from those before the holdout."""
-    return predict_clicks(_impressions(spark, data_dir)).scores
+    return predict_clicks(_impressions(spark, data_dir), holdout_start).scores
 
 
-def ad_click_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_click_model_quality(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """How well the click model does on the impressions that it didn't learn from."""
-    return predict_clicks(_impressions(spark, data_dir)).quality
+    return predict_clicks(_impressions(spark, data_dir), holdout_start).quality

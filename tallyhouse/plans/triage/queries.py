@@ -1,5 +1,7 @@
 """Triage reports over the raw ``patients`` table, in which every row is a case."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.triage import job, reports
@@ -27,9 +29,11 @@ def triage_active_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.list_active_departments(_cases(spark, data_dir), position="list_position")
 
 
-def triage_target_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many cases of each department and priority waited longer than the standard targets allow."""
-    return reports.target_breaches(_cases(spark, data_dir))
+def triage_target_breaches(
+    spark: SparkSession, data_dir: str, targets: Sequence[tuple[str, int]] = reports.DEFAULT_TARGETS
+) -> DataFrame:
+    """How many cases of each department and priority waited longer than its target, in minutes, allows."""
+    return reports.target_breaches(_cases(spark, data_dir), targets)
 
 
 def triage_peak_queue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,11 @@ TRIP_TYPES = {
     "delay_reason": "string",
 }
 
-# The status of a finished trip, and what makes a delay significant unless the caller says otherwise.
+# The statuses of a finished trip and of one that is under way.
 COMPLETED = "Completed"
+IN_TRANSIT = "In Transit"
+
+# What makes a delay significant, unless the caller says otherwise.
 SIGNIFICANT_HOURS = 0.5
 SIGNIFICANT_KM = 5.0
 

@@ -1,8 +1,11 @@
 """Delivery reports over the raw ``delivery_trips`` table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.trips import job, models, reports
+from tallyhouse.operators.learning import HOLDOUT_START
+from tallyhouse.plans.trips import durations, job, reports, tariffs
 from tallyhouse.sources.tables import read_table
 
 
@@ -45,14 +48,19 @@ def approx_trip_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def trip_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner's base fare and price per kilometre, recovered from its completed trips."""
-    return models.fit_tariffs(read_table(spark, data_dir, "delivery_trips"))
+    return tariffs.fit_tariffs(read_table(spark, data_dir, "delivery_trips"))
 
 
-def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_duration_model(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """The predicted duration of every completed trip, learned from those before the holdout."""
-    return models.predict_durations(_measured_trips(spark, data_dir)).scores
+    return durations.predict_durations(_measured_trips(spark, data_dir), holdout_start).scores
 
 
-def trip_duration_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_duration_model_quality(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """How well the duration model does on the trips that it didn't learn from."""
-    return models.predict_durations(_measured_trips(spark, data_dir)).quality
+    return durations.predict_durations(_measured_trips(spark, data_dir), holdout_start).quality
+
+
+def trip_open_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected duration of every trip under way, and whether it is likely to miss its promise."""
+    return durations.forecast_open_trips(_measured_trips(spark, data_dir))

@@ -1,7 +1,10 @@
 """Monitor reports over the raw ``vital_observations`` and ``patients`` tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.learning import HOLDOUT_START
 from tallyhouse.plans.vitals import job, reports
 from tallyhouse.plans.vitals.early_warning import warn_of_deterioration
 from tallyhouse.sources.tables import read_table
@@ -28,11 +31,11 @@ def vitals_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.alert_episodes(vitals_classified_readings(spark, data_dir))
 
 
-def vitals_deterioration_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+def vitals_deterioration_warning(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """For every moment at which a patient isn't Critical, the risk of turning so within two hours."""
-    return warn_of_deterioration(vitals_classified_readings(spark, data_dir)).scores
+    return warn_of_deterioration(vitals_classified_readings(spark, data_dir), holdout_start).scores
 
 
-def vitals_deterioration_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def vitals_deterioration_quality(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """How well the deterioration warning does on the readings that it didn't learn from."""
-    return warn_of_deterioration(vitals_classified_readings(spark, data_dir)).quality
+    return warn_of_deterioration(vitals_classified_readings(spark, data_dir), holdout_start).quality

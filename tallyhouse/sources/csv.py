@@ -5,7 +5,8 @@ field is null. Every file's header is checked, so columns in another order fail
 swapping their values.
 """
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from tallyhouse.operators.conversion import convert
 from tallyhouse.operators.profiling import infer_column_types
 from tallyhouse.session import estimated_bytes, shuffle_partitions
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import FILES_PER_BATCH, TABLES, table_path, table_schema
+
+_log = logging.getLogger(__name__)
 
 _DIALECT = {"header": "true", "escape": '"', "enforceSchema": "false"}
 
@@ -68,7 +72,9 @@ def read_csv(
     undeclared = [as_column(name) for name, kind in column_types.items() if kind is None]
     if undeclared:
         one_row_per_column = infer_column_types(rows.select(*undeclared)).collect()
-        column_types |= {column.column_name: column.inferred_type for column in one_row_per_column}
+        inferred = {column.column_name: column.inferred_type for column in one_row_per_column}
+        _log.info("Inferred %s from %s; declare these types to save a pass.", inferred, files.path)
+        column_types |= inferred
 
     typed = convert(rows, column_types)
     return materialize(typed) if files.parse_once else typed
@@ -79,9 +85,23 @@ def read_csv_text(spark: SparkSession, source: CsvSource, columns: Sequence[str]
     files = _as_files(source)
     whole_files = bool(files.options) or not _should_split(spark, files.path)
     reader = spark.read.options(**_DIALECT, multiLine=whole_files).options(**files.options)
-    if columns:
-        reader = reader.schema(StructType([StructField(name, StringType()) for name in columns]))
-    return reader.csv(files.path)
+    return reader.csv(files.path, schema=_as_text(columns) if columns else None)
+
+
+def import_table(spark: SparkSession, export: CsvSource, data_dir: str, table: str, append: bool = False) -> None:
+    """Store a CSV export as the raw table that the reports read. If the table exists, it can only be appended to."""
+    rows = read_csv(spark, export, schema=table_schema(table))
+    rows.write.parquet(table_path(data_dir, table), mode="append" if append else "errorifexists")
+
+
+def stream_csv(spark: SparkSession, inbox: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Read rows of a raw table as a stream, from a folder in which CSV exports keep arriving."""
+    reader = spark.readStream.options(**_DIALECT, multiLine=True, maxFilesPerTrigger=files_per_batch)
+    return convert(reader.csv(inbox, schema=_as_text(TABLES[name])), TABLES[name])
+
+
+def _as_text(columns: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in columns])
 
 
 def _as_files(source: CsvSource) -> CsvFiles:
@@ -102,4 +122,7 @@ def _should_split(spark: SparkSession, path: str) -> bool:
     if largest_file <= max(SPLIT_ABOVE_BYTES, 2 * total_bytes / shuffle_partitions(spark)):
         return False
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).count() == 0
+    is_safe = lines.where(quotes % 2 == 1).count() == 0
+    if not is_safe:
+        _log.warning("Fields in %s hold line breaks, so one task reads its file of %d bytes.", path, largest_file)
+    return is_safe

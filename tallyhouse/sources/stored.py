@@ -4,6 +4,7 @@ Every write goes to a new, numbered folder and counts only once Spark has marked
 write that stops halfway changes nothing, readers are never disturbed, and nothing is ever deleted.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import estimated_bytes
 from tallyhouse.sources.files import exists, list_names
 
+_log = logging.getLogger(__name__)
+
 # A folder holds rows added to the table, or the whole table. Of two with one number, the latter sorts last.
 _ADDED, _WHOLE = "added", "whole"
 
@@ -59,6 +62,7 @@ class StoredTable:
         """
         last = self.last_number()
         if number is not None and number <= last:
+            _log.info("Skipped write %d to %s, which has reached %d.", number, self.path, last)
             return False
         self._write(rows, last + 1 if number is None else number, _ADDED)
         if self._is_fragmented():
@@ -103,5 +107,7 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _write(self, rows: DataFrame, number: int, kind: str, partition_by: Sequence[str] = ()) -> None:
+        folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().int}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().int}")
+        writer.partitionBy(*partition_by).parquet(folder)
+        _log.info("Wrote %s.", folder)

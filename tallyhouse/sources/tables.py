@@ -120,13 +120,20 @@ _SPARK_TYPES = {
 
 def table_schema(name: str, types: Mapping[str, str] | None = None) -> StructType:
     """A raw table's schema; ``types`` changes columns or adds them at the end."""
+    if name not in TABLES:
+        raise ValueError(f"There is no raw table {name!r}; the tables are {', '.join(TABLES)}.")
     columns = {**TABLES[name], **(types or {})}
     return StructType([StructField(column, _SPARK_TYPES[kind]) for column, kind in columns.items()])
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a raw table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table by its schema, which saves a job and makes Spark take zoneless timestamps as UTC."""
-    return spark.read.schema(table_schema(name)).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(table_schema(name)).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, inbox: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.learning import HOLDOUT_START, is_from
-from tallyhouse.plans.trips import job, models, queries
+from tallyhouse.plans.trips import durations, job, queries, tariffs
 from tallyhouse.sources.tables import read_table
 from tests.support import assert_same_rows, raw_table, rows_of, sql_rows, values_of, write_csv
 
@@ -48,11 +48,11 @@ def test_tariffs_need_two_distances(spark):
     rows += [("flat", 0.1, fare) for fare in (1.0, 2.0, 3.0)]
     trips = raw_table(spark, "delivery_trips", "partner distance_km fare_amount", rows, status="Completed")
     expected = [("exact", 3, 250.1, 13.7, 0.0), ("noisy", 4, 1.0, 2.0, 1.0), ("flat", 3, None, None, None)]
-    assert_same_rows(models.fit_tariffs(trips), expected)
+    assert_same_rows(tariffs.fit_tariffs(trips), expected)
 
 
 def test_duration_model_beats_the_mean_on_the_holdout(spark, small_dir):
-    outputs = models.predict_durations(job.compute_trip_metrics(read_table(spark, small_dir, "delivery_trips")))
+    outputs = durations.predict_durations(job.compute_trip_metrics(read_table(spark, small_dir, "delivery_trips")))
     rows = rows_of(outputs.scores, "is_holdout", "trip_hours", "predicted_hours")
     training = [hours for is_holdout, hours, _ in rows if not is_holdout]
     holdout = [row[1:] for row in rows if row[0]]
@@ -66,7 +66,7 @@ def test_duration_model_never_sees_holdout_durations(spark, rough_dir, at_scale)
     trips = job.compute_trip_metrics(read_table(spark, rough_dir, "delivery_trips"))
     slowed = F.col("trip_hours") * F.when(is_from("dispatch_ts", HOLDOUT_START), 10).otherwise(1)
     before, after = (
-        rows_of(models.predict_durations(frame).scores, "trip_id", "predicted_hours")
+        rows_of(durations.predict_durations(frame).scores, "trip_id", "predicted_hours")
         for frame in (trips, trips.withColumn("trip_hours", slowed))
     )
     assert all(predicted > 0 for _, predicted in before)
@@ -77,4 +77,22 @@ def test_duration_model_predicts_even_without_training_rows(spark):
     dispatch = datetime(2025, 12, 1)
     common = {"status": "Completed", "dispatch_ts": dispatch, "actual_ts": dispatch + timedelta(hours=2)}
     trips = raw_table(spark, "delivery_trips", "distance_km", [(3.0,), (float("inf"),)], **common)
-    assert values_of(models.predict_durations(job.compute_trip_metrics(trips)).scores, "predicted_hours") == [1, 1]
+    assert values_of(durations.predict_durations(job.compute_trip_metrics(trips)).scores, "predicted_hours") == [1, 1]
+
+
+def test_open_trips_are_forecast_by_the_speed_of_their_partner(spark):
+    start = datetime(2025, 3, 1)
+    speeds = {"Fast": 40, "Middling": 20, "Slow": 10}
+    done = [
+        (partner, float(km), "Completed", start + timedelta(hours=km / speed), None)
+        for partner, speed in speeds.items()
+        for km in list(range(10, 50)) * 5
+    ]
+    promise = start + timedelta(hours=1.5)
+    under_way = [(partner, 20.0, "In Transit", None, promise) for partner in ("Fast", "Slow", "New")]
+    under_way += [(None, 20.0, "In Transit", None, None), ("Fast", None, "In Transit", None, promise)]
+    columns = "partner distance_km status actual_ts promised_ts"
+    trips = job.compute_trip_metrics(raw_table(spark, "delivery_trips", columns, done + under_way, dispatch_ts=start))
+    forecast = rows_of(durations.forecast_open_trips(trips), "partner", "predicted_hours", "is_at_risk")
+    expected = [("Fast", 0.5, False), ("Slow", 2.0, True), ("New", 1.0, False), (None, 1.0, None)]
+    assert forecast == [(partner, pytest.approx(hours, rel=0.05), at_risk) for partner, hours, at_risk in expected]

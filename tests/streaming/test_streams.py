@@ -124,3 +124,16 @@ def test_a_running_stream_keeps_its_state_on_disk_without_changing_the_session(s
     finally:
         query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_mass_of_copies_is_merged_before_the_shuffle_and_billed_once(spark, tmp_path):
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "stream")
+    billable = {"campaign_id": 1, "spend_amount": 0.5, "clicked": "Y", "delivery_status": "DELIVERED"}
+    for name, ids in (("Spring", [1] * 2_000 + [2]), ("Renamed", [1] * 2_000 + [3])):
+        sent = raw_table(spark, "ad_impressions", "impression_id", zip(ids), **billable)
+        sent.write.parquet(inbox, mode="append")
+        campaigns = raw_table(spark, "ad_campaigns", "campaign_id campaign_name", [(1, name)])
+        query = campaign_totals.start(stream_table(spark, inbox, "ad_impressions"), campaigns, folder)
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].customMetrics["rocksdbGetCount"] < 100
+    assert_same_rows(campaign_totals.read(spark, folder), [(1, "Renamed", 3, 1.5, 3)])

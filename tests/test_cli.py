@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallyhouse import catalog, cli
+from tallyhouse.sources.tables import TABLES
 from tests.support import assert_same_rows, rows_of, sql_rows, write_csv
 
 
@@ -49,6 +50,30 @@ def test_a_stream_works_off_its_inbox(spark, run, rough_dir, tmp_path):
     assert rows_of(billed) == sql_rows(rough_dir, f"SELECT count(DISTINCT impression_id) FROM {known}")
 
 
+def test_an_imported_export_is_reported_on_with_given_targets(spark, run, tmp_path):
+    # The case is made up for the test.
+    case = ("P1", "Red", "C1", "Emergency", "2025-01-01 08:00:00", "2025-01-01 08:20:00", "High", "ACTIVE")
+    export = write_csv(tmp_path / "cases.csv", " ".join(TABLES["patients"]), [case])
+    command = ["update", "raw_table", "--export", export, "--data-dir", tmp_path, "--table", "patients"]
+    run(*command)
+    with pytest.raises(AnalysisException, match="already exists"):
+        run(*command)
+    run(*command, "--append")
+    options = ["--data-dir", tmp_path, "--targets", "High=15", "Low=90", "--output", tmp_path / "out"]
+    run("report", "triage_target_breaches", *options)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [("Emergency", "High", 15, 2, 2)]
+
+
+def test_a_stream_reads_csv_exports(spark, run, tmp_path):
+    for day, status in enumerate(["PENDING", "SUCCESS"], 1):
+        rows = [("S1", 'Inn, "Old"', f"2025-01-0{day}", 5.5, 0.5, status)]
+        write_csv(tmp_path / "inbox" / f"{day}.csv", " ".join(TABLES["settlements"]), rows)
+    options = ["--settlements", tmp_path / "inbox", "--csv", "--files-per-batch", 1]
+    run("stream", "merchant_balances", *options, "--folder", tmp_path)
+    run("read", "merchant_balances", "--folder", tmp_path, "--output", tmp_path / "out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [('Inn, "Old"', 1, 5.0, 0.0)]
+
+
 def test_a_missing_input_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         cli.main(["job", "settlements", "--settlements", "somewhere"])
