@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import fits_broadcast, shuffle_partitions
+from tallyhouse.sources.scratch import materialize
 
 # Work is cut finer than the shuffle partitions, so that hashing the pieces to partitions evens out.
 _PIECES_PER_PARTITION = 4
@@ -35,7 +36,8 @@ def lookup_join(
     Beyond it, the facts of each hot key are dealt out over several salts, and that key's lookup rows are
     repeated once per salt. With ``many_to_many``, an inner join splits the lookup's hot keys as well.
 
-    Filter the facts before the join: Spark doesn't move filters past the salt.
+    Finding the hot keys takes one more pass over the facts' keys, so use a plain join for facts that are already
+    reduced to a few rows per key. Filter the facts before the join: Spark doesn't move filters past the salt.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
@@ -53,6 +55,14 @@ def lookup_join(
     return left.join(right, keys + salts, how).drop(*salts)
 
 
+def with_known_size(lookup: DataFrame) -> DataFrame:
+    """An aggregate, written at once unless even its estimated size allows a broadcast.
+
+    Spark takes an aggregate to be about as large as its input. Its true size often spares the facts a shuffle.
+    """
+    return lookup if fits_broadcast(lookup) else materialize(lookup)
+
+
 def flag_members(frame: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a column that is true where the key is among the members' keys, else null. No row is multiplied."""
     return lookup_join(frame, members.select(key).distinct().withColumn(flag, F.lit(True)), key, "left")

@@ -76,7 +76,7 @@ def summarise_campaigns(impressions: DataFrame, campaigns: DataFrame) -> DataFra
 
 def with_campaign_names(totals: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Keep the totals of known campaigns, and name them."""
-    return join_campaign_metadata(totals, campaigns).select("campaign_id", "campaign_name", *TOTAL_COLUMNS)
+    return totals.join(campaigns, "campaign_id").select("campaign_id", "campaign_name", *TOTAL_COLUMNS)
 
 
 def top_n_campaigns_by_spend(summary: DataFrame, n: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import to_cents
-from tallyhouse.operators.joins import flag_members
+from tallyhouse.operators.joins import flag_members, with_known_size
 from tallyhouse.operators.ranking import top_groups, top_n
 from tallyhouse.sources.csv import CsvSource, read_csv
 
@@ -59,7 +59,7 @@ class RideOutputs(NamedTuple):
 
 def analyse(rides: DataFrame, loyal_from: int = LOYAL_FROM_RIDES) -> RideOutputs:
     """Compute all outputs from a table of rides."""
-    loyal = find_loyal_customers(rides, loyal_from)
+    loyal = with_known_size(find_loyal_customers(rides, loyal_from))
     return RideOutputs(apply_discounts(rides, loyal), loyal, top_three_longest_trips(rides), get_top_earners(rides))
 
 

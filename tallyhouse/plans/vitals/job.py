@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.measures import first_match
 from tallyhouse.operators.conversion import convert, select_once
-from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.sources.csv import CsvSource, read_csv
 from tallyhouse.sources.tables import TABLES, table_schema
@@ -75,29 +74,37 @@ def latest_reading_per_patient(readings: DataFrame) -> DataFrame:
     return latest_per_key(readings, ["patient_id"], [name for name in _RECENCY if name in readings.columns])
 
 
-def care_team_alert_summary(graded: DataFrame, patients: DataFrame) -> DataFrame:
-    """Each care team's ``alert_count`` and the ``avg_heart_rate`` of these alerts.
+def team_members(patients: DataFrame) -> DataFrame:
+    """One row per patient and care team, with the number of ``registrations`` that say so."""
+    return patients.groupBy("patient_id", "care_team").agg(F.count("*").alias("registrations"))
+
+
+def sum_per_team(per_patient: DataFrame, patients: DataFrame, *keys: str) -> DataFrame:
+    """Add up totals per patient and key to totals per care team and key, counting each once per registration.
 
-    An alert counts once per registration of its patient. The alerts are totalled per patient before the
-    join, so readings are never paired with registrations.
+    Both sides of the join are totals, so readings are never paired with registrations and no patient is hot.
     """
+    totals = [name for name in per_patient.columns if name not in ("patient_id", *keys)]
+    return (
+        per_patient.join(team_members(patients), "patient_id")
+        .groupBy("care_team", *keys)
+        .agg(*(F.sum(F.col(name) * F.col("registrations")).alias(name) for name in totals))
+    )
+
+
+def care_team_alert_summary(graded: DataFrame, patients: DataFrame) -> DataFrame:
+    """Each care team's ``alert_count`` and ``avg_heart_rate``. An alert counts once per registration of its patient."""
     per_patient = (
         alerts_only(graded)
         .groupBy("patient_id")
         .agg(
-            F.count("observation_id").alias("alerts"),
+            F.count("observation_id").alias("alert_count"),
             F.sum("heart_rate").alias("rate_sum"),
             F.count("heart_rate").alias("rate_count"),
         )
     )
-    return (
-        lookup_join(patients.select("patient_id", "care_team"), per_patient, "patient_id")
-        .groupBy("care_team")
-        .agg(
-            F.sum("alerts").alias("alert_count"),
-            F.try_divide(F.sum("rate_sum"), F.sum("rate_count")).alias("avg_heart_rate"),
-        )
-    )
+    mean_rate = F.try_divide("rate_sum", "rate_count").alias("avg_heart_rate")
+    return sum_per_team(per_patient, patients).select("care_team", "alert_count", mean_rate)
 
 
 class VitalsOutputs(NamedTuple):

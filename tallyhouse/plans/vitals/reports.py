@@ -3,17 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.sequences import accumulate, sum_before
-from tallyhouse.plans.vitals.job import CRITICAL, NORMAL, WARNING, latest_reading_per_patient, level_counts, on_timeline
+from tallyhouse.plans.vitals.job import (
+    CRITICAL,
+    NORMAL,
+    WARNING,
+    latest_reading_per_patient,
+    level_counts,
+    on_timeline,
+    team_members,
+)
 
 
 def current_team_alerts(graded: DataFrame, patients: DataFrame) -> DataFrame:
     """Count each care team's monitored patients, and those whose newest reading is Critical or Warning."""
-    members = patients.select("care_team", "patient_id").distinct()
     current = latest_reading_per_patient(graded).select("patient_id", "alert_level")
     return (
-        lookup_join(members, current, "patient_id", "left")
+        team_members(patients)
+        .join(current, "patient_id", "left")
         .groupBy("care_team")
         .agg(F.count("alert_level").alias("patient_count"), *level_counts())
     )

@@ -8,6 +8,7 @@ from tallyhouse.functions.measures import or_zero, to_cents
 from tallyhouse.operators.conversion import convert
 from tallyhouse.plans.settlements.job import PENDING, SETTLEMENT_TYPES, SUCCESS, net_amount
 from tallyhouse.plans.settlements.ledger import ledger_table, rows_of, state_changes
+from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.sinks import start_updating
 
@@ -19,8 +20,7 @@ _AMOUNTS = {"settled_amount": SUCCESS, "pending_amount": PENDING}
 
 def start(settlements: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep each merchant's balances, in which every settlement counts once, by its current state."""
-    typed = convert(settlements, SETTLEMENT_TYPES)
-    return start_updating(typed, folder, lambda batch, number: book_batch(batch, folder, number), interval)
+    return start_updating(settlements, folder, lambda batch, number: book_batch(batch, folder, number), interval)
 
 
 def book_batch(settlements: DataFrame, folder: str, number: int) -> None:
@@ -31,13 +31,10 @@ def book_batch(settlements: DataFrame, folder: str, number: int) -> None:
     """
     spark = settlements.sparkSession
     ledger = ledger_table(spark, folder)
-    changes = state_changes(ledger, settlements).persist()
-    try:
+    with cached(state_changes(ledger, convert(settlements, SETTLEMENT_TYPES))) as changes:
         entries = _entries(rows_of(changes, "after"), 1).union(_entries(rows_of(changes, "before"), -1))
         _table(spark, folder).add(_add_up(entries), number)
         ledger.add(rows_of(changes, "after"), number)
-    finally:
-        changes.unpersist()
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.columns import all_present
 from tallyhouse.functions.times import hour_start
-from tallyhouse.operators.joins import lookup_join
-from tallyhouse.plans.vitals.job import alerts_only, grade_raw_readings, level_counts
+from tallyhouse.plans.vitals.job import alerts_only, grade_raw_readings, level_counts, sum_per_team
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.sinks import start_updating
 
@@ -16,19 +15,14 @@ _COUNTS = ("critical_count", "warning_count")
 
 
 def hourly_alerts(raw_readings: DataFrame, patients: DataFrame) -> DataFrame:
-    """Count the alerts per care team and hour, each once per registration of its patient.
-
-    Both sides are counted before the join, so readings are never paired with registrations.
-    """
+    """Count the alerts per care team and hour, each once per registration of its patient."""
     per_patient = (
         alerts_only(grade_raw_readings(raw_readings))
         .where(all_present("patient_id", "reading_ts"))
         .groupBy("patient_id", hour_start("reading_ts").alias("hour_start"))
         .agg(*level_counts())
     )
-    teams = patients.groupBy("patient_id", "care_team").agg(F.count("*").alias("registrations"))
-    weighted = {name: F.col(name) * F.col("registrations") for name in _COUNTS}
-    return _add_up(lookup_join(per_patient, teams, "patient_id").withColumns(weighted))
+    return sum_per_team(per_patient, patients, "hour_start")
 
 
 def start(readings: DataFrame, patients: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:

@@ -34,7 +34,8 @@ def test_rates_are_recovered_from_weighted_shares(spark):
 def test_one_sided_labels_give_valid_probabilities(spark, positive_from):
     frame = spark.range(10)
     model = fit_log_odds(frame, [F.col("id")], F.col("id") >= positive_from)
-    assert predictions(frame, probability(model)) == pytest.approx([float(i >= positive_from) for i in range(10)], abs=0.1)
+    labels = [float(i >= positive_from) for i in range(10)]
+    assert predictions(frame, probability(model)) == pytest.approx(labels, abs=0.1)
 
 
 def test_clusters_are_found_and_numbered_by_position(spark):

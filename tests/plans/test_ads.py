@@ -29,10 +29,11 @@ def test_job(spark, tmp_path):
         ("I6", "C9", 1, 10, 9, "Y", "DELIVERED"),
     ]
     header = "impression_id campaign_id watched_seconds ad_length_seconds spend_amount clicked delivery_status"
+    names = [("C1", "Fall"), ("C2", "Fall"), ("C3", "")]
     outputs = job.run(
         spark,
         write_csv(tmp_path / "impressions.csv", header, rows),
-        write_csv(tmp_path / "campaigns.csv", "campaign_id campaign_name", [("C1", "Fall"), ("C2", "Fall"), ("C3", "")]),
+        write_csv(tmp_path / "campaigns.csv", "campaign_id campaign_name", names),
         campaign_count=2,
     )
     bands = [(80, "High"), (40, "Medium"), (0, "Low"), (None, "Low"), (300, "High")]

@@ -14,10 +14,11 @@ def test_job(spark, tmp_path):
         ("no type", "R1", "", start, end, 4, 1, "COMPLETED"),
         ("elsewhere", "R9", "Batch", start, end, 1, 9, "COMPLETED"),
     ]
+    reactors = [("R1", "Vat", ""), ("R2", "", "East")]
     outputs = job.run(
         spark,
         write_csv(tmp_path / "runs.csv", " ".join(job.define_run_schema().names), runs),
-        write_csv(tmp_path / "reactors.csv", "reactor_id reactor_name facility", [("R1", "Vat", ""), ("R2", "", "East")]),
+        write_csv(tmp_path / "reactors.csv", "reactor_id reactor_name facility", reactors),
     )
     assert rows_of(outputs.runs, "duration_minutes", "yield_pct", "reactor_label")[:4] == [
         (90, 120, "Vat - Unknown"),
@@ -32,7 +33,8 @@ def test_job(spark, tmp_path):
 def test_idle_reactors_are_listed_without_a_rank(spark):
     rows = [("a", 0.5), ("b", 0.5 + 1e-10), ("c", 0.25)]
     runs = raw_table(spark, "bioreactor_runs", "reactor_id output_mass", rows, input_mass=1.0, run_status="COMPLETED")
-    reactors = raw_table(spark, "reactors", "reactor_id facility", [("a", None), ("b", "Unknown"), ("c", None), ("d", None)])
+    facilities = [("a", None), ("b", "Unknown"), ("c", None), ("d", None)]
+    reactors = raw_table(spark, "reactors", "reactor_id facility", facilities)
     cards = reports.reactor_scorecard(job.compute_run_metrics(runs), reactors)
     expected = [("a", 1, 1), ("b", 1, 1), ("c", 1, 2), ("d", 0, None)]
     assert_same_rows(cards.select("reactor_id", "run_count", "facility_rank"), expected)

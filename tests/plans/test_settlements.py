@@ -35,7 +35,8 @@ def test_job(spark, tmp_path):
     first = outputs.enriched.where("settlement_id = 'S1'").select("settlement_ts", "city", "risk_score", "net_amount")
     assert rows_of(first) == [(datetime(2025, 1, 1), "Unknown", None, 0.3)]
     assert outputs.enriched.count() == 7
-    assert_same_rows(outputs.merchants_without_success.select("merchant_name", "city"), [("Deli", None), ("No id", None)])
+    never_paid = outputs.merchants_without_success.select("merchant_name", "city")
+    assert_same_rows(never_paid, [("Deli", None), ("No id", None)])
     ranking = [
         ("M3", "Twice - Oslo", 8.0, 2, 1),
         ("M1", "Inn - Unknown", 0.3, 1, 2),
@@ -115,12 +116,12 @@ def test_a_small_delivery_changes_only_its_own_settlements_in_a_large_ledger(spa
 def test_reconciliation_discounts_copies_reversals_and_rows_without_an_id(spark):
     rows = [("1", "copied", "2025-01-01", "SUCCESS")] * 3 + [(None, "no id", "2025-01-01", "SUCCESS")]
     rows += [("2", "reversed", "2025-01-01", "SUCCESS"), ("2", "reversed", "2025-01-02", "REVERSED")]
-    rows += [("3", "in order", "2025-01-01", "PENDING"), ("3", "in order", "2025-01-02", "SUCCESS")]
+    rows += [("3", "sound", "2025-01-01", "PENDING"), ("3", "sound", "2025-01-02", "SUCCESS")]
     columns = "settlement_id merchant_id settlement_ts settlement_status"
     raw = raw_table(spark, "settlements", columns, rows, gross_amount=5.0, fee_amount=1.0)
     assert_same_rows(
         reports.payout_reconciliation(convert(raw, job.SETTLEMENT_TYPES)),
-        [("copied", 12.0, 4.0, 8.0), ("no id", 4.0, 0.0, 4.0), ("reversed", 4.0, 0.0, 4.0), ("in order", 4.0, 4.0, 0.0)],
+        [("copied", 12.0, 4.0, 8.0), ("no id", 4.0, 0.0, 4.0), ("reversed", 4.0, 0.0, 4.0), ("sound", 4.0, 4.0, 0.0)],
     )
 
 

@@ -20,7 +20,8 @@ def test_every_domain_offers_a_job():
 def test_a_job_writes_all_its_outputs_and_never_over_earlier_ones(spark, run, tmp_path):
     header = "batch_id product_name manufacture_date expiry_date potency_pct release_status"
     batches = write_csv(tmp_path / "batches.csv", header, [("7", "Flu", "2025-01-01", "2026-01-01", 80, "RELEASED")])
-    command = ["job", "vaccines", "--batches", batches, "--low", 50, "--as-of", "2025-01-11", "--output", tmp_path / "out"]
+    options = ["--batches", batches, "--low", 50, "--as-of", "2025-01-11"]
+    command = ["job", "vaccines", *options, "--output", tmp_path / "out"]
     run(*command, "--column-type", "batch_id=int")
     stable = spark.read.parquet(f"{tmp_path}/out/stable_batches")
     assert rows_of(stable, "batch_id", "review_date", "days_since_manufacture") == [(7, date(2025, 1, 31), 10)]
@@ -42,8 +43,8 @@ def test_single_days_of_the_daily_report_can_be_computed_and_read(spark, run, ti
 
 
 def test_a_stream_works_off_its_inbox(spark, run, rough_dir, tmp_path):
-    inputs = ["--impressions", f"{rough_dir}/ad_impressions.parquet", "--campaigns", f"{rough_dir}/ad_campaigns.parquet"]
-    run("stream", "campaign_totals", *inputs, "--folder", tmp_path)
+    inbox, campaigns = f"{rough_dir}/ad_impressions.parquet", f"{rough_dir}/ad_campaigns.parquet"
+    run("stream", "campaign_totals", "--impressions", inbox, "--campaigns", campaigns, "--folder", tmp_path)
     run("read", "campaign_totals", "--folder", tmp_path, "--output", tmp_path / "out")
     known = "ad_impressions JOIN ad_campaigns USING (campaign_id) WHERE delivery_status = 'DELIVERED'"
     billed = spark.read.parquet(f"{tmp_path}/out").selectExpr("sum(impression_count)")
