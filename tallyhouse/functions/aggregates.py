@@ -1,5 +1,8 @@
 """Aggregate expressions. All combine partial results before the shuffle, so a hot group costs no more."""
 
+import math
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,3 +48,12 @@ def _in_seconds(hours: ColumnOrName) -> Column:
 def distinct_estimate(column: ColumnOrName) -> Column:
     """An estimate of the number of distinct non-null values; all but exact up to several hundred."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(column, _REGISTER_BITS))
+
+
+def quantile_estimates(column: ColumnOrName, fractions: Iterable[float], error: float) -> Column:
+    """An array with a value at each fraction of the sorted rows, give or take the fraction ``error``.
+
+    Every task sends a sketch per group whose size is in inverse proportion to the error, so ask for no less.
+    """
+    in_one_call = F.expr(f"array({', '.join(f'{fraction}D' for fraction in fractions)})")
+    return F.percentile_approx(column, in_one_call, math.ceil(1 / error))

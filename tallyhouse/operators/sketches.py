@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.aggregates import quantile_estimates
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.search import count_smaller
 from tallyhouse.session import shuffle_partitions
@@ -13,8 +14,8 @@ from tallyhouse.sources.scratch import materialize
 # A frequent-items sketch that tracks m items miscounts by at most 2.625/m of its rows, and reports every
 # item with more than twice as many rows as that.
 _MISS_FACTOR = 2 * 2.625
-# The error of Spark's approximate percentiles is 1/accuracy.
-PERCENTILE_ACCURACY = 10_000
+# The part of a standing's error that is left to the quantile sketch; the rest is the gap between two rungs.
+_SKETCH_SHARE = 0.1
 
 
 def frequent_keys(frame: DataFrame, key: str, min_share: float, error: float) -> DataFrame:
@@ -48,15 +49,13 @@ def add_standing(frame: DataFrame, value: str, group: str, name: str, error: flo
     The rows are not sorted. Each group is reduced to a ladder of evenly spaced quantiles, on which each row
     finds its rung by binary search. Equal values get equal standings and a greater one never a smaller.
     """
-    if not 1 / PERCENTILE_ACCURACY < error < 1:
-        raise ValueError(f"error must lie between {1 / PERCENTILE_ACCURACY} and 1")
-    rungs = 2 ** math.ceil(-math.log2(error - 1 / PERCENTILE_ACCURACY))
-    fractions = F.expr(f"array({', '.join(f'{rung / rungs}D' for rung in range(1, rungs))})")
+    if not 0 < error < 1:
+        raise ValueError("error must lie between 0 and 1")
+    rungs = 2 ** math.ceil(-math.log2(error * (1 - _SKETCH_SHARE)))
+    ladder = quantile_estimates(value, [rung / rungs for rung in range(1, rungs)], error * _SKETCH_SHARE)
 
     keyed = frame.withColumn("_group", F.struct(group))
     # Quantile sketches depend on the order in which they are merged; once written, all tasks see the same.
-    ladders = materialize(
-        keyed.groupBy("_group").agg(F.percentile_approx(value, fractions, PERCENTILE_ACCURACY).alias("_ladder"))
-    )
+    ladders = materialize(keyed.groupBy("_group").agg(ladder.alias("_ladder")))
     placed = count_smaller(lookup_join(keyed, ladders, "_group"), "_ladder", value, "_rung", at_most=rungs - 1)
     return placed.select(*frame.columns, F.when(F.isnotnull(value), F.col("_rung") / rungs).alias(name))

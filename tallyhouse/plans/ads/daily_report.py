@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import midnight, utc_date
 from tallyhouse.plans.ads.job import delivered_once, totals_by
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import estimated_bytes, shuffle_partitions
 from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
@@ -24,6 +24,7 @@ from tallyhouse.sources.tables import read_table
 
 _INDEX_SCHEMA = "report_date date, revision string"
 _REPORT_SCHEMA = f"campaign_id bigint, impression_count bigint, total_spend double, click_count bigint, {_INDEX_SCHEMA}"
+_BYTES_PER_FILE = 128 << 20
 
 
 def daily_totals(impressions: DataFrame) -> DataFrame:
@@ -36,20 +37,20 @@ def daily_totals(impressions: DataFrame) -> DataFrame:
 def write_report(impressions: DataFrame, folder: str) -> None:
     """Compute all days, and make them the report in a folder."""
     totals = materialize(daily_totals(impressions))
-    revision = _write_revision(totals, folder)
-    _index(impressions.sparkSession, folder).replace(totals.select("report_date", revision).distinct())
+    days = {row.report_date for row in totals.select("report_date").distinct().collect()}
+    _index(impressions.sparkSession, folder).replace(_write_revision(totals, folder, days))
 
 
 def refresh_days(impressions: DataFrame, folder: str, days: Sequence[date | None]) -> None:
     """Recompute only the given days of the report in a folder; ``None`` is the day of undated impressions."""
     if not days:
         return
-    spark = impressions.sparkSession
-    revision = _write_revision(daily_totals(impressions.where(_falls_on(days))), folder)
-    refreshed = literal_rows(spark, [(day,) for day in set(days)], "day date")
-    index = _index(spark, folder)
-    others = index.read().join(refreshed, F.col("report_date").eqNullSafe(F.col("day")), "left_anti")
-    index.replace(others.union(refreshed.select("day", revision)))
+    totals = materialize(daily_totals(impressions.where(_falls_on(days))))
+    refreshed = _write_revision(totals, folder, set(days))
+    index = _index(impressions.sparkSession, folder)
+    before = index.read()
+    others = before.join(refreshed, before["report_date"].eqNullSafe(refreshed["report_date"]), "left_anti")
+    index.replace(others.union(refreshed))
 
 
 def update_report(spark: SparkSession, data_dir: str, folder: str, days: Sequence[date] = ()) -> None:
@@ -91,15 +92,16 @@ def _falls_on(days: Sequence[date | None]) -> Column:
     return reduce(operator.or_, tests)
 
 
-def _write_revision(totals: DataFrame, folder: str) -> Column:
-    """Write totals as a new revision of their days, and return its name.
+def _write_revision(totals: DataFrame, folder: str, days: set[date | None]) -> DataFrame:
+    """Write a table of totals as a new revision of the given days, and return their rows for the index.
 
-    Dividing the rows by range gives a quiet day one file and spreads a busy day over several tasks.
+    Dividing the rows by range gives a quiet day about one file and spreads a busy day over several tasks.
     """
-    revision = f"r{uuid.uuid4().hex}"
-    by_day = totals.repartitionByRange(shuffle_partitions(totals.sparkSession), "report_date", "campaign_id")
+    spark, revision = totals.sparkSession, f"r{uuid.uuid4().hex}"
+    tasks = min(max(len(days), 1) + estimated_bytes(totals) // _BYTES_PER_FILE, shuffle_partitions(spark))
+    by_day = totals.repartitionByRange(tasks, "report_date", "campaign_id")
     by_day.write.partitionBy("report_date").parquet(_revision_path(folder, revision))
-    return F.lit(revision).alias("revision")
+    return literal_rows(spark, [(day, revision) for day in days], _INDEX_SCHEMA)
 
 
 def _revision_path(folder: str, revision: str) -> str:

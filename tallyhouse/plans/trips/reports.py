@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.aggregates import mean_hours
+from tallyhouse.functions.aggregates import mean_hours, quantile_estimates
 from tallyhouse.functions.columns import all_present
 from tallyhouse.functions.measures import percent_of
 from tallyhouse.functions.times import month_start, utc_date
 from tallyhouse.operators.ranking import rank
-from tallyhouse.operators.sketches import PERCENTILE_ACCURACY
 from tallyhouse.plans.trips.job import completed
 
 _PERCENTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
@@ -29,9 +28,12 @@ def monthly_scorecard(trips: DataFrame) -> DataFrame:
     return rank(cards, "on_time_pct", "partner_rank", within=["trip_month"])
 
 
-def delay_percentiles(trips: DataFrame) -> DataFrame:
-    """Each partner's number of late completed trips, with estimates of their median and tail delays."""
-    estimates = F.percentile_approx("delay_hours", list(_PERCENTILES.values()), PERCENTILE_ACCURACY)
+def delay_percentiles(trips: DataFrame, error: float = 0.0005) -> DataFrame:
+    """Each partner's number of late completed trips, with estimates of their median and tail delays.
+
+    An estimate is one of the delays, and misses its place among them by at most the fraction ``error``.
+    """
+    estimates = quantile_estimates("delay_hours", _PERCENTILES.values(), error)
     return (
         completed(trips)
         .where(F.col("delay_hours") > 0)

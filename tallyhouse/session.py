@@ -24,6 +24,7 @@ DEFAULT_SETTINGS = {
 SINGLE_MACHINE_SETTINGS = {
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
     "spark.buffer.pageSize": "4m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.sql.ui.explainMode": "simple",
 }
 

@@ -13,6 +13,8 @@ _SCHEMA = (
     "campaign_id bigint, campaign_name string, impression_count bigint, total_spend double, click_count bigint,"
     " batch bigint"
 )
+# Spark doesn't merge small partitions in a stream with state, so the size of the files is chosen here.
+_ROWS_PER_FILE = 1_000_000
 
 
 def start(impressions: DataFrame, campaigns: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -25,9 +27,9 @@ def start(impressions: DataFrame, campaigns: DataFrame, folder: str, interval: s
     def store(new_impressions: DataFrame, number: int) -> None:
         with cached(totals_by(new_impressions, "campaign_id")) as totals:
             # Computing the batch advances the stream's state, so it is done even if the write is skipped.
-            totals.count()
+            files = totals.count() // _ROWS_PER_FILE + 1
             named = with_campaign_names(totals, campaigns).withColumn("batch", F.lit(number).cast("bigint"))
-            _table(totals.sparkSession, folder).add(named, number)
+            _table(totals.sparkSession, folder).add(named.coalesce(files), number)
 
     billable = delivered(impressions).select("impression_id", "campaign_id", "spend_amount", "clicked")
     return start_updating(first_arrivals(billable), folder, store, interval)

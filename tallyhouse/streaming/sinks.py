@@ -6,14 +6,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# State that grows with the stream is kept on disk, and only its changes are checkpointed.
-_STATE_ON_DISK = {
+_STREAM_SETTINGS = {
+    # State that grows with the stream is kept on disk, and only its changes are checkpointed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows of the state would cost a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise a cached batch, however small, would be written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -26,7 +28,7 @@ def start_updating(
     stream: DataFrame, folder: str, store: Callable[[DataFrame, int], None], interval: str | None
 ) -> StreamingQuery:
     """Hand each batch's new and changed rows to ``store`` with the batch's number, which a replay repeats."""
-    with _state_on_disk(stream.sparkSession):
+    with _stream_settings(stream.sparkSession):
         return _writer(stream, folder, interval).outputMode("update").foreachBatch(store).start()
 
 
@@ -36,11 +38,11 @@ def _writer(stream: DataFrame, folder: str, interval: str | None) -> DataStreamW
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A stream copies them when it starts."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the stream settings that the session leaves open. A stream copies them when it starts."""
+    unset = [key for key in _STREAM_SETTINGS if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+        spark.conf.set(key, _STREAM_SETTINGS[key])
     try:
         yield
     finally:

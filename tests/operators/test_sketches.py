@@ -4,7 +4,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.aggregates import distinct_estimate
+from tallyhouse.functions.aggregates import distinct_estimate, quantile_estimates
 from tallyhouse.operators.sketches import add_standing, frequent_keys
 from tallyhouse.sources.literal import literal_rows
 from tests.support import assert_same_rows, rows_of
@@ -48,3 +48,10 @@ def test_distinct_estimates(spark):
         distinct_estimate(F.lit(None).cast("bigint")), *(distinct_estimate(F.col("id") % size) for size in sizes)
     )
     assert list(rows_of(estimates)[0]) == pytest.approx([0, *sizes], rel=0.04)
+
+
+def test_quantile_estimates_keep_their_error_when_many_sketches_are_merged(spark):
+    size, fractions = 1_000_003, [0.5, 0.9, 0.99]
+    places = spark.range(size, numPartitions=100).select((F.col("id") * 7_919 % size + 1).alias("place"))
+    [(estimates,)] = rows_of(places.agg(quantile_estimates("place", fractions, error=0.0005)))
+    assert estimates == pytest.approx([fraction * size for fraction in fractions], abs=0.0005 * size + 1)
