@@ -1,7 +1,7 @@
 """Window computations that never put a large group into one task.
 
 A plain window sorts each group in a single task. Here a random draw of the rows serves as *borders*, which cut
-each group's range of values into *slices*: a large group into many, and most small ones not at all. The window
+each group's range of values into *slices*: a large group into many, and a small one not at all. The window
 runs within each slice, and a summary of each slice tells the later slices of its group what came before them.
 The draw only divides the work; every row is computed exactly, and shuffled once.
 
@@ -22,8 +22,10 @@ from tallyhouse.sources.scratch import materialize
 
 # Slices differ in size by chance; with this many to a partition, the differences even out.
 _BORDERS_PER_PARTITION = 32
+# A group is cut if it is drawn this often, that is, if it fills about a quarter of a partition or more.
+_CUT_FROM_DRAWS = 8
 
-_ONE_GROUP, _SLICE, _SALT = "_one_group", "_slice", "_salt"
+_ONE_GROUP, _IS_CUT, _SLICE, _SALT = "_one_group", "_is_cut", "_slice", "_salt"
 
 
 class Fold(NamedTuple):
@@ -84,7 +86,7 @@ def run_in_slices(frame: DataFrame, within: Sequence[str], by: str, computations
 
 
 def cut_into_slices(table: DataFrame, groups: Sequence[str], by: str) -> DataFrame:
-    """Give the rows of a written table their ``_slice``, which is null in uncut groups, and their ``_salt``.
+    """Give the rows of a written table their ``_slice`` and ``_salt``, which are null unless the group ``_is_cut``.
 
     The number of borders depends on the shuffle partitions and not on the data, which bounds what is broadcast:
     the borders themselves, and at most four summaries for each.
@@ -96,14 +98,16 @@ def cut_into_slices(table: DataFrame, groups: Sequence[str], by: str) -> DataFra
         {"_lot": F.xxhash64("_metadata.file_name", "_metadata.row_index"), "_group": F.xxhash64(*groups)}
     )
     drawn = rows.where(F.pmod("_lot", F.lit(table.count() // border_count + 1)) == 0)
-    borders = drawn.groupBy("_group").agg(F.sort_array(F.collect_set(by)).alias("_borders"))
+    borders = drawn.groupBy("_group").agg(
+        F.sort_array(F.collect_set(by)).alias("_borders"), (F.count("*") >= _CUT_FROM_DRAWS).alias(_IS_CUT)
+    )
 
     # Even slices lie between two borders. Odd ones hold one value each, beginning with null.
     is_border = F.when(F.isnull(by), -1).when(F.get("_borders", "_below") == F.col(by), 1).otherwise(0)
     return (
-        rows.join(F.broadcast(borders), "_group", "left")
+        rows.join(F.broadcast(borders.where(_IS_CUT)), "_group", "left")
         .transform(count_smaller, "_borders", by, "_below", at_most=2 * border_count - 1)
-        .withColumn(_SLICE, F.when(F.isnotnull("_borders"), 2 * F.col("_below") + is_border))
+        .withColumn(_SLICE, F.when(F.col(_IS_CUT), 2 * F.col("_below") + is_border))
         .withColumn(_SALT, F.when(F.col(_SLICE) % 2 != 0, F.pmod("_lot", F.lit(border_count))))
         .drop("_lot", "_group", "_borders", "_below")
     )
@@ -112,7 +116,7 @@ def cut_into_slices(table: DataFrame, groups: Sequence[str], by: str) -> DataFra
 def _fold_earlier_slices(rows: DataFrame, groups: Sequence[str], computations: Mapping[str, Running]) -> DataFrame:
     """One row per slice of a cut group, with what the slices before it add to each computation."""
     summaries = (
-        rows.where(F.isnotnull(_SLICE))
+        rows.where(_IS_CUT)
         .groupBy(*groups, _SLICE)
         .agg(*(running.summary.alias(name) for name, running in computations.items()))
     )

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.conversion import convert
-from tallyhouse.operators.joins import possible_matches
+from tallyhouse.operators.narrowing import is_worth_narrowing, possible_matches
 from tallyhouse.plans.settlements.job import PENDING, SETTLEMENT_TYPES, load_settlements
-from tallyhouse.session import estimated_bytes
 from tallyhouse.sources.csv import CsvSource
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import table_schema
@@ -18,9 +17,6 @@ from tallyhouse.sources.tables import table_schema
 LEDGER_SCHEMA = table_schema("settlements", SETTLEMENT_TYPES)
 _ID, *_DETAILS = LEDGER_SCHEMA.names
 
-# Narrowing the ledger takes two more passes over a delivery's ids; it pays once the ledger is this many times larger.
-NARROW_FROM_RATIO = 4
-
 
 def apply_delivery(delivery: DataFrame, folder: str) -> None:
     """Merge raw or typed settlement rows into the ledger in a folder, and set aside those without an id.
@@ -51,7 +47,7 @@ def read_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_table(spark: SparkSession, folder: str) -> StoredTable:
     """The table that holds the ledger in a folder."""
-    return StoredTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, merge=current_states)
+    return StoredTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, merge=current_states, key=_ID)
 
 
 def _rejects_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -70,7 +66,7 @@ def state_changes(ledger: StoredTable, delivery: DataFrame) -> DataFrame:
     the one shuffle grows with the delivery and not with the ledger.
     """
     held = ledger.unmerged()
-    if estimated_bytes(held) > NARROW_FROM_RATIO * estimated_bytes(delivery):
+    if is_worth_narrowing(held, delivery):
         held = possible_matches(held, delivery, _ID)
     states = _states(held, "before").unionByName(_states(delivery, "after"), allowMissingColumns=True)
     newest = states.groupBy(_ID).agg(F.max("before").alias("before"), F.max("after").alias("after"))

@@ -12,8 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.narrowing import is_worth_narrowing, split_off_matches
 from tallyhouse.session import estimated_bytes
 from tallyhouse.sources.files import exists, list_names
+from tallyhouse.sources.literal import literal_rows
 
 _log = logging.getLogger(__name__)
 
@@ -32,19 +34,27 @@ class StoredTable:
     """A table at ``path`` with one writer at a time.
 
     ``merge`` reduces rows from several writes to the table's content, for example to the newest row or the
-    sums per key. It must keep the schema and give the same result when applied in stages.
+    sums per key. It must keep the schema and give the same result when applied in stages. If it never
+    merges rows that differ in the column ``key``, the rows that no recent addition concerns bypass it.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    key: str | None = None
 
     def read(self) -> DataFrame:
         """The table's content; empty before the first write."""
         folders = self._current_folders()
-        rows = self._rows_in(folders)
-        return self.merge(rows) if any(_ADDED in name for name in folders) else rows
+        if not any(_ADDED in name for name in folders):
+            return self._rows_in(folders)
+        if self.key and _WHOLE in folders[0]:
+            whole, added = self._rows_in(folders[:1]), self._rows_in(folders[1:])
+            if is_worth_narrowing(whole, added):
+                concerned, others = split_off_matches(whole, added, self.key)
+                return others.unionByName(self.merge(concerned.union(added)))
+        return self.merge(self._rows_in(folders))
 
     def unmerged(self) -> DataFrame:
         """The stored rows before ``merge``, for callers that first narrow them to some keys."""
@@ -104,6 +114,8 @@ class StoredTable:
         return outgrown or len(later) >= MERGE_AT_FOLDERS
 
     def _rows_in(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _write(self, rows: DataFrame, number: int, kind: str, partition_by: Sequence[str] = ()) -> None:

@@ -57,4 +57,4 @@ def _add_up(entries: DataFrame) -> DataFrame:
 
 
 def _table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/balances", _SCHEMA, merge=_add_up)
+    return StoredTable(spark, f"{folder}/balances", _SCHEMA, merge=_add_up, key="merchant_id")

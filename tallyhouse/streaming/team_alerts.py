@@ -47,4 +47,4 @@ def _add_up(counts: DataFrame) -> DataFrame:
 
 
 def _table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/hourly_alerts", _SCHEMA, merge=_add_up)
+    return StoredTable(spark, f"{folder}/hourly_alerts", _SCHEMA, merge=_add_up, key="hour_start")

@@ -31,4 +31,4 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/board", _SCHEMA, merge=latest_reading_per_patient)
+    return StoredTable(spark, f"{folder}/board", _SCHEMA, merge=latest_reading_per_patient, key="patient_id")

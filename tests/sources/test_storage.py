@@ -8,7 +8,7 @@ from tallyhouse.sources import stored
 from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.scratch import IterationState, materialize, shared_folder
 from tallyhouse.sources.stored import StoredTable
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, planned, rows_of, settings
 
 SCHEMA = "key string, total bigint"
 
@@ -18,7 +18,7 @@ def totals(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("total").alias("total"))
 
-    return StoredTable(spark, str(tmp_path / "totals"), SCHEMA, merge=add_up)
+    return StoredTable(spark, str(tmp_path / "totals"), SCHEMA, merge=add_up, key="key")
 
 
 def test_additions_are_merged_and_a_repeated_one_is_skipped(spark, totals):
@@ -51,6 +51,14 @@ def test_many_additions_are_compacted_without_deleting_anything(spark, totals, m
     assert rows_of(early_reader) == [("a", 1)]
 
 
+def test_most_rows_of_a_large_table_bypass_the_merge_with_a_small_addition(spark, totals):
+    unchanged = [(str(i), i) for i in range(5_000)]
+    totals.replace(literal_rows(spark, [*unchanged, ("a", 1), (None, 2)], SCHEMA))
+    totals.add(literal_rows(spark, [("a", 10), (None, 20), ("new", 30)], SCHEMA))
+    assert "LeftAnti" in planned(totals.read())
+    assert_same_rows(totals.read(), [*unchanged, ("a", 11), (None, 22), ("new", 30)])
+
+
 def test_replacing_hides_all_earlier_rows(spark, totals):
     totals.add(literal_rows(spark, [("a", 1)], SCHEMA))
     totals.replace(literal_rows(spark, [("b", 5)], SCHEMA))
