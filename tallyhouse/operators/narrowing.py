@@ -24,7 +24,8 @@ def is_worth_narrowing(history: DataFrame, news: DataFrame) -> bool:
 
 def possible_matches(history: DataFrame, news: DataFrame, key: str) -> DataFrame:
     """The rows that may have one of the new non-null keys. Where keys grow with time, the scan skips old rows."""
-    least, greatest = (news.agg(bound(key)).scalar() for bound in (F.min, F.max))
+    # As subqueries, the two bounds wouldn't reach the scan.
+    least, greatest = news.agg(F.min(key), F.max(key)).first()
     return _filtered(history.where(F.col(key).between(least, greatest)), news, key, "left_semi")
 
 
