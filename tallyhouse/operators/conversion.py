@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.columns import as_column
 from tallyhouse.functions.parsing import parse_date, parse_integer, parse_timestamp
 from tallyhouse.functions.times import midnight, utc_date
 
@@ -47,13 +47,14 @@ def instant(frame: DataFrame, name: str, parse: Callable[[str], Column] = parse_
     return parse(name) if _type_of(frame, name) == "string" else converted(frame, name, "timestamp")
 
 
-def select_once(frame: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """Select costly columns, such as parsed text, so that each is computed once however it is used later.
+def computed_once(frame: DataFrame, *names: str) -> DataFrame:
+    """The same rows, with costly columns such as parsed text computed once however they are used later.
 
-    Spark copies a column's expression into every filter that mentions it, but not past a generator. Filters on
-    stored columns should come before this step, so that they still reach the scan.
+    Spark copies a column's expression into every filter that mentions it, but not past a generator. The other
+    columns don't pass through the generator, so they are still pruned and filtered at the scan.
     """
-    return frame.select(F.inline(F.array(F.struct(*map(as_column, columns)))))
+    packed = frame.withColumn("_once", F.explode(F.array(F.struct(*map(as_column, names)))))
+    return packed.withColumns({name: F.col("_once")[name] for name in names}).drop("_once")
 
 
 def _type_of(frame: DataFrame, name: str) -> str:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import as_column
+from tallyhouse.operators.conversion import computed_once
 
 
 def count_smaller(frame: DataFrame, array: str, value: str, name: str, at_most: int) -> DataFrame:
@@ -19,5 +20,5 @@ def count_smaller(frame: DataFrame, array: str, value: str, name: str, at_most:
         step = 2**level
         is_beyond = F.get(as_column(array), below + (step - 1)) < as_column(value)
         frame = frame.withColumn(name, below + F.when(is_beyond, step).otherwise(0))
-    # The generator keeps later filters from being pushed through the steps, each of which would double them.
-    return frame.withColumn(name, F.explode(F.array(below)))
+    # A later filter must not be pushed through the steps, each of which would double it.
+    return computed_once(frame, name)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import band, guarded_ratio
+from tallyhouse.operators.conversion import convert
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import top_n
 from tallyhouse.sources.csv import CsvSource, read_csv
@@ -102,4 +103,6 @@ def analyse(impressions: DataFrame, campaigns: DataFrame, campaign_count: int =
 def run(spark: SparkSession, impressions: CsvSource, campaigns: CsvSource, campaign_count: int = 10) -> AdOutputs:
     """Summarise an impression CSV per campaign and report the campaigns that spent most."""
     names = read_csv(spark, campaigns, {"campaign_name": "string"})
-    return analyse(load_ad_impressions(spark, impressions), names, campaign_count)
+    # The ids of both files must have one type. An id that isn't readable as the campaigns' is of no known campaign.
+    id_type = dict(names.select("campaign_id").dtypes)
+    return analyse(convert(load_ad_impressions(spark, impressions), id_type), names, campaign_count)

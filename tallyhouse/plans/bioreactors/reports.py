@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import known_place, or_zero
 from tallyhouse.functions.times import MINUTE, elapsed
-from tallyhouse.operators.conversion import select_once
+from tallyhouse.operators.conversion import computed_once
 from tallyhouse.operators.ranking import rank
 from tallyhouse.operators.sequences import accumulate, max_before
 from tallyhouse.operators.sketches import add_standing
@@ -40,8 +40,8 @@ def run_turnaround(runs: DataFrame) -> DataFrame:
 
     Runs that start together don't count against each other.
     """
-    timed = select_once(runs.where(F.isnotnull("reactor_id")), "run_id", "reactor_id", "start_ts", "end_ts")
-    possible = timed.where(F.col("end_ts") >= F.col("start_ts"))
+    timed = computed_once(runs.select("run_id", "reactor_id", "start_ts", "end_ts"), "start_ts", "end_ts")
+    possible = timed.where(F.isnotnull("reactor_id") & (F.col("end_ts") >= F.col("start_ts")))
     return accumulate(possible, ["reactor_id"], "start_ts", {"previous_end_ts": max_before("end_ts")}).withColumns(
         {
             "idle_minutes": elapsed("previous_end_ts", "start_ts", MINUTE),

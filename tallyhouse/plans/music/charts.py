@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present
+from tallyhouse.operators.conversion import computed_once
 from tallyhouse.operators.ranking import top_n_per_group
 from tallyhouse.plans.music.job import published
 
@@ -12,7 +13,7 @@ def artist_charts(catalogue: DataFrame, size: int = 3) -> DataFrame:
     """The most streamed artists of each genre and release year, from tracks with a release calendar."""
     chart = ["genre", "release_year"]
     totals = (
-        published(catalogue)
+        computed_once(published(catalogue), "release_year")
         .where(all_present("artist_name", "stream_count", "release_year"))
         .groupBy(*chart, "artist_name")
         .agg(F.sum("stream_count").alias("total_streams"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import all_present
 from tallyhouse.functions.measures import or_zero, to_cents
 from tallyhouse.functions.times import month_start, utc_date
-from tallyhouse.operators.conversion import select_once
+from tallyhouse.operators.conversion import computed_once
 from tallyhouse.operators.ranking import rank
 from tallyhouse.plans.kyc.job import MAX_REVIEW_SCORE, MIN_REVIEW_SCORE, filter_review_customers
 from tallyhouse.plans.settlements.job import net_amount, successful
@@ -54,13 +54,11 @@ def payout_reconciliation(settlements: DataFrame) -> DataFrame:
 
 def monthly_ranking(settlements: DataFrame) -> DataFrame:
     """Rank the merchants of each month by net amount, next to their ``previous_rank`` of the month before."""
-    paid = successful(settlements).where(all_present("merchant_id", "gross_amount", "fee_amount"))
-    month = month_start(utc_date("settlement_ts")).alias("settlement_month")
     totals = (
-        select_once(paid, month, "merchant_id", net_amount().alias("net_amount"))
-        .where(F.isnotnull("settlement_month"))
-        .groupBy("settlement_month", "merchant_id")
-        .agg(to_cents(F.sum("net_amount")).alias("total_net_amount"))
+        computed_once(successful(settlements), "settlement_ts")
+        .where(all_present("merchant_id", "settlement_ts", "gross_amount", "fee_amount"))
+        .groupBy(month_start(utc_date("settlement_ts")).alias("settlement_month"), "merchant_id")
+        .agg(to_cents(F.sum(net_amount())).alias("total_net_amount"))
     )
     ranked = rank(totals, "total_net_amount", "settlement_rank", within=["settlement_month"])
 

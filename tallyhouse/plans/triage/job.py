@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import parse_exact_timestamp
 from tallyhouse.functions.times import MINUTE, elapsed
-from tallyhouse.operators.conversion import instant
+from tallyhouse.operators.conversion import computed_once, instant
 from tallyhouse.operators.ranking import sorted_values
 from tallyhouse.sources.csv import CsvSource, read_csv
 from tallyhouse.sources.literal import literal_rows
@@ -33,7 +33,7 @@ def case_time(cases: DataFrame, name: str) -> Column:
 def compute_wait_minutes(cases: DataFrame) -> DataFrame:
     """Add ``wait_minutes`` from arrival to the doctor's start: 0 if negative, null if a time is missing."""
     wait = elapsed(case_time(cases, "arrival_time"), case_time(cases, "doctor_start_time"), MINUTE)
-    return cases.withColumn("wait_minutes", wait)
+    return computed_once(cases.withColumn("wait_minutes", wait), "wait_minutes")
 
 
 def filter_priority_cases(cases: DataFrame, priorities: Sequence[str] = URGENT_PRIORITIES) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import all_present
 from tallyhouse.functions.measures import first_match, or_zero
 from tallyhouse.functions.times import utc_date
-from tallyhouse.operators.conversion import select_once
+from tallyhouse.operators.conversion import computed_once
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.sequences import flag_events_within
 from tallyhouse.plans.triage.job import case_time, compute_wait_minutes
@@ -23,9 +23,8 @@ DEFAULT_TARGETS = (("Critical", 10), ("High", 30), ("Medium", 60), ("Low", 120))
 def target_breaches(cases: DataFrame, targets: Iterable[tuple[str, int]] = DEFAULT_TARGETS) -> DataFrame:
     """Count, per department and priority, the cases with a known wait and those that waited too long."""
     target_table = literal_rows(cases.sparkSession, targets, "priority string, target_minutes int")
-    waits = select_once(compute_wait_minutes(cases), "department", "priority", "wait_minutes")
     return (
-        lookup_join(waits.where(F.isnotnull("wait_minutes")), target_table, "priority")
+        lookup_join(compute_wait_minutes(cases).where(F.isnotnull("wait_minutes")), target_table, "priority")
         .groupBy("department", "priority", "target_minutes")
         .agg(
             F.count("*").alias("case_count"),
@@ -46,9 +45,9 @@ def peak_queues(cases: DataFrame) -> DataFrame:
         F.struct(arrival.alias("moment"), F.lit(1).alias("arrivals"), waits.alias("change")),
         F.struct(start.alias("moment"), F.lit(0).alias("arrivals"), (-waits).alias("change")),
     )
-    times = case_time(cases, "arrival_time").alias("arrival"), case_time(cases, "doctor_start_time").alias("start")
+    times = {"arrival": case_time(cases, "arrival_time"), "start": case_time(cases, "doctor_start_time")}
     moments = (
-        select_once(cases, "department", *times)
+        computed_once(cases.withColumns(times), *times)
         .where(all_present(arrival, start))
         .select("department", F.inline(events))
         .groupBy("department", "moment")
@@ -80,7 +79,7 @@ def priorities_against_vitals(
 
     A low priority with a Critical reading is an underrated case. Cases without a reading are Unmonitored.
     """
-    arrivals = select_once(cases, "patient_id", "priority", case_time(cases, "arrival_time").alias("arrival"))
+    arrivals = computed_once(cases.withColumn("arrival", case_time(cases, "arrival_time")), "arrival")
     seen = flag_events_within(
         arrivals.where(F.isnotnull("arrival")),
         on_timeline(readings),

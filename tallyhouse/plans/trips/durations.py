@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import finite, or_zero
 from tallyhouse.functions.times import HOUR, elapsed, hour_of_day
-from tallyhouse.operators.conversion import select_once
+from tallyhouse.operators.conversion import computed_once
 from tallyhouse.operators.evaluation import regression_quality
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.learning import HOLDOUT_START, ModelOutputs, fit_line, is_from, one_hot, to_cells
@@ -48,7 +48,7 @@ def fit_duration_model(trips: DataFrame) -> DurationModel:
     log_hours = fit_line(to_cells(training, _CELL_STEPS, actual), features, F.col("label"), F.col("weight"))
 
     trust = F.count("*") / (F.count("*") + _PARTNER_PRIOR_TRIPS)
-    errors = select_once(training, "partner", (actual - log_hours).alias("error"))
+    errors = computed_once(training.withColumn("error", actual - log_hours), "error")
     shifts = errors.groupBy("partner").agg((F.percentile_approx("error", 0.5) * trust).alias("shift"))
     return DurationModel(log_hours, materialize(shifts))
 

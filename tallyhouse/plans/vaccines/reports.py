@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present
 from tallyhouse.functions.measures import band
-from tallyhouse.operators.conversion import convert
+from tallyhouse.operators.conversion import computed_once, convert
 from tallyhouse.operators.quality import missing_columns
 from tallyhouse.plans.vaccines.job import RELEASED, REQUIRED_TYPES
 
@@ -22,7 +22,7 @@ def expiry_outlook(batches: DataFrame, as_of: date, soon_days: int = 90) -> Data
     """Count each product's complete, released batches that have Expired, or will expire Soon or Later."""
     days_left = F.datediff("expiry_date", F.lit(as_of))
     return (
-        convert(batches, REQUIRED_TYPES)
+        computed_once(convert(batches, REQUIRED_TYPES), "expiry_date")
         .where((F.col("release_status") == RELEASED) & all_present(*REQUIRED_TYPES))
         .groupBy("product_name", band(days_left, {"Soon": 0, "Later": soon_days + 1}, "Expired").alias("expiry_band"))
         .agg(

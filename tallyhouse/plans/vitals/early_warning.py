@@ -68,7 +68,7 @@ def _moments(graded: DataFrame) -> DataFrame:
         for name, limits in _MEASUREMENTS.items()
     )
     return (
-        on_timeline(graded, *_MEASUREMENTS)
+        on_timeline(graded)
         .groupBy("patient_id", "reading_ts")
         .agg(F.bool_or(F.col("alert_level") == CRITICAL).alias("is_critical"), *highest)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import names_where
-from tallyhouse.operators.conversion import convert, select_once
+from tallyhouse.operators.conversion import computed_once, convert
 from tallyhouse.plans.vitals.job import READING_TYPES, define_observation_schema
 from tallyhouse.sources.csv import CsvSource, read_csv_text
 from tallyhouse.sources.stored import StoredTable
@@ -31,7 +31,7 @@ def load_with_quarantine(spark: SparkSession, observations: CsvSource, folder: s
     unreadable = names_where({name: F.isnotnull(text) & F.isnull(name) for name, text in _TEXT_OF.items()})
     is_faulty = F.col("bad_columns") != ""
     _loads(spark, folder).replace(
-        select_once(typed, *typed.columns)
+        computed_once(typed, *READING_TYPES)
         .withColumn("bad_columns", unreadable)
         .withColumns({text: F.when(is_faulty, F.col(text)) for text in _TEXT_OF.values()})
         .withColumn("outcome", F.when(is_faulty, _QUARANTINED).otherwise(_ACCEPTED)),

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.columns import all_present
 from tallyhouse.functions.measures import first_match
-from tallyhouse.operators.conversion import convert, select_once
+from tallyhouse.operators.conversion import computed_once, convert
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.sources.csv import CsvSource, read_csv
 from tallyhouse.sources.tables import TABLES, table_schema
@@ -55,13 +56,12 @@ def grade_raw_readings(raw_readings: DataFrame) -> DataFrame:
 
 def alerts_only(graded: DataFrame) -> DataFrame:
     """Keep the Critical and Warning readings."""
-    return graded.where(F.col("alert_level").isin(*ALERT_LIMITS))
+    return computed_once(graded, "alert_level").where(F.col("alert_level").isin(*ALERT_LIMITS))
 
 
-def on_timeline(graded: DataFrame, *columns: str) -> DataFrame:
-    """The patient, time, level and given columns of the readings that have both a patient and a time."""
-    identified = graded.where(F.isnotnull("patient_id"))
-    return select_once(identified, "patient_id", "reading_ts", "alert_level", *columns).where(F.isnotnull("reading_ts"))
+def on_timeline(graded: DataFrame) -> DataFrame:
+    """Keep the readings that have both a patient and a time."""
+    return computed_once(graded, "reading_ts").where(all_present("patient_id", "reading_ts"))
 
 
 def level_counts() -> list[Column]:

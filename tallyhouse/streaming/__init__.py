@@ -3,5 +3,6 @@
 Each ``start`` takes a stream of raw rows and a folder, which holds both the result and the stream's
 checkpoint; starting again with the same folder resumes without losing or doubling a row. With an
 ``interval`` the job runs until it is stopped, and without one it works off what has arrived and ends.
-Rows count however late they come, so no job sets a watermark.
+Rows count however late they come, so no job sets a watermark. A folder's result and checkpoint belong together:
+to start afresh, take a new folder.
 """

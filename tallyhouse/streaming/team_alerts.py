@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.columns import all_present
 from tallyhouse.functions.times import hour_start
-from tallyhouse.plans.vitals.job import alerts_only, grade_raw_readings, level_counts, sum_per_team
+from tallyhouse.plans.vitals.job import alerts_only, grade_raw_readings, level_counts, on_timeline, sum_per_team
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.sinks import start_updating
 
@@ -17,8 +16,7 @@ _COUNTS = ("critical_count", "warning_count")
 def hourly_alerts(raw_readings: DataFrame, patients: DataFrame) -> DataFrame:
     """Count the alerts per care team and hour, each once per registration of its patient."""
     per_patient = (
-        alerts_only(grade_raw_readings(raw_readings))
-        .where(all_present("patient_id", "reading_ts"))
+        on_timeline(alerts_only(grade_raw_readings(raw_readings)))
         .groupBy("patient_id", hour_start("reading_ts").alias("hour_start"))
         .agg(*level_counts())
     )

@@ -44,6 +44,14 @@ def test_job(spark, tmp_path):
     assert values_of(outputs.top_campaigns, "campaign_id") == ["C1", "C2"]
 
 
+def test_junk_among_numeric_campaign_ids_does_not_stop_the_job(spark, tmp_path):
+    header = "impression_id campaign_id watched_seconds ad_length_seconds spend_amount clicked delivery_status"
+    rows = [(i, campaign, 1, 2, 0.5, "N", "DELIVERED") for i, campaign in enumerate([7, "n/a", 2**40])]
+    campaigns = write_csv(tmp_path / "campaigns.csv", "campaign_id campaign_name", [(7, "Fall")])
+    outputs = job.run(spark, write_csv(tmp_path / "impressions.csv", header, rows), campaigns)
+    assert rows_of(outputs.campaign_summary) == [(7, "Fall", 1, 0.5, 0)]
+
+
 def impressions_on(spark, *days):
     rows = [(i, day and datetime(2025, 1, day, 23, 59, 59)) for i, day in enumerate(days)]
     return raw_table(spark, "ad_impressions", "impression_id impression_ts", rows * 2, delivery_status="DELIVERED")

@@ -26,3 +26,10 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir, name):
     fields = re.search(rf"PushedFilters: .*{pushed}.*ReadSchema: struct<(.*)>", plan)[1]
     assert re.findall(r"(\w+):", fields) == columns.split()
     assert plan.count("- Exchange ") == shuffles
+
+
+@pytest.mark.parametrize("name", ["triage_wait_job", "triage_peak_queue", "vaccine_expiry_outlook"])
+def test_both_text_columns_are_parsed_once_although_they_are_filtered_by(spark, tiny_dir, name):
+    steps = [line for line in planned(catalog.reports()[name](spark, tiny_dir)).splitlines() if "FileScan" not in line]
+    parsed = [column for step in steps for column in set(re.findall(r"RLIKE\((\w+)", step))]
+    assert len(parsed) == len(set(parsed)) == 2
