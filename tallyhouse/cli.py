@@ -60,7 +60,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    execute(build_session(options.master, dict(options.conf)), options)
+    with build_session(options.master, dict(options.conf)) as spark:
+        execute(spark, options)
 
 
 def build_parser() -> argparse.ArgumentParser:
