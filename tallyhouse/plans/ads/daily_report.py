@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import midnight, utc_date
 from tallyhouse.plans.ads.job import delivered_once, totals_by
 from tallyhouse.session import estimated_bytes, shuffle_partitions
+from tallyhouse.sources.files import list_names
 from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
@@ -77,6 +78,13 @@ def latest_day(spark: SparkSession, folder: str) -> date | None:
     return _index(spark, folder).read().agg(F.max("report_date")).first()[0]
 
 
+def superseded_revisions(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of revisions that no day uses, for the owner to remove. Ask while no update is running."""
+    in_use = _index(spark, folder).read().select("revision").distinct().collect()
+    written = {f"{folder}/days/{name}" for name in list_names(spark, f"{folder}/days") if name.startswith("revision=")}
+    return sorted(written - {_revision_path(folder, row.revision) for row in in_use})
+
+
 def _index(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/index", _INDEX_SCHEMA)
 

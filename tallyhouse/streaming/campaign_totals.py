@@ -23,16 +23,17 @@ def start(impressions: DataFrame, campaigns: DataFrame, folder: str, interval: s
     A copy may come any time later, so the state holds every delivered impression. It is spread over the
     executors and kept on disk. A batch stores the totals of its new impressions, and the table adds them up.
     """
+    table = _table(impressions.sparkSession, folder)
 
     def store(new_impressions: DataFrame, number: int) -> None:
         with cached(totals_by(new_impressions, "campaign_id")) as totals:
             # Computing the batch advances the stream's state, so it is done even if the write is skipped.
             files = totals.count() // _ROWS_PER_FILE + 1
             named = with_campaign_names(totals, campaigns).withColumn("batch", F.lit(number).cast("bigint"))
-            _table(totals.sparkSession, folder).add(named.coalesce(files), number)
+            table.add(named.coalesce(files), number)
 
     billable = delivered(impressions).select("impression_id", "campaign_id", "spend_amount", "clicked")
-    return start_updating(first_arrivals(billable), folder, store, interval)
+    return start_updating(first_arrivals(billable), folder, table, store, interval)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

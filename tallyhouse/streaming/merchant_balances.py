@@ -1,5 +1,7 @@
 """Live settled and pending amounts per merchant, following settlements as they change status."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,20 +22,20 @@ _AMOUNTS = {"settled_amount": SUCCESS, "pending_amount": PENDING}
 
 def start(settlements: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep each merchant's balances, in which every settlement counts once, by its current state."""
-    return start_updating(settlements, folder, lambda batch, number: book_batch(batch, folder, number), interval)
+    balances = _table(settlements.sparkSession, folder)
+    ledger = ledger_table(settlements.sparkSession, f"{folder}/states")
+    return start_updating(settlements, folder, balances, partial(_book_batch, ledger, balances), interval)
 
 
-def book_batch(settlements: DataFrame, folder: str, number: int) -> None:
+def _book_batch(ledger: StoredTable, balances: StoredTable, settlements: DataFrame, number: int) -> None:
     """Book a numbered batch: take back the old state of each settlement that it changes, and enter the new.
 
     The balances are written before the ledger that the old states come from. So a batch that failed at any
     point finds the same changes when it is repeated, and each table takes them once.
     """
-    spark = settlements.sparkSession
-    ledger = ledger_table(spark, folder)
     with cached(state_changes(ledger, convert(settlements, SETTLEMENT_TYPES))) as changes:
         entries = _entries(rows_of(changes, "after"), 1).union(_entries(rows_of(changes, "before"), -1))
-        _table(spark, folder).add(_add_up(entries), number)
+        balances.add(_add_up(entries), number)
         ledger.add(rows_of(changes, "after"), number)
 
 

@@ -6,6 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.sources.files import exists
+from tallyhouse.sources.stored import StoredTable
+
 _STREAM_SETTINGS = {
     # State that grows with the stream is kept on disk, and only its changes are checkpointed.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,15 +28,25 @@ def start_appending(stream: DataFrame, folder: str, path: str, interval: str | N
 
 
 def start_updating(
-    stream: DataFrame, folder: str, store: Callable[[DataFrame, int], None], interval: str | None
+    stream: DataFrame, folder: str, result: StoredTable, store: Callable[[DataFrame, int], None], interval: str | None
 ) -> StreamingQuery:
-    """Hand each batch's new and changed rows to ``store`` with the batch's number, which a replay repeats."""
+    """Have ``store`` add each batch's new and changed rows to a result, under a number that a replay repeats.
+
+    Without its checkpoint a stream would number its batches from 0 again, and the result would take them for
+    replays and skip them; so that is refused.
+    """
+    if result.last_number() >= 0 and not exists(stream.sparkSession, _checkpoint(folder)):
+        raise RuntimeError(f"{folder} holds a result but no checkpoint. Restore it, or start afresh in a new folder.")
     with _stream_settings(stream.sparkSession):
         return _writer(stream, folder, interval).outputMode("update").foreachBatch(store).start()
 
 
+def _checkpoint(folder: str) -> str:
+    return f"{folder}/checkpoint"
+
+
 def _writer(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", _checkpoint(folder))
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
 

@@ -28,11 +28,12 @@ def start(readings: DataFrame, patients: DataFrame, folder: str, interval: str |
 
     Each batch stores its own counts and the table adds them up, so old hours stay open without any state.
     """
+    counts = _table(readings.sparkSession, folder)
 
     def store(batch: DataFrame, number: int) -> None:
-        _table(batch.sparkSession, folder).add(hourly_alerts(batch, patients), number)
+        counts.add(hourly_alerts(batch, patients), number)
 
-    return start_updating(readings, folder, store, interval)
+    return start_updating(readings, folder, counts, store, interval)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,11 +17,13 @@ def start(readings: DataFrame, folder: str, interval: str | None = None) -> Stre
 
     A batch stores the newest reading of each patient that it touches, and the table keeps the newest of those.
     """
+    board = _table(readings.sparkSession, folder)
 
     def store(batch: DataFrame, number: int) -> None:
-        _table(batch.sparkSession, folder).add(latest_reading_per_patient(batch), number)
+        board.add(latest_reading_per_patient(batch), number)
 
-    return start_updating(grade_raw_readings(readings).where(F.isnotnull("patient_id")), folder, store, interval)
+    identified = grade_raw_readings(readings).where(F.isnotnull("patient_id"))
+    return start_updating(identified, folder, board, store, interval)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

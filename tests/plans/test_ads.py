@@ -72,6 +72,8 @@ def test_a_refresh_replaces_exactly_its_days(spark, tmp_path, at_scale):
         daily_report.refresh_days(corrected, str(tmp_path), [None, *(date(2025, 1, day) for day in (1, 3, 4))])
         assert stored_counts(spark, tmp_path) == [(0, 2), (1, 2), (2, 1), (4, 1)]
     assert untouched and untouched == sorted(tmp_path.glob("days/*/report_date=2025-01-02/*"))
+    [first_refresh] = daily_report.superseded_revisions(spark, str(tmp_path))
+    assert not any(first_refresh in file for file in daily_report.read_report(spark, str(tmp_path)).inputFiles())
 
 
 def test_a_refresh_that_stops_halfway_leaves_the_report_as_it_was(spark, tmp_path):

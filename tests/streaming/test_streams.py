@@ -1,5 +1,6 @@
 """Streams that are stopped, fail and resume end with the result of a batch job over all their rows."""
 
+import shutil
 from collections.abc import Callable
 from pathlib import Path
 from types import ModuleType
@@ -137,3 +138,11 @@ def test_a_mass_of_copies_is_merged_before_the_shuffle_and_billed_once(spark, tm
         query.awaitTermination()
         assert query.lastProgress.stateOperators[0].customMetrics["rocksdbGetCount"] < 100
     assert_same_rows(campaign_totals.read(spark, folder), [(1, "Renamed", 3, 1.5, 3)])
+
+
+def test_a_result_without_its_checkpoint_is_not_resumed(spark, rough_dir, tmp_path):
+    readings = stream_table(spark, f"{rough_dir}/vital_observations.parquet", "vital_observations")
+    vitals_board.start(readings, str(tmp_path / "original")).awaitTermination()
+    shutil.copytree(tmp_path / "original", tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        vitals_board.start(readings, str(tmp_path / "copy"))
