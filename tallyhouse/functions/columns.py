@@ -4,7 +4,7 @@ import operator
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -17,6 +17,14 @@ def as_column(column: ColumnOrName) -> Column:
     return column
 
 
+def unused_name(frame: DataFrame, wish: str) -> str:
+    """A lower-case name for a helper column that clashes with none of a frame's own."""
+    taken = {name.lower() for name in frame.columns}
+    while wish in taken:
+        wish += "_"
+    return wish
+
+
 def all_present(*columns: ColumnOrName) -> Column:
     """True where none of the columns is null."""
     return reduce(operator.and_, (as_column(column).isNotNull() for column in columns))

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import as_column
+from tallyhouse.functions.columns import as_column, unused_name
 from tallyhouse.functions.parsing import parse_date, parse_integer, parse_timestamp
 from tallyhouse.functions.times import midnight, utc_date
 
@@ -53,8 +53,9 @@ def computed_once(frame: DataFrame, *names: str) -> DataFrame:
     Spark copies a column's expression into every filter that mentions it, but not past a generator. The other
     columns don't pass through the generator, so they are still pruned and filtered at the scan.
     """
-    packed = frame.withColumn("_once", F.explode(F.array(F.struct(*map(as_column, names)))))
-    return packed.withColumns({name: F.col("_once")[name] for name in names}).drop("_once")
+    once = unused_name(frame, "_once")
+    packed = frame.withColumn(once, F.explode(F.array(F.struct(*map(as_column, names)))))
+    return packed.withColumns({name: F.col(once)[name] for name in names}).drop(once)
 
 
 def _type_of(frame: DataFrame, name: str) -> str:

@@ -11,12 +11,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import changed_settings
 from tallyhouse.sources.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _OWN_FOLDER = f"tallyhouse-{uuid.uuid4().hex}"
 
+# Once a table is written, nothing reads the shuffle files that made it. Spark would keep them until a garbage
+# collection happens to notice.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -67,7 +72,8 @@ class IterationState:
         """Write the next state and return it. Frames that earlier calls returned are no longer valid."""
         spark = frame.sparkSession
         path = new_scratch_path(spark, "table")
-        frame.write.parquet(path)
+        with changed_settings(spark, _FREE_SHUFFLE_FILES):
+            frame.write.parquet(path)
         if self._written:
             file_system, location = locate(spark, self._written)
             file_system.delete(location, True)

@@ -11,9 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, changed_settings
 from tallyhouse.sources.tables import TABLES
-from tests.support import AT_SCALE, settings
+from tests.support import AT_SCALE
 
 _TABLE_NAMES = (*TABLES, "customer", "orders", "lineitem")
 
@@ -61,7 +61,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones."""
-    with settings(spark, AT_SCALE):
+    with changed_settings(spark, AT_SCALE):
         yield
 
 

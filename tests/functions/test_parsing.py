@@ -3,8 +3,9 @@ from datetime import date, datetime
 import pytest
 
 from tallyhouse.functions.parsing import parse_date, parse_exact_timestamp, parse_integer, parse_timestamp
+from tallyhouse.session import changed_settings
 from tallyhouse.sources.literal import literal_rows
-from tests.support import rows_of, settings
+from tests.support import rows_of
 
 # Made up for the tests: corrupted dates and times.
 NEVER_A_TIME = [None, "", " ", "n/a", "now", "2025", "2025-03", "2025-3-7", "12:30:00", "17/03/2025", "2025-02-30"]
@@ -19,7 +20,7 @@ def check(request, spark):
         texts = literal_rows(spark, [(text,) for text in expected], "text string").repartition(1)
         assert dict(rows_of(texts.select("text", parse("text")))) == expected
 
-    with settings(spark, {"spark.sql.ansi.enabled": ansi, "spark.sql.session.timeZone": zone}):
+    with changed_settings(spark, {"spark.sql.ansi.enabled": ansi, "spark.sql.session.timeZone": zone}):
         yield compare
 
 

@@ -1,9 +1,10 @@
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.narrowing import possible_matches
+from tallyhouse.session import changed_settings
 from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.scratch import materialize
-from tests.support import settings, values_of
+from tests.support import values_of
 
 
 def test_narrowing_keeps_every_match_and_few_other_rows_without_shuffling_them(spark, at_scale):
@@ -19,7 +20,7 @@ def test_narrowing_keeps_every_match_and_few_other_rows_without_shuffling_them(s
 
 def test_the_scan_skips_rows_that_are_older_than_all_new_keys(spark):
     history = materialize(spark.range(400_000, numPartitions=8).select(F.format_string("S%06d", "id").alias("key")))
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         narrowed = possible_matches(history, literal_rows(spark, [("S399990",), ("S400001",)], "key string"), "key")
         assert narrowed.collect() == [("S399990",)]
     scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()

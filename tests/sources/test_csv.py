@@ -4,9 +4,10 @@ from datetime import date
 import pytest
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import changed_settings
 from tallyhouse.sources import csv
 from tallyhouse.sources.csv import CsvFiles, read_csv, read_csv_text
-from tests.support import assert_same_rows, rows_of, settings, write_csv
+from tests.support import assert_same_rows, rows_of, write_csv
 
 
 def test_all_short_mixtures_of_awkward_characters_come_back_unchanged(spark, tmp_path):
@@ -58,7 +59,7 @@ def test_other_dialects(spark, tmp_path):
 def test_an_oversized_file_is_split_only_if_that_is_safe(spark, tmp_path, monkeypatch, note, is_split):
     monkeypatch.setattr(csv, "SPLIT_ABOVE_BYTES", 1_000)
     rows = [(str(i), note if i == 700 else "plain") for i in range(1_000)]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         frame = read_csv_text(spark, write_csv(tmp_path / "a.csv", "id note", rows))
         assert (frame.rdd.getNumPartitions() > 1) == is_split
         assert_same_rows(frame, rows)

@@ -4,11 +4,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.session import changed_settings
 from tallyhouse.sources import stored
 from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.scratch import IterationState, materialize, shared_folder
 from tallyhouse.sources.stored import StoredTable
-from tests.support import assert_same_rows, planned, rows_of, settings
+from tests.support import assert_same_rows, planned, rows_of
 
 SCHEMA = "key string, total bigint"
 
@@ -67,8 +68,8 @@ def test_replacing_hides_all_earlier_rows(spark, totals):
 
 def test_scratch_tables_lie_in_the_shared_folder_and_only_own_ones_are_removed(spark, tmp_path):
     (tmp_path / "foreign").write_text("someone else's file")
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    with changed_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with changed_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             kept = materialize(spark.range(3))
             progress, state = IterationState(), kept
             for _ in range(3):

@@ -4,7 +4,7 @@ import csv
 import inspect
 import math
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -33,22 +33,6 @@ _UNSCALABLE_STEPS = r"CartesianProduct|NestedLoopJoin|Python|InPandas|Sort .*\n.
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def failing_write(after: int) -> Iterator[None]:
     """Let so many writes to stored tables succeed, and all later ones fail."""

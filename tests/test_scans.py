@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tallyhouse import catalog
-from tests.support import planned, settings
+from tallyhouse.session import changed_settings
+from tests.support import planned
 
 # Per report: a filter that its scan must receive, the columns which that scan may read, and its shuffles.
 EXPECTED = {
@@ -21,7 +22,7 @@ EXPECTED = {
 @pytest.mark.parametrize("name", EXPECTED)
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir, name):
     pushed, columns, shuffles = EXPECTED[name]
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = planned(catalog.reports()[name](spark, tiny_dir))
     fields = re.search(rf"PushedFilters: .*{pushed}.*ReadSchema: struct<(.*)>", plan)[1]
     assert re.findall(r"(\w+):", fields) == columns.split()
