@@ -101,9 +101,12 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         need = {"required": True} if is_required else {"default": parameter.default, "help": "default: %(default)s"}
         parser.add_argument(f"--{name.replace('_', '-')}", **need, **_OPTION_STYLES.get(parameter.annotation, {}))
 
-    if any(parameter.annotation == CsvSource for parameter in signature.parameters.values()):
+    reads_csv = any(parameter.annotation == CsvSource for parameter in signature.parameters.values())
+    if reads_csv:
         _add_pairs(parser, "--column-type", "COLUMN=TYPE", "the SQL type of a CSV column, so that it isn't inferred")
+    if reads_csv or signature.return_annotation is StreamingQuery:
         _add_pairs(parser, "--csv-option", "KEY=VALUE", "a Spark CSV option, for other dialects")
+        parser.add_argument("--line-breaks", action="store_true", help="quoted CSV fields may hold line breaks")
     if signature.return_annotation is StreamingQuery:
         parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="default: %(default)s")
         parser.add_argument("--csv", action="store_true", help="the arriving files are CSV exports, not Parquet")
@@ -125,15 +128,19 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
         return spark
     given = getattr(options, parameter.name)
     if parameter.annotation == CsvSource:
-        return CsvFiles(given, dict(options.column_type), dict(options.csv_option), parse_once=True)
+        return _csv_files(given, options, types=dict(options.column_type), parse_once=True)
     if parameter.annotation is not DataFrame:
         return given
     if parameter.name in _ARRIVING:
-        read_stream = stream_csv if options.csv else stream_table
-        return read_stream(spark, given, _ARRIVING[parameter.name], options.files_per_batch)
+        read_stream, inbox = (stream_csv, _csv_files(given, options)) if options.csv else (stream_table, given)
+        return read_stream(spark, inbox, _ARRIVING[parameter.name], options.files_per_batch)
     return spark.read.schema(table_schema(_LOOKED_UP[parameter.name])).parquet(given)
 
 
+def _csv_files(path: str, options: argparse.Namespace, **more: Any) -> CsvFiles:
+    return CsvFiles(path, options=dict(options.csv_option), line_breaks=options.line_breaks, **more)
+
+
 def _deliver(frame: DataFrame, path: str | None) -> None:
     if path:
         frame.write.parquet(path, mode="errorifexists")

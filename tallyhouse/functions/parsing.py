@@ -12,6 +12,8 @@ from tallyhouse.functions.columns import ColumnOrName, as_column
 
 # A whole number, perhaps signed and padded with spaces.
 INTEGER = r" *[+-]?\d+ *"
+# Any number that a double can stand for.
+DECIMAL = r" *(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|[+-]?Infinity) *"
 
 # The parts of an ISO 8601 date-time.
 _DATE = r"\d\d\d\d-\d\d-\d\d"
@@ -55,6 +57,12 @@ def parse_date(text: ColumnOrName) -> Column:
     return F.try_to_date(F.when(has_shape(text, f" *{_DATE} *"), as_column(text)))
 
 
+def parse_day(text: ColumnOrName) -> Column:
+    """Read the calendar day of an ISO date or date-time as it is written, ignoring outer spaces."""
+    shape = f" *{_DATE}(?:{_HOUR_AND_MINUTE}(?:{_SECOND})?{_OFFSET}?)? *"
+    return F.try_to_date(F.when(has_shape(text, shape), as_column(text)))
+
+
 def parse_integer(text: ColumnOrName, integer_type: str = "int") -> Column:
     """Read digits with an optional sign, ignoring outer spaces. ``98.0`` and overflows are unreadable."""
     return F.when(has_shape(text, INTEGER), as_column(text)).try_cast(integer_type)

@@ -7,23 +7,24 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import as_column
 from tallyhouse.functions.measures import first_match, or_zero
-from tallyhouse.functions.parsing import INTEGER, has_shape, parse_date, parse_timestamp
+from tallyhouse.functions.parsing import DECIMAL, INTEGER, has_shape, parse_date, parse_timestamp
 from tallyhouse.operators.conversion import converted
 
 # The types that text can be inferred to have, narrowest first, each with its bit in a set of types.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16}
-_NUMBER = r" *(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|[+-]?Infinity) *"
 
 
-def infer_column_types(text_rows: DataFrame) -> DataFrame:
+def infer_column_types(text_rows: DataFrame, keep_digits: Sequence[str] = ()) -> DataFrame:
     """Find, for each text column, the narrowest type that fits all its non-null values.
 
     Returns ``column_name``, ``column_number`` (from 1), ``inferred_type`` and ``empty_count``. A column that
-    no type fits, or that has no values, is ``string``.
+    no type fits, or that has no values, is ``string``. In the columns named by ``keep_digits``, ``double`` doesn't fit
+    a whole number that it would round.
     """
     names = text_rows.columns
     cells = text_rows.select(F.posexplode(F.array(*map(as_column, names))).alias("position", "text"))
-    evidence = cells.select("position", _fitting_types(F.col("text")).alias("fits"), F.isnull("text").alias("is_empty"))
+    fits = _fitting_types(F.col("text"), F.lit([name in keep_digits for name in names])[F.col("position")])
+    evidence = cells.select("position", fits.alias("fits"), F.isnull("text").alias("is_empty"))
     # Without these rows, which carry no evidence, a table without rows would have no columns either.
     header = text_rows.sparkSession.range(len(names), numPartitions=1).select(F.col("id").cast("int").alias("position"))
     common = F.bit_and("fits")
@@ -41,7 +42,7 @@ def infer_column_types(text_rows: DataFrame) -> DataFrame:
     )
 
 
-def _fitting_types(text: Column) -> Column:
+def _fitting_types(text: Column, keep_digits: Column) -> Column:
     """The set of types that can hold a text's value, as bits; null for null.
 
     Telltale characters pick the one pattern that is worth trying, since patterns are the costly part.
@@ -50,16 +51,18 @@ def _fitting_types(text: Column) -> Column:
     def fits(is_readable: Column, *types: str) -> Column:
         return F.when(is_readable, _bits(*types)).otherwise(_bits())
 
-    integer = text.try_cast("bigint")
-    as_integer = {
-        _bits("int", "bigint", "double"): (F.octet_length(text) < 10) | integer.between(-(2**31), 2**31 - 1),
-        _bits("bigint", "double"): integer.isNotNull(),
-    }
+    integer, if_rounded = text.try_cast("bigint"), fits(~keep_digits, "double")
+    as_integer = (
+        F.when((F.octet_length(text) < 10) | integer.between(-(2**31), 2**31 - 1), _bits("int", "bigint", "double"))
+        .when(integer.between(-(2**53), 2**53), _bits("bigint", "double"))
+        .when(integer.isNotNull(), _bits("bigint") + if_rounded)
+        .otherwise(if_rounded)
+    )
     return (
         F.when(text.isNull(), None)
         .when(text.contains(":"), fits(parse_timestamp(text).isNotNull(), "timestamp"))
-        .when(~text.contains(".") & has_shape(text, INTEGER), first_match(as_integer, _bits("double")))
-        .when(has_shape(text, _NUMBER), _bits("double"))
+        .when(~text.contains(".") & has_shape(text, INTEGER), as_integer)
+        .when(has_shape(text, DECIMAL), _bits("double"))
         .otherwise(fits(text.contains("-") & parse_date(text).isNotNull(), "date", "timestamp"))
     )
 

@@ -1,4 +1,4 @@
-"""Load monitor exports without hiding faults: rows with unreadable values go to a quarantine.
+"""Load monitor exports without hiding faults: damaged records and rows with unreadable values go to a quarantine.
 
 The CSV is parsed once, by one write that fills the folders ``outcome=accepted`` and ``outcome=quarantined``. So
 the two always come from the same load, and together hold every row of it.
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import names_where
 from tallyhouse.operators.conversion import computed_once, convert
 from tallyhouse.plans.vitals.job import READING_TYPES, define_observation_schema
-from tallyhouse.sources.csv import CsvSource, read_csv_text
+from tallyhouse.sources.csv_records import ACCEPTED, CsvSource, read_records
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.sources.tables import table_schema
 
@@ -23,16 +23,19 @@ _TEXT_OF = {name: f"{name}_text" for name in READING_TYPES}
 def load_with_quarantine(spark: SparkSession, observations: CsvSource, folder: str) -> None:
     """Divide the rows of a monitor CSV between a typed table and a quarantine.
 
-    A row is quarantined if its time or a measurement is there but unreadable; missing and implausible
-    values are accepted. Each load takes the place of the one before, so repeating it changes nothing.
+    A row is quarantined if its record is damaged, or if its time or a measurement is there but unreadable; missing and
+    implausible values are accepted. Each load takes the place of the one before, so repeating it changes nothing.
     """
-    arrived = read_csv_text(spark, observations, _COLUMNS)
+    is_damaged = F.col("verdict") != ACCEPTED
+    records = read_records(spark, observations, _COLUMNS)
+    arrived = records.select("fields.*", "verdict", F.when(is_damaged, F.col("record")).alias("record"))
     typed = convert(arrived.withColumns({text: F.col(name) for name, text in _TEXT_OF.items()}), READING_TYPES)
     unreadable = names_where({name: F.isnotnull(text) & F.isnull(name) for name, text in _TEXT_OF.items()})
     is_faulty = F.col("bad_columns") != ""
     _loads(spark, folder).replace(
         computed_once(typed, *READING_TYPES)
-        .withColumn("bad_columns", unreadable)
+        .withColumn("bad_columns", F.when(is_damaged, F.col("verdict")).otherwise(unreadable))
+        .drop("verdict")
         .withColumns({text: F.when(is_faulty, F.col(text)) for text in _TEXT_OF.values()})
         .withColumn("outcome", F.when(is_faulty, _QUARANTINED).otherwise(_ACCEPTED)),
         partition_by=["outcome"],
@@ -45,11 +48,20 @@ def read_accepted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The faulty rows of the last monitor load into a folder, as they arrived, with their ``bad_columns``."""
+    """The faulty rows of the last monitor load into a folder, as they arrived, with their ``bad_columns``.
+
+    For a damaged record that is its verdict, such as ``open_quote``, and its fields are a guess.
+    """
     faulty = _loads(spark, folder).read().where(F.col("outcome") == _QUARANTINED)
     return faulty.select(*(F.col(_TEXT_OF.get(name, name)).alias(name) for name in _COLUMNS), "bad_columns")
 
 
+def read_damaged_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The text of those quarantined records that couldn't be cut into their fields, with their verdict."""
+    faulty = _loads(spark, folder).read().where(F.col("outcome") == _QUARANTINED)
+    return faulty.where(F.isnotnull("record")).select("record", F.col("bad_columns").alias("verdict"))
+
+
 def _loads(spark: SparkSession, folder: str) -> StoredTable:
-    notes = dict.fromkeys([*_TEXT_OF.values(), "bad_columns", "outcome"], "string")
+    notes = dict.fromkeys([*_TEXT_OF.values(), "bad_columns", "record", "outcome"], "string")
     return StoredTable(spark, f"{folder}/loads", table_schema("vital_observations", READING_TYPES | notes))

@@ -1,49 +1,30 @@
 """Headed CSV exports, read into typed rows.
 
-Fields are quoted as RFC 4180 describes and may hold commas, quotes, backslashes and line breaks. An empty
-field is null. Every file's header is checked, so columns in another order fail the job instead of
-swapping their values.
+A record with an open quote or the wrong number of fields fails the job, and so does a header that doesn't match. To set
+such records aside instead, start from ``read_records``; ``csv_records`` also describes the format.
 """
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import as_column
+from tallyhouse.functions.parsing import DECIMAL, has_shape
 from tallyhouse.operators.conversion import convert
 from tallyhouse.operators.profiling import infer_column_types
-from tallyhouse.session import estimated_bytes, shuffle_partitions
+from tallyhouse.sources.csv_records import CsvFiles, CsvSource, as_files, group_by_header, read_records, sound_fields
+from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import FILES_PER_BATCH, TABLES, table_path, table_schema
 
 _log = logging.getLogger(__name__)
 
-_DIALECT = {"header": "true", "escape": '"', "enforceSchema": "false"}
-
-# A file up to this size is parsed by one task in seconds, so it is never worth splitting.
-SPLIT_ABOVE_BYTES = 64 << 20
-
-
-@dataclass(frozen=True)
-class CsvFiles:
-    """A CSV file, folder or glob, with what the caller knows about it. Loaders take this or a plain path.
-
-    ``types`` declares columns beyond or instead of the loader's own declarations, such as ids.
-    ``options`` are Spark CSV options for other dialects. ``parse_once`` keeps the typed rows in a scratch
-    table, which pays off when several results are computed from them.
-    """
-
-    path: str
-    types: Mapping[str, str] = field(default_factory=dict)
-    options: Mapping[str, str] = field(default_factory=dict)
-    parse_once: bool = False
-
-
-CsvSource = CsvFiles | str
+# Declares a column to be of the narrowest of int, bigint and double that holds all the numbers in it.
+NUMBER = "number"
 
 
 def read_csv(
@@ -57,11 +38,13 @@ def read_csv(
     """Read CSV into typed columns. A value that can't be read as its column's type becomes null.
 
     With a ``schema``, the header must list exactly its columns; otherwise the header names them.
-    ``types`` maps column names, in any case, to SQL types and takes precedence over the schema. Columns
-    that nothing declares get an inferred type, which costs one more pass over the files. ``keep`` limits
-    the result to the given columns.
+    ``types`` maps column names, in any case, to SQL types or ``NUMBER``, and takes precedence over the schema.
+    ``keep`` limits the result to the given columns.
+
+    Columns that nothing declares get an inferred type, which costs one more pass over the files. They may be ids, so
+    whole numbers become ``bigint`` however small they are, and stay text if no number type keeps all their digits.
     """
-    files = _as_files(source)
+    files = as_files(source)
     rows = read_csv_text(spark, files, schema.names if schema else None)
     if keep:
         rows = rows.select(*keep)
@@ -69,10 +52,8 @@ def read_csv(
     from_schema = {column.name: column.dataType.simpleString() for column in schema or ()}
     declared = {name.lower(): kind for layer in (from_schema, types or {}, files.types) for name, kind in layer.items()}
     column_types = {name: declared.get(name.lower()) for name in rows.columns}
-    undeclared = [as_column(name) for name, kind in column_types.items() if kind is None]
-    if undeclared:
-        one_row_per_column = infer_column_types(rows.select(*undeclared)).collect()
-        inferred = {column.column_name: column.inferred_type for column in one_row_per_column}
+    if unsettled := {name: kind for name, kind in column_types.items() if kind in (None, NUMBER)}:
+        inferred = _infer(rows, unsettled)
         _log.info("Inferred %s from %s; declare these types to save a pass.", inferred, files.path)
         column_types |= inferred
 
@@ -82,10 +63,22 @@ def read_csv(
 
 def read_csv_text(spark: SparkSession, source: CsvSource, columns: Sequence[str] | None = None) -> DataFrame:
     """Read CSV with every field as the text that arrived. If ``columns`` are given, the header must match."""
-    files = _as_files(source)
-    whole_files = bool(files.options) or not _should_split(spark, files.path)
-    reader = spark.read.options(**_DIALECT, multiLine=whole_files).options(**files.options)
-    return reader.csv(files.path, schema=_as_text(columns) if columns else None)
+    return sound_fields(read_records(spark, source, columns))
+
+
+def read_mixed_csv(spark: SparkSession, source: CsvSource, types: Mapping[str, str]) -> DataFrame:
+    """Read files of differing layouts into the given columns, by name. Those that a file lacks are null."""
+
+    def by_name(rows: DataFrame) -> DataFrame:
+        present = {name.lower() for name in rows.columns}
+        if present.isdisjoint(map(str.lower, types)):
+            raise ValueError(f"CSV header does not conform: {','.join(rows.columns)} has none of the expected columns.")
+        columns = ((as_column(name) if name.lower() in present else F.lit(None)).alias(name) for name in types)
+        return rows.select(*columns)
+
+    nothing = literal_rows(spark, [], ", ".join(f"`{name}` string" for name in types))
+    layouts = (by_name(read_csv_text(spark, files)) for files in group_by_header(spark, source))
+    return convert(reduce(DataFrame.union, layouts, nothing), types)
 
 
 def import_table(spark: SparkSession, export: CsvSource, data_dir: str, table: str, append: bool = False) -> None:
@@ -94,35 +87,21 @@ def import_table(spark: SparkSession, export: CsvSource, data_dir: str, table: s
     rows.write.parquet(table_path(data_dir, table), mode="append" if append else "errorifexists")
 
 
-def stream_csv(spark: SparkSession, inbox: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_csv(spark: SparkSession, inbox: CsvSource, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read rows of a raw table as a stream, from a folder in which CSV exports keep arriving."""
-    reader = spark.readStream.options(**_DIALECT, multiLine=True, maxFilesPerTrigger=files_per_batch)
-    return convert(reader.csv(inbox, schema=_as_text(TABLES[name])), TABLES[name])
-
-
-def _as_text(columns: Iterable[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in columns])
-
-
-def _as_files(source: CsvSource) -> CsvFiles:
-    return source if isinstance(source, CsvFiles) else CsvFiles(str(source))
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether to cut the files at line ends and give the pieces to different tasks.
-
-    Reading every file whole is always right, and as fast as splitting while no file exceeds a task's share
-    of the input. A larger file is split, once a parallel scan has shown that no line ends inside quotes.
-    """
-    lines = spark.read.text(path)
-    total_bytes = estimated_bytes(lines)
-    if total_bytes <= SPLIT_ABOVE_BYTES:
-        return False
-    largest_file = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
-    if largest_file <= max(SPLIT_ABOVE_BYTES, 2 * total_bytes / shuffle_partitions(spark)):
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    is_safe = lines.where(quotes % 2 == 1).count() == 0
-    if not is_safe:
-        _log.warning("Fields in %s hold line breaks, so one task reads its file of %d bytes.", path, largest_file)
-    return is_safe
+    records = read_records(
+        spark, inbox, list(TABLES[name]), lambda: spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    )
+    return convert(sound_fields(records), TABLES[name])
+
+
+def _infer(rows: DataFrame, unsettled: Mapping[str, str | None]) -> dict[str, str]:
+    undeclared = [name for name, kind in unsettled.items() if kind is None]
+    evidence = (
+        text if name in undeclared else F.when(has_shape(text, DECIMAL), text).alias(name)
+        for name, text in zip(unsettled, map(as_column, unsettled))
+    )
+    one_row_per_column = infer_column_types(rows.select(*evidence), keep_digits=undeclared).collect()
+    replacements = {(None, "int"): "bigint", (NUMBER, "string"): "int"}
+    found = {column.column_name: column.inferred_type for column in one_row_per_column}
+    return {name: replacements.get((unsettled[name], kind), kind) for name, kind in found.items()}

@@ -59,6 +59,20 @@ def test_every_row_is_accepted_or_quarantined_and_a_second_load_changes_nothing(
         assert_same_rows(intake.read_quarantine(spark, folder), quarantined)
 
 
+def test_damaged_records_reach_the_quarantine_and_take_no_other_with_them(spark, tmp_path):
+    lines = [f"O{i},P,2025-01-01,190,70,OK" for i in range(1_000)]
+    # Deliberately damaged for the test.
+    damaged = {
+        'O10,"P,2025-01-01,190,70,OK': "open_quote", "O11,P": "too_few_fields", f"{lines[12]},x": "too_many_fields"
+    }
+    lines[10:13] = damaged
+    (tmp_path / "readings.csv").write_text("\n".join([COLUMNS.replace(" ", ","), *lines]))
+    folder = str(tmp_path / "loaded")
+    intake.load_with_quarantine(spark, str(tmp_path / "readings.csv"), folder)
+    assert (intake.read_accepted(spark, folder).count(), intake.read_quarantine(spark, folder).count()) == (997, 3)
+    assert_same_rows(intake.read_damaged_records(spark, folder), damaged.items())
+
+
 def test_only_a_wholly_normal_moment_ends_an_episode(spark, at_scale):
     days = [(1, 150), (2, 120), (2, 190), (9, 150), (10, 120), (11, 120), (12, 150), (12, 150)]
     rows = [("P", f"2025-01-{day:02}", str(systolic)) for day, systolic in days] + [("P", None, "190")]

@@ -5,16 +5,19 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tallyhouse.session import changed_settings
-from tallyhouse.sources import csv
-from tallyhouse.sources.csv import CsvFiles, read_csv, read_csv_text
+from tallyhouse.sources.csv import NUMBER, CsvFiles, read_csv, read_csv_text, read_mixed_csv, stream_csv
+from tallyhouse.sources.csv_records import read_records
 from tests.support import assert_same_rows, rows_of, write_csv
 
 
-def test_all_short_mixtures_of_awkward_characters_come_back_unchanged(spark, tmp_path):
-    texts = ["".join(chars) for size in range(1, 5) for chars in itertools.product('a ,"\\\n\t#é', repeat=size)]
-    texts.append("x," * 5_000)
+@pytest.mark.parametrize("line_break", ["", "\n"])
+def test_all_short_mixtures_of_awkward_characters_come_back_unchanged(spark, tmp_path, line_break):
+    awkward = 'a ,"\\\t#é' + line_break
+    texts = ["".join(chars) for size in range(1, 5) for chars in itertools.product(awkward, repeat=size)]
+    texts += ["x," * 5_000, '"' * 50_000]
     rows = [(text, texts[-i], text) for i, text in enumerate(texts)]
-    assert_same_rows(read_csv_text(spark, write_csv(tmp_path / "a.csv", "first middle last", rows)), rows)
+    files = CsvFiles(write_csv(tmp_path / "a.csv", "first middle last", rows), line_breaks=bool(line_break))
+    assert_same_rows(read_csv_text(spark, files), rows)
 
 
 def test_empty_fields_are_null_even_in_a_row_of_nothing_else(spark, tmp_path):
@@ -27,7 +30,7 @@ def test_empty_fields_are_null_even_in_a_row_of_nothing_else(spark, tmp_path):
 def test_declared_columns_are_converted_by_name_and_the_others_inferred(spark, tmp_path):
     path = write_csv(tmp_path / "a.csv", "ID code Day extra", [(1, "007", " 2025-01-02 ", "A1"), (2, "8", "soon", "")])
     frame = read_csv(spark, path, {"day": "date", "code": "string", "absent": "int"})
-    assert frame.dtypes == [("ID", "int"), ("code", "string"), ("Day", "date"), ("extra", "string")]
+    assert frame.dtypes == [("ID", "bigint"), ("code", "string"), ("Day", "date"), ("extra", "string")]
     assert rows_of(frame) == [(1, "007", date(2025, 1, 2), "A1"), (2, "8", None, None)]
     overridden = read_csv(spark, CsvFiles(path, types={"id": "bigint"}, parse_once=True), {"id": "string"}, keep=["id"])
     assert overridden.dtypes == [("id", "bigint")]
@@ -55,11 +58,65 @@ def test_other_dialects(spark, tmp_path):
     assert rows_of(read_csv(spark, CsvFiles(str(tmp_path), options={"sep": ";", "escape": "\\"}))) == [('say "hi"', 2)]
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('one "line", quoted', True), ("two\nlines", False)])
-def test_an_oversized_file_is_split_only_if_that_is_safe(spark, tmp_path, monkeypatch, note, is_split):
-    monkeypatch.setattr(csv, "SPLIT_ABOVE_BYTES", 1_000)
-    rows = [(str(i), note if i == 700 else "plain") for i in range(1_000)]
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_a_file_is_split_in_any_dialect_unless_line_breaks_are_declared(spark, tmp_path, line_breaks):
+    (tmp_path / "a.csv").write_text("id;note\n" + "".join(f'{i};"a;b"\n' for i in range(1_000)) + "  \n")
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        frame = read_csv_text(spark, write_csv(tmp_path / "a.csv", "id note", rows))
-        assert (frame.rdd.getNumPartitions() > 1) == is_split
-        assert_same_rows(frame, rows)
+        frame = read_csv_text(spark, CsvFiles(str(tmp_path), options={"sep": ";"}, line_breaks=line_breaks))
+        assert (frame.selectExpr("spark_partition_id()").distinct().count() == 1) == line_breaks
+        assert_same_rows(frame, [(str(i), "a;b") for i in range(1_000)])
+
+
+@pytest.mark.parametrize("ending", [b"\r\n", b"\n"])
+def test_quoted_line_breaks_of_every_kind_survive(spark, tmp_path, ending):
+    (tmp_path / "a.csv").write_bytes(ending.join([b"a,b", b'"1\r\n2","3\n4\r5"', b"6,7", b""]))
+    assert rows_of(
+        read_csv_text(spark, CsvFiles(str(tmp_path), line_breaks=True))
+    ) == [("1\r\n2", "3\n4\r5"), ("6", "7")]
+
+
+# Deliberately damaged for the tests.
+DAMAGED = {'"1,x': "open_quote", '1,"x': "open_quote", "1,234.50,x": "too_many_fields", '"1,x"': "too_few_fields"}
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+@pytest.mark.parametrize(("line", "verdict"), DAMAGED.items())
+def test_a_damaged_record_fails_even_a_count(spark, tmp_path, line, verdict, line_breaks):
+    (tmp_path / "a.csv").write_text(f"a,b\n1,x\n{line}\n2,y\n")
+    with pytest.raises(Exception, match=verdict):
+        read_csv_text(spark, CsvFiles(str(tmp_path), line_breaks=line_breaks)).count()
+
+
+def test_a_damaged_line_affects_no_other(spark, tmp_path):
+    verdicts = DAMAGED | dict.fromkeys(['"a,""b""",""', '5" nail,x', ","], "accepted") | {'"a"b,c': "open_quote"}
+    (tmp_path / "a.csv").write_text("\n".join(['"a","B"', *verdicts]))
+    assert dict(rows_of(read_records(spark, str(tmp_path), ["a", "b"]), "record", "verdict")) == verdicts
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_a_stream_stops_at_a_damaged_record(spark, tmp_path, line_breaks):
+    (tmp_path / "inbox").mkdir()
+    stream = stream_csv(spark, CsvFiles(f"{tmp_path}/inbox", line_breaks=line_breaks), "ad_campaigns")
+    writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/checkpoint")
+    (tmp_path / "inbox" / "1.csv").write_text('campaign_id,campaign_name\n1,"a,b"\n')
+    writer.start(f"{tmp_path}/out").awaitTermination()
+    (tmp_path / "inbox" / "2.csv").write_text('campaign_id,campaign_name\n2,"open\n3,c\n')
+    with pytest.raises(Exception, match="open_quote"):
+        writer.start(f"{tmp_path}/out").awaitTermination()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(1, "a,b")]
+
+
+def test_no_inferred_type_merges_ids_or_drops_fractions(spark, tmp_path):
+    rows = [(10**19, 2**62, 7, 7), (10**19 + 1, 0.5, "n/a", 72.5)]
+    frame = read_csv(
+        spark, write_csv(tmp_path / "a.csv", "long mixed whole part", rows), {"whole": NUMBER, "part": NUMBER}
+    )
+    assert [kind for _, kind in frame.dtypes] == ["string", "string", "int", "double"]
+    assert rows_of(frame) == [(str(10**19), str(2**62), 7, 7.0), (str(10**19 + 1), "0.5", None, 72.5)]
+
+
+def test_files_of_differing_layouts_are_matched_by_name(spark, tmp_path):
+    write_csv(tmp_path / "old [1] 100%.csv", "id score", [("a", 1)])
+    write_csv(tmp_path / "new.csv", "City extra score ID", [("x,y", "?", 2.5, "b")])
+    frame = read_mixed_csv(spark, str(tmp_path), {"id": "string", "city": "string", "score": "double", "day": "date"})
+    assert_same_rows(frame, [("a", None, 1.0, None), ("b", "x,y", 2.5, None)])
