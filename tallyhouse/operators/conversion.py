@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import as_column, unused_name
-from tallyhouse.functions.parsing import parse_date, parse_integer, parse_timestamp
+from tallyhouse.functions.parsing import parse_date, parse_day, parse_integer, parse_timestamp
 from tallyhouse.functions.times import midnight, utc_date
 
+# The type of a date whose text may carry a time of day.
+CALENDAR_DAY = "calendar day"
+
 
 def _zoneless_as_utc(time: Column) -> Column:
     since_epoch = time - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -36,6 +39,8 @@ def convert(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def converted(frame: DataFrame, name: str, target: str) -> Column:
     """A frame's column as the given SQL type; null where it is unreadable."""
     source = _type_of(frame, name)
+    if target == CALENDAR_DAY:
+        return parse_day(name) if source == "string" else converted(frame, name, "date")
     if source == target:
         return as_column(name)
     conversion = _CONVERSIONS.get((source, target))

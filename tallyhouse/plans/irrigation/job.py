@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.aggregates import leader
 from tallyhouse.functions.measures import guarded_ratio
 from tallyhouse.functions.times import month_start
-from tallyhouse.operators.conversion import converted
+from tallyhouse.operators.conversion import CALENDAR_DAY, converted
 from tallyhouse.operators.ranking import top_groups
 from tallyhouse.sources.csv import CsvSource, read_csv
 
-WATERING_TYPES = {"crop_type": "string", "irrigation_date": "date", "liters_used": "double"}
+WATERING_TYPES = {"crop_type": "string", "irrigation_date": CALENDAR_DAY, "liters_used": "double"}
 
 
 def load_irrigation_data(spark: SparkSession, source: CsvSource) -> DataFrame:
@@ -22,7 +22,7 @@ def load_irrigation_data(spark: SparkSession, source: CsvSource) -> DataFrame:
 
 def with_month(waterings: DataFrame) -> DataFrame:
     """Add ``month``, the date on which the watering's month begins."""
-    return waterings.withColumn("month", month_start(converted(waterings, "irrigation_date", "date")))
+    return waterings.withColumn("month", month_start(converted(waterings, "irrigation_date", CALENDAR_DAY)))
 
 
 def filter_valid(waterings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import leader
 from tallyhouse.functions.measures import first_match, or_zero
-from tallyhouse.sources.csv import CsvSource, read_csv
+from tallyhouse.sources.csv import NUMBER, CsvSource, read_csv
 
 CUSTOMER_TYPES = {
     "merchant_id": "string",
@@ -31,8 +31,8 @@ MAX_REVIEW_SCORE = 90
 
 
 def load_kyc_data(spark: SparkSession, source: CsvSource) -> DataFrame:
-    """Read the customer CSV, with ``onboarding_date`` as a date."""
-    return read_csv(spark, source, CUSTOMER_TYPES)
+    """Read the customer CSV, with ``onboarding_date`` as a date. ``risk_score`` is a double if any has a fraction."""
+    return read_csv(spark, source, CUSTOMER_TYPES | {"risk_score": NUMBER})
 
 
 def remove_invalid_emails(customers: DataFrame, pattern: str = STRICT_EMAIL) -> DataFrame:

@@ -5,12 +5,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.conversion import converted
+from tallyhouse.operators.conversion import CALENDAR_DAY, converted
 from tallyhouse.operators.ranking import top_n
 from tallyhouse.sources.csv import CsvSource, read_csv
 
 LOAN_COLUMNS = ("book_id", "member_id", "borrow_date", "return_date", "category")
-LOAN_TYPES = {"borrow_date": "date", "return_date": "date", "category": "string"}
+LOAN_TYPES = {"borrow_date": CALENDAR_DAY, "return_date": CALENDAR_DAY, "category": "string"}
 
 
 def load_circulation_data(spark: SparkSession, source: CsvSource) -> DataFrame:
@@ -20,7 +20,7 @@ def load_circulation_data(spark: SparkSession, source: CsvSource) -> DataFrame:
 
 def with_late_days(loans: DataFrame) -> DataFrame:
     """Add the signed ``days`` from borrowing to return; null for an open loan. No due date is involved."""
-    borrowed, returned = (converted(loans, name, "date") for name in ("borrow_date", "return_date"))
+    borrowed, returned = (converted(loans, name, CALENDAR_DAY) for name in ("borrow_date", "return_date"))
     return loans.withColumn("days", F.datediff(returned, borrowed))
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import midnight, month_start
-from tallyhouse.operators.conversion import converted
+from tallyhouse.operators.conversion import CALENDAR_DAY, converted
 from tallyhouse.operators.ranking import top_groups
 from tallyhouse.operators.results import row_or_default
 from tallyhouse.sources.csv import CsvSource, read_csv
 
-SWAP_TYPES = {"battery_type": "string", "swap_date": "date", "energy_kwh": "double"}
+SWAP_TYPES = {"battery_type": "string", "swap_date": CALENDAR_DAY, "energy_kwh": "double"}
 
 
 def load_battery_swap_data(spark: SparkSession, source: CsvSource) -> DataFrame:
@@ -21,7 +21,7 @@ def load_battery_swap_data(spark: SparkSession, source: CsvSource) -> DataFrame:
 
 def add_swap_month(swaps: DataFrame) -> DataFrame:
     """Add ``swap_month``, the timestamp at which the swap's month begins."""
-    return swaps.withColumn("swap_month", midnight(month_start(converted(swaps, "swap_date", "date"))))
+    return swaps.withColumn("swap_month", midnight(month_start(converted(swaps, "swap_date", CALENDAR_DAY))))
 
 
 def filter_valid_swaps(swaps: DataFrame) -> DataFrame:
