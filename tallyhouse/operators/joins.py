@@ -4,16 +4,20 @@ Spark's adaptive skew handling applies only where both sides come straight from
 when one side is an aggregate on the join key. These joins therefore split hot keys themselves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import all_present, as_column
 from tallyhouse.session import fits_broadcast, shuffle_partitions
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import cached, materialize
 
 # Work is cut finer than the shuffle partitions, so that hashing the pieces to partitions evens out.
 _PIECES_PER_PARTITION = 4
+# A broadcast join may multiply the rows of a task by this much.
+_HARMLESS_MATCHES = 8
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -29,7 +33,8 @@ def lookup_join(
 
     A lookup within the session's broadcast limit is broadcast, and the facts are not shuffled at all.
     Beyond it, the facts of each hot key are dealt out over several salts, and that key's lookup rows are
-    repeated once per salt. With ``many_to_many``, an inner join splits the lookup's hot keys as well.
+    repeated once per salt. With ``many_to_many``, an inner join judges each key by the pairs that it makes, and splits
+    a hot one on both sides, even if the lookup is small.
 
     Finding the hot keys takes one more pass over the facts' keys, so use a plain join for facts that are already
     reduced to a few rows per key. Filter the facts before the join: Spark doesn't move filters past the salt.
@@ -39,23 +44,32 @@ def lookup_join(
     if many_to_many and how != "inner":
         raise ValueError("only an inner join can split the hot keys of both sides")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) and not (many_to_many and _multiplies(lookup, keys)):
         return facts.join(F.broadcast(lookup), keys, how)
-
-    salts = ["_fact_salt"]
-    left, right = _salted(facts, lookup, keys, _hot_keys(facts, keys), salts[0])
     if many_to_many:
-        salts.append("_lookup_salt")
-        right, left = _salted(right, left, keys, _hot_keys(lookup, keys), salts[1])
-    return left.join(right, keys + salts, how).drop(*salts)
+        return _join_in_tiles(facts, lookup, keys)
 
+    # The input partition decides the salt. Unlike a hash of the row it parts exact copies, and unlike a
+    # random number it comes out the same when a lost task is run again.
+    hot_keys = _hot_keys(facts, keys)
+    left = _with_pieces(facts, hot_keys, keys).withColumn("_salt", F.spark_partition_id() % _pieces("_pieces"))
+    right = _with_pieces(lookup, hot_keys, keys).withColumn("_salt", _every_salt("_pieces"))
+    return left.drop(*hot_keys.columns).join(right.drop(*hot_keys.columns), [*keys, "_salt"], how).drop("_salt")
 
-def with_known_size(lookup: DataFrame) -> DataFrame:
-    """An aggregate, written at once unless even its estimated size allows a broadcast.
 
-    Spark takes an aggregate to be about as large as its input. Its true size often spares the facts a shuffle.
+@contextmanager
+def kept_in_place(table: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """A table in a form that repeated joins needn't shuffle: broadcast within the session's limit, else presorted.
+
+    It is computed once. A lost part of the cache is rebuilt from the written table.
     """
-    return lookup if fits_broadcast(lookup) else materialize(lookup)
+    table = materialize(table)
+    if fits_broadcast(table):
+        yield F.broadcast(table)
+    else:
+        partitioned = table.repartition(shuffle_partitions(table.sparkSession), *keys)
+        with cached(partitioned.sortWithinPartitions(*keys)) as presorted:
+            yield presorted.hint("merge")
 
 
 def flag_members(frame: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
@@ -85,20 +99,56 @@ def _hot_keys(frame: DataFrame, keys: list[str]) -> DataFrame:
     return counts.withColumn("_pieces", pieces).where(F.col("_pieces") > 1).drop("_rows")
 
 
-def _salted(
-    dealt: DataFrame, repeated: DataFrame, keys: list[str], hot_keys: DataFrame, salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """Give each row of one side one of its key's salts, and each row of the other side all of them."""
+def _with_pieces(side: DataFrame, hot_keys: DataFrame, keys: list[str]) -> DataFrame:
+    return side.join(F.broadcast(hot_keys), [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys], "left")
 
-    def with_pieces(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot_keys), [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys], "left")
 
-    pieces = F.coalesce("_pieces", F.lit(1))
-    # The input partition decides the salt. Unlike a hash of the row it parts exact copies, and unlike a
-    # random number it comes out the same when a lost task is run again.
-    one_salt = F.spark_partition_id() % pieces
-    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    return (
-        with_pieces(dealt).withColumn(salt, one_salt).drop(*hot_keys.columns),
-        with_pieces(repeated).withColumn(salt, every_salt).drop(*hot_keys.columns),
+def _pieces(name: str) -> Column:
+    return F.coalesce(name, F.lit(1))
+
+
+def _every_salt(pieces: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), _pieces(pieces) - 1))
+
+
+def _multiplies(lookup: DataFrame, keys: list[str]) -> bool:
+    """Whether some key has so many rows that a task whose facts all have it would far outlast the others."""
+    matches = lookup.where(all_present(*keys)).groupBy(*keys).agg(F.count("*").alias("_matches"))
+    return not matches.where(F.col("_matches") > _HARMLESS_MATCHES).isEmpty()
+
+
+def _join_in_tiles(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join in which the pairs of a hot key form a grid of tiles, each about one piece of all the work."""
+    facts, lookup = (side.where(all_present(*keys)) for side in (facts, lookup))
+    grids, tile = materialize(_grids(facts, lookup, keys)), [*keys, "_across_salt", "_down_salt"]
+
+    def placed(side: DataFrame, own: str, other: str) -> DataFrame:
+        # A row's rank in its partition decides its salt. Sorting by content makes that the same in a retried task.
+        content = F.when(F.col(own) > 1, F.xxhash64(F.to_json(F.struct(*map(as_column, side.columns)))))
+        ranked = _with_pieces(side, grids, keys).withColumn("_content", content).sortWithinPartitions("_content")
+        rank = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + F.spark_partition_id()
+        salted = ranked.withColumn(f"{own}_salt", (rank % _pieces(own)).cast("int"))
+        salted = salted.withColumn(f"{other}_salt", _every_salt(other)).drop("_content", *grids.columns)
+        # With their number given, Spark doesn't merge the partitions for the few bytes that go into them.
+        return salted.repartition(shuffle_partitions(side.sparkSession), *tile)
+
+    pairs = placed(facts, "_across", "_down").join(placed(lookup, "_down", "_across").hint("merge"), tile)
+    return pairs.drop(*tile[len(keys) :])
+
+
+def _grids(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """Into how many parts the facts (``_across``) and lookup rows (``_down``) of each hot key fall.
+
+    A key's work is its rows and its pairs. As in ``_hot_keys``, there are fewer hot keys than pieces.
+    """
+    sides = facts.select(*keys, F.lit(1.0).alias("_is_fact")).union(lookup.select(*keys, F.lit(0.0)))
+    counts = sides.groupBy(*(F.col(key).alias(f"_hot_{key}") for key in keys)).agg(
+        (F.sum("_is_fact") + 1).alias("_facts"), (F.sum(1 - F.col("_is_fact")) + 1).alias("_matches")
     )
+    work = F.col("_facts") * F.col("_matches")
+    pieces = F.ceil(work / counts.agg(F.sum(work)).scalar() * balanced_pieces(facts))
+    # Square tiles repeat the fewest rows.
+    across = F.least(F.ceil(F.sqrt(F.col("_pieces") * F.col("_facts") / F.col("_matches"))), "_pieces")
+    shape = {"_across": across.cast("int"), "_down": F.ceil(F.col("_pieces") / across).cast("int")}
+    hot = counts.withColumn("_pieces", pieces).where(F.col("_pieces") > 1)
+    return hot.withColumns(shape).drop("_facts", "_matches", "_pieces")

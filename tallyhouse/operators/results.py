@@ -1,13 +1,22 @@
 """Shape small results, and hand them to Python one row at a time."""
 
 from collections.abc import Iterator, Mapping
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+class LazyOutputs:
+    """The outputs of a job as cached properties, for jobs in which building some output already runs work."""
+
+    def _asdict(self) -> dict[str, DataFrame]:
+        """All outputs by name, as a named tuple would give them."""
+        names = (name for name, member in vars(type(self)).items() if isinstance(member, cached_property))
+        return {name: getattr(self, name) for name in names}
+
+
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """The rows of named frames with the same columns, with each frame's name in a first column ``label``."""
     labelled = (frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())

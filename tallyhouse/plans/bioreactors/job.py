@@ -1,6 +1,7 @@
 """Measure bioreactor runs and rank the completed ones by yield."""
 
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tallyhouse.functions.times import MINUTE, elapsed
 from tallyhouse.operators.conversion import instant
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import rank
+from tallyhouse.operators.results import LazyOutputs
 from tallyhouse.sources.csv import CsvSource, read_csv
 from tallyhouse.sources.tables import TABLES, table_schema
 
@@ -60,18 +62,28 @@ def dense_rank_runs_by_yield(runs: DataFrame) -> DataFrame:
     return rank(completed_yields(runs), "yield_pct", "yield_rank", within=["process_type"], dense=True)
 
 
-class BioreactorOutputs(NamedTuple):
-    """The runs on known reactors with their metrics and label, and the ranking of the completed ones."""
+@dataclass
+class BioreactorOutputs(LazyOutputs):
+    """The outputs of the job. Each is built when it is first used."""
 
-    runs: DataFrame
-    yield_ranking: DataFrame
+    _measured: DataFrame
+    _reactors: DataFrame
+
+    @cached_property
+    def runs(self) -> DataFrame:
+        """The runs on known reactors, with their metrics and label."""
+        return join_reactor_metadata(self._measured, self._reactors)
+
+    @cached_property
+    def yield_ranking(self) -> DataFrame:
+        """The completed ones among them, ranked by yield."""
+        completed = self._measured.where(F.col("run_status") == COMPLETED)
+        return dense_rank_runs_by_yield(join_reactor_metadata(completed, self._reactors))
 
 
 def analyse(runs: DataFrame, reactors: DataFrame) -> BioreactorOutputs:
-    """Compute all outputs from a table of runs and their reactors."""
-    measured = compute_run_metrics(runs)
-    completed = join_reactor_metadata(measured.where(F.col("run_status") == COMPLETED), reactors)
-    return BioreactorOutputs(join_reactor_metadata(measured, reactors), dense_rank_runs_by_yield(completed))
+    """All outputs from a table of runs and their reactors."""
+    return BioreactorOutputs(compute_run_metrics(runs), reactors)
 
 
 def run(spark: SparkSession, runs: CsvSource, reactors: CsvSource) -> BioreactorOutputs:

@@ -1,14 +1,17 @@
 """Give rides their loyalty discount, and find the longest rides and the top earners."""
 
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import to_cents
-from tallyhouse.operators.joins import flag_members, with_known_size
+from tallyhouse.operators.joins import flag_members
 from tallyhouse.operators.ranking import top_groups, top_n
+from tallyhouse.operators.results import LazyOutputs
 from tallyhouse.sources.csv import CsvSource, read_csv
+from tallyhouse.sources.scratch import materialize
 
 RIDE_TYPES = {"source": "string", "destination": "string", "distance": "double", "earnings": "double"}
 
@@ -48,19 +51,37 @@ def get_top_earners(rides: DataFrame, n: int = 3) -> DataFrame:
     return top_groups(rides, n, "driverid", total_earnings=to_cents(F.sum("earnings")))
 
 
-class RideOutputs(NamedTuple):
-    """The rides with their discount, the loyal customers, the longest rides and the top earners."""
+@dataclass
+class RideOutputs(LazyOutputs):
+    """The outputs of the job. Each is built when it is first used."""
 
-    rides: DataFrame
-    loyal_customers: DataFrame
-    longest_rides: DataFrame
-    top_earners: DataFrame
+    _rides: DataFrame
+    _loyal_from: int
+
+    @cached_property
+    def rides(self) -> DataFrame:
+        """The rides with their discount."""
+        return apply_discounts(self._rides, self.loyal_customers)
+
+    @cached_property
+    def loyal_customers(self) -> DataFrame:
+        """The loyal customers. They are written at once, since their true size often spares the rides a shuffle."""
+        return materialize(find_loyal_customers(self._rides, self._loyal_from))
+
+    @cached_property
+    def longest_rides(self) -> DataFrame:
+        """The three longest rides."""
+        return top_three_longest_trips(self._rides)
+
+    @cached_property
+    def top_earners(self) -> DataFrame:
+        """The three drivers who earned most."""
+        return get_top_earners(self._rides)
 
 
 def analyse(rides: DataFrame, loyal_from: int = LOYAL_FROM_RIDES) -> RideOutputs:
-    """Compute all outputs from a table of rides."""
-    loyal = with_known_size(find_loyal_customers(rides, loyal_from))
-    return RideOutputs(apply_discounts(rides, loyal), loyal, top_three_longest_trips(rides), get_top_earners(rides))
+    """All outputs from a table of rides."""
+    return RideOutputs(rides, loyal_from)
 
 
 def run(spark: SparkSession, rides: CsvSource, loyal_from: int = LOYAL_FROM_RIDES) -> RideOutputs:

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import distinct_estimate
 from tallyhouse.functions.measures import or_zero, to_cents
-from tallyhouse.operators.joins import with_known_size
 from tallyhouse.operators.ranking import rank
 from tallyhouse.plans.rides.job import LOYAL_FROM_RIDES, apply_discounts, find_loyal_customers
+from tallyhouse.sources.scratch import materialize
 
 
 def earnings_leaderboard(rides: DataFrame, loyal_from: int = LOYAL_FROM_RIDES) -> DataFrame:
     """Rank every ``driverid`` by earnings, with its rides and what the customer discounts on them amount to."""
     earnings = or_zero("earnings")
-    loyal = with_known_size(find_loyal_customers(rides, loyal_from).select("customerid"))
+    loyal = materialize(find_loyal_customers(rides, loyal_from).select("customerid"))
     totals = (
         apply_discounts(rides.where(F.isnotnull("driverid")), loyal)
         .groupBy("driverid")

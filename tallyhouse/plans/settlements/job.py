@@ -1,6 +1,7 @@
 """Attach merchants to their settlements and rank them by what they were paid."""
 
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.measures import known_place, place_label, to_cents
 from tallyhouse.operators.joins import lookup_join, without_match
 from tallyhouse.operators.ranking import rank
-from tallyhouse.plans.kyc.job import CUSTOMER_TYPES
+from tallyhouse.operators.results import LazyOutputs
+from tallyhouse.plans.kyc.job import load_kyc_data
 from tallyhouse.sources.csv import CsvSource, read_csv
 from tallyhouse.sources.tables import table_schema
 
@@ -34,7 +36,7 @@ def load_settlement_data(
     spark: SparkSession, settlements: CsvSource, merchants: CsvSource, schema: StructType | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Read the settlement and merchant CSVs into typed rows."""
-    return load_settlements(spark, settlements, schema), read_csv(spark, merchants, CUSTOMER_TYPES)
+    return load_settlements(spark, settlements, schema), load_kyc_data(spark, merchants)
 
 
 def net_amount() -> Column:
@@ -92,21 +94,32 @@ def _ranked(totals: DataFrame) -> DataFrame:
     return rank(rounded, "total_net_amount", "settlement_rank")
 
 
-class SettlementOutputs(NamedTuple):
-    """The enriched settlements, the merchants that were never paid, and the merchant ranking."""
+@dataclass
+class SettlementOutputs(LazyOutputs):
+    """The outputs of the job. Each is built when it is first used."""
 
-    enriched: DataFrame
-    merchants_without_success: DataFrame
-    ranking: DataFrame
+    _settlements: DataFrame
+    _merchants: DataFrame
+
+    @cached_property
+    def enriched(self) -> DataFrame:
+        """The settlements with their merchants and net amounts."""
+        return enrich_settlements(self._settlements, self._merchants)
+
+    @cached_property
+    def merchants_without_success(self) -> DataFrame:
+        """The merchants that were never paid."""
+        return merchants_without_successful_settlement(self._merchants, self._settlements)
+
+    @cached_property
+    def ranking(self) -> DataFrame:
+        """The merchants, ranked by net amount."""
+        return rank_merchants(self._settlements, self._merchants)
 
 
 def analyse(settlements: DataFrame, merchants: DataFrame) -> SettlementOutputs:
-    """Compute all outputs from typed settlements and their merchants."""
-    return SettlementOutputs(
-        enrich_settlements(settlements, merchants),
-        merchants_without_successful_settlement(merchants, settlements),
-        rank_merchants(settlements, merchants),
-    )
+    """All outputs from typed settlements and their merchants."""
+    return SettlementOutputs(settlements, merchants)
 
 
 def run(spark: SparkSession, settlements: CsvSource, merchants: CsvSource) -> SettlementOutputs:

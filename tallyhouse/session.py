@@ -6,6 +6,10 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
+
+from tallyhouse.functions.columns import as_column
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -29,6 +33,10 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+# Rows in memory may be this many times as large as their files, and still count as no larger than those.
+_USUAL_COMPRESSION = 8
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings.
@@ -68,15 +76,28 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a frame's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(frame) <= _bytes_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    """Whether a frame is within ``spark.sql.autoBroadcastJoinThreshold``; see ``_fits``."""
+    return _fits(frame, _bytes_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold"))
 
 
 def fits_one_partition(table: DataFrame) -> bool:
     """Whether a written table is so small that adaptive execution would merge it into one partition anyway."""
     spark, merging = table.sparkSession, "spark.sql.adaptive.coalescePartitions"
     merges = all(spark.conf.get(f"{feature}.enabled").lower() == "true" for feature in ("spark.sql.adaptive", merging))
-    return merges and estimated_bytes(table) <= _bytes_setting(spark, f"{merging}.minPartitionSize")
+    return merges and _fits(table, _bytes_setting(spark, f"{merging}.minPartitionSize"))
+
+
+def _fits(frame: DataFrame, limit: int) -> bool:
+    """Whether Spark's estimate is within a limit, and the rows in memory within a few times that.
+
+    The estimate is of compressed files, in which millions of copies take no room. So if it passes, a job measures them.
+    """
+    if estimated_bytes(frame) > limit:
+        return False
+    varying = (as_column(column.name) for column in frame.schema if not isinstance(column.dataType, _FIXED_WIDTH))
+    lengths = (F.coalesce(F.octet_length(column.cast("string")), F.lit(0)) for column in varying)
+    row_bytes = sum(lengths, F.lit(8 + 8 * len(frame.columns)).cast("bigint"))
+    return (frame.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= _USUAL_COMPRESSION * limit
 
 
 def _bytes_setting(spark: SparkSession, key: str) -> int:

@@ -20,7 +20,7 @@ _OWN_FOLDER = f"tallyhouse-{uuid.uuid4().hex}"
 
 # Once a table is written, nothing reads the shuffle files that made it. Spark would keep them until a garbage
 # collection happens to notice.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,7 +72,7 @@ class IterationState:
         """Write the next state and return it. Frames that earlier calls returned are no longer valid."""
         spark = frame.sparkSession
         path = new_scratch_path(spark, "table")
-        with changed_settings(spark, _FREE_SHUFFLE_FILES):
+        with changed_settings(spark, FREE_SHUFFLE_FILES):
             frame.write.parquet(path)
         if self._written:
             file_system, location = locate(spark, self._written)

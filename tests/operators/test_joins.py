@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import flag_members, lookup_join, without_match
+from tallyhouse.session import changed_settings, estimated_bytes, fits_broadcast, fits_one_partition
 from tallyhouse.sources.literal import literal_rows
+from tallyhouse.sources.scratch import materialize
 from tests.support import assert_same_rows, final_plan, values_of
 
 
@@ -40,6 +42,24 @@ def test_exact_copies_of_a_hot_key_are_spread_over_tasks(spark, at_scale, hot_ke
     assert largest_share(lookup_join(facts, lookup, "key", "left").where("count IS NULL OR count > 0")) < 0.35
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_pairs_of_adjacent_copies_are_spread_over_tasks(spark, broadcast_limit):
+    def side(hot_rows):
+        return spark.range(40_000, numPartitions=8).select(F.greatest("id", F.lit(hot_rows - 1)).alias("key"))
+
+    lookup = side(2_000).select(F.when(F.col("key") == 1_999, 3_999).otherwise(F.col("key") + 2_000).alias("key"))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        pairs = lookup_join(side(4_000), lookup, "key", many_to_many=True)
+        assert pairs.count() == 4_000 * 2_000 + 36_000
+        assert largest_share(pairs) < 1 / 3
+
+
+def test_millions_of_copies_are_not_taken_for_a_small_table(spark):
+    copies = materialize(spark.range(5_000_000).select(F.lit("same").alias("key")))
+    assert estimated_bytes(copies) < 100_000
+    assert not fits_broadcast(copies) and not fits_one_partition(copies)
+
+
 def test_a_small_lookup_is_broadcast_and_the_facts_are_not_shuffled(spark):
     plan = final_plan(lookup_join(skewed(spark, "fact", 1, 300), skewed(spark, "detail", 2, 60), ["key", "part"]))
     assert "BroadcastHashJoin" in plan

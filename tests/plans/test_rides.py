@@ -46,3 +46,10 @@ def test_circles_tell_customers_from_drivers_with_the_same_number(spark):
     rows = [(ride, *link) for link in links for ride in range(3)] + [(0, 1, 1), (1, 1, 1), (1, 1, 1), (None, 1, 1)]
     circles = network.regular_circles(raw_table(spark, "rides", "rideid customerid driverid", rows))
     assert_same_rows(circles, [(3, 3, 3, 2), (4, 3, 3, 2), (5, 3, 3, 2), (1, 1, 1, 1)])
+
+
+def test_ids_are_never_narrowed_or_rounded(spark, tmp_path):
+    rows = [(number, 10**19 + number, 1) for number in range(5)]
+    rides = job.load_rides_csv(spark, write_csv(tmp_path / "a.csv", "rideid customerid driverid", rows))
+    assert [kind for _, kind in rides.dtypes] == ["bigint", "string", "bigint"]
+    assert job.find_loyal_customers(rides).isEmpty()
