@@ -8,16 +8,14 @@ written table, such as one from ``materialize``.
 
 import itertools
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero
-from tallyhouse.operators.joins import balanced_pieces, lookup_join
-from tallyhouse.session import fits_broadcast, shuffle_partitions
-from tallyhouse.sources.scratch import IterationState, cached, materialize
+from tallyhouse.operators.joins import balanced_pieces, kept_in_place, lookup_join
+from tallyhouse.sources.scratch import IterationState, materialize
 
 _log = logging.getLogger(__name__)
 
@@ -25,6 +23,8 @@ _log = logging.getLogger(__name__)
 _STEPS_PER_JOB = 7
 
 _LINK_KEYS = ["node", "piece"]
+# The piece that holds only a node's link to itself, so that a silent node is joined with none of its edges.
+_OWN_PIECE = -1
 
 
 def shortest_distances(edges: DataFrame, weight: str, origin: object) -> DataFrame:
@@ -83,7 +83,7 @@ def _propagate(
     """
     nodes, links = _split_hubs(edges)
     is_own = F.col("weight").isNull()
-    every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    every_piece = F.explode(F.sequence(F.lit(_OWN_PIECE), F.col("pieces") - 1))
     next_row = [
         F.max(F.when(is_own, F.col("pieces"))).alias("pieces"),
         F.max(F.when(is_own, F.col("out_weight"))).alias("out_weight"),
@@ -93,11 +93,11 @@ def _propagate(
 
     progress = IterationState()
     state = nodes.withColumns({"previous": F.lit(None).cast("double"), "value": start})
-    with _kept_in_place(links) as links:
+    with kept_in_place(links, _LINK_KEYS) as links:
         for steps in itertools.count(_STEPS_PER_JOB, _STEPS_PER_JOB):
             for _ in range(_STEPS_PER_JOB):
-                received = state.withColumn("piece", every_piece).join(links, _LINK_KEYS).where(is_own | sends)
-                state = received.groupBy(F.col("target").alias("node")).agg(*next_row)
+                senders = state.withColumn("piece", every_piece).where((F.col("piece") == _OWN_PIECE) | sends)
+                state = senders.join(links, _LINK_KEYS).groupBy(F.col("target").alias("node")).agg(*next_row)
             state = progress.advance(state)
             if is_settled(state):
                 break
@@ -105,21 +105,6 @@ def _propagate(
     return state
 
 
-@contextmanager
-def _kept_in_place(links: DataFrame) -> Iterator[DataFrame]:
-    """The links in a form that no step has to shuffle: broadcast within the session's limit, else presorted.
-
-    A lost part of the cache is rebuilt from the written links.
-    """
-    links = materialize(links)
-    if fits_broadcast(links):
-        yield F.broadcast(links)
-    else:
-        partitioned = links.repartition(shuffle_partitions(links.sparkSession), *_LINK_KEYS)
-        with cached(partitioned.sortWithinPartitions(*_LINK_KEYS)) as presorted:
-            yield presorted.hint("merge")
-
-
 def _split_hubs(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The nodes with the number of pieces that their edges fall into, and the edges with their piece.
 
@@ -138,7 +123,7 @@ def _split_hubs(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     links = edges.join(F.broadcast(hubs), "source", "left").select(
         F.col("source").alias("node"), or_zero(F.pmod(F.hash("target"), "pieces")).alias("piece"), "target", "weight"
     )
-    return nodes, links.union(nodes.select("node", F.lit(0), "node", F.lit(None)))
+    return nodes, links.union(nodes.select("node", F.lit(_OWN_PIECE), "node", F.lit(None)))
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:

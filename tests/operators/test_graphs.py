@@ -1,11 +1,14 @@
 import random
+import re
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from tallyhouse.operators.graphs import connected_components, page_rank, shortest_distances
 from tallyhouse.sources.literal import literal_rows
-from tests.support import assert_same_rows, exact_page_rank, rows_of
+from tallyhouse.sources.scratch import IterationState
+from tests.support import assert_same_rows, exact_page_rank, planned, rows_of
 
 EDGES = "source int, target int, length double"
 
@@ -50,3 +53,10 @@ def test_components_of_a_long_chain_a_star_and_loops(spark, at_scale):
     expected = [(node, 0) for node in chain] + [(node, 400) for node in (999, *range(400, 600))]
     expected += [(700, 700), (800, 800), (801, 800)]
     assert_same_rows(connected_components(literal_rows(spark, edges, "a int, b int"), "a", "b"), expected)
+
+
+def test_only_nodes_whose_distance_fell_are_joined_with_their_edges(spark):
+    with mock.patch.object(IterationState, "advance", autospec=True, side_effect=IterationState.advance) as writes:
+        shortest_distances(literal_rows(spark, [(0, 1, 1.0)], EDGES), "length", 0)
+    above, below = planned(writes.call_args.args[1]).split("Join", 1)
+    assert "Filter" not in above and re.search("Filter .*previous", below)
