@@ -4,6 +4,7 @@ Large tables are first merged into weighted cells, so that the iterations of a f
 model that is an expression then scores the rows inside generated code, on tables and streams alike.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from tallyhouse.functions.columns import ColumnOrName, as_column
 from tallyhouse.functions.times import midnight
 from tallyhouse.sources.scratch import cached
 
+_log = logging.getLogger(__name__)
+
 # Models learn from the time before this day and are judged on the time from it, unless another is given.
 HOLDOUT_START = date(2025, 11, 1)
 
@@ -28,6 +31,8 @@ _RIDGE = 1e-5
 # Coefficients are rounded, so that the order in which tasks finish doesn't show in the scores.
 _DECIMALS = 6
 _SEED = 1
+# Fits end when they have converged, usually within tens of iterations. One that gets this far is reported.
+MAX_ITERATIONS = 200
 # With fewer examples than this, starting a task takes longer than its share of an iteration.
 _EXAMPLES_PER_TASK = 20_000
 
@@ -88,7 +93,8 @@ def fit_clusters(frame: DataFrame, point: Sequence[Column], clusters: int, weigh
     with _examples(frame, point, weight) as examples:
         if examples is None:
             return F.lit(0)
-        model = KMeans(k=clusters, weightCol="weight", seed=_SEED, tol=1e-2, maxIter=50).fit(examples)
+        model = KMeans(k=clusters, weightCol="weight", seed=_SEED, tol=1e-2, maxIter=MAX_ITERATIONS).fit(examples)
+        _report_unconverged("k-means", model.summary.numIter)
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     distances = [sum((value - at) ** 2 for value, at in zip(point, centre)) for centre in centres]
     choices = (F.struct(distance.alias("distance"), F.lit(i).alias("number")) for i, distance in enumerate(distances))
@@ -99,11 +105,18 @@ def _fit(training: DataFrame, features: Sequence[Column], label: Column, weight:
     with _examples(training, features, weight, label.cast("double").alias("label")) as examples:
         if examples is None:
             return F.lit(0.0)
-        model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3).fit(examples)
+        regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3)
+        model = regression.setMaxIter(MAX_ITERATIONS).fit(examples)
+        _report_unconverged(f"{family} regression", model.summary.numIterations)
     terms = (feature * round(float(factor), _DECIMALS) for feature, factor in zip(features, model.coefficients))
     return sum(terms, F.lit(round(model.intercept, _DECIMALS)))
 
 
+def _report_unconverged(method: str, iterations: int) -> None:
+    if iterations >= MAX_ITERATIONS:
+        _log.warning("The %s has not converged after %d iterations; its last state is used.", method, iterations)
+
+
 @contextmanager
 def _examples(
     rows: DataFrame, features: Sequence[Column], weight: Column | None, *others: Column

@@ -1,16 +1,22 @@
 """Find each row's place in a sorted array that a join has attached to it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import as_column
 from tallyhouse.operators.conversion import computed_once
 
 
+def thinned(array: Column, at_most: int) -> Column:
+    """Evenly spaced elements of an array, so that at most so many are left; all of them if they are no more."""
+    step = F.ceil(F.size(array) / at_most)
+    return F.when(step > 1, F.filter(array, lambda _, place: place % step == 0)).otherwise(array)
+
+
 def count_smaller(frame: DataFrame, array: str, value: str, name: str, at_most: int) -> DataFrame:
     """Add as ``name`` how many elements of a sorted array are smaller than a value; 0 if either is null.
 
-    This is a binary search with enough steps for ``at_most`` elements; it doesn't count those beyond its reach.
+    This is a binary search with enough steps for ``at_most`` elements; a longer array must be ``thinned`` first.
     Each step is a projection, so the search runs inside generated code and reads the array where the join holds
     it. A higher-order function would have the whole array copied for every row.
     """

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero
-from tallyhouse.operators.search import count_smaller
+from tallyhouse.operators.search import count_smaller, thinned
 from tallyhouse.session import fits_one_partition, shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
@@ -98,15 +98,17 @@ def cut_into_slices(table: DataFrame, groups: Sequence[str], by: str) -> DataFra
         {"_lot": F.xxhash64("_metadata.file_name", "_metadata.row_index"), "_group": F.xxhash64(*groups)}
     )
     drawn = rows.where(F.pmod("_lot", F.lit(table.count() // border_count + 1)) == 0)
+    reach = 2 * border_count - 1
     borders = drawn.groupBy("_group").agg(
-        F.sort_array(F.collect_set(by)).alias("_borders"), (F.count("*") >= _CUT_FROM_DRAWS).alias(_IS_CUT)
+        thinned(F.sort_array(F.collect_set(by)), reach).alias("_borders"),
+        (F.count("*") >= _CUT_FROM_DRAWS).alias(_IS_CUT),
     )
 
     # Even slices lie between two borders. Odd ones hold one value each, beginning with null.
     is_border = F.when(F.isnull(by), -1).when(F.get("_borders", "_below") == F.col(by), 1).otherwise(0)
     return (
         rows.join(F.broadcast(borders.where(_IS_CUT)), "_group", "left")
-        .transform(count_smaller, "_borders", by, "_below", at_most=2 * border_count - 1)
+        .transform(count_smaller, "_borders", by, "_below", at_most=reach)
         .withColumn(_SLICE, F.when(F.col(_IS_CUT), 2 * F.col("_below") + is_border))
         .withColumn(_SALT, F.when(F.col(_SLICE) % 2 != 0, F.pmod("_lot", F.lit(border_count))))
         .drop("_lot", "_group", "_borders", "_below")

@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import learning
 from tallyhouse.operators.evaluation import classification_quality, regression_quality
 from tallyhouse.operators.learning import fit_clusters, fit_line, fit_log_odds, one_hot, probability
 from tallyhouse.sources.literal import literal_rows
@@ -58,3 +59,12 @@ def test_classification_quality_equals_brute_force(spark):
 def test_regression_quality(spark):
     frame = literal_rows(spark, [(1.0, 2.0), (5.0, 5.0)], "actual double, predicted double")
     assert rows_of(regression_quality(frame, "actual", "predicted", baseline=F.lit(3))) == [(2, 0.5, 2.0)]
+
+
+def test_a_fit_that_reaches_its_iteration_limit_says_so(spark, monkeypatch, caplog):
+    rows = spark.range(100).select(F.col("id").cast("double").alias("x"))
+    fit_log_odds(rows, [F.col("x")], F.col("x") % 7 < F.col("x") / 15)
+    assert not caplog.text
+    monkeypatch.setattr(learning, "MAX_ITERATIONS", 2)
+    fit_log_odds(rows, [F.col("x")], F.col("x") > 50)
+    assert "has not converged after 2 iterations" in caplog.text

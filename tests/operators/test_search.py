@@ -2,7 +2,7 @@ from bisect import bisect_left
 
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.search import count_smaller
+from tallyhouse.operators.search import count_smaller, thinned
 from tallyhouse.sources.literal import literal_rows
 from tests.support import final_plan, values_of
 
@@ -24,3 +24,8 @@ def test_a_long_joined_array_is_searched_in_the_generated_code_of_its_join(spark
     search = search[: next(i for i, line in enumerate(search) if "BroadcastHashJoin" in line) + 1]
     assert len({line[line.index("*(") : line.index(")")] for line in search}) == 1
     assert values_of(found, "id") == [5, 6]
+
+
+def test_thinning_leaves_no_element_beyond_the_search(spark):
+    arrays = spark.range(1).select(*(thinned(F.sequence(F.lit(1), F.lit(size)), 3) for size in (3, 4, 10)))
+    assert list(arrays.first()) == [[1, 2, 3], [1, 3], [1, 5, 9]]
