@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.conversion import convert
-from tallyhouse.operators.narrowing import is_worth_narrowing, possible_matches
 from tallyhouse.plans.settlements.job import PENDING, SETTLEMENT_TYPES, load_settlements
 from tallyhouse.sources.csv import CsvSource
 from tallyhouse.sources.stored import StoredTable
@@ -47,7 +46,7 @@ def read_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_table(spark: SparkSession, folder: str) -> StoredTable:
     """The table that holds the ledger in a folder."""
-    return StoredTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, merge=current_states, key=_ID)
+    return StoredTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, merge=current_states, key=_ID, by_range=True)
 
 
 def _rejects_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -62,12 +61,10 @@ def current_states(settlements: DataFrame) -> DataFrame:
 def state_changes(ledger: StoredTable, delivery: DataFrame) -> DataFrame:
     """The settlements that a delivery would insert or update, with their states ``before`` and ``after``.
 
-    ``before`` is null for a new one. A large ledger is first narrowed to about the delivered settlements, so
-    the one shuffle grows with the delivery and not with the ledger.
+    ``before`` is null for a new one. Of a large ledger, only the ranges of ids that the delivery touches are read, and
+    narrowed to about the delivered settlements. So the work grows with the delivery and not with the ledger.
     """
-    held = ledger.unmerged()
-    if is_worth_narrowing(held, delivery):
-        held = possible_matches(held, delivery, _ID)
+    held = ledger.possible_matches(delivery)
     states = _states(held, "before").unionByName(_states(delivery, "after"), allowMissingColumns=True)
     newest = states.groupBy(_ID).agg(F.max("before").alias("before"), F.max("after").alias("after"))
     return newest.where(F.isnull("before") | (F.col("after") > F.col("before")))

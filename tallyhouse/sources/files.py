@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark can write to."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -21,3 +23,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a file, if there is one."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

@@ -1,26 +1,32 @@
 """Results that are kept between runs, as write-once Parquet folders.
 
 Every write goes to a new, numbered folder and counts only once Spark has marked it as finished. So a
-write that stops halfway changes nothing, readers are never disturbed, and nothing is ever deleted.
+write that stops halfway changes nothing, readers are never disturbed, and nothing is ever deleted. The folders are
+nested by their numbers, so finding the newest takes the same few listings however many have been written.
 """
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.narrowing import is_worth_narrowing, split_off_matches
+from tallyhouse.operators.narrowing import is_worth_narrowing, possible_matches, split_off_matches
 from tallyhouse.session import estimated_bytes
+from tallyhouse.sources import key_ranges
 from tallyhouse.sources.files import exists, list_names
 from tallyhouse.sources.literal import literal_rows
+from tallyhouse.sources.scratch import cached
 
 _log = logging.getLogger(__name__)
 
 # A folder holds rows added to the table, or the whole table. Of two with one number, the latter sorts last.
 _ADDED, _WHOLE = "added", "whole"
+# Folders lie in groups of so many numbers, each named after its first.
+_GROUP, _GROUP_SIZES = "from-", (1024, 32)
 
 # Added folders are merged into a whole table once there are this many and they are as large as that
 # table, which keeps the total cost of rewriting in proportion to the rows added.
@@ -36,6 +42,7 @@ class StoredTable:
     ``merge`` reduces rows from several writes to the table's content, for example to the newest row or the
     sums per key. It must keep the schema and give the same result when applied in stages. If it never
     merges rows that differ in the column ``key``, the rows that no recent addition concerns bypass it.
+    ``by_range`` stores large writes in ranges of that key, which lets ``possible_matches`` skip the others.
     """
 
     spark: SparkSession
@@ -43,6 +50,7 @@ class StoredTable:
     schema: StructType | str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
     key: str | None = None
+    by_range: bool = False
 
     def read(self) -> DataFrame:
         """The table's content; empty before the first write."""
@@ -57,13 +65,21 @@ class StoredTable:
         return self.merge(self._rows_in(folders))
 
     def unmerged(self) -> DataFrame:
-        """The stored rows before ``merge``, for callers that first narrow them to some keys."""
+        """The stored rows before ``merge``."""
         return self._rows_in(self._current_folders())
 
+    def possible_matches(self, news: DataFrame) -> DataFrame:
+        """Unmerged rows that include all with a non-null key of the new rows; from a large table, few others."""
+        folders = self._current_folders()
+        if not is_worth_narrowing(everything := self._rows_in(folders), news):
+            return everything
+        touched = key_ranges.paths_holding(news.select(self.key), self.path, folders)
+        return possible_matches(self._rows_in(touched), news, self.key)
+
     def last_number(self) -> int:
         """The number of the newest finished write; -1 before the first."""
-        folders = self._current_folders()
-        return int(folders[-1].split("-")[0]) if folders else -1
+        newest = next(filter(self._is_finished, self._newest_first()), None)
+        return int(newest.rpartition("/")[2].split("-")[0]) if newest else -1
 
     def add(self, rows: DataFrame, number: int | None = None) -> bool:
         """Add rows, at a cost in proportion to them, and say whether they were written.
@@ -90,20 +106,27 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need, for the owner's retention policy to remove."""
-        current = self._current_folders()
-        return [f"{self.path}/{name}" for name in self._all_folders() if current and name < current[0]]
+        names, current = list(self._newest_first())[::-1], self._current_folders()
+        return [f"{self.path}/{name}" for name in names[: names.index(current[0])]] if current else []
+
+    def _newest_first(self, group: str = "") -> Iterator[str]:
+        """All folders, finished or not. A group is listed only when its turn comes."""
+        for name in reversed(list_names(self.spark, f"{self.path}/{group}")):
+            if name.startswith(_GROUP):
+                yield from self._newest_first(f"{group}{name}/")
+            elif f"-{_ADDED}-" in name or f"-{_WHOLE}-" in name:
+                yield group + name
 
-    def _all_folders(self) -> list[str]:
-        return [name for name in list_names(self.spark, self.path) if f"-{_ADDED}-" in name or f"-{_WHOLE}-" in name]
+    def _is_finished(self, folder: str) -> bool:
+        return exists(self.spark, f"{self.path}/{folder}/_SUCCESS")
 
     def _current_folders(self) -> list[str]:
         """The newest finished whole table and the finished additions after it, oldest first."""
         folders = []
-        for name in reversed(self._all_folders()):
-            if exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                folders.append(name)
-                if _WHOLE in name:
-                    break
+        for name in filter(self._is_finished, self._newest_first()):
+            folders.append(name)
+            if _WHOLE in name:
+                break
         return folders[::-1]
 
     def _is_fragmented(self) -> bool:
@@ -119,7 +142,15 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _write(self, rows: DataFrame, number: int, kind: str, partition_by: Sequence[str] = ()) -> None:
-        folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().int}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(folder)
-        _log.info("Wrote %s.", folder)
+        groups = "".join(f"{_GROUP}{number - number % size:010d}/" for size in _GROUP_SIZES)
+        folder, ranges = f"{groups}{number:010d}-{kind}-{uuid.uuid4().int}", 1
+        with ExitStack() as held:
+            if self.by_range:
+                ranges = key_ranges.range_count(held.enter_context(cached(rows)).count())
+            if ranges > 1:
+                rows = rows.repartitionByRange(ranges, self.key).sortWithinPartitions(self.key)
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        if ranges > 1:
+            key_ranges.write_index(self.spark, self.path, folder, self.key)
+        _log.info("Wrote %s/%s.", self.path, folder)

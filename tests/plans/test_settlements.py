@@ -8,6 +8,8 @@ import pytest
 from tallyhouse.operators.conversion import convert
 from tallyhouse.plans.settlements import job, ledger, queries, reports
 from tallyhouse.plans.settlements.segments import segment_merchants
+from tallyhouse.sources import stored
+from tallyhouse.sources.scratch import IterationState
 from tests.support import assert_same_rows, failing_write, raw_table, rows_of, values_of, write_csv
 
 COLUMNS = "settlement_id merchant_id settlement_ts gross_amount fee_amount settlement_status"
@@ -104,7 +106,7 @@ def test_a_small_delivery_changes_only_its_own_settlements_in_a_large_ledger(spa
     held = [(f"S{i}", "M", "2025-01-02", 1.0, 0.0, "PENDING") for i in range(5_000)]
     later, earlier, new = (("S7", "2025-01-03"), ("S4000", "2025-01-01"), ("T", "2025-01-01"))
     delivery = [(key, "M", time, 1.0, 0.0, "SUCCESS") for key, time in (later, earlier, new)] + [held[9]]
-    with mock.patch.object(ledger, "possible_matches", wraps=ledger.possible_matches) as narrowing:
+    with mock.patch.object(stored, "possible_matches", wraps=stored.possible_matches) as narrowing:
         for rows in (held, delivery):
             ledger.apply_delivery(raw_table(spark, "settlements", COLUMNS, rows), str(tmp_path))
     assert narrowing.call_count == 1
@@ -138,3 +140,9 @@ def test_segments_of_fewer_merchants_than_segments(spark):
     rows = [("a", 5.0), ("b", 5.0), ("c", 900.0), ("c", 100.0), ("c", -1.0), (None, 1.0), ("d", None)]
     raw = raw_table(spark, "settlements", "merchant_id gross_amount", rows, settlement_status="SUCCESS")
     assert_same_rows(segment_merchants(raw), [("a", 1, 5.0, 0), ("b", 1, 5.0, 0), ("c", 2, 500.0, 1)])
+
+
+def test_asking_for_the_enriched_rows_writes_no_ranking(spark):
+    settlements = raw_table(spark, "settlements", "merchant_id settlement_status", [("M", "SUCCESS")])
+    with mock.patch.object(IterationState, "advance", side_effect=AssertionError("a table was written")):
+        assert job.analyse(settlements, raw_table(spark, "merchants", "merchant_id", [("M",)])).enriched.count() == 1

@@ -1,11 +1,13 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.session import changed_settings
-from tallyhouse.sources import stored
+from tallyhouse.sources import key_ranges, stored
 from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.scratch import IterationState, materialize, shared_folder
 from tallyhouse.sources.stored import StoredTable
@@ -33,7 +35,7 @@ def test_an_unfinished_write_is_invisible_and_can_be_repeated(spark, totals):
     rows = literal_rows(spark, [("a", 1)], SCHEMA)
     totals.add(rows, 0)
     totals.add(rows, 1)
-    (max(Path(totals.path).iterdir()) / "_SUCCESS").unlink()
+    max(Path(totals.path).rglob("_SUCCESS")).unlink()
     assert rows_of(totals.read()) == [("a", 1)]
     assert totals.add(rows, 1)
     assert rows_of(totals.read()) == [("a", 2)]
@@ -60,6 +62,29 @@ def test_most_rows_of_a_large_table_bypass_the_merge_with_a_small_addition(spark
     assert_same_rows(totals.read(), [*unchanged, ("a", 11), (None, 22), ("new", 30)])
 
 
+def test_finding_the_newest_folders_lists_no_older_group(spark, totals):
+    rows = literal_rows(spark, [("a", 1)], SCHEMA)
+    rows.write.parquet(f"{totals.path}/0000000000-added-1")
+    for number in (31, 32, 1_500, 5_000):
+        totals.add(rows, number)
+    totals.compact()
+    with mock.patch.object(stored, "list_names", wraps=stored.list_names) as listing:
+        assert rows_of(totals.read()) == [("a", 5)]
+    assert listing.call_count == 3
+    assert len(totals.superseded_folders()) == 5
+
+
+def test_one_old_key_reads_one_range_of_a_large_table(spark, totals, monkeypatch):
+    monkeypatch.setattr(key_ranges, "ROWS_PER_RANGE", 1_000)
+    table = replace(totals, by_range=True)
+    table.add(literal_rows(spark, [(f"k{i:05}", i) for i in range(20_000)], SCHEMA))
+    table.add(literal_rows(spark, [("k00007", -1)], SCHEMA))
+    news = literal_rows(spark, [(key, 0) for key in ("a", "k00000", "k00007", "k19999", "new", None)], SCHEMA)
+    matches = table.possible_matches(news)
+    assert len(table.unmerged().inputFiles()) == 21 and len(matches.inputFiles()) == 3
+    assert_same_rows(matches, [("k00000", 0), ("k00007", 7), ("k00007", -1), ("k19999", 19_999)])
+
+
 def test_replacing_hides_all_earlier_rows(spark, totals):
     totals.add(literal_rows(spark, [("a", 1)], SCHEMA))
     totals.replace(literal_rows(spark, [("b", 5)], SCHEMA))
