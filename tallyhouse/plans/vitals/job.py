@@ -79,14 +79,15 @@ def team_members(patients: DataFrame) -> DataFrame:
     return patients.groupBy("patient_id", "care_team").agg(F.count("*").alias("registrations"))
 
 
-def sum_per_team(per_patient: DataFrame, patients: DataFrame, *keys: str) -> DataFrame:
+def sum_per_team(per_patient: DataFrame, members: DataFrame, *keys: str) -> DataFrame:
     """Add up totals per patient and key to totals per care team and key, counting each once per registration.
 
+    ``members`` comes from ``team_members``.
     Both sides of the join are totals, so readings are never paired with registrations and no patient is hot.
     """
     totals = [name for name in per_patient.columns if name not in ("patient_id", *keys)]
     return (
-        per_patient.join(team_members(patients), "patient_id")
+        per_patient.join(members, "patient_id")
         .groupBy("care_team", *keys)
         .agg(*(F.sum(F.col(name) * F.col("registrations")).alias(name) for name in totals))
     )
@@ -104,7 +105,7 @@ def care_team_alert_summary(graded: DataFrame, patients: DataFrame) -> DataFrame
         )
     )
     mean_rate = F.try_divide("rate_sum", "rate_count").alias("avg_heart_rate")
-    return sum_per_team(per_patient, patients).select("care_team", "alert_count", mean_rate)
+    return sum_per_team(per_patient, team_members(patients)).select("care_team", "alert_count", mean_rate)
 
 
 class VitalsOutputs(NamedTuple):

@@ -33,7 +33,7 @@ def start(impressions: DataFrame, campaigns: DataFrame, folder: str, interval: s
             table.add(named.coalesce(files), number)
 
     billable = delivered(impressions).select("impression_id", "campaign_id", "spend_amount", "clicked")
-    return start_updating(first_arrivals(billable), folder, table, store, interval)
+    return start_updating(first_arrivals(billable), folder, [table], store, interval)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

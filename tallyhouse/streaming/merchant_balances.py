@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,8 +14,12 @@ from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.sinks import start_updating
 
-# Amounts are kept as decimals, so that taking one back cancels it exactly however long the stream runs.
-_SCHEMA = "merchant_id string, settlement_count bigint, settled_amount decimal(38,8), pending_amount decimal(38,8)"
+# Amounts are kept as decimals, so that taking one back cancels it exactly however long the stream runs. One that no
+# decimal holds (huge, infinite or NaN) is `outsized`. It gets its own row, whose amounts count how often it stands.
+_SCHEMA = (
+    "merchant_id string, outsized double, settlement_count bigint, settled_amount decimal(38,8),"
+    " pending_amount decimal(38,8)"
+)
 _ENTRY_TYPE = "decimal(28,8)"
 _AMOUNTS = {"settled_amount": SUCCESS, "pending_amount": PENDING}
 
@@ -24,7 +28,7 @@ def start(settlements: DataFrame, folder: str, interval: str | None = None) -> S
     """Keep each merchant's balances, in which every settlement counts once, by its current state."""
     balances = _table(settlements.sparkSession, folder)
     ledger = ledger_table(settlements.sparkSession, f"{folder}/states")
-    return start_updating(settlements, folder, balances, partial(_book_batch, ledger, balances), interval)
+    return start_updating(settlements, folder, [balances, ledger], partial(_book_batch, ledger, balances), interval)
 
 
 def _book_batch(ledger: StoredTable, balances: StoredTable, settlements: DataFrame, number: int) -> None:
@@ -41,21 +45,31 @@ def _book_batch(ledger: StoredTable, balances: StoredTable, settlements: DataFra
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The balances as of the last finished batch, in cents precision."""
-    balances = _table(spark, folder).read().where(F.col("settlement_count") > 0)
-    return balances.withColumns({name: to_cents(or_zero(name)).cast("double") for name in _AMOUNTS})
+
+    def total(amount: Column) -> Column:
+        ordinary = to_cents(or_zero(F.sum(F.when(F.isnull("outsized"), amount)))).cast("double")
+        return ordinary + or_zero(F.sum(F.when(amount != 0, amount * F.col("outsized"))))
+
+    count, amounts = F.sum("settlement_count"), (total(F.col(name)).alias(name) for name in _AMOUNTS)
+    balances = _table(spark, folder).read().groupBy("merchant_id").agg(count.alias("settlement_count"), *amounts)
+    return balances.where(F.col("settlement_count") > 0)
 
 
 def _entries(settlements: DataFrame, sign: int) -> DataFrame:
-    amount = (net_amount() * sign).try_cast(_ENTRY_TYPE)
+    exact = net_amount().try_cast(_ENTRY_TYPE)
+    outsized = F.when(exact.isNull(), net_amount())
+    amount = (F.when(outsized.isNull(), exact).otherwise(1) * sign).cast(_ENTRY_TYPE)
     return settlements.where(F.isnotnull("merchant_id")).select(
         "merchant_id",
+        outsized.alias("outsized"),
         F.lit(sign).alias("settlement_count"),
         *(F.when(F.col("settlement_status") == status, amount).alias(name) for name, status in _AMOUNTS.items()),
     )
 
 
 def _add_up(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("merchant_id").agg(*(F.sum(name).alias(name) for name in ("settlement_count", *_AMOUNTS)))
+    sums = (F.sum(name).alias(name) for name in ("settlement_count", *_AMOUNTS))
+    return entries.groupBy("merchant_id", "outsized").agg(*sums)
 
 
 def _table(spark: SparkSession, folder: str) -> StoredTable:

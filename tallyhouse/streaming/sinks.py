@@ -1,12 +1,20 @@
-"""Start streams that write every batch exactly once."""
+"""Start streams that write every batch exactly once.
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+A result skips any batch whose number it has reached, taking it for a replay. That is only right if the numbers come
+from the checkpoint that the result was written with, so every start checks that the two still belong together.
+"""
 
+import json
+import threading
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import ExitStack, suppress
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.sources.files import exists
+from tallyhouse.session import changed_settings
+from tallyhouse.sources.files import list_names, make_folder, read_small_file
 from tallyhouse.sources.stored import StoredTable
 
 _STREAM_SETTINGS = {
@@ -21,24 +29,70 @@ _STREAM_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# In a result, this folder holds an entry named after the id of the stream that writes it.
+_WRITER = "_stream"
+
 
 def start_appending(stream: DataFrame, folder: str, path: str, interval: str | None) -> StreamingQuery:
     """Append a stream's rows to the Parquet folder at ``path``, keeping the checkpoint in ``folder``."""
-    return _writer(stream, folder, interval).format("parquet").start(path)
+    spark = stream.sparkSession
+    _check_belonging(spark, folder, {path: _last_batch(spark, f"{path}/_spark_metadata")})
+    return _claim(spark, _writer(stream, folder, interval).format("parquet").start(path), [path])
 
 
 def start_updating(
-    stream: DataFrame, folder: str, result: StoredTable, store: Callable[[DataFrame, int], None], interval: str | None
+    stream: DataFrame,
+    folder: str,
+    results: Sequence[StoredTable],
+    store: Callable[[DataFrame, int], None],
+    interval: str | None,
 ) -> StreamingQuery:
-    """Have ``store`` add each batch's new and changed rows to a result, under a number that a replay repeats.
+    """Have ``store`` add each batch's new and changed rows to all results, under a number that a replay repeats."""
+    spark, last_batches = stream.sparkSession, {result.path: result.last_number() for result in results}
+    _check_belonging(spark, folder, last_batches)
+    # A stream copies the settings when it starts.
+    with changed_settings(spark, {key: spark.conf.get(key, value) for key, value in _STREAM_SETTINGS.items()}):
+        query = _writer(stream, folder, interval).outputMode("update").foreachBatch(store).start()
+    return _claim(spark, query, last_batches)
+
+
+def release_after(query: StreamingQuery, resources: ExitStack) -> StreamingQuery:
+    """Keep resources open for as long as a stream runs."""
+
+    def wait() -> None:
+        with resources, suppress(StreamingQueryException):
+            query.awaitTermination()
+
+    threading.Thread(target=wait, daemon=True).start()
+    return query
+
 
-    Without its checkpoint a stream would number its batches from 0 again, and the result would take them for
-    replays and skip them; so that is refused.
-    """
-    if result.last_number() >= 0 and not exists(stream.sparkSession, _checkpoint(folder)):
-        raise RuntimeError(f"{folder} holds a result but no checkpoint. Restore it, or start afresh in a new folder.")
-    with _stream_settings(stream.sparkSession):
-        return _writer(stream, folder, interval).outputMode("update").foreachBatch(store).start()
+def _check_belonging(spark: SparkSession, folder: str, last_batches: Mapping[str, int]) -> None:
+    """Refuse a checkpoint that is gone, another stream's, or behind or ahead of a result's last batch."""
+    checkpoint = _checkpoint(folder)
+    stream_id = json.loads(read_small_file(spark, f"{checkpoint}/metadata") or "{}").get("id")
+    finished, begun = (_last_batch(spark, f"{checkpoint}/{log}") for log in ("commits", "offsets"))
+    for path, stored in last_batches.items():
+        writers = list_names(spark, f"{path}/{_WRITER}")
+        faults = {
+            "has no checkpoint": stored >= 0 and not stream_id,
+            "was written with another checkpoint": stored >= 0 and writers and stream_id not in writers,
+            f"has reached batch {stored}, but its checkpoint only batch {begun}": stored > begun,
+            f"has reached batch {stored}, but its checkpoint already batch {finished}": stored < finished,
+        }
+        if fault := next((fault for fault, applies in faults.items() if applies), None):
+            raise RuntimeError(f"The result in {path} {fault}. Restore both together, or start afresh in a new folder.")
+
+
+def _last_batch(spark: SparkSession, log: str) -> int:
+    numbers = (name.removesuffix(".compact") for name in list_names(spark, log))
+    return max((int(number) for number in numbers if number.isdecimal()), default=-1)
+
+
+def _claim(spark: SparkSession, query: StreamingQuery, paths: Iterable[str]) -> StreamingQuery:
+    for path in paths:
+        make_folder(spark, f"{path}/{_WRITER}/{query.id}")
+    return query
 
 
 def _checkpoint(folder: str) -> str:
@@ -48,16 +102,3 @@ def _checkpoint(folder: str) -> str:
 def _writer(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", _checkpoint(folder))
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-
-
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the stream settings that the session leaves open. A stream copies them when it starts."""
-    unset = [key for key in _STREAM_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STREAM_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,39 +1,45 @@
 """Live counts of Critical and Warning readings per care team and hour."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import hour_start
-from tallyhouse.plans.vitals.job import alerts_only, grade_raw_readings, level_counts, on_timeline, sum_per_team
+from tallyhouse.operators.joins import kept_in_place
+from tallyhouse.plans.vitals import job
 from tallyhouse.sources.stored import StoredTable
-from tallyhouse.streaming.sinks import start_updating
+from tallyhouse.streaming.sinks import release_after, start_updating
 
 _SCHEMA = "care_team string, hour_start timestamp, critical_count bigint, warning_count bigint"
 _COUNTS = ("critical_count", "warning_count")
 
 
-def hourly_alerts(raw_readings: DataFrame, patients: DataFrame) -> DataFrame:
+def hourly_alerts(raw_readings: DataFrame, members: DataFrame) -> DataFrame:
     """Count the alerts per care team and hour, each once per registration of its patient."""
     per_patient = (
-        on_timeline(alerts_only(grade_raw_readings(raw_readings)))
+        job.on_timeline(job.alerts_only(job.grade_raw_readings(raw_readings)))
         .groupBy("patient_id", hour_start("reading_ts").alias("hour_start"))
-        .agg(*level_counts())
+        .agg(*job.level_counts())
     )
-    return sum_per_team(per_patient, patients, "hour_start")
+    return job.sum_per_team(per_patient, members, "hour_start")
 
 
 def start(readings: DataFrame, patients: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the alert counts per care team and hour. A late reading counts in its own hour.
 
-    Each batch stores its own counts and the table adds them up, so old hours stay open without any state.
+    Each batch stores its own counts and the table adds them up, so old hours stay open without any state. The patients
+    are grouped once per start, and stay in place.
     """
     counts = _table(readings.sparkSession, folder)
+    with ExitStack() as resources:
+        members = resources.enter_context(kept_in_place(job.team_members(patients), ["patient_id"]))
 
-    def store(batch: DataFrame, number: int) -> None:
-        counts.add(hourly_alerts(batch, patients), number)
+        def store(batch: DataFrame, number: int) -> None:
+            counts.add(hourly_alerts(batch, members), number)
 
-    return start_updating(readings, folder, counts, store, interval)
+        return release_after(start_updating(readings, folder, [counts], store, interval), resources.pop_all())
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ def start(readings: DataFrame, folder: str, interval: str | None = None) -> Stre
         board.add(latest_reading_per_patient(batch), number)
 
     identified = grade_raw_readings(readings).where(F.isnotnull("patient_id"))
-    return start_updating(identified, folder, board, store, interval)
+    return start_updating(identified, folder, [board], store, interval)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:

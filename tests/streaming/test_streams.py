@@ -1,10 +1,13 @@
 """Streams that are stopped, fail and resume end with the result of a batch job over all their rows."""
 
+import math
 import shutil
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 from types import ModuleType
 from typing import NamedTuple
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -140,9 +143,84 @@ def test_a_mass_of_copies_is_merged_before_the_shuffle_and_billed_once(spark, tm
     assert_same_rows(campaign_totals.read(spark, folder), [(1, "Renamed", 3, 1.5, 3)])
 
 
-def test_a_result_without_its_checkpoint_is_not_resumed(spark, rough_dir, tmp_path):
-    readings = stream_table(spark, f"{rough_dir}/vital_observations.parquet", "vital_observations")
-    vitals_board.start(readings, str(tmp_path / "original")).awaitTermination()
-    shutil.copytree(tmp_path / "original", tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
-    with pytest.raises(RuntimeError, match="no checkpoint"):
-        vitals_board.start(readings, str(tmp_path / "copy"))
+def run_on(spark, stream, table, columns, deliveries, folder, *static):
+    """Add one file per delivery to a folder's inbox, work them off one by one, and return the stream's result."""
+    inbox = folder / "inbox"
+    inbox.mkdir(parents=True, exist_ok=True)
+    for rows in deliveries:
+        pq.write_table(raw_table(spark, table, columns, rows).toArrow(), inbox / f"{len(list(inbox.iterdir()))}")
+    stream.start(stream_table(spark, str(inbox), table, files_per_batch=1), *static, f"{folder}/out").awaitTermination()
+    return stream.read(spark, f"{folder}/out")
+
+
+@pytest.mark.parametrize(("stream", "table"), [(vitals_board, "vital_observations"), (delay_alerts, "delivery_trips")])
+def test_a_result_is_resumed_only_with_its_own_checkpoint(spark, tmp_path, stream, table):
+    run_on(spark, stream, table, "", [[()]] * 2, tmp_path / "other")
+    run_on(spark, stream, table, "", [[()]], tmp_path / "own")
+    shutil.copytree(tmp_path / "own", tmp_path / "backup")
+    run_on(spark, stream, table, "", [[()]], tmp_path / "own")
+    (tmp_path / "empty/out/checkpoint").mkdir(parents=True)
+
+    faults = {
+        ("own", "empty"): "has no checkpoint",
+        ("own", "other"): "another checkpoint",
+        ("own", "backup"): "checkpoint only batch 0",
+        ("backup", "own"): "checkpoint already batch 1",
+        ("empty", "own"): "checkpoint already batch 1",
+    }
+    for (result, checkpoint), fault in faults.items():
+        mixed = tmp_path / f"{result}-{checkpoint}"
+        shutil.copytree(tmp_path / result / "out", mixed, ignore=shutil.ignore_patterns("checkpoint"))
+        shutil.copytree(tmp_path / checkpoint / "out/checkpoint", mixed / "checkpoint")
+        with pytest.raises(RuntimeError, match=fault):
+            stream.start(stream_table(spark, f"{tmp_path}/own/inbox", table), str(mixed))
+
+
+def test_amounts_that_no_decimal_holds_are_booked_and_taken_back_exactly(spark, tmp_path):
+    def book(day, status, amounts):
+        rows = [(key, key[0], day, amount, 0.0, status) for key, amount in amounts.items()]
+        columns = "settlement_id merchant_id settlement_ts gross_amount fee_amount settlement_status"
+        return run_on(spark, merchant_balances, "settlements", columns, [rows], tmp_path)
+
+    outsized = {"a1": 1e20, "a2": 1e20, "b1": math.inf, "c1": math.nan}
+    booked = book("2025-01-01", "SUCCESS", outsized | {"a3": 0.25, "c2": 2.5})
+    assert_same_rows(booked, [("a", 3, 2e20, 0.0), ("b", 1, math.inf, 0.0), ("c", 2, math.nan, 0.0)])
+    assert_same_rows(
+        book("2025-01-02", "REVERSED", outsized), [("a", 3, 0.25, 0.0), ("b", 1, 0.0, 0.0), ("c", 2, 2.5, 0.0)]
+    )
+
+
+READINGS = [
+    [("P", "2025-01-01 10:30:00", "185"), ("Q", "2025-01-01 10:59:59", "150"), (None, "2025-01-01 10:00:00", "190")],
+    [("P", "2025-01-01 09:00:00", "140"), ("Q", "2025-01-01 11:00:00", "120"), ("R", "n/a", "200")],
+]
+
+
+def test_a_late_reading_does_not_replace_a_newer_one_on_the_board(spark, tmp_path):
+    board = run_on(spark, vitals_board, "vital_observations", "patient_id reading_ts systolic", READINGS, tmp_path)
+    expected = [("P", 185, "Critical"), ("Q", 120, "Normal"), ("R", 200, "Critical")]
+    assert_same_rows(board.select("patient_id", "systolic", "alert_level"), expected)
+
+
+def test_a_late_alert_counts_in_its_own_hour_and_patients_are_grouped_once(spark, at_scale, tmp_path):
+    patients = raw_table(
+        spark, "patients", "patient_id care_team", [("P", "Red"), ("Q", "Red"), ("Q", "Red"), ("R", "Red")]
+    )
+    with mock.patch.object(vitals, "team_members", wraps=vitals.team_members) as grouping:
+        alerts = run_on(
+            spark, team_alerts, "vital_observations", "patient_id reading_ts systolic", READINGS, tmp_path, patients
+        )
+    assert_same_rows(alerts, [("Red", datetime(2025, 1, 1, 9), 0, 1), ("Red", datetime(2025, 1, 1, 10), 1, 2)])
+    assert grouping.call_count == 1
+
+
+def test_only_long_and_late_trips_raise_an_alert(spark, tmp_path):
+    noon, half_past, one = (datetime(2025, 1, 1, *time) for time in ((12, 0), (12, 30), (13, 0)))
+    deliveries = [
+        [(1, noon, one, 5.0), (2, noon, one, 4.9)],
+        [(3, noon, half_past, 9.0), (4, noon, None, 9.0), (1, noon, one, 5.0)],
+    ]
+    alerts = run_on(
+        spark, delay_alerts, "delivery_trips", "trip_id promised_ts actual_ts distance_km", deliveries, tmp_path
+    )
+    assert_same_rows(alerts.select("trip_id", "delay_hours"), [(1, 1.0), (1, 1.0)])
