@@ -88,7 +88,11 @@ def _with_siblings(container: Element, score: float, elements: list[Element], bl
     best_within = {element: _score(element) for element in elements}
     for element in reversed(elements[1:]):
         best_within[element.parent] = max(best_within[element.parent], best_within[element])
-    strong = {sibling for sibling in siblings if best_within[sibling] >= _SIBLING_SHARE * score and sibling.chars >= _PROSE_CHARS}
+    strong = {
+        sibling
+        for sibling in siblings
+        if best_within[sibling] >= _SIBLING_SHARE * score and sibling.chars >= _PROSE_CHARS
+    }
     prose = {block.element for block in blocks if block.element in siblings and _is_prose(block)}
     return {container} | {sibling for sibling in strong | prose if _link_density(sibling) < _PROSE_LINK_DENSITY}
 

@@ -50,7 +50,8 @@ def likeness(one: ColumnOrName, other: ColumnOrName, hashes: int = HASHES) -> Co
     one, other = as_column(one), as_column(other)
     sample = F.slice(F.sort_array(F.array_union(one, other)), 1, hashes)
     in_both = F.array_intersect(sample, F.array_intersect(one, other))
-    return F.when(one == other, 1.0).otherwise(F.size(in_both) / F.least(F.size(F.array_union(one, other)), F.lit(hashes)))
+    sample_size = F.when(F.size(one) >= hashes, hashes).otherwise(F.size(sample))
+    return F.when(one == other, 1.0).otherwise(F.size(in_both) / sample_size)
 
 
 def phrase_ends(data: bytes) -> list[int]:

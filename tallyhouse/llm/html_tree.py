@@ -24,7 +24,14 @@ _BLOCKS = PARAGRAPHS | set(
     "main menu nav ol section table tbody td tfoot thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
+_ENDED_BY = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
 
 # Elements, and words in classes, ids and roles, that mark what is no part of an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav object select svg template".split())

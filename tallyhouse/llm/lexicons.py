@@ -1,6 +1,6 @@
 """Lexicons of words or word stems: how strongly they occur in texts, and how to mine them from labelled texts."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,11 +19,14 @@ CHUNK_BYTES = 4 << 20
 
 _OTHER_PUNCTUATION = "‘’“”«»…–—¡¿"
 
-# A term marks a text fully if it occurs once in this many words.
-_MARKING_WORDS = 200
+# Terms have full strength in a text if they make up this share of its words, and at least this many of them.
+_FULL_SHARE, _FULL_HITS = 0.008, 2
+# So they do if one passage of this length has this many of them, however long the rest of the text is.
+_PASSAGE_WORDS, _PASSAGE_HITS = 200, 3
+
 # A mined term marks mostly positive texts, and with so much evidence (a log-likelihood ratio) that it is no fluke.
 _MIN_PRECISION = 0.7
-_MIN_EVIDENCE = 6.0
+_MIN_EVIDENCE = 2.5
 
 
 class Lexicon(NamedTuple):
@@ -53,21 +56,33 @@ class Bags:
             self._terms[stem_length] = pc.if_else(pc.equal(pc.utf8_length(stems), stem_length), stems, None)
         return self._terms[stem_length]
 
-    def count(self, stem_length: int, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text and each of these terms that occurs in it, by their numbers, and how often it does."""
-        numbers = pc.index_in(self.terms(stem_length), terms).fill_null(-1).to_numpy()[self._codes]
-        occurs = numbers >= 0
-        pairs, counts = np.unique(self._texts[occurs] << 32 | numbers[occurs], return_counts=True)
-        return pairs >> 32, pairs & 0xFFFFFFFF, counts
+    def strength(self, lexicon: Lexicon) -> np.ndarray:
+        """How strongly each text has the terms of a lexicon taken together; 1 is full strength."""
+        texts, _, strengths = self._strengths(np.minimum(self._numbers(lexicon.stem_length, lexicon.terms), 0))
+        return np.bincount(texts, strengths, len(self.n_words))
+
+    def marks(self, stem_length: int, terms: Sequence[str] | pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text and each of these terms in it, by their numbers, and how clearly it marks the text, up to 1.
+
+        That is the square of its strength, so a stray word counts very little.
+        """
+        texts, numbers, strengths = self._strengths(self._numbers(stem_length, terms))
+        return texts, numbers, np.minimum(strengths, 1) ** 2
+
+    def _numbers(self, stem_length: int, terms: Sequence[str] | pa.Array) -> np.ndarray:
+        """For each distinct word, the number of its term, or -1."""
+        return pc.index_in(self.terms(stem_length), pa.array(terms, pa.string())).fill_null(-1).to_numpy()
 
-    def hits(self, lexicon: Lexicon) -> np.ndarray:
-        """How many words of each text a lexicon has."""
-        texts, _, counts = self.count(lexicon.stem_length, pa.array(lexicon.terms, pa.string()))
-        return np.bincount(texts, counts, len(self.n_words))
+    def _strengths(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        places = np.flatnonzero((numbers >= 0)[self._codes])
+        hits = np.sort(numbers[self._codes[places]].astype(np.int64) << 32 | places)
+        texts = self._texts[hits & 0xFFFFFFFF]
+        firsts = np.flatnonzero(arrays.changes(hits >> 32, texts))
+        overall = np.diff(firsts, append=len(hits)) / np.maximum(_FULL_SHARE * self.n_words[texts[firsts]], _FULL_HITS)
 
-    def marking(self, texts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """How strongly so many occurrences mark these texts, from 0 to 1. A stray word in a long text counts little."""
-        return np.minimum(counts * _MARKING_WORDS / self.n_words[texts], 1)
+        spaced = hits + texts * _PASSAGE_WORDS
+        densest = np.maximum.reduceat(np.searchsorted(spaced, spaced + _PASSAGE_WORDS) - np.arange(len(hits)), firsts)
+        return texts[firsts], hits[firsts] >> 32, np.maximum(overall, (densest - 1) / (_PASSAGE_HITS - 1))
 
 
 def mine_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
@@ -79,7 +94,7 @@ def mine_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     totals = tallies.groupBy("stem_length", "term").agg(*(F.sum(name).alias(name) for name in ("positive", "marked")))
     # Rounding keeps the order of summation from deciding a tie.
     positive, marked = F.round("positive", 3), F.round("marked", 3)
-    precise = materialize(totals.where(F.col("term").isNull() | (positive >= _MIN_PRECISION * (marked + 1))))
+    precise = materialize(totals.where(F.col("term").isNull() | (positive >= _MIN_PRECISION * marked)))
 
     everything = precise.where(F.col("term").isNull()).first()
     base_rate = (everything["positive"] + 1) / (everything["marked"] + 2) if everything else 0.5
@@ -106,6 +121,6 @@ def _tally_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield tally(WHOLE_WORD, pa.nulls(1, pa.string()), [labels.sum()], [len(labels)])
         for stem_length in STEM_LENGTHS:
             terms = bags.terms(stem_length).unique().drop_null()
-            texts, numbers, counts = bags.count(stem_length, terms)
-            marking = bags.marking(texts, counts)
-            yield tally(stem_length, terms, *(np.bincount(numbers, each, len(terms)) for each in (marking * labels[texts], marking)))
+            texts, numbers, marks = bags.marks(stem_length, terms)
+            sums = (np.bincount(numbers, weights, len(terms)) for weights in (marks * labels[texts], marks))
+            yield tally(stem_length, terms, *sums)

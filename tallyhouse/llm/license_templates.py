@@ -42,7 +42,8 @@ _COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 # The opening words of standard license texts and file headers.
 _GNU_NOTICE = (
     "is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
-    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+    "version."
 )
 _BSD_TERMS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
@@ -57,17 +58,17 @@ _NOTICES = {
     "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
     "compliance with the License. You may obtain a copy of the License at",
     "BSD-2-Clause": _BSD_TERMS,
-    "BSD-3-Clause": f"{_BSD_TERMS} 3. Neither the name of the copyright holder nor the names of its contributors may be "
-    "used to endorse or promote products derived from this software without specific prior written permission.",
+    "BSD-3-Clause": f"{_BSD_TERMS} 3. Neither the name of the copyright holder nor the names of its contributors may "
+    "be used to endorse or promote products derived from this software without specific prior written permission.",
     "GPL-2.0": _GNU_NOTICE.format("General", "2"),
     "GPL-3.0": _GNU_NOTICE.format("General", "3"),
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
     "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "LGPL-2.1": _GNU_NOTICE.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU_NOTICE.format("Lesser General", "3"),
-    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-    'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
-    "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+    'associated documentation files (the "Software"), to deal in the Software without restriction, including without '
+    "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
@@ -80,8 +81,12 @@ def standard_templates() -> list[Template]:
         spelt_out = "-".join(_COMMONS_TERMS[term] for term in kind.split("-"))
         for version in _COMMONS_VERSIONS:
             identifier = f"CC-{kind}-{version}"
-            templates += [Template(identifier, identifier), Template(identifier, f"Creative Commons {spelt_out} {version}")]
+            templates += [
+                Template(identifier, identifier), Template(identifier, f"Creative Commons {spelt_out} {version}")
+            ]
     for identifier, spellings in _NAMES.items():
         templates.append(Template(identifier, f"SPDX-License-Identifier: {identifier}"))
-        templates += [Template(identifier, f"{lead} {name}") for name in spellings for lead in ("under the", "terms of the")]
+        templates += [
+            Template(identifier, f"{lead} {name}") for name in spellings for lead in ("under the", "terms of the")
+        ]
     return templates

@@ -70,7 +70,9 @@ class _Match(NamedTuple):
     containment: float
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, containment: float = CONTAINMENT) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[Template] | None = None, containment: float = CONTAINMENT
+) -> DataFrame:
     """Add the ``notices`` in each ``text``, in order, and their distinct sorted ``licenses``; both may be empty.
 
     A notice has its ``license``, the ``containment`` of the template, its ``first_word`` (from 0) and its ``wording``
@@ -84,7 +86,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     def notices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_scan(texts[rows], indexes) for rows in arrays.text_slices(texts)])
 
-    return docs.withColumn("notices", notices("text")).withColumn("licenses", F.sort_array(F.array_distinct("notices.license")))
+    scanned = docs.withColumn("notices", notices("text"))
+    return scanned.withColumn("licenses", F.sort_array(F.array_distinct("notices.license")))
 
 
 def bands_for(similarity: float) -> int:
@@ -121,7 +124,8 @@ def _build_index(stride: int, patterns: list[_Pattern]) -> _BandIndex:
     sets = [np.fromiter(each.shingles, np.uint64) for each in patterns]
     bands = np.concatenate([_band_hashes(shingles[None], band_count)[0] for shingles in sets])
     order = np.argsort(bands)
-    return _BandIndex(stride, patterns, arrays.sorted_set(np.concatenate(sets)), band_count, bands[order], order // band_count)
+    vocabulary = arrays.sorted_set(np.concatenate(sets))
+    return _BandIndex(stride, patterns, vocabulary, band_count, bands[order], order // band_count)
 
 
 def _scan(texts: pa.Array, indexes: list[_BandIndex]) -> pa.Array:
@@ -177,7 +181,8 @@ def _verify(pattern: _Pattern, window: list[int], origin: int) -> Iterator[_Matc
             taken += 1
         if len(held) >= pattern.needed:
             misfit = 2 * (len(pattern.shingles) - len(held)) - len(held)
-            yield _Match(misfit, origin + first, origin + places[taken - 1], pattern.license, len(held) / len(pattern.shingles))
+            share = len(held) / len(pattern.shingles)
+            yield _Match(misfit, origin + first, origin + places[taken - 1], pattern.license, share)
         held[window[first]] -= 1
         if not held[window[first]]:
             del held[window[first]]
@@ -193,5 +198,7 @@ def _best_notices(matches: Sequence[_Match], words: arrays.Words, texts: pa.Arra
         if covered.isdisjoint(places := range(match.first, match.last + 1)):
             covered.update(places)
             wording = data[words.starts[match.first] - origin : words.ends[match.last + _SHINGLE_WORDS - 1] - origin]
-            notices.append((match.license, match.containment, match.first - words.bounds[text], wording.decode(errors="replace")))
+            notices.append(
+                (match.license, match.containment, match.first - words.bounds[text], wording.decode(errors="replace"))
+            )
     return sorted(notices, key=lambda notice: notice[2])

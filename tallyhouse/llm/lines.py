@@ -184,7 +184,8 @@ def _substring_keys(strings: Strings, rule: _Rule, both_ways: bool) -> tuple[np.
         np.cumsum(strings.points[first : first + count] * powers[:count], out=sums[1 : count + 1])
         lengths, origins = strings.lengths[rows, None] - surplus, strings.starts[rows, None] - first + shift
         begins, ends = origins + segment * lengths // segments, origins + (segment + 1) * lengths // segments
-        contents = (sums.take(ends, mode="clip") - sums.take(begins, mode="clip")) * inverse_powers.take(begins, mode="clip")
+        contents = sums.take(ends, mode="clip") - sums.take(begins, mode="clip")
+        contents *= inverse_powers.take(begins, mode="clip")
         keys[rows] = arrays.scramble(arrays.scramble(contents) + (lengths * segments + segment).astype(np.uint64))
     return keys, strings.lengths[:, None] - np.maximum(surplus, 0) >= rule.min_chars
 

@@ -14,7 +14,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
 from functools import partial
-from itertools import cycle, islice
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -71,8 +71,9 @@ def plan_mix(
         raise ValueError("total_share and seed can't be negative; max_epochs and the block counts must be at least 1")
     spark, laid_out = docs.sparkSession, _lay_out(docs, seed)
     names, sizes = _source_sizes(laid_out)
-    by_source = [weights.get(name, 0) for name in names] if isinstance(weights, Mapping) else islice(cycle(weights), len(names))
-    targets = capped_shares(Fraction(total_share) * sum(sizes), list(by_source), [max_epochs * size for size in sizes])
+    weight_of = weights if isinstance(weights, Mapping) else dict(zip(names, cycle(weights)))
+    caps = [max_epochs * size for size in sizes]
+    targets = capped_shares(Fraction(total_share) * sum(sizes), [weight_of.get(name, 0) for name in names], caps)
     sources = literal_rows(
         spark,
         zip(names, range(len(names)), sizes, map(float, targets)),
@@ -80,7 +81,8 @@ def plan_mix(
     )
     laid_out = laid_out.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
 
-    recipe = _Recipe(np.array(sizes, np.int64), np.array(list(map(int, targets)), np.int64), block_words, shard_blocks, seed)
+    quotas = np.array([math.floor(target) for target in targets], np.int64)
+    recipe = _Recipe(np.array(sizes, np.int64), quotas, block_words, shard_blocks, seed)
     shards = math.ceil(recipe.slots_per_source().sum() / shard_blocks)
     slots = spark.range(shards, numPartitions=max(min(shards, shuffle_partitions(spark)), 1)).mapInArrow(
         partial(_fill_slots, recipe=recipe),

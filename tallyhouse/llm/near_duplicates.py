@@ -53,7 +53,8 @@ def mark_near_duplicates(
 
     def columns(group: Column) -> dict[str, Column]:
         first_id = group["first"]["doc_id"]
-        return {"n_shingles": group["n_shingles"], "component_id": first_id, "kept": first_id.eqNullSafe(F.col("doc_id"))}
+        kept = first_id.eqNullSafe(F.col("doc_id"))
+        return {"n_shingles": group["n_shingles"], "component_id": first_id, "kept": kept}
 
     return annotate(docs, _groups(docs, shingle_words, similarity, coordinates), columns)
 

@@ -80,7 +80,8 @@ def _tiles(strays: DataFrame, members: DataFrame, stray_blocks: DataFrame) -> Da
     """Seats such that every block of a neighbourhood's strays shares a bin with every block of its members."""
 
     def seats(rows: DataFrame, stray_block: Column, block: Column, seeks: bool) -> DataFrame:
-        placed = lookup_join(rows, stray_blocks, "neighbourhood").withColumns({"stray_block": stray_block, "block": block})
+        placed = lookup_join(rows, stray_blocks, "neighbourhood")
+        placed = placed.withColumns({"stray_block": stray_block, "block": block})
         tile = F.xxhash64("neighbourhood", "stray_block", "block")
         return placed.select(tile.alias("bin"), "item", F.lit(seeks).alias("seeks"))
 

@@ -40,7 +40,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = mark_contamination(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     n_items = F.size("item_ids").cast("bigint").alias("n_items")
-    return marked.select("doc_id", "n_words", "n_hit", n_items, F.sha2(items, 256).alias("items_sha256"), "contaminated")
+    digest = F.sha2(items, 256).alias("items_sha256")
+    return marked.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
 
 
 def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

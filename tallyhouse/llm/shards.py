@@ -100,7 +100,7 @@ def _relay(
     base: int,
     place: int,
 ) -> DataFrame:
-    """One hop there and back. It settles the digit of the owner's number that is worth ``place``; 0 is past the last."""
+    """One hop there and back, by the digit of the owner's number that is worth ``place``; 0 is past the last."""
     value_columns = [f"value_{number}" for number in range(len(tally.folds))]
     reply_schema = ", ".join(["shard bigint", "sender bigint", *(f"{name} binary" for name in value_columns)])
     route_type = np.min_scalar_type(place)
@@ -125,7 +125,8 @@ def _relay(
         bounds = np.append(firsts, len(digits))
         receivers = own + (digits[firsts].astype(np.int64) - own // place % base) * place
         keys = {"routes": pack(routes.astype(route_type), bounds), "names": pack(combined.names, bounds)}
-        return pa.table({"shard": receivers, "sender": np.full(len(firsts), own)} | packed(combined.values, bounds) | keys)
+        address = {"shard": receivers, "sender": np.full(len(firsts), own)}
+        return pa.table(address | packed(combined.values, bounds) | keys)
 
     def open_parcels(parcels: pa.Table) -> _Addressed:
         routes, names = unpack(parcels["routes"], route_type), unpack(parcels["names"], tally.name_type)

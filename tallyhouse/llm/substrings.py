@@ -38,7 +38,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     White space between kept neighbours stays. A cut closes with the white space from that one of its two sides that
     has more line breaks. A null text stays null and has no words; a row without an id stays as it is.
     """
-    repeats = find_repeats(docs, min_words).groupBy(*KEY).agg(F.collect_list(F.array("first_word", "n_words")).alias("cuts"))
+    cuts = F.collect_list(F.array("first_word", "n_words")).alias("cuts")
+    repeats = find_repeats(docs, min_words).groupBy(*KEY).agg(cuts)
     cut = F.arrow_udf(_cut, "text string, n_words bigint, n_removed bigint")
 
     def apply(joined: DataFrame, finding: Column) -> DataFrame:

@@ -27,6 +27,7 @@ from tallyhouse.llm.label_model import LabelModel, fit_label_model, logistic
 from tallyhouse.llm.lexicons import CHUNK_BYTES, STEM_LENGTHS, Bags, Lexicon, mine_lexicons
 from tallyhouse.llm.voters import Voters
 from tallyhouse.operators.narrowing import possible_matches
+from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
@@ -99,15 +100,18 @@ def fit_toxicity_model(
     if not 0 < len(voters.names()) <= MAX_VOTERS - len(STEM_LENGTHS):
         raise ValueError(f"There must be from 1 to {MAX_VOTERS - len(STEM_LENGTHS)} voters besides the mined ones.")
     texts = keyed(docs, text_or_empty().alias("text"))
-    if labels is not None:
+    if labels is None:
+        labels = literal_rows(docs.sparkSession, [], "doc_id bigint, label double")
+    else:
         labels = labels.select("doc_id", F.col("toxic").cast("double")).dropna()
         labels = materialize(labels.groupBy("doc_id").agg(F.round(F.avg("toxic"), 1).alias("label")))
         examples = possible_matches(texts, labels, "doc_id").join(labels, "doc_id").select("text", "label")
         voters = voters._replace(lexicons=(*voters.lexicons, *mine_lexicons(examples, max_terms)))
 
     votes = materialize(texts.mapInArrow(partial(_vote, voters=voters), f"{KEY_SCHEMA}, pattern bigint"))
-    labelled = votes.withColumn("label", F.lit(None).cast("double")) if labels is None else votes.join(labels, "doc_id", "left")
-    patterns, known, counts = (column.to_numpy() for column in labelled.groupBy("pattern", "label").count().toArrow().columns)
+    tally = votes.join(labels, "doc_id", "left").groupBy("pattern", "label").count().toArrow()
+    in_order = tally.sort_by([("pattern", "ascending"), ("label", "ascending")])
+    patterns, known, counts = (column.to_numpy() for column in in_order.columns)
     label_model = fit_label_model(_votes_in(patterns, voters), counts, known)
 
     sample = _draw_sample(texts, votes, voters, label_model, sample_size)
@@ -132,8 +136,10 @@ def _draw_sample(texts: DataFrame, votes: DataFrame, voters: Voters, label_model
     """
     has_vote, strata = F.col("pattern") != 0, []
     for stratum, share in ((votes.where(has_vote), _VOTED_SHARE), (votes.where(~has_vote), 1 - _VOTED_SHARE)):
-        drawn = stratum.select("text_hash", "pattern").distinct().orderBy("text_hash").limit(int(size * share)).toArrow()
-        strata.append(drawn.append_column("weight", pa.array(np.full(len(drawn), stratum.count() / max(len(drawn), 1)))))
+        distinct = stratum.select("text_hash", "pattern").distinct()
+        drawn = distinct.orderBy("text_hash").limit(int(size * share)).toArrow()
+        stands_for = np.full(len(drawn), stratum.count() / max(len(drawn), 1))
+        strata.append(drawn.append_column("weight", pa.array(stands_for)))
     hashes, patterns, weights = (column.to_numpy() for column in pa.concat_tables(strata).columns)
     labels = label_model.posterior(_votes_in(patterns, voters))
     chosen = pa.table({"text_hash": hashes, "label": labels, "weight": weights * len(weights) / max(weights.sum(), 1)})
@@ -149,13 +155,15 @@ def _features(texts: pa.Array, voters: Voters, vocabulary: tuple[Lexicon, ...])
     pooled = np.column_stack([np.ones(len(texts)), *steps])
     parts, width = [(*np.nonzero(pooled), pooled[pooled != 0])], pooled.shape[1]
     for lexicon in vocabulary:
-        rows, numbers, counts = bags.count(lexicon.stem_length, pa.array(lexicon.terms, pa.string()))
-        parts.append((rows, width + numbers, bags.marking(rows, counts) / len(vocabulary)))
+        rows, numbers, marks = bags.marks(lexicon.stem_length, lexicon.terms)
+        parts.append((rows, width + numbers, marks / len(vocabulary)))
         width += len(lexicon.terms)
     return _Features(*map(np.concatenate, zip(*parts)), (len(texts), width))
 
 
-def _fit_classifier(sample: DataFrame, voters: Voters, vocabulary: tuple[Lexicon, ...], label_model: LabelModel) -> np.ndarray:
+def _fit_classifier(
+    sample: DataFrame, voters: Voters, vocabulary: tuple[Lexicon, ...], label_model: LabelModel
+) -> np.ndarray:
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.text_chunks(batches, CHUNK_BYTES):
             rows, columns, values, _ = _features(chunk["text"], voters, vocabulary)
@@ -182,12 +190,15 @@ def _fit_classifier(sample: DataFrame, voters: Voters, vocabulary: tuple[Lexicon
     return _logistic_regression(features, table["label"].to_numpy(), table["weight"].to_numpy(), prior)
 
 
-def _logistic_regression(features: _Features, labels: np.ndarray, row_weights: np.ndarray, prior: np.ndarray) -> np.ndarray:
+def _logistic_regression(
+    features: _Features, labels: np.ndarray, row_weights: np.ndarray, prior: np.ndarray
+) -> np.ndarray:
     """Minimise the cross-entropy with soft labels, plus a ridge around the prior weights, by Newton's method."""
 
     def loss(weights: np.ndarray) -> float:
         log_odds = features.times(weights)
-        return row_weights @ (np.logaddexp(0, log_odds) - labels * log_odds) + _RIDGE / 2 * np.sum((weights - prior) ** 2)
+        cross_entropy = row_weights @ (np.logaddexp(0, log_odds) - labels * log_odds)
+        return cross_entropy + _RIDGE / 2 * np.sum((weights - prior) ** 2)
 
     weights = prior
     for _ in range(_MAX_NEWTON_STEPS):

@@ -37,9 +37,6 @@ SEED_PATTERNS = {
     "masked abuse": r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|1d[i1][o0]t|idi0t|m0r[o0]n|stup[1!]d)",
 }
 
-# A lexicon fires on a text if it has this many of its words, and this share of them.
-_MIN_HITS, _MIN_SHARE = 2, 0.008
-
 
 class Voters(NamedTuple):
     """Lexicons, and named regular expressions."""
@@ -53,6 +50,5 @@ class Voters(NamedTuple):
 
     def strengths(self, texts: pa.Array, bags: Bags) -> np.ndarray:
         """Per text and voter, the share of the evidence that it takes to fire; so 1 or more is a vote."""
-        needed = np.maximum(_MIN_SHARE * bags.n_words, _MIN_HITS)
-        matches = (pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False) for _, pattern in self.patterns)
-        return np.column_stack([*(bags.hits(lexicon) / needed for lexicon in self.lexicons), *matches]).astype(float)
+        matches = (pc.match_substring_regex(texts, pattern) for _, pattern in self.patterns)
+        return np.column_stack([*map(bags.strength, self.lexicons), *matches]).astype(float)

@@ -27,8 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import slices_of
+from tallyhouse.session import changed_settings
 from tallyhouse.sources.files import locate
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import FREE_SHUFFLE_FILES, materialize
 
 # A revisit record is longer than a smaller payload would be.
 MIN_REVISIT_BYTES = 100
@@ -36,8 +37,9 @@ COMPRESSION_LEVEL = 4
 
 _INDEX_SUFFIX = ".idx"
 _INDEXED_HEADERS = {"record_type": "warc-type", "record_id": "warc-record-id", "url": "warc-target-uri"}
-_INDEX_SCHEMA = "file string, offset bigint, length bigint, size bigint, record_type string, record_id string, url string"
-_RECORD_SCHEMA = "record_type string, record_id string, url string, headers map<string, string>, payload binary"
+_HEADER_SCHEMA = "record_type string, record_id string, url string"
+_INDEX_SCHEMA = f"file string, offset bigint, length bigint, size bigint, {_HEADER_SCHEMA}"
+_RECORD_SCHEMA = f"{_HEADER_SCHEMA}, headers map<string, string>, payload binary"
 
 _LINE_END, _RECORD_END = "\r\n", "\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -61,12 +63,16 @@ def write_archives(
     ``Page-ID``. A null URL becomes ``about:blank``, and spaces and control characters in one become ``%20``.
     """
     payload = F.coalesce("html", F.lit(""))
-    rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    rows = pages.select(
+        F.col("page_id").cast("bigint"), "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest")
+    )
     # The page's id is part of the join key, so the copies of one payload don't meet in one task.
     rows = rows.withColumn("record_id", _record_id("page_id"))
     records = rows.join(_revisits(rows, min_revisit_bytes), "record_id", "left")
     texts = records.select(_record_text(captured or datetime.now(UTC)))
-    texts.write.option("zlib.compress.level", _hadoop_level(level)).text(folder, compression="gzip", lineSep=_RECORD_END)
+    writer = texts.write.option("zlib.compress.level", _hadoop_level(level))
+    with changed_settings(pages.sparkSession, FREE_SHUFFLE_FILES):
+        writer.text(folder, compression="gzip", lineSep=_RECORD_END)
 
 
 def normalise(spark: SparkSession, archives: str, folder: str, level: int = COMPRESSION_LEVEL) -> DataFrame:
@@ -83,11 +89,12 @@ def normalise(spark: SparkSession, archives: str, folder: str, level: int = COMP
     file_system.mkdirs(location)
     listed = spark.createDataFrame(pa.table({"source": pa.array(sorted(sources), pa.string())}))
     rewrite = partial(_rewrite_all, folder=_uri(spark, folder), level=level)
-    return materialize(listed.repartition(max(len(sources), 1)).mapInArrow(rewrite, "source string, file string, records bigint"))
+    one_per_task = listed.repartition(max(len(sources), 1))
+    return materialize(one_per_task.mapInArrow(rewrite, "source string, file string, records bigint"))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Each record's ``file``, ``offset``, stored ``length``, full ``size``, ``record_type``, ``record_id`` and ``url``."""
+    """Each record's ``file``, ``offset``, stored ``length`` and full ``size``, with its type, id and URL."""
     entries = spark.read.schema(_INDEX_SCHEMA).json(folder, mode="FAILFAST", pathGlobFilter=f"*{_INDEX_SUFFIX}")
     return entries.withColumn("file", F.concat(F.lit(f"{_uri(spark, folder)}/"), "file"))
 
@@ -104,7 +111,9 @@ def read_records(index: DataFrame) -> DataFrame:
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The ``page_id``, ``url`` and ``html`` of the responses in normalised archives. Revisits are left out."""
     responses = read_records(read_index(spark, folder).where(F.col("record_type") == "response"))
-    return responses.select(page_id_of("headers"), "url", F.make_valid_utf8(F.col("payload").cast("string")).alias("html"))
+    return responses.select(
+        page_id_of("headers"), "url", F.make_valid_utf8(F.col("payload").cast("string")).alias("html")
+    )
 
 
 def page_id_of(headers: str) -> Column:
@@ -124,7 +133,8 @@ def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
     payloads = large.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies"))
     copies = large.join(materialize(payloads.where(F.col("copies") > 1)), "digest")
     later = copies.where(~F.col("page_id").eqNullSafe(F.col("first_id")))
-    return materialize(later.select(_record_id("page_id").alias("record_id"), _record_id("first_id").alias("refers_to")).distinct())
+    revisits = later.select(_record_id("page_id").alias("record_id"), _record_id("first_id").alias("refers_to"))
+    return materialize(revisits.distinct())
 
 
 def _record_text(captured: datetime) -> Column:
@@ -133,7 +143,9 @@ def _record_text(captured: datetime) -> Column:
         return F.concat_ws(_LINE_END, F.lit(first), *present, F.lit(_LINE_END))
 
     is_revisit = F.col("refers_to").isNotNull()
-    http = lines("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.octet_length("payload")})
+    http = lines(
+        "HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.octet_length("payload")}
+    )
     body = F.when(is_revisit, "").otherwise(F.col("payload"))
     headers = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),

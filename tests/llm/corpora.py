@@ -40,15 +40,6 @@ def mutated(chance: random.Random, items: Sequence[str], edits: int, choices: Se
     return items
 
 
-def levenshtein(one: str, other: str) -> int:
-    row = list(range(len(other) + 1))
-    for i, a in enumerate(one, 1):
-        above, row = row, [i]
-        for j, b in enumerate(other, 1):
-            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (a != b)))
-    return row[-1]
-
-
 def shingles_of(text: str | None, width: int) -> set[tuple]:
     words = words_of(fold_case(text))
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} if words else set()
@@ -58,7 +49,9 @@ def groups_by_all_pairs(texts: dict[int, str | None], width: int, similarity: st
     """The least id that each document reaches through similar ones."""
     sets, groups = {key: shingles_of(text, width) for key, text in texts.items()}, {key: {key} for key in texts}
     for a, b in combinations(texts, 2):
-        if groups[a] is not groups[b] and sets[a] and len(sets[a] & sets[b]) >= Fraction(similarity) * len(sets[a] | sets[b]):
+        if groups[a] is not groups[b] and sets[a] and len(sets[a] & sets[b]) >= Fraction(similarity) * len(
+            sets[a] | sets[b]
+        ):
             merged = groups[a] | groups[b]
             groups.update(dict.fromkeys(merged, merged))
     return {key: min(group) for key, group in groups.items()}

@@ -27,7 +27,12 @@ def by_all_windows(rows, items, width):
     ]
     for doc_id, text in rows:
         words = words_in(text)
-        hits = [(item, at, len(run)) for item, run in windows for at in range(len(words)) if words[at : at + len(run)] == run]
+        hits = [
+            (item, at, len(run))
+            for item, run in windows
+            for at in range(len(words))
+            if words[at : at + len(run)] == run
+        ]
         covered = {at + shift for _, at, length in hits for shift in range(length)}
         yield doc_id, len(words), len(covered), sorted({item for item, _, _ in hits} - {None}), bool(hits)
 
@@ -36,7 +41,9 @@ def by_all_windows(rows, items, width):
 def test_hits_equal_a_search_for_all_windows(spark, at_scale, width):
     chance = random.Random(width)
     sources = [babble(chance, length) for length in (*range(1, 13), 30, 30)] + [babble(chance, 25, 2), ["la"] * 12]
-    items = [*enumerate(map(" ".join, sources)), (50, None), (51, "?!"), (None, "no id at all"), (12, " ".join(sources[13]))]
+    items = [
+        *enumerate(map(" ".join, sources)), (50, None), (51, "?!"), (None, "no id at all"), (12, " ".join(sources[13]))
+    ]
     texts = [babble(chance, 150, vocabulary=2) for _ in range(10)] + [["la"] * 40, ["No", "ID", "at", "all"]]
     for source in sources * 8:
         start = chance.choice([0, 0, chance.randrange(len(source))])

@@ -8,7 +8,9 @@ from tallyhouse.llm.extraction import extract_main_text, main_text
 from tallyhouse.sources.literal import literal_rows
 from tests.support import rows_of
 
-ONE, TWO, THREE = (f"Paragraph {n}, which is long enough to be prose, has commas, and goes on for a good while more." for n in "123")
+ONE, TWO, THREE = (
+    f"Paragraph {n}, which is long enough to be prose, has commas, and goes on for a good while more." for n in "123"
+)
 LINKS = "".join(f'<li><a href="/{n}">A link with a long label, and a comma, number {n}</a>' for n in range(12))
 NOISE = f"<p>{'Other words, and more of them, ' * 20}</p>"
 
@@ -26,18 +28,32 @@ NOISE = f"<p>{'Other words, and more of them, ' * 20}</p>"
 )
 @pytest.mark.parametrize("tag", ["article", "div"])
 def test_furniture_is_left_out_around_and_inside_the_article(tag, furniture):
-    page = f"<body class='sidebar'><header>{NOISE}</header>{furniture}<{tag}><p>{ONE}</p>{furniture}<p>{TWO}</p></{tag}>{furniture}"
+    article = f"<{tag}><p>{ONE}</p>{furniture}<p>{TWO}</p></{tag}>"
+    page = f"<body class='sidebar'><header>{NOISE}</header>{furniture}{article}{furniture}"
     assert main_text(page) == f"{ONE}\n{TWO}"
 
 
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
-        (f"<div>Site</div><div><h1>Title</h1><div><p>{ONE}<p>{TWO}</div><div><div><p>{THREE}</div></div><div>Buy</div></div>", ["Title", ONE, TWO, THREE]),
+        (
+            f"<div>Site</div><div><h1>Title</h1><div><p>{ONE}<p>{TWO}</div>"
+            f"<div><div><p>{THREE}</div></div><div>Buy</div></div>",
+            ["Title", ONE, TWO, THREE],
+        ),
         (f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br><br>{TWO}<tr><td>Imprint</table>", [ONE, TWO]),
-        (f"<form><input><article><header><h1>Title</h1></header><section><p>{ONE}</section><p>End</article></form>", ["Title", ONE, "End"]),
-        (f"<div class='has-sidebar'><p><b>{ONE}<br><p>See <a href='>'>this</a>!<ul><li>a<li>b</ul></div>", [ONE, "See this!", "a", "b"]),
-        ("<title>No</title><script>x='</p>'</script><P>a <i>b</i>c\n &amp;lt; &#233;&#x8A9E; 1 < 2", ["a bc &lt; é語 1 < 2"]),
+        (
+            f"<form><input><article><header><h1>Title</h1></header><section><p>{ONE}</section><p>End</article></form>",
+            ["Title", ONE, "End"],
+        ),
+        (
+            f"<div class='has-sidebar'><p><b>{ONE}<br><p>See <a href='>'>this</a>!<ul><li>a<li>b</ul></div>",
+            [ONE, "See this!", "a", "b"],
+        ),
+        (
+            "<title>No</title><script>x='</p>'</script><P>a <i>b</i>c\n &amp;lt; &#233;&#x8A9E; 1 < 2",
+            ["a bc &lt; é語 1 < 2"],
+        ),
         ("just text", ["just text"]),
         (f"<nav>{ONE}</nav><ul>{LINKS}</ul>", []),
     ],

@@ -22,7 +22,9 @@ def test_matches_equal_a_search_of_every_stretch(spark):
     chance = random.Random(4)
     templates = {f"L{length:03}": babble(chance, length) for length in (3, 4, 7, 12, 19, 33, 60, 150)}
     texts = [
-        babble(chance, chance.randrange(70)) + mutated(chance, words, chance.randrange(2 + len(words) // 7), ["x"]) + babble(chance, chance.randrange(3))
+        babble(chance, chance.randrange(70))
+        + mutated(chance, words, chance.randrange(2 + len(words) // 7), ["x"])
+        + babble(chance, chance.randrange(3))
         for words in list(templates.values()) * 40
     ]
     expected = [[name for name, template in templates.items() if contains(words, template)] for words in texts]
@@ -48,7 +50,9 @@ def test_notices_come_in_order_with_their_wording(spark):
 
 
 def test_no_notice_spans_two_documents(spark):
-    docs = documents(spark, enumerate(["all rights", None, "", "reserved under the", "MIT License"])).coalesce(1).sort("doc_id")
+    docs = documents(
+        spark, enumerate(["all rights", None, "", "reserved under the", "MIT License"])
+    ).coalesce(1).sort("doc_id")
     assert rows_of(scan_licenses(docs), "licenses") == [([],)] * 5
 
 

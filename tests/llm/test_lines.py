@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.edit_distance import code_points, within_distance
 from tallyhouse.llm.lines import drop_repeated_lines, remove_repeated_lines
-from tests.llm.corpora import documents, levenshtein, mutated
-from tests.support import assert_same_rows
+from tests.llm.corpora import documents, mutated
+from tests.support import assert_same_rows, levenshtein
 
 
 @pytest.mark.parametrize("max_edits", [0, 1, 3, 15])
@@ -42,12 +42,16 @@ def by_all_pairs(rows, max_edits, min_chars):
 
 def assert_as_by_all_pairs(spark, max_edits, min_chars):
     chance, alphabet = random.Random(max_edits), "abcdé語"
-    originals = [chance.choices(alphabet, k=length) for length in (3, min_chars, min_chars + 1, 21, 30, 30)] + ["ab" * 9]
+    originals = [
+        chance.choices(alphabet, k=length) for length in (3, min_chars, min_chars + 1, 21, 30, 30)
+    ] + ["ab" * 9]
     lines = ["".join(mutated(chance, chance.choice(originals), chance.randrange(6), alphabet)) for _ in range(330)]
     lines += ["", " ", f" {lines[0]}\r"] * 5
     chance.shuffle(lines)
     rows = [(doc_id, "\n".join(lines[at::80])) for at, doc_id in enumerate(chance.sample(range(-9, 500), 80))]
-    assert_same_rows(remove_repeated_lines(documents(spark, rows), max_edits, min_chars), by_all_pairs(rows, max_edits, min_chars))
+    assert_same_rows(
+        remove_repeated_lines(documents(spark, rows), max_edits, min_chars), by_all_pairs(rows, max_edits, min_chars)
+    )
 
 
 @pytest.mark.parametrize(("max_edits", "min_chars"), [(0, 1), (1, 2), (3, 12)])
@@ -62,7 +66,9 @@ def test_dividing_large_neighbourhoods_loses_no_match(spark, at_scale, small_blo
 def test_very_long_lines_are_compared_to_their_end(spark):
     line = "".join(random.Random(1).choices("abcdefgh", k=200_000))
     rows = [(1, line), (2, f"x{line[1:100_000]}{line[100_001:]}y"), (3, f"{line[:-4]}zzzz")]
-    assert_same_rows(remove_repeated_lines(documents(spark, rows)).select("doc_id", "n_removed"), [(1, 0), (2, 1), (3, 0)])
+    assert_same_rows(
+        remove_repeated_lines(documents(spark, rows)).select("doc_id", "n_removed"), [(1, 0), (2, 1), (3, 0)]
+    )
 
 
 def test_emptied_documents_are_dropped_and_lengths_follow(spark):

@@ -18,7 +18,10 @@ def docs(spark):
     """Each word names its document and its place. One source holds most of the rows."""
     chance = random.Random(5)
     sources = chance.choices(["B", "a", "é", None], [6, 1, 1, 2], k=300)
-    rows = [(key, " ".join(f"{key}:{at}" for at in range(chance.randrange(70))), source) for key, source in enumerate(sources)]
+    rows = [
+        (key, " ".join(f"{key}:{at}" for at in range(chance.randrange(70))), source)
+        for key, source in enumerate(sources)
+    ]
     return literal_rows(spark, [*rows, (300, None, "void")], "doc_id bigint, text string, source string")
 
 
@@ -29,7 +32,9 @@ def test_excess_is_shared_again_until_no_cap_is_exceeded():
 
 @pytest.mark.parametrize("count", [1, 2, 3, 16, 17, 1000])
 def test_each_key_gives_another_permutation(count):
-    one, other = (permute(np.arange(count), np.full(count, count), np.full(count, key, np.uint64)) for key in (1 << 40, 1 << 50))
+    one, other = (
+        permute(np.arange(count), np.full(count, count), np.full(count, key, np.uint64)) for key in (1 << 40, 1 << 50)
+    )
     assert sorted(one) == sorted(other) == list(range(count))
     assert count < 16 or (one != other).mean() > 0.5
 
@@ -39,10 +44,14 @@ def test_blocks_hold_exactly_the_planned_words(docs, at_scale):
     blocks, report = fill_blocks(plan, docs).collect(), plan.documents.collect()
     words = Counter(word for block in blocks for text in block.texts for word in words_of(text))
 
-    assert Counter(int(word.split(":")[0]) for word in words.elements()) == +Counter({row.doc_id: row.taken for row in report})
+    assert Counter(int(word.split(":")[0]) for word in words.elements()) == +Counter(
+        {row.doc_id: row.taken for row in report}
+    )
     sizes, targets = ({row.source: row[name] for row in report} for name in ("source_size", "target"))
     order = ["B", "a", "void", "é", None]
-    shares = capped_shares(Fraction(3, 2) * sum(sizes.values()), [3, 1, 2, 3, 1], [2 * sizes[source] for source in order])
+    shares = capped_shares(
+        Fraction(3, 2) * sum(sizes.values()), [3, 1, 2, 3, 1], [2 * sizes[source] for source in order]
+    )
     for source, share in zip(order, shares):
         own = [block for block in blocks if block.source == source]
         assert targets[source] == float(share) and sum(block.n_words for block in own) == int(share)

@@ -14,8 +14,21 @@ def tangled_corpus() -> dict[int, str | None]:
     spare, centre, link = babble(chance, 6), babble(chance, 120), babble(chance, 150)
     texts = [mutated(chance, centre, chance.randrange(7), spare) for _ in range(120)]
     texts += [link := mutated(chance, link, 2, spare) for _ in range(30)]
-    texts += [centre[:90] + babble(chance, chance.randrange(25)) for _ in range(30)] + [babble(chance, 40) for _ in range(20)]
-    texts = [*map(" ".join, texts), "Só  Short", "só short", "SÓ short", "short só", "a a a a a a", "a a a a a", "", " ", None]
+    texts += [
+        centre[:90] + babble(chance, chance.randrange(25)) for _ in range(30)
+    ] + [babble(chance, 40) for _ in range(20)]
+    texts = [
+        *map(" ".join, texts),
+        "Só  Short",
+        "só short",
+        "SÓ short",
+        "short só",
+        "a a a a a a",
+        "a a a a a",
+        "",
+        " ",
+        None,
+    ]
     return dict(zip(chance.sample(range(-100, 1000), len(texts)), texts))
 
 

@@ -23,7 +23,9 @@ OPERATORS = {
     "fingerprint": add_fingerprints,
     "licenses": scan_licenses,
     "score": lambda docs: fit_toxicity_model(docs, docs.select("doc_id", F.lit(1).alias("toxic"))).score(docs),
-    "n_hit": lambda docs: mark_contamination(docs, docs.where("doc_id < 3").select(F.col("doc_id").alias("item_id"), "text")),
+    "n_hit": lambda docs: mark_contamination(
+        docs, docs.where("doc_id < 3").select(F.col("doc_id").alias("item_id"), "text")
+    ),
 }
 BYSTANDERS = ["text_hash", "_name", "_found", "_FIELDS", "_lines", "_once", "shard", "item", "count", "a.b"]
 
@@ -32,8 +34,12 @@ BYSTANDERS = ["text_hash", "_name", "_found", "_FIELDS", "_lines", "_once", "sha
 def odd_docs(spark):
     long = " ".join(babble(random.Random(1), 150_000)).encode()
     # The last two texts are deliberately no UTF-8.
-    texts = [None, b"", b" \n\t", b"x", b"x", b"x", b"y" * 500_000, long, long, b"a \xff\xfe b" * 20, b"a \xff\xfe b" * 20]
-    rows = literal_rows(spark, zip([None, 0, 0, 1, 1, None, -(2**63), 5, 2**63 - 1, 6, 7], texts), "doc_id bigint, text binary")
+    texts = [
+        None, b"", b" \n\t", b"x", b"x", b"x", b"y" * 500_000, long, long, b"a \xff\xfe b" * 20, b"a \xff\xfe b" * 20
+    ]
+    rows = literal_rows(
+        spark, zip([None, 0, 0, 1, 1, None, -(2**63), 5, 2**63 - 1, 6, 7], texts), "doc_id bigint, text binary"
+    )
     return rows.withColumn("text", F.col("text").cast("string")).withColumns({name: F.lit(name) for name in BYSTANDERS})
 
 

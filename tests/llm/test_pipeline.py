@@ -16,10 +16,14 @@ FOOTER = "Subscribe to our newsletter for more stories like this one"
 def write_corpus(folder, rows, labels, items):
     def write(name, columns, records):
         schema = pa.schema({column: pa.string() if column in ("text", "source") else pa.int64() for column in columns})
-        pq.write_table(pa.Table.from_pylist([dict(zip(columns, each)) for each in records], schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist([dict(zip(columns, each)) for each in records], schema), folder / f"{name}.parquet"
+        )
 
     extras = ["score", "n_removed", "kept", "size", "text_hash"]
-    documents = [(key, text, [None, "a", "b"][(key or 0) % 3], len(text or ""), *[7] * len(extras)) for key, text in rows]
+    documents = [
+        (key, text, [None, "a", "b"][(key or 0) % 3], len(text or ""), *[7] * len(extras)) for key, text in rows
+    ]
     write("documents", ["doc_id", "text", "source", "n_chars", *extras], documents)
     write("labels", ["doc_id", "toxic"], labels)
     write("benchmark", ["item_id", "text"], items)

@@ -18,7 +18,9 @@ def test_report_matches_its_sql(spark, small_dir, query):
 
 def test_toxicity_on_held_out_labels(spark, small_dir):
     labels = dict(sql_rows(small_dir, "SELECT doc_id, toxic FROM labels"))
-    held_out = [row for row in queries.toxicity_scores(spark, small_dir).collect() if row.held_out and row.doc_id in labels]
+    held_out = [
+        row for row in queries.toxicity_scores(spark, small_dir).collect() if row.held_out and row.doc_id in labels
+    ]
     assert exact_auc([(labels[row.doc_id] == 1, row.score) for row in held_out]) > 0.9
     assert sum(labels[row.doc_id] == row.predicted for row in held_out) > 0.95 * len(held_out)
 
@@ -40,7 +42,9 @@ def test_license_lines_are_found(spark, small_dir):
         "GPL-3.0": "under the gnu general public license version 3",
         "MIT": "under the mit license",
     }
-    texts = sql_rows(small_dir, "SELECT doc_id, regexp_replace(lower(text), '[[:punct:][:space:]]+', ' ', 'g') FROM documents")
+    texts = sql_rows(
+        small_dir, "SELECT doc_id, regexp_replace(lower(text), '[[:punct:][:space:]]+', ' ', 'g') FROM documents"
+    )
     expected = [(key, ",".join(name for name, phrase in phrases.items() if phrase in text)) for key, text in texts]
     assert_same_rows(queries.declared_licenses(spark, small_dir).select("doc_id", "licenses"), expected)
 
@@ -54,6 +58,12 @@ def test_each_source_of_the_mix_meets_its_target(spark, small_dir):
 
 
 def test_no_line_is_left_twice(spark, small_dir):
-    lines = [line.strip() for (text,) in rows_of(queries.repeated_lines(spark, small_dir), "text") for line in text.split("\n")]
-    ((distinct,),) = sql_rows(small_dir, "SELECT count(DISTINCT line) FROM documents, unnest(split(text, chr(10))) AS t(line)")
+    lines = [
+        line.strip()
+        for (text,) in rows_of(queries.repeated_lines(spark, small_dir), "text")
+        for line in text.split("\n")
+    ]
+    ((distinct,),) = sql_rows(
+        small_dir, "SELECT count(DISTINCT line) FROM documents, unnest(split(text, chr(10))) AS t(line)"
+    )
     assert 0.95 * distinct < len(set(lines) - {""}) == len(list(filter(None, lines))) <= distinct

@@ -33,9 +33,16 @@ def test_removal_equals_a_comparison_of_all_windows(spark, at_scale, width):
     passage, texts = babble(chance, 60), []
     for _ in range(150):
         start, length = chance.randrange(40), chance.choice([width - 1, width, width + 1, 20])
-        texts.append(babble(chance, chance.randrange(9)) + passage[start : start + length] + babble(chance, chance.randrange(9)))
-    texts += [mutated(chance, passage, 2, ["x"]) for _ in range(30)] + [babble(chance, 200, vocabulary=2) for _ in range(30)]
-    rows = [(chance.randrange(-50, 400), "".join(word + chance.choice([" ", "\n", " \t"]) for word in text)) for text in texts]
+        texts.append(
+            babble(chance, chance.randrange(9)) + passage[start : start + length] + babble(chance, chance.randrange(9))
+        )
+    texts += [mutated(chance, passage, 2, ["x"]) for _ in range(30)] + [
+        babble(chance, 200, vocabulary=2) for _ in range(30)
+    ]
+    rows = [
+        (chance.randrange(-50, 400), "".join(word + chance.choice([" ", "\n", " \t"]) for word in text))
+        for text in texts
+    ]
     assert_as_by_all_windows(spark, [*rows, *rows[:5], (None, rows[160][1]), (7, None), (8, "")], width)
 
 

@@ -42,7 +42,9 @@ def test_label_model_recovers_accuracies_and_echoes_without_labels():
 def test_an_unknown_stem_is_learned_from_some_labels_and_a_sample(spark, at_scale):
     rows = corpus([f"Grümp{ending}" for ending in range(60)])
     labels = [(doc_id, int(doc_id % 8 == 0)) for doc_id in range(300)] + [(0, 1), (None, 1), (1, None), (5000, 1)]
-    model = fit_toxicity_model(documents(spark, rows), literal_rows(spark, labels, "doc_id bigint, toxic int"), sample_size=300)
+    model = fit_toxicity_model(
+        documents(spark, rows), literal_rows(spark, labels, "doc_id bigint, toxic int"), sample_size=300
+    )
     kept = values_of(model.drop_toxic(documents(spark, rows[300:])), "doc_id")
     assert sorted(kept) == [doc_id for doc_id in range(300, 800) if doc_id % 8]
 

@@ -14,7 +14,9 @@ PAGE = "<p>é語\r\n\r\nWARC/1.1\r\n" + "x" * 100
 
 
 def record(kind: str, block: bytes) -> bytes:
-    return b"WARC/1.0\r\nWARC-Type: %s\r\nNote: two\r\n lines\r\ncontent-length: %d\r\n\r\n%s\r\n\r\n" % (kind.encode(), len(block), block)
+    return b"WARC/1.0\r\nWARC-Type: %s\r\nNote: two\r\n lines\r\ncontent-length: %d\r\n\r\n%s\r\n\r\n" % (
+        kind.encode(), len(block), block
+    )
 
 
 def round_trip(spark, folder: Path, rows):
@@ -30,7 +32,9 @@ def test_pages_come_back_and_copies_become_revisits(spark, tmp_path):
 
     assert_same_rows(warc.read_pages(spark, f"{tmp_path}/seek able"), [*responses, (6, "about:blank", "")])
     original = next(row for row in records if row.url == "http://a/")
-    revisits = {row.url: (row.headers["warc-refers-to"], row.payload) for row in records if row.record_type == "revisit"}
+    revisits = {
+        row.url: (row.headers["warc-refers-to"], row.payload) for row in records if row.record_type == "revisit"
+    }
     assert revisits == dict.fromkeys(["http://d/%20%20WARC-Type:%20x", "http://e/"], (original.record_id, b""))
 
 
@@ -38,7 +42,9 @@ def test_no_pages_give_no_records(spark, tmp_path):
     assert round_trip(spark, tmp_path, []).isEmpty()
 
 
-@pytest.mark.parametrize("stored", [gzip.compress, bytes, lambda data: gzip.compress(data[:70]) + gzip.compress(data[70:])])
+@pytest.mark.parametrize(
+    "stored", [gzip.compress, bytes, lambda data: gzip.compress(data[:70]) + gzip.compress(data[70:])]
+)
 def test_every_record_becomes_one_member_byte_for_byte(spark, tmp_path, stored):
     blocks = [b"about", b"", random.Random(1).randbytes(3_000_000)]
     records = [record(kind, block) for kind, block in zip(["warcinfo", "metadata", "resource"], blocks)]
@@ -53,7 +59,9 @@ def test_every_record_becomes_one_member_byte_for_byte(spark, tmp_path, stored):
 
 
 # Deliberately damaged for the test.
-@pytest.mark.parametrize("damaged", [gzip.compress(record("resource", b"abc"))[:-12], record("resource", b"x" * 50)[:-20], b"<html>"])
+@pytest.mark.parametrize(
+    "damaged", [gzip.compress(record("resource", b"abc"))[:-12], record("resource", b"x" * 50)[:-20], b"<html>"]
+)
 def test_a_damaged_archive_fails_and_publishes_nothing(spark, tmp_path, damaged):
     (tmp_path / "bad.warc").write_bytes(damaged)
     with pytest.raises(PythonException, match="bad.warc is no sound WARC file"):
