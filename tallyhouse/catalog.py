@@ -9,6 +9,8 @@ from types import ModuleType
 
 from tallyhouse import plans
 from tallyhouse.plans.ads import daily_report
+from tallyhouse.plans.kyc import consolidation
+from tallyhouse.plans.music import intake as track_intake
 from tallyhouse.plans.settlements import ledger
 from tallyhouse.plans.vitals import intake
 from tallyhouse.sources.csv import import_table
@@ -41,10 +43,12 @@ def reports() -> dict[str, Callable]:
 def updates() -> dict[str, Callable]:
     """Batch jobs that bring a stored result up to date."""
     return {
+        "customers": consolidation.consolidate_exports,
         "daily_report": daily_report.update_report,
         "ledger": ledger.update_ledger,
         "monitor_intake": intake.load_with_quarantine,
         "raw_table": import_table,
+        "track_intake": track_intake.load_with_quarantine,
     }
 
 
@@ -57,10 +61,14 @@ def stored_results() -> dict[str, Callable]:
     """The current content of the results that updates and streams keep."""
     return {
         "accepted_readings": intake.read_accepted,
+        "accepted_tracks": track_intake.read_accepted,
+        "customers": consolidation.read_customers,
         "daily_report": daily_report.read_report,
+        "damaged_readings": intake.read_damaged_records,
         "ledger": ledger.read_ledger,
         "ledger_rejects": ledger.read_rejects,
         "quarantined_readings": intake.read_quarantine,
+        "quarantined_tracks": track_intake.read_quarantine,
     } | {name: module.read for name, module in _STREAMS.items()}
 
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.columns import ColumnOrName, all_present, as_column
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.slices import MAX, MIN, SUM, Fold, Running, run_in_slices
 
@@ -88,3 +88,43 @@ def flag_events_within(
         lookup_join(probes.withColumn("_bucket", bucket_of(begins)), borders, [key, "_bucket"], "left")
         .select(*probes.columns, *(F.coalesce(hit, F.lit(False)).alias(name) for name, hit in found.items()))
     )
+
+
+def sum_over_last(
+    frame: DataFrame, within: Sequence[str], time: str, length: timedelta, values: Mapping[str, Column]
+) -> DataFrame:
+    """Add named sums over each row's group, from ``length`` before its time (included) to that time (excluded).
+
+    Time is cut into buckets of that length, and each row lingers in the next bucket until it expires. A row's period
+    then holds the earlier rows of its bucket and the lingering ones that expire after it. Both are running sums, and
+    nothing is subtracted, so a huge value leaves no rounding error behind. No time may be null.
+    """
+    width, micros = length // timedelta(microseconds=1), F.unix_micros(time)
+    lingers = F.col("_lingers")
+    events = frame.withColumn("_lingers", F.explode(F.lit([False, True]))).select(
+        *within,
+        (micros - F.pmod(micros, F.lit(width)) + F.when(lingers, width).otherwise(0)).alias("_bucket"),
+        F.timestamp_micros(micros + F.when(lingers, width + 1).otherwise(0)).alias("_at"),
+        F.when(~lingers, F.struct(*map(as_column, frame.columns))).alias("_row"),
+        *(value.alias(name) for name, value in values.items()),
+    )
+    sums = {}
+    for name in values:
+        sums[f"_earlier_{name}"] = sum_before(F.when(F.isnotnull("_row"), F.col(name)))
+        sums[f"_lingering_{name}"] = _over_others(F.when(F.isnull("_row"), F.col(name)), SUM, descending=True)
+    totals = ((F.col(f"_earlier_{name}") + F.col(f"_lingering_{name}")).alias(name) for name in values)
+    return accumulate(events, [*within, "_bucket"], "_at", sums).where(F.isnotnull("_row")).select("_row.*", *totals)
+
+
+def as_of_join(frame: DataFrame, states: DataFrame, key: str, *, time: str, since: str) -> DataFrame:
+    """Add to each row the columns of its key's state that began last, at or before the row's time; else nulls.
+
+    Of states that begin together, that with the greatest other columns counts. Null keys and times match nothing. Rows
+    and states are never paired: they are merged into one sequence, along which the latest state is carried.
+    """
+    state = F.struct(since, *map(as_column, states.drop(key, since).columns)).alias("_state")
+    just_before = F.timestamp_micros(F.unix_micros(since) - 1).alias(time)
+    begins = states.where(all_present(key, since)).select(key, just_before, state)
+    sequence = frame.unionByName(begins, allowMissingColumns=True)
+    merged = accumulate(sequence, [key], time, {"_last": max_before("_state")})
+    return merged.where(F.isnull("_state")).select(*map(as_column, frame.columns), "_last.*")

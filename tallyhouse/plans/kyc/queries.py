@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.conversion import convert
-from tallyhouse.plans.kyc import job
+from tallyhouse.plans.kyc import job, screening
 from tallyhouse.sources.tables import read_table
 
 
@@ -31,3 +31,8 @@ def kyc_risk_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def kyc_riskiest_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city with the highest mean risk score over all customers."""
     return job.city_highest_average_risk(_customers(spark, data_dir))
+
+
+def kyc_name_screening_job(spark: SparkSession, data_dir: str, max_edits: int = screening.MAX_EDITS) -> DataFrame:
+    """Every customer awaiting review, with the rejected customer whose name is nearest, if any is near."""
+    return screening.screen_names(_customers(spark, data_dir), max_edits)

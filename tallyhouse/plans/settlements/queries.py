@@ -53,3 +53,8 @@ def merchant_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """The paid merchants, segmented by how often and how much they settle."""
     return segment_merchants(_settlements(spark, data_dir), segments)
+
+
+def settlement_unusual_amounts(spark: SparkSession, data_dir: str, days: int = 90, factor: float = 10) -> DataFrame:
+    """The successful settlements that are far above what their merchant usually settled in the days before."""
+    return reports.unusual_amounts(_settlements(spark, data_dir), days, factor)

@@ -1,13 +1,16 @@
 """Follow merchants over time, and weigh what they were paid against reversals and open identity reviews."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_present
-from tallyhouse.functions.measures import or_zero, to_cents
+from tallyhouse.functions.measures import finite, or_zero, to_cents
 from tallyhouse.functions.times import month_start, utc_date
 from tallyhouse.operators.conversion import computed_once
 from tallyhouse.operators.ranking import rank
+from tallyhouse.operators.sequences import sum_over_last
 from tallyhouse.plans.kyc.job import MAX_REVIEW_SCORE, MIN_REVIEW_SCORE, filter_review_customers
 from tallyhouse.plans.settlements.job import net_amount, successful
 from tallyhouse.plans.settlements.ledger import current_states
@@ -66,3 +69,23 @@ def monthly_ranking(settlements: DataFrame) -> DataFrame:
     history = Window.partitionBy("merchant_id").orderBy("settlement_month")
     was_ranked = F.lag("settlement_month").over(history) == F.add_months("settlement_month", -1)
     return ranked.withColumn("previous_rank", F.when(was_ranked, F.lag("settlement_rank").over(history)))
+
+
+def unusual_amounts(settlements: DataFrame, days: int = 90, factor: float = 10, min_history: int = 5) -> DataFrame:
+    """The payouts of more than ``factor`` times their merchant's ``usual_amount``, the mean of the days before.
+
+    That takes a ``history_count`` of at least ``min_history`` payouts. Refunds and amounts that aren't finite are left
+    out; payouts at the same time don't count for each other.
+    """
+    paid = computed_once(successful(settlements).where(finite("gross_amount") > 0), "settlement_ts")
+    paid = paid.where(all_present("merchant_id", "settlement_ts"))
+    history = sum_over_last(
+        paid.select("settlement_id", "merchant_id", "settlement_ts", "gross_amount"),
+        ["merchant_id"],
+        "settlement_ts",
+        timedelta(days=days),
+        {"history_count": F.lit(1), "history_amount": F.col("gross_amount")},
+    )
+    usual = history.withColumn("usual_amount", F.try_divide("history_amount", "history_count")).drop("history_amount")
+    times_usual = F.round(F.try_divide("gross_amount", "usual_amount"), 6)
+    return usual.where((F.col("history_count") >= min_history) & (times_usual > factor))

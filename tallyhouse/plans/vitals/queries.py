@@ -39,3 +39,9 @@ def vitals_deterioration_warning(spark: SparkSession, data_dir: str, holdout_sta
 def vitals_deterioration_quality(spark: SparkSession, data_dir: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """How well the deterioration warning does on the readings that it didn't learn from."""
     return warn_of_deterioration(vitals_classified_readings(spark, data_dir), holdout_start).quality
+
+
+def vitals_case_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with the one case and care team that were in charge when it was taken."""
+    readings = vitals_classified_readings(spark, data_dir).select("observation_id", "patient_id", "reading_ts")
+    return reports.attribute_to_cases(readings, read_table(spark, data_dir, "patients"))

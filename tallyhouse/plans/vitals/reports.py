@@ -1,9 +1,10 @@
-"""Show who is in alert now, and condense past alerts into episodes."""
+"""Show who is in alert now, condense past alerts into episodes, and tell whose case each reading belongs to."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sequences import accumulate, sum_before
+from tallyhouse.functions.parsing import parse_exact_timestamp
+from tallyhouse.operators.sequences import accumulate, as_of_join, sum_before
 from tallyhouse.plans.vitals.job import (
     CRITICAL,
     NORMAL,
@@ -52,3 +53,14 @@ def alert_episodes(graded: DataFrame) -> DataFrame:
         )
         .drop("episode")
     )
+
+
+def attribute_to_cases(readings: DataFrame, patients: DataFrame) -> DataFrame:
+    """Add to each typed reading the ``case_id``, ``care_team`` and ``arrival_ts`` of its patient's latest case by then.
+
+    Of cases that begin together, the greatest id and then team counts. Cases without a readable arrival are ignored.
+    """
+    arrival = parse_exact_timestamp("arrival_time").alias("arrival_ts")
+    cases = patients.select("patient_id", arrival, "case_id", "care_team")
+    attributed = as_of_join(readings, cases, "patient_id", time="reading_ts", since="arrival_ts")
+    return attributed.select(*readings.columns, "case_id", "care_team", "arrival_ts")

@@ -3,7 +3,15 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sequences import accumulate, flag_events_within, max_before, min_after, sum_before
+from tallyhouse.operators.sequences import (
+    accumulate,
+    as_of_join,
+    flag_events_within,
+    max_before,
+    min_after,
+    sum_before,
+    sum_over_last,
+)
 from tallyhouse.sources.literal import literal_rows
 from tests.support import assert_same_rows
 
@@ -58,3 +66,35 @@ def test_events_within_a_period_equal_brute_force(spark, at_scale):
     )
     assert {row[2:] for row in expected} == {(False, False), (True, False), (True, True)}
     assert_same_rows(found, expected)
+
+
+def test_sums_over_a_period_include_its_start_and_forget_huge_values(spark, at_scale):
+    chance, period = random.Random(9), timedelta(seconds=10)
+    rows = [
+        (chance.choice(KEYS), EPOCH + timedelta(seconds=chance.randrange(-40, 40)), chance.random()) for _ in range(400)
+    ]
+    rows.append(("hot", EPOCH - timedelta(seconds=25), 1e30))
+    frame = literal_rows(spark, rows, "key string, time timestamp, value double")
+    expected = [
+        (*row, sum((value for key, at, value in rows if key == row[0] and row[1] - period <= at < row[1]), 0.0))
+        for row in rows
+    ]
+    assert_same_rows(sum_over_last(frame, ["key"], "time", period, {"total": F.col("value")}), expected)
+
+
+def test_as_of_join_takes_the_latest_state_at_or_before_each_row(spark, at_scale):
+    chance = random.Random(10)
+    times = [None, *(EPOCH + timedelta(microseconds=step) for step in range(30))]
+    rows, states = (
+        [(chance.choice(KEYS), chance.choice(times), number) for number in range(count)] for count in (300, 40)
+    )
+
+    def latest(key, time):
+        begun = (state[1:] for state in states if key and time and state[0] == key and state[1] and state[1] <= time)
+        return max(begun, default=(None, None))
+
+    frame = literal_rows(spark, rows, "key string, time timestamp, number int")
+    joined = as_of_join(
+        frame, literal_rows(spark, states, "key string, since timestamp, state int"), "key", time="time", since="since"
+    )
+    assert_same_rows(joined, [(*row, *latest(*row[:2])) for row in rows])

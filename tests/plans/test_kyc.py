@@ -1,10 +1,11 @@
+import random
 from datetime import date
 
 import pytest
 
 from tallyhouse.operators.results import first_as_dict, first_or_default
-from tallyhouse.plans.kyc import job
-from tests.support import assert_same_rows, raw_table, rows_of, values_of, write_csv
+from tallyhouse.plans.kyc import consolidation, job, screening
+from tests.support import assert_same_rows, levenshtein, raw_table, rows_of, values_of, write_csv
 
 # All addresses in this file are made up for the tests.
 VERDICTS = {
@@ -82,3 +83,33 @@ def test_job(spark, tmp_path):
     assert rows_of(strict.risk_overview) == [(50, 80, 65.0, 2, "Oslo", 50.0)]
     assert values_of(lenient.review_queue, "customer_id") == ["K3"]
     assert rows_of(lenient.risk_overview) == [(10, 80, 50.0, 4, None, 80.0)]
+
+
+def test_fractional_scores_are_kept(spark, tmp_path):
+    rows = [("a@b.c", "PENDING", "Oslo", score) for score in ("72.5", "60.0", "n/a")]
+    overview = job.run(spark, write_csv(tmp_path / "a.csv", "email kyc_status city risk_score", rows)).risk_overview
+    assert rows_of(overview, "min_score", "max_score", "total_customers") == [(60.0, 72.5, 2)]
+
+
+def test_exports_of_two_layouts_become_one_table(spark, tmp_path):
+    write_csv(tmp_path / "in/1.csv", "merchant_id risk_score onboarding_date", [("a", 7, "2025-02-30")])
+    write_csv(tmp_path / "in/2.csv", "onboarding_date risk_score city merchant_id", [("2025-01-02", 72.5, "Oslo", "b")])
+    for _ in range(2):
+        consolidation.consolidate_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    expected = [("a", None, None, 7.0, None, None, None), ("b", None, "Oslo", 72.5, None, None, date(2025, 1, 2))]
+    assert_same_rows(consolidation.read_customers(spark, f"{tmp_path}/out"), expected)
+
+
+def test_name_screening_equals_a_comparison_of_all_pairs(spark, at_scale):
+    chance = random.Random(1)
+    names = ("".join(chance.choices("abcdeé語😀", k=chance.randrange(1, 11))) for _ in range(400))
+    rows = [
+        (f"M{number % 350}", name, "REJECTED" if number % 4 == 0 else "REVIEW") for number, name in enumerate(names)
+    ]
+    customers = raw_table(spark, "merchants", "merchant_id merchant_name kyc_status", rows)
+    listed, matches = [(key, name) for key, name, status in rows if status == "REJECTED"], {}
+    for key, name, _ in (row for row in rows if row[2] == "REVIEW"):
+        distances = ((levenshtein(name, other), listed_key) for listed_key, other in listed)
+        matches.setdefault(key, []).extend(match for match in distances if match[0] <= 3)
+    expected = [(key, *min(found, default=(None, None))[::-1]) for key, found in matches.items()]
+    assert_same_rows(screening.screen_names(customers), expected)

@@ -1,4 +1,6 @@
-from tallyhouse.plans.loans import job
+from datetime import date
+
+from tallyhouse.plans.loans import job, reports
 from tests.support import assert_same_rows, rows_of, values_of, write_csv
 
 HEADER = "branch category book_id member_id borrow_date return_date"
@@ -20,3 +22,16 @@ def test_job(spark, tmp_path):
 
 def test_without_loans_there_is_no_top_category(spark, tmp_path):
     assert rows_of(job.run(spark, write_csv(tmp_path / "loans.csv", HEADER, [])).top_category) == []
+
+
+def test_dates_may_carry_a_time_and_open_loans_are_counted_per_day(spark, tmp_path):
+    dates = [
+        ("2025-01-01 10:00:00", "2025-01-03T09:15"), ("2025-01-01T23:30:00-05:00", ""), ("2025-01-03", "2025-01-02")
+    ]
+    loans = job.load_circulation_data(
+        spark, write_csv(tmp_path / "a.csv", HEADER, [("x", "Art", 1, 2, *pair) for pair in dates])
+    )
+    assert values_of(job.analyse(loans).valid_loans, "days") == [2]
+    assert_same_rows(
+        reports.daily_circulation(loans), [("Art", date(2025, 1, 1), 2, 0, 2), ("Art", date(2025, 1, 3), 0, 1, 1)]
+    )

@@ -1,6 +1,6 @@
 from datetime import datetime
 
-from tallyhouse.plans.music import charts, job
+from tallyhouse.plans.music import charts, intake, job
 from tests.support import assert_same_rows, raw_table, rows_of, values_of, write_csv
 
 
@@ -32,3 +32,14 @@ def test_charts_add_up_an_artists_tracks_and_settle_ties_by_name(spark):
     common = {"genre": "Pop", "release_date": "2020-01-01", "status": "Published"}
     tracks = job.add_release_calendar(raw_table(spark, "music_tracks", "artist_name stream_count", rows, **common))
     assert_same_rows(charts.artist_charts(tracks, size=2), [("Pop", 2020, 1, "c", 8), ("Pop", 2020, 2, "a", 5)])
+
+
+def test_broken_lines_are_set_aside_as_they_arrived(spark, tmp_path):
+    header = "track_id,track_title,artist_name,genre,release_date,status,stream_count"
+    sound = '1," a,\\",,,soon,Draft,5'
+    # Deliberately damaged for the test.
+    broken = [(2, '2,,,,,,"5', "open_quote"), (3, "3,,,,,,5,x", "too_many_fields"), (4, "4,,,,,", "too_few_fields")]
+    (tmp_path / "a.csv").write_text("\n".join([header, *(line for _, line, _ in broken), sound]))
+    intake.load_with_quarantine(spark, f"{tmp_path}/a.csv", f"{tmp_path}/out")
+    assert rows_of(intake.read_accepted(spark, f"{tmp_path}/out")) == [(1, " a,\\", None, None, "soon", "Draft", 5)]
+    assert_same_rows(intake.read_quarantine(spark, f"{tmp_path}/out"), broken)

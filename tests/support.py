@@ -132,6 +132,16 @@ def assert_matches_sql(spark: SparkSession, query: Callable, data_dir: str) -> N
         assert_same_rows(result, expected.fetchall())
 
 
+def levenshtein(one: str, other: str) -> int:
+    """The edit distance of two texts, from the full table."""
+    row = list(range(len(other) + 1))
+    for i, a in enumerate(one, 1):
+        above, row = row, [i]
+        for j, b in enumerate(other, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (a != b)))
+    return row[-1]
+
+
 def exact_auc(rows: Sequence[tuple[bool, float]]) -> float:
     """The area under the ROC curve of labels with their scores, from all pairs of a positive and a negative."""
     positives, negatives = (np.array([score for label, score in rows if label == kind]) for kind in (True, False))
