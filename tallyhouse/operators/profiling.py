@@ -14,16 +14,16 @@ from tallyhouse.operators.conversion import converted
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16}
 
 
-def infer_column_types(text_rows: DataFrame, keep_digits: Sequence[str] = ()) -> DataFrame:
+def infer_column_types(text_rows: DataFrame, may_be_ids: bool = False) -> DataFrame:
     """Find, for each text column, the narrowest type that fits all its non-null values.
 
     Returns ``column_name``, ``column_number`` (from 1), ``inferred_type`` and ``empty_count``. A column that
-    no type fits, or that has no values, is ``string``. In the columns named by ``keep_digits``, ``double`` doesn't fit
-    a whole number that it would round.
+    no type fits, or that has no values, is ``string``. If the values ``may_be_ids``, then ``int`` fits none, and
+    ``double`` no whole number that it would round.
     """
     names = text_rows.columns
     cells = text_rows.select(F.posexplode(F.array(*map(as_column, names))).alias("position", "text"))
-    fits = _fitting_types(F.col("text"), F.lit([name in keep_digits for name in names])[F.col("position")])
+    fits = _fitting_types(F.col("text"), may_be_ids)
     evidence = cells.select("position", fits.alias("fits"), F.isnull("text").alias("is_empty"))
     # Without these rows, which carry no evidence, a table without rows would have no columns either.
     header = text_rows.sparkSession.range(len(names), numPartitions=1).select(F.col("id").cast("int").alias("position"))
@@ -42,7 +42,7 @@ def infer_column_types(text_rows: DataFrame, keep_digits: Sequence[str] = ()) ->
     )
 
 
-def _fitting_types(text: Column, keep_digits: Column) -> Column:
+def _fitting_types(text: Column, may_be_ids: bool) -> Column:
     """The set of types that can hold a text's value, as bits; null for null.
 
     Telltale characters pick the one pattern that is worth trying, since patterns are the costly part.
@@ -51,10 +51,11 @@ def _fitting_types(text: Column, keep_digits: Column) -> Column:
     def fits(is_readable: Column, *types: str) -> Column:
         return F.when(is_readable, _bits(*types)).otherwise(_bits())
 
-    integer, if_rounded = text.try_cast("bigint"), fits(~keep_digits, "double")
+    integer, exact = text.try_cast("bigint"), _bits("bigint", "double")
+    if_small, if_rounded = (0, 0) if may_be_ids else (_bits("int"), _bits("double"))
     as_integer = (
-        F.when((F.octet_length(text) < 10) | integer.between(-(2**31), 2**31 - 1), _bits("int", "bigint", "double"))
-        .when(integer.between(-(2**53), 2**53), _bits("bigint", "double"))
+        F.when((F.octet_length(text) < 10) | integer.between(-(2**31), 2**31 - 1), exact + if_small)
+        .when(integer.between(-(2**53), 2**53), exact)
         .when(integer.isNotNull(), _bits("bigint") + if_rounded)
         .otherwise(if_rounded)
     )

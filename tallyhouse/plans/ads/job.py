@@ -9,7 +9,7 @@ from tallyhouse.functions.measures import band, guarded_ratio
 from tallyhouse.operators.conversion import convert
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import top_n
-from tallyhouse.sources.csv import CsvSource, read_csv
+from tallyhouse.sources.csv import ID, CsvSource, read_csv
 
 IMPRESSION_TYPES = {
     "impression_ts": "timestamp",
@@ -33,7 +33,7 @@ TOTAL_COLUMNS = ("impression_count", "total_spend", "click_count")
 
 def load_ad_impressions(spark: SparkSession, source: CsvSource) -> DataFrame:
     """Read the impression CSV, with the time, the two durations and the spend typed."""
-    return read_csv(spark, source, IMPRESSION_TYPES)
+    return read_csv(spark, source, IMPRESSION_TYPES | {"impression_id": ID, "campaign_id": ID})
 
 
 def join_campaign_metadata(impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def analyse(impressions: DataFrame, campaigns: DataFrame, campaign_count: int =
 
 def run(spark: SparkSession, impressions: CsvSource, campaigns: CsvSource, campaign_count: int = 10) -> AdOutputs:
     """Summarise an impression CSV per campaign and report the campaigns that spent most."""
-    names = read_csv(spark, campaigns, {"campaign_name": "string"})
+    names = read_csv(spark, campaigns, {"campaign_id": ID, "campaign_name": "string"})
     # The ids of both files must have one type. An id that isn't readable as the campaigns' is of no known campaign.
     id_type = dict(names.select("campaign_id").dtypes)
     return analyse(convert(load_ad_impressions(spark, impressions), id_type), names, campaign_count)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.conversion import CALENDAR_DAY, converted
 from tallyhouse.operators.ranking import top_n
-from tallyhouse.sources.csv import CsvSource, read_csv
+from tallyhouse.sources.csv import ID, CsvSource, read_csv
 
 LOAN_COLUMNS = ("book_id", "member_id", "borrow_date", "return_date", "category")
 LOAN_TYPES = {"borrow_date": CALENDAR_DAY, "return_date": CALENDAR_DAY, "category": "string"}
@@ -15,7 +15,7 @@ LOAN_TYPES = {"borrow_date": CALENDAR_DAY, "return_date": CALENDAR_DAY, "categor
 
 def load_circulation_data(spark: SparkSession, source: CsvSource) -> DataFrame:
     """Read the five loan columns of a circulation CSV, with both dates as dates."""
-    return read_csv(spark, source, LOAN_TYPES, keep=LOAN_COLUMNS)
+    return read_csv(spark, source, LOAN_TYPES | {"book_id": ID, "member_id": ID}, keep=LOAN_COLUMNS)
 
 
 def with_late_days(loans: DataFrame) -> DataFrame:

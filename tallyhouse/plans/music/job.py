@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import midnight, month_start
 from tallyhouse.operators.conversion import converted
 from tallyhouse.operators.ranking import sorted_values, top_groups
-from tallyhouse.sources.csv import CsvSource, read_csv
+from tallyhouse.sources.csv import ID, CsvSource, read_csv
 
 TRACK_TYPES = {
     "track_title": "string",
@@ -26,7 +26,7 @@ PUBLISHED = "Published"
 
 def load_music_tracks(spark: SparkSession, source: CsvSource) -> DataFrame:
     """Read the track CSV, with ``release_date`` as a date."""
-    return read_csv(spark, source, TRACK_TYPES)
+    return read_csv(spark, source, TRACK_TYPES | {"track_id": ID})
 
 
 def fill_missing_genre(tracks: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyhouse.functions.measures import to_cents
 from tallyhouse.operators.joins import flag_members
 from tallyhouse.operators.ranking import top_groups, top_n
 from tallyhouse.operators.results import LazyOutputs
-from tallyhouse.sources.csv import CsvSource, read_csv
+from tallyhouse.sources.csv import ID, CsvSource, read_csv
 from tallyhouse.sources.scratch import materialize
 
 RIDE_TYPES = {"source": "string", "destination": "string", "distance": "double", "earnings": "double"}
@@ -23,7 +23,7 @@ LOYAL_FROM_RIDES = 5
 
 def load_rides_csv(spark: SparkSession, source: CsvSource) -> DataFrame:
     """Read the ride CSV. Its header may spell the columns in any case."""
-    return read_csv(spark, source, RIDE_TYPES)
+    return read_csv(spark, source, RIDE_TYPES | {"rideid": ID, "customerid": ID, "driverid": ID})
 
 
 def find_loyal_customers(rides: DataFrame, n: int = LOYAL_FROM_RIDES) -> DataFrame:

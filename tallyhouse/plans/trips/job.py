@@ -12,7 +12,7 @@ from tallyhouse.functions.times import HOUR, elapsed
 from tallyhouse.operators.conversion import instant
 from tallyhouse.operators.ranking import top_groups
 from tallyhouse.operators.results import row_or_default
-from tallyhouse.sources.csv import CsvSource, read_csv
+from tallyhouse.sources.csv import ID, CsvSource, read_csv
 
 TRIP_TYPES = {
     "partner": "string",
@@ -36,7 +36,7 @@ SIGNIFICANT_KM = 5.0
 
 def load_delivery_trips(spark: SparkSession, source: CsvSource) -> DataFrame:
     """Read the trip CSV, with the three times, the distance and the fare typed."""
-    return read_csv(spark, source, TRIP_TYPES)
+    return read_csv(spark, source, TRIP_TYPES | {"trip_id": ID})
 
 
 def compute_trip_metrics(trips: DataFrame) -> DataFrame:

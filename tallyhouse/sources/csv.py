@@ -8,12 +8,13 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import as_column
-from tallyhouse.functions.parsing import DECIMAL, has_shape
+from tallyhouse.functions.measures import first_match
+from tallyhouse.functions.parsing import parse_integer
 from tallyhouse.operators.conversion import convert
 from tallyhouse.operators.profiling import infer_column_types
 from tallyhouse.sources.csv_records import CsvFiles, CsvSource, as_files, group_by_header, read_records, sound_fields
@@ -23,8 +24,9 @@ from tallyhouse.sources.tables import FILES_PER_BATCH, TABLES, table_path, table
 
 _log = logging.getLogger(__name__)
 
-# Declares a column to be of the narrowest of int, bigint and double that holds all the numbers in it.
-NUMBER = "number"
+# Types that the values decide, in one more pass over the files. An id is a bigint if that gives back the text of every
+# value, and else stays text. A number is the narrowest of int, bigint and double that holds all the numbers.
+ID, NUMBER = "id", "number"
 
 
 def read_csv(
@@ -38,7 +40,7 @@ def read_csv(
     """Read CSV into typed columns. A value that can't be read as its column's type becomes null.
 
     With a ``schema``, the header must list exactly its columns; otherwise the header names them.
-    ``types`` maps column names, in any case, to SQL types or ``NUMBER``, and takes precedence over the schema.
+    ``types`` maps column names, in any case, to SQL types, ``ID`` or ``NUMBER``, and takes precedence over the schema.
     ``keep`` limits the result to the given columns.
 
     Columns that nothing declares get an inferred type, which costs one more pass over the files. They may be ids, so
@@ -52,12 +54,10 @@ def read_csv(
     from_schema = {column.name: column.dataType.simpleString() for column in schema or ()}
     declared = {name.lower(): kind for layer in (from_schema, types or {}, files.types) for name, kind in layer.items()}
     column_types = {name: declared.get(name.lower()) for name in rows.columns}
-    if unsettled := {name: kind for name, kind in column_types.items() if kind in (None, NUMBER)}:
-        inferred = _infer(rows, unsettled)
+    if inferred := _settle(rows, column_types) | _infer(rows, column_types):
         _log.info("Inferred %s from %s; declare these types to save a pass.", inferred, files.path)
-        column_types |= inferred
 
-    typed = convert(rows, column_types)
+    typed = convert(rows, column_types | inferred)
     return materialize(typed) if files.parse_once else typed
 
 
@@ -95,13 +95,26 @@ def stream_csv(spark: SparkSession, inbox: CsvSource, name: str, files_per_batch
     return convert(sound_fields(records), TABLES[name])
 
 
-def _infer(rows: DataFrame, unsettled: Mapping[str, str | None]) -> dict[str, str]:
-    undeclared = [name for name, kind in unsettled.items() if kind is None]
-    evidence = (
-        text if name in undeclared else F.when(has_shape(text, DECIMAL), text).alias(name)
-        for name, text in zip(unsettled, map(as_column, unsettled))
-    )
-    one_row_per_column = infer_column_types(rows.select(*evidence), keep_digits=undeclared).collect()
-    replacements = {(None, "int"): "bigint", (NUMBER, "string"): "int"}
-    found = {column.column_name: column.inferred_type for column in one_row_per_column}
-    return {name: replacements.get((unsettled[name], kind), kind) for name, kind in found.items()}
+def _settle(rows: DataFrame, types: Mapping[str, str | None]) -> dict[str, str]:
+    """The SQL types of the ids and numbers."""
+
+    def as_id(text: Column) -> Column:
+        is_changed = ~text.try_cast("bigint").cast("string").eqNullSafe(F.trim(text))
+        return first_match({"string": F.bool_or(is_changed)}, "bigint")
+
+    def as_number(text: Column) -> Column:
+        numbers = F.count(text.try_cast("double"))
+        return first_match(
+            {kind: F.count(parse_integer(text, kind)) == numbers for kind in ("int", "bigint")}, "double"
+        )
+
+    rules = {ID: as_id, NUMBER: as_number}
+    choices = [rules[kind](as_column(name)).alias(name) for name, kind in types.items() if kind in rules]
+    return rows.agg(*choices).first().asDict() if choices else {}
+
+
+def _infer(rows: DataFrame, types: Mapping[str, str | None]) -> dict[str, str]:
+    """The SQL types of the undeclared columns."""
+    undeclared = [as_column(name) for name, kind in types.items() if kind is None]
+    one_row_per_column = infer_column_types(rows.select(*undeclared), may_be_ids=True).collect() if undeclared else []
+    return {column.column_name: column.inferred_type for column in one_row_per_column}
