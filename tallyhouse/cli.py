@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -15,6 +15,9 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.csv import CsvFiles, CsvSource, stream_csv
 from tallyhouse.sources.tables import FILES_PER_BATCH, stream_table, table_schema
 
+# Each kind of command, with the function that lists what it can run.
+Commands = Mapping[str, Callable[[], Mapping[str, Callable]]]
+
 _COMMANDS = {
     "job": catalog.jobs,
     "report": catalog.reports,
@@ -55,22 +58,22 @@ _ARRIVING = {
 _LOOKED_UP = {"campaigns": "ad_campaigns", "patients": "patients"}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, commands: Commands = _COMMANDS) -> None:
     """Run the command in the arguments."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(commands).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     with build_session(options.master, dict(options.conf)) as spark:
         execute(spark, options)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Commands = _COMMANDS) -> argparse.ArgumentParser:
     """A parser with one subcommand per function of the catalog, and one option per parameter."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     _add_pairs(parser, "--conf", "KEY=VALUE", "a Spark setting")
     kinds = parser.add_subparsers(required=True, metavar="COMMAND")
-    for kind, functions in _COMMANDS.items():
+    for kind, functions in commands.items():
         names = kinds.add_parser(kind, help=_summary(functions)).add_subparsers(required=True, metavar="NAME")
         for name, function in functions().items():
             _add_options(names.add_parser(name, help=_summary(function), description=function.__doc__), function)
