@@ -108,9 +108,9 @@ def _groups(docs: DataFrame, shingle_words: int, similarity: float, coordinates:
 
     components = connected_components(links, "item", "partner").withColumnRenamed("node", "item")
     firsts = sets.join(components, "item", "left").select("digest", F.coalesce("component", "item").alias("first"))
-    documents = sketches.drop("signature").distinct().join(firsts, "digest", "left")
+    documents = lookup_join(sketches.drop("signature"), firsts, "digest", "left")
     first = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("first")), own_key)
-    return materialize(documents.select(*KEY, "n_shingles", first.alias("first")))
+    return materialize(documents.select(*KEY, "n_shingles", first.alias("first")).distinct())
 
 
 def _neighbourhoods(sets: DataFrame, coordinates: int, prefix_length: int) -> tuple[DataFrame, DataFrame]:

@@ -23,6 +23,8 @@ from tallyhouse.sources.scratch import materialize
 MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 256 << 10, 4 << 20
 # No item counts as smaller than this, which bounds the items of a block and so the comparisons within it.
 _MIN_ITEM_BYTES = 2 << 10
+# A block has room for this many of its longest items; else very long ones would be copied to many empty blocks.
+_MIN_BLOCK_ITEMS = 2
 
 # Takes a bin's rows, and gives for each the number of a row that is its partner, or -1.
 Search = Callable[[pa.Table], np.ndarray]
@@ -37,15 +39,14 @@ def find_partners(members: DataFrame, contents: DataFrame, search: Search, settl
     and ``partner`` under which a member needn't meet the rest of its neighbourhood.
     """
     members = members.withColumn("size", F.greatest("size", F.lit(_MIN_ITEM_BYTES)))
-    sizes = materialize(members.groupBy("neighbourhood").agg(F.sum("size").alias("size")))
-    total, largest = (size or 0 for size in sizes.agg(F.sum("size"), F.max("size")).first())
+    measures = F.sum("size").alias("size"), F.max("size").alias("longest")
+    sizes = materialize(members.groupBy("neighbourhood").agg(*measures))
+    total = sizes.agg(F.sum("size")).first()[0] or 0
     block_bytes = min(max(total // shuffle_partitions(members.sparkSession), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+    blocks = F.ceil(F.col("size") / F.greatest(F.lit(block_bytes), _MIN_BLOCK_ITEMS * F.col("longest")))
 
-    def blocks_for(size: Column) -> Column:
-        return F.ceil(size / block_bytes)
-
-    large = sizes.where(F.col("size") > block_bytes).select("neighbourhood", blocks_for(F.col("size")).alias("blocks"))
-    if largest > block_bytes:
+    large = sizes.select("neighbourhood", blocks.alias("blocks")).where(F.col("blocks") > 1)
+    if any_large := large.count():
         members = lookup_join(members, materialize(large), "neighbourhood", "left").fillna({"blocks": 1})
     else:
         members = members.withColumn("blocks", F.lit(1))
@@ -58,13 +59,14 @@ def find_partners(members: DataFrame, contents: DataFrame, search: Search, settl
         F.lit(True).alias("seeks"),
     )
     found = _search_bins(seats, contents, search)
-    if largest <= block_bytes:
+    if not any_large:
         return found
 
     divided = members.where((F.col("blocks") > 1) & ~F.col("leads"))
     settled = found.withColumnRenamed("item", "settled")
     strays = materialize(divided.join(settled, (F.col("item") == F.col("settled")) & settles, "left_anti"))
-    stray_blocks = materialize(strays.groupBy("neighbourhood").agg(blocks_for(F.sum("size")).alias("stray_blocks")))
+    stray_sizes = strays.groupBy("neighbourhood").agg(*measures)
+    stray_blocks = materialize(stray_sizes.select("neighbourhood", blocks.alias("stray_blocks")))
     return found.union(_search_bins(_tiles(strays, divided, stray_blocks), contents, search))
 
 

@@ -109,7 +109,8 @@ def fit_toxicity_model(
         voters = voters._replace(lexicons=(*voters.lexicons, *mine_lexicons(examples, max_terms)))
 
     votes = materialize(texts.mapInArrow(partial(_vote, voters=voters), f"{KEY_SCHEMA}, pattern bigint"))
-    tally = votes.join(labels, "doc_id", "left").groupBy("pattern", "label").count().toArrow()
+    tally = votes.groupBy("doc_id", "pattern").count().join(labels, "doc_id", "left")
+    tally = tally.groupBy("pattern", "label").agg(F.sum("count")).toArrow()
     in_order = tally.sort_by([("pattern", "ascending"), ("label", "ascending")])
     patterns, known, counts = (column.to_numpy() for column in in_order.columns)
     label_model = fit_label_model(_votes_in(patterns, voters), counts, known)

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import slices_of
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import changed_settings
 from tallyhouse.sources.files import locate
 from tallyhouse.sources.scratch import FREE_SHUFFLE_FILES, materialize
@@ -131,7 +132,7 @@ def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
     """The ``record_id`` of each revisit, and that of the response that it ``refers_to``."""
     large = materialize(rows.where(F.octet_length("payload") >= min_bytes).select("page_id", "digest"))
     payloads = large.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies"))
-    copies = large.join(materialize(payloads.where(F.col("copies") > 1)), "digest")
+    copies = lookup_join(large, materialize(payloads.where(F.col("copies") > 1)), "digest")
     later = copies.where(~F.col("page_id").eqNullSafe(F.col("first_id")))
     revisits = later.select(_record_id("page_id").alias("record_id"), _record_id("first_id").alias("refers_to"))
     return materialize(revisits.distinct())

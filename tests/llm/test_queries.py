@@ -3,7 +3,9 @@ import re
 
 import pytest
 
+from tallyhouse import cli
 from tallyhouse.llm import queries
+from tallyhouse.llm.__main__ import COMMANDS
 from tests.support import assert_same_rows, duckdb_over, exact_auc, rows_of, sql_beside, sql_rows
 
 
@@ -67,3 +69,9 @@ def test_no_line_is_left_twice(spark, small_dir):
         small_dir, "SELECT count(DISTINCT line) FROM documents, unnest(split(text, chr(10))) AS t(line)"
     )
     assert 0.95 * distinct < len(set(lines) - {""}) == len(list(filter(None, lines))) <= distinct
+
+
+def test_a_report_runs_from_the_command_line(spark, tiny_dir, tmp_path):
+    words = ["report", "page_texts", "--data-dir", tiny_dir, "--output", f"{tmp_path}/out"]
+    cli.execute(spark, cli.build_parser(COMMANDS).parse_args(words))
+    assert spark.read.parquet(f"{tmp_path}/out").where("n_chars > 0").count() == len(sql_rows(tiny_dir, "FROM pages"))
