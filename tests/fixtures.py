@@ -67,12 +67,12 @@ def at_scale(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -94,6 +94,12 @@ def rough_dir(tiny_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+def _sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 def _roughen(name: str, table: pa.Table, chance: np.random.Generator) -> pa.Table:
     def replaced(values: pa.ChunkedArray, share: float, replacement) -> pa.ChunkedArray:
         return pc.if_else(chance.random(len(table)) < share, replacement, values)
