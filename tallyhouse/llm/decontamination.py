@@ -11,6 +11,7 @@ extended to the windows that may have chosen it, and these are compared word for
 """
 
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +23,8 @@ from tallyhouse.sources.scratch import materialize
 
 WINDOW_WORDS = 10
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Java looks single characters up in a table, but tests ranges one after another, which is several times slower.
+_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 class _Winnowing(NamedTuple):
@@ -96,7 +97,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.translate("text", _CAPITALS, _CAPITALS.lower()), F.lit(_WORD), 0)
+    return F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0)
 
 
 def _passage(start: Column, length: Column) -> Column:
