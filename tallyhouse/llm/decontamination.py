@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import KEY, annotate, keyed, with_texts, without
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.session import fits_broadcast
 from tallyhouse.sources.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -54,13 +55,14 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
     def columns(leak: Column) -> dict[str, Column]:
         return {
-            "n_words": F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("bigint"),
             "n_hit": F.coalesce(F.array_size(leak["hit_words"]), F.lit(0)).cast("bigint"),
             "item_ids": F.coalesce(leak["item_ids"], no_items),
             "contaminated": leak.isNotNull(),
         }
 
-    return annotate(docs, find_leaks(docs, benchmark, window_words), columns)
+    # Counting before the join keeps the texts out of it, if the caller wants only the counts.
+    counted = docs.withColumn("n_words", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("bigint"))
+    return annotate(counted, find_leaks(docs, benchmark, window_words), columns)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -75,17 +77,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     windows = materialize(_windows(benchmark, window_words))
     # There is one span for the full windows, and one for each power of two below their length.
     spans = [span for (span,) in windows.select("span").distinct().collect()] or [window_words]
-    texts = keyed(docs, "text")
-    hits = reduce(DataFrame.union, (_fingerprint_hits(texts, windows, _Winnowing(span)) for span in spans))
-    suspects = materialize(hits.groupBy(*KEY).agg(F.collect_set(F.struct("start", "length")).alias("places")))
-
-    start, length = F.col("place.start"), F.col("place.length")
-    passages = materialize(
-        with_texts(suspects, docs)
-        .select(*KEY, "places", _words().alias("words"))
-        .select(*KEY, "words", F.explode("places").alias("place"))
-        .select(*KEY, "place", _passage(start, length))
-    )
+    passages = materialize(reduce(DataFrame.union, (_suspects(docs, windows, _Winnowing(span)) for span in spans)))
     leaks = lookup_join(passages, windows.select("passage", "item_id"), "passage").groupBy(*KEY)
     covered = F.transform(F.collect_set("place"), lambda at: F.sequence(at["start"], at["start"] + at["length"] - 1))
     return materialize(
@@ -128,27 +120,38 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _fingerprint_hits(texts: DataFrame, windows: DataFrame, winnowing: _Winnowing) -> DataFrame:
-    """The ``start`` and ``length`` of the passages of documents that have the fingerprint of a window that long."""
-    words, grams, start, count = F.col("words"), F.col("grams"), F.col("start"), winnowing.grams_per_span
-    index = (
-        windows.where(F.col("span") == winnowing.span)
-        .withColumn("words", F.split("passage", " "))
-        .select(_least([winnowing.gram_hash(words, at) for at in range(count)]).alias("fingerprint"), "length")
-        .distinct()
-    )
+def _suspects(docs: DataFrame, windows: DataFrame, winnowing: _Winnowing) -> DataFrame:
+    """Each ``passage`` of a document that has the fingerprint of a window of its length, with its ``place``."""
+    start, length, count = F.col("start"), F.col("length"), winnowing.grams_per_span
+    fingerprint = _least([winnowing.gram_hash(F.col("words"), at) for at in range(count)])
+    own_windows = windows.where(F.col("span") == winnowing.span).withColumn("words", F.split("passage", " "))
+    index = materialize(own_windows.select(fingerprint.alias("fingerprint"), "length").distinct())
+
+    fingerprints = _winnow(keyed(docs, _words().alias("words")), winnowing)
+    if fits_broadcast(index):
+        hits = fingerprints.join(F.broadcast(index), "fingerprint")
+    else:
+        # The words stay out of the shuffle, and are fetched again for the documents that were hit.
+        found = lookup_join(fingerprints.drop("words"), index, "fingerprint").groupBy(*KEY)
+        per_document = materialize(found.agg(F.collect_set(F.struct(start, length)).alias("hits")))
+        hits = with_texts(per_document, docs).withColumn("words", _words()).select(*KEY, "words", F.inline("hits"))
+    extended = hits.withColumn("start", F.explode(F.sequence(start, start + (count - 1))))
+    return extended.select(*KEY, F.struct(start, length).alias("place"), _passage(start, length))
 
-    # A span chooses its rightmost least hash. That is a new choice if it has just come in, or if a lesser one has
-    # just gone out; it then lasts for at most as many spans as a span has hashes.
+
+def _winnow(texts: DataFrame, winnowing: _Winnowing) -> DataFrame:
+    """One row for each ``fingerprint`` of a text's ``words``, with the ``start`` of the first span that chose it.
+
+    A span chooses its rightmost least hash. That is a new choice if it has just come in, or if a lesser one has just
+    gone out; it then lasts for at most as many spans as a span has hashes.
+    """
+    words, grams, start, count = F.col("words"), F.col("grams"), F.col("start"), winnowing.grams_per_span
     least = _least([grams[start + at] for at in range(count)])
     is_new = (start == 0) | (grams[start + (count - 1)] == least) | (F.get(grams, start - 1) < least)
     gram_hashes = F.transform(_starts("words", winnowing.gram_words), lambda at: winnowing.gram_hash(words, at))
-    fingerprints = (
-        texts.select(*KEY, _words().alias("words"))
-        .select(*KEY, gram_hashes.alias("grams"))
+    return (
+        texts.withColumn("grams", gram_hashes)
         .withColumn("start", F.explode(_starts("grams", count)))
         .where(is_new)
-        .select(*KEY, "start", least.alias("fingerprint"))
+        .select(*texts.columns, "start", least.alias("fingerprint"))
     )
-    hits = lookup_join(fingerprints, materialize(index), "fingerprint")
-    return hits.select(*KEY, F.explode(F.sequence(start, start + (count - 1))).alias("start"), "length")

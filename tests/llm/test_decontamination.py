@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.llm import decontamination
 from tallyhouse.llm.decontamination import drop_contaminated, mark_contamination
+from tallyhouse.session import changed_settings
 from tallyhouse.sources.literal import literal_rows
 from tests.llm.corpora import babble, documents, fold_case
 from tests.support import assert_same_rows, planned, values_of
@@ -37,8 +38,8 @@ def by_all_windows(rows, items, width):
         yield doc_id, len(words), len(covered), sorted({item for item, _, _ in hits} - {None}), bool(hits)
 
 
-@pytest.mark.parametrize("width", [10, 3])
-def test_hits_equal_a_search_for_all_windows(spark, at_scale, width):
+@pytest.mark.parametrize(("width", "broadcast_limit"), [(10, "10m"), (5, "-1")])
+def test_hits_equal_a_search_for_all_windows(spark, width, broadcast_limit):
     chance = random.Random(width)
     sources = [babble(chance, length) for length in (*range(1, 13), 30, 30)] + [babble(chance, 25, 2), ["la"] * 12]
     items = [
@@ -52,7 +53,8 @@ def test_hits_equal_a_search_for_all_windows(spark, at_scale, width):
     rows = list(enumerate("".join(word + chance.choice([" ", ",\n", "_"]) for word in text) for text in texts))
     rows += [rows[10], (None, rows[10][1]), (10, "clean"), (900, None), (901, "")]
 
-    marked = mark_contamination(documents(spark, rows), benchmark_of(spark, items), width)
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        marked = mark_contamination(documents(spark, rows), benchmark_of(spark, items), width)
     assert_same_rows(marked.drop("text"), by_all_windows(rows, items, width))
 
 
