@@ -9,7 +9,7 @@ smaller id. Windows are judged on the input; repeats within one document don't c
 2. Every rolling run of that many words probes the index. Only the surroundings of hits go on.
 3. Each hit is extended to all windows through it, and these learn the earliest document that holds them.
    Consecutive ones chain into maximal repeats. Hits are never paired up, so a passage that a third of the corpus
-   shares costs no more per copy than a rare one.
+   shares costs no more per copy than a rare one. Windows are told apart by two independent 64-bit hashes.
 """
 
 from functools import partial

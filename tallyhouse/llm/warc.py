@@ -189,8 +189,13 @@ def _published(uri: str) -> Iterator[pa.NativeFile]:
     """A file that is written under a name which Spark's readers skip, and renamed when it is complete."""
     file_system, path = _resolve(uri)
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-    with file_system.open_output_stream(draft, compression=None, buffer_size=_PIECE_BYTES) as file:
-        yield file
+    file = file_system.open_output_stream(draft, compression=None, buffer_size=_PIECE_BYTES)
+    try:
+        with file:
+            yield file
+    except BaseException:
+        file_system.delete_file(draft)
+        raise
     file_system.move(draft, path)
 
 

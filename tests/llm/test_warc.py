@@ -66,7 +66,7 @@ def test_a_damaged_archive_fails_and_publishes_nothing(spark, tmp_path, damaged)
     (tmp_path / "bad.warc").write_bytes(damaged)
     with pytest.raises(PythonException, match="bad.warc is no sound WARC file"):
         warc.normalise(spark, f"{tmp_path}/bad.warc", f"{tmp_path}/out")
-    assert not list((tmp_path / "out").glob("*.warc.gz*"))
+    assert not list((tmp_path / "out").iterdir())
 
 
 def test_an_existing_folder_is_not_written_to(spark, tmp_path):
