@@ -39,7 +39,7 @@ COORDINATES = 128
 # The chance that a pair right at the threshold has too few collisions. It falls steeply for more similar pairs.
 MISS_CHANCE = 1e-6
 
-_LIST_LENGTHS = Tally(np.uint32, [(np.uint32, np.add)])
+_COUNTS = Tally(np.uint32, [(np.uint32, np.add)])
 _SHINGLES_AT_ONCE = 512
 
 
@@ -99,11 +99,14 @@ def _groups(docs: DataFrame, shingle_words: int, similarity: float, coordinates:
         .agg(F.min(own_key).alias("item"), F.any_value("signature").alias("signature"))
     )
     members, prefixes = _neighbourhoods(sets, coordinates, coordinates - collisions + 1)
+    candidates = _with_shingles(prefixes.join(members, "item", "left_semi"), docs, shingle_words)
+    threshold = Fraction(similarity).limit_denominator(10**6)
     links = find_partners(
         members,
-        _with_shingles(prefixes.join(members, "item", "left_semi"), docs, shingle_words),
-        partial(_link, collisions=collisions, similarity=Fraction(similarity).limit_denominator(10**6)),
+        candidates,
+        partial(_link, collisions=collisions, threshold=threshold),
         settles=F.col("partner") == F.col("neighbourhood"),
+        viable=partial(_linkable, candidates=candidates, threshold=threshold),
     )
 
     components = connected_components(links, "item", "partner").withColumnRenamed("node", "item")
@@ -120,7 +123,7 @@ def _neighbourhoods(sets: DataFrame, coordinates: int, prefix_length: int) -> tu
             sets.select("item.*", "n_shingles", "signature"),
             KEY,
             sets.count() * coordinates * 8,
-            _LIST_LENGTHS,
+            _COUNTS,
             _postings,
             partial(_prefixes, prefix_length=prefix_length),
             f"{KEY_SCHEMA}, n_shingles bigint, signature binary, oddness double, prefix array<bigint>",
@@ -146,6 +149,41 @@ def _with_shingles(candidates: DataFrame, docs: DataFrame, shingle_words: int) -
     return materialize(with_text.select("item", "oddness", "signature", "prefix", shingles("text").alias("shingles")))
 
 
+def _linkable(members: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members that don't have too many shingles to themselves to be linked with another of their neighbourhood.
+
+    This spares comparing all pairs of a mass of pages that fill in the same template.
+    """
+
+    def shingles_of(shard: pa.Table) -> Entries:
+        shingles = arrays.unpack(shard["shingles"], np.uint64)
+        return Entries(shingles, shingles, [np.ones(len(shingles), np.uint32)], shard)
+
+    def count_own(shard: pa.Table, totals: list[np.ndarray]) -> pa.Table:
+        sizes = pc.binary_length(shard["shingles"]).to_numpy() // 8
+        own = _count_per_set(totals[0] == 1, sizes)
+        return pa.table({"item": shard["item"], "own": own, "shared": sizes - own})
+
+    sets = candidates.select("item", "shingles").join(members, "item", "left_semi")
+    size = members.agg(F.sum("size")).first()[0] or 0
+    schema = f"item {sets.schema['item'].dataType.simpleString()}, own bigint, shared bigint"
+    counted = materialize(
+        members.join(with_totals(sets, ["item"], size, _COUNTS, shingles_of, count_own, schema), "item")
+    )
+    plainest = materialize(counted.groupBy("neighbourhood").agg(F.min("own").alias("least_own")))
+    least_union = F.col("shared") + F.col("own") + F.col("least_own")
+    linkable = lookup_join(counted, plainest, "neighbourhood").where(_reaches(F.col("shared"), least_union, threshold))
+    return linkable.select(*members.columns)
+
+
+def _reaches(common: Column | np.ndarray, union: Column | np.ndarray, threshold: Fraction) -> Column | np.ndarray:
+    return common * threshold.denominator >= union * threshold.numerator
+
+
+def _count_per_set(flags: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(flags, arrays.offsets(sizes)[:-1], dtype=np.int64)
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles, as sorted 64-bit hashes."""
     words = arrays.split_words(texts, lower=True)
@@ -202,13 +240,16 @@ def _prefixes(context: tuple, totals: list[np.ndarray], prefix_length: int) -> p
     )
 
 
-def _link(rows: pa.Table, collisions: int, similarity: Fraction) -> np.ndarray:
+def _link(rows: pa.Table, collisions: int, threshold: Fraction) -> np.ndarray:
     """Connect the sets of one bin; a set's partner is the first of its component, in the order they are taken up."""
     by_rank = [(name, "ascending") for name in ("seeks", "oddness", "item.doc_id", "item.text_hash")]
     order = pc.sort_indices(rows.flatten(), by_rank).to_numpy().astype(np.int64)
     rows = rows.take(order)
     lists = _lists_of(rows)
     sets = [np.frombuffer(shingles, np.uint64) for shingles in rows["shingles"].to_pylist()]
+    sizes = np.array([len(shingles) for shingles in sets])
+    _, codes, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = _count_per_set(holders[codes] > 1, sizes)
 
     # The inverted index of the prefixes: the sets before a posting on its list are ``posted[head:place]``.
     prefixes = rows["prefix"].combine_chunks()
@@ -222,13 +263,15 @@ def _link(rows: pa.Table, collisions: int, similarity: Fraction) -> np.ndarray:
         is_met = np.zeros(row, bool)
         is_met[np.concatenate([posted[heads[at] : places[at]] for at in range(bounds[row], bounds[row + 1])])] = True
         met = np.flatnonzero(is_met)
+        most_common = np.minimum(shared[met], shared[row])
+        met = met[_reaches(most_common, sizes[met] + sizes[row] - most_common, threshold)]
         counts = np.count_nonzero(lists[met] == lists[row], axis=1)
         waiting = met[np.argsort(-counts, kind="stable")[: np.count_nonzero(counts >= collisions)]]
         # The likeliest come first and few at a time, since one link spares the rest of that component.
         at_once = 1
         while len(waiting):
             tried, waiting = waiting[:at_once], waiting[at_once:]
-            linked = tried[_are_similar(sets[row], [sets[other] for other in tried], similarity)]
+            linked = tried[_are_similar(sets[row], [sets[other] for other in tried], threshold)]
             for other in linked:
                 least, greatest = sorted((roots[row], roots[other]))
                 roots[roots == greatest] = least
@@ -239,8 +282,7 @@ def _link(rows: pa.Table, collisions: int, similarity: Fraction) -> np.ndarray:
     return partners
 
 
-def _are_similar(own: np.ndarray, others: list[np.ndarray], similarity: Fraction) -> np.ndarray:
+def _are_similar(own: np.ndarray, others: list[np.ndarray], threshold: Fraction) -> np.ndarray:
     sizes, elements = np.array([len(other) for other in others]), np.concatenate(others)
-    is_common = own.take(np.searchsorted(own, elements), mode="clip") == elements
-    common = np.add.reduceat(is_common, arrays.offsets(sizes)[:-1], dtype=np.int64)
-    return common * similarity.denominator >= (len(own) + sizes - common) * similarity.numerator
+    common = _count_per_set(own.take(np.searchsorted(own, elements), mode="clip") == elements, sizes)
+    return _reaches(common, len(own) + sizes - common, threshold)

@@ -30,20 +30,29 @@ _MIN_BLOCK_ITEMS = 2
 Search = Callable[[pa.Table], np.ndarray]
 
 
-def find_partners(members: DataFrame, contents: DataFrame, search: Search, settles: Column) -> DataFrame:
+def find_partners(
+    members: DataFrame,
+    contents: DataFrame,
+    search: Search,
+    settles: Column,
+    viable: Callable[[DataFrame], DataFrame] = lambda members: members,
+) -> DataFrame:
     """Every ``item`` with each ``partner`` that some bin's search gave it, which is at most one per bin.
 
     ``members`` has one row per ``neighbourhood`` and ``item``, with the item's ``size`` in bytes and whether it
     ``leads``. ``contents`` has one row per item. Both should be written tables. A bin has the columns of ``contents``
     and ``seeks``; a row for which that is false needs no partner. ``settles`` is the condition on ``neighbourhood``
-    and ``partner`` under which a member needn't meet the rest of its neighbourhood.
+    and ``partner`` under which a member needn't meet the rest of its neighbourhood. ``viable`` may narrow the
+    members of divided neighbourhoods to those that can match any other of them.
     """
     members = members.withColumn("size", F.greatest("size", F.lit(_MIN_ITEM_BYTES)))
     measures = F.sum("size").alias("size"), F.max("size").alias("longest")
     sizes = materialize(members.groupBy("neighbourhood").agg(*measures))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    block_bytes = min(max(total // shuffle_partitions(members.sparkSession), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
-    blocks = F.ceil(F.col("size") / F.greatest(F.lit(block_bytes), _MIN_BLOCK_ITEMS * F.col("longest")))
+    total, partitions = sizes.agg(F.sum("size")).first()[0] or 0, shuffle_partitions(members.sparkSession)
+    block_bytes = min(max(total // partitions, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+    # More blocks mean more copies in the tiles, so beyond one tile per partition the blocks grow instead.
+    enough = F.greatest(_blocks_of(MAX_BLOCK_BYTES), F.lit(math.isqrt(partitions) + 1))
+    blocks = F.least(_blocks_of(block_bytes), enough)
 
     large = sizes.select("neighbourhood", blocks.alias("blocks")).where(F.col("blocks") > 1)
     if any_large := large.count():
@@ -62,14 +71,20 @@ def find_partners(members: DataFrame, contents: DataFrame, search: Search, settl
     if not any_large:
         return found
 
-    divided = members.where((F.col("blocks") > 1) & ~F.col("leads"))
+    divided = viable(members.where((F.col("blocks") > 1) & ~F.col("leads")))
     settled = found.withColumnRenamed("item", "settled")
     strays = materialize(divided.join(settled, (F.col("item") == F.col("settled")) & settles, "left_anti"))
+    if strays.isEmpty():
+        return found
     stray_sizes = strays.groupBy("neighbourhood").agg(*measures)
     stray_blocks = materialize(stray_sizes.select("neighbourhood", blocks.alias("stray_blocks")))
     return found.union(_search_bins(_tiles(strays, divided, stray_blocks), contents, search))
 
 
+def _blocks_of(block_bytes: int) -> Column:
+    return F.ceil(F.col("size") / F.greatest(F.lit(block_bytes), _MIN_BLOCK_ITEMS * F.col("longest")))
+
+
 def _own_block(count: str) -> Column:
     return F.pmod(F.xxhash64("item"), F.col(count))
 

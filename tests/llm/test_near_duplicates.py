@@ -1,8 +1,10 @@
 import math
 import random
+from unittest import mock
 
 import pytest
 
+from tallyhouse.llm import neighbourhoods
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, mark_near_duplicates, required_collisions
 from tests.llm.corpora import babble, documents, groups_by_all_pairs, mutated, shingles_of
 from tests.support import assert_same_rows, rows_of
@@ -50,6 +52,13 @@ def test_dividing_large_neighbourhoods_loses_no_link(spark, at_scale, small_bloc
     assert_as_by_all_pairs(spark, 3, "0.85")
 
 
+def test_pages_that_fill_in_one_template_are_not_compared_in_tiles(spark, small_blocks):
+    template = " ".join(babble(random.Random(1), 90))
+    rows = [(key, " ".join([template, *(f"{key}-{number}" for number in range(13))])) for key in range(200)]
+    with mock.patch.object(neighbourhoods, "_tiles", side_effect=AssertionError("quadratic work")):
+        assert mark_near_duplicates(documents(spark, rows)).where("kept").count() == 200
+
+
 def test_the_threshold_is_exact_and_inclusive(spark):
     def text(prefix, count):
         return " ".join(f"{prefix}{number}" for number in range(count + 2))
