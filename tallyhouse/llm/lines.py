@@ -39,6 +39,9 @@ _PLACE_SCHEMA = f"{KEY_SCHEMA}, line_number int"
 # Per segment: how many lines are indexed by it or probe for it, and the least label of those that it indexes.
 _SEGMENTS = Tally(np.uint32, [(np.uint8, np.add), (np.int64, np.minimum)])
 _NO_LABEL = np.iinfo(np.int64).max
+# Per stretch of this many code points: how often it occurs.
+_STRETCH_CHARS = 12
+_STRETCHES = Tally(np.uint32, [(np.uint8, np.add)])
 
 _HASH_BASE = 0xD6E8FEB86659FD93
 _POINTS_AT_ONCE = 1 << 16
@@ -104,12 +107,43 @@ def first_lines(docs: DataFrame, max_edits: int = EDITS, min_chars: int = MIN_CH
         F.octet_length("line").alias("size"),
         (F.col("neighbourhood") == F.col("label")).alias("leads"),
     )
+    lines = candidates.select("item", "line")
     repeats = find_partners(
-        materialize(members), candidates.select("item", "line"), partial(_earlier_lines, rule=rule), F.lit(True)
+        materialize(members),
+        lines,
+        partial(_earlier_lines, rule=rule),
+        settles=F.lit(True),
+        viable=partial(_matchable, candidates=lines, max_edits=max_edits),
     )
     return distinct.select(*_PLACE).join(repeats.select("item.*"), _PLACE, "left_anti")
 
 
+def _matchable(members: DataFrame, candidates: DataFrame, max_edits: int) -> DataFrame:
+    """The members but those with more stretches that no other has than there may be edits, each of which takes one.
+
+    This spares comparing all pairs of a mass of lines that merely begin or end alike.
+    """
+
+    def grams_of(shard: pa.Table) -> Entries:
+        strings = code_points(shard["line"])
+        _, starts = arrays.ranges(strings.starts, np.maximum(strings.lengths - _STRETCH_CHARS + 1, 0))
+        grams = arrays.rolling_hashes(strings.points.astype(np.uint64), _STRETCH_CHARS)[starts]
+        return Entries(grams, grams, [np.ones(len(grams), np.uint8)], (shard, strings, starts))
+
+    def with_few_own(context: tuple, totals: list[np.ndarray]) -> pa.Table:
+        shard, strings, starts = context
+        own, reached = np.append(starts[totals[0] == 1], len(strings.points)), strings.starts
+        for _ in range(max_edits + 1):
+            reached = own.take(np.searchsorted(own, reached), mode="clip") + _STRETCH_CHARS
+        return shard.select(["item"]).filter(reached > strings.starts + strings.lengths)
+
+    lines = candidates.join(members, "item", "left_semi")
+    hash_bytes = 8 * (members.agg(F.sum("size")).first()[0] or 0)
+    schema = f"item {lines.schema['item'].dataType.simpleString()}"
+    matchable = with_totals(lines, ["item"], hash_bytes, _STRETCHES, grams_of, with_few_own, schema)
+    return materialize(members.join(matchable, "item"))
+
+
 def _shorten(docs: DataFrame, firsts: DataFrame, use: Callable[..., DataFrame]) -> DataFrame:
     """Call ``use`` with the rows, and each one's text of first and blank lines, ``n_lines`` and ``n_removed``."""
     helpers = [unused_name(docs, wish) for wish in ("_lines", "_blanks", "_text")]

@@ -1,14 +1,16 @@
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import neighbourhoods
 from tallyhouse.llm.edit_distance import code_points, within_distance
 from tallyhouse.llm.lines import drop_repeated_lines, remove_repeated_lines
 from tests.llm.corpora import documents, mutated
-from tests.support import assert_same_rows, levenshtein
+from tests.support import assert_same_rows, levenshtein, values_of
 
 
 @pytest.mark.parametrize("max_edits", [0, 1, 3, 15])
@@ -43,7 +45,7 @@ def by_all_pairs(rows, max_edits, min_chars):
 def assert_as_by_all_pairs(spark, max_edits, min_chars):
     chance, alphabet = random.Random(max_edits), "abcdé語"
     originals = [
-        chance.choices(alphabet, k=length) for length in (3, min_chars, min_chars + 1, 21, 30, 30)
+        chance.choices(alphabet, k=length) for length in (3, min_chars, min_chars + 1, 21, 30, 45)
     ] + ["ab" * 9]
     lines = ["".join(mutated(chance, chance.choice(originals), chance.randrange(6), alphabet)) for _ in range(330)]
     lines += ["", " ", f" {lines[0]}\r"] * 5
@@ -63,6 +65,17 @@ def test_dividing_large_neighbourhoods_loses_no_match(spark, at_scale, small_blo
     assert_as_by_all_pairs(spark, 2, 8)
 
 
+def test_lines_that_merely_begin_alike_are_not_compared_in_tiles(spark, small_blocks):
+    chance = random.Random(2)
+    rows = [
+        (key, f"The very same words open every one of these lines: {chance.randbytes(24).hex()}") for key in range(300)
+    ]
+    with mock.patch.object(neighbourhoods, "_tiles", wraps=neighbourhoods._tiles) as tiling:
+        cleaned = remove_repeated_lines(documents(spark, [*rows, (300, f"{rows[7][1][:60]}x{rows[7][1][61:-1]}")]))
+    assert values_of(cleaned.where("n_removed > 0"), "doc_id") == [300]
+    assert {key for call in tiling.call_args_list for key in values_of(call.args[1], "item.doc_id")} <= {7, 300}
+
+
 def test_very_long_lines_are_compared_to_their_end(spark):
     line = "".join(random.Random(1).choices("abcdefgh", k=200_000))
     rows = [(1, line), (2, f"x{line[1:100_000]}{line[100_001:]}y"), (3, f"{line[:-4]}zzzz")]
