@@ -43,6 +43,8 @@ _FURNITURE_WORDS = frozenset(
 )
 # Names that begin with these describe an element, as in "has-sidebar", and don't say what it is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
+# So do compound names, as in "comments-open", on an element that one of these words declares to be content.
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 
 @dataclass(eq=False)
@@ -151,7 +153,7 @@ def _furniture(tag: str, attributes: str, parent: Element) -> str | None:
         return None
     if parent.furniture not in (None, "form"):
         return parent.furniture
-    marks = _marks_in(attributes) if attributes else set()
+    marks = _marks_in(tag, attributes) if attributes else set()
     if tag in _FURNITURE_TAGS:
         marks.add(tag)
     if parent.article:
@@ -159,10 +161,12 @@ def _furniture(tag: str, attributes: str, parent: Element) -> str | None:
     return min(marks, default=parent.furniture)
 
 
-def _marks_in(attributes: str) -> set[str]:
+def _marks_in(tag: str, attributes: str) -> set[str]:
     values = {name.lower(): "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         return {"hidden"}
     names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
+    if not _CONTENT_WORDS.isdisjoint([tag, *names]):
+        return set(map(str.lower, names)) & _FURNITURE_WORDS
     split_names = ([part.lower() for part in _NAME_PARTS.findall(name)] for name in names)
     return {part for parts in split_names if _QUALIFIERS.isdisjoint(parts[:1]) for part in parts} & _FURNITURE_WORDS

@@ -54,10 +54,13 @@ def test_furniture_is_left_out_around_and_inside_the_article(tag, furniture):
             "<title>No</title><script>x='</p>'</script><P>a <i>b</i>c\n &amp;lt; &#233;&#x8A9E; 1 < 2",
             ["a bc &lt; é語 1 < 2"],
         ),
+        (f"<div id=content class='sidebar-left'><p>{ONE}</p><div class='post comment'>{NOISE}</div></div>", [ONE]),
         ("just text", ["just text"]),
         (f"<nav>{ONE}</nav><ul>{LINKS}</ul>", []),
     ],
-    ids=["siblings", "table layout", "page in a form", "sloppy markup", "references", "no markup", "no article"],
+    ids=[
+        "siblings", "table layout", "page in a form", "sloppy markup", "references", "names", "no markup", "no article"
+    ],
 )
 def test_layouts(page, blocks):
     assert main_text(page) == "\n".join(blocks)
