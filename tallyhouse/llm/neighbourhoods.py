@@ -46,43 +46,38 @@ def find_partners(
     members of divided neighbourhoods to those that can match any other of them.
     """
     members = members.withColumn("size", F.greatest("size", F.lit(_MIN_ITEM_BYTES)))
-    measures = F.sum("size").alias("size"), F.max("size").alias("longest")
-    sizes = materialize(members.groupBy("neighbourhood").agg(*measures))
-    total, partitions = sizes.agg(F.sum("size")).first()[0] or 0, shuffle_partitions(members.sparkSession)
+    total, partitions = members.agg(F.sum("size")).first()[0] or 0, shuffle_partitions(members.sparkSession)
     block_bytes = min(max(total // partitions, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
-    # More blocks mean more copies in the tiles, so beyond one tile per partition the blocks grow instead.
-    enough = F.greatest(_blocks_of(MAX_BLOCK_BYTES), F.lit(math.isqrt(partitions) + 1))
-    blocks = F.least(_blocks_of(block_bytes), enough)
-
-    large = sizes.select("neighbourhood", blocks.alias("blocks")).where(F.col("blocks") > 1)
-    if any_large := large.count():
-        members = lookup_join(members, materialize(large), "neighbourhood", "left").fillna({"blocks": 1})
-    else:
-        members = members.withColumn("blocks", F.lit(1))
-
-    shared_bin = F.pmod(F.xxhash64("neighbourhood"), F.lit(max(math.ceil(total / block_bytes), 1)))
-    own_blocks = F.when(F.col("leads"), _all_blocks("blocks")).otherwise(F.array(_own_block("blocks")))
-    seats = members.withColumn("block", F.explode(own_blocks)).select(
-        F.when(F.col("blocks") == 1, shared_bin).otherwise(F.xxhash64("neighbourhood", "block")).alias("bin"),
-        "item",
-        F.lit(True).alias("seeks"),
-    )
-    found = _search_bins(seats, contents, search)
-    if not any_large:
+    large = materialize(_count_blocks(members, block_bytes, "blocks").where(F.col("blocks") > 1))
+    members = lookup_join(members, large, "neighbourhood", "left").fillna({"blocks": 1})
+    found = _search_bins(_first_seats(members, max(math.ceil(total / block_bytes), 1)), contents, search)
+    if large.isEmpty():
         return found
 
-    divided = viable(members.where((F.col("blocks") > 1) & ~F.col("leads")))
-    settled = found.withColumnRenamed("item", "settled")
-    strays = materialize(divided.join(settled, (F.col("item") == F.col("settled")) & settles, "left_anti"))
-    if strays.isEmpty():
+    def strays_among(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        settled = found.withColumnRenamed("item", "settled")
+        strays = materialize(rows.join(settled, (F.col("item") == F.col("settled")) & settles, "left_anti"))
+        return strays, materialize(_count_blocks(strays, block_bytes, "stray_blocks"))
+
+    divided = members.where((F.col("blocks") > 1) & ~F.col("leads"))
+    strays, stray_blocks = strays_among(divided)
+    # Tiles for one block of strays are no more work than narrowing them would be.
+    if not stray_blocks.where(F.col("stray_blocks") > 1).isEmpty():
+        divided = viable(divided)
+        strays, stray_blocks = strays_among(divided)
+    if stray_blocks.isEmpty():
         return found
-    stray_sizes = strays.groupBy("neighbourhood").agg(*measures)
-    stray_blocks = materialize(stray_sizes.select("neighbourhood", blocks.alias("stray_blocks")))
     return found.union(_search_bins(_tiles(strays, divided, stray_blocks), contents, search))
 
 
+def _count_blocks(members: DataFrame, block_bytes: int, name: str) -> DataFrame:
+    """The blocks that each neighbourhood fills. More mean more copies, so beyond a tile per partition they grow."""
+    enough = F.greatest(_blocks_of(MAX_BLOCK_BYTES), F.lit(math.isqrt(shuffle_partitions(members.sparkSession)) + 1))
+    return members.groupBy("neighbourhood").agg(F.least(_blocks_of(block_bytes), enough).alias(name))
+
+
 def _blocks_of(block_bytes: int) -> Column:
-    return F.ceil(F.col("size") / F.greatest(F.lit(block_bytes), _MIN_BLOCK_ITEMS * F.col("longest")))
+    return F.ceil(F.sum("size") / F.greatest(F.lit(block_bytes), _MIN_BLOCK_ITEMS * F.max("size")))
 
 
 def _own_block(count: str) -> Column:
@@ -93,6 +88,17 @@ def _all_blocks(count: str) -> Column:
     return F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1)
 
 
+def _first_seats(members: DataFrame, shared_bins: int) -> DataFrame:
+    """Seats such that undivided neighbourhoods share bins, and each block of the others has one with its leader."""
+    shared_bin = F.pmod(F.xxhash64("neighbourhood"), F.lit(shared_bins))
+    own_blocks = F.when(F.col("leads"), _all_blocks("blocks")).otherwise(F.array(_own_block("blocks")))
+    return members.withColumn("block", F.explode(own_blocks)).select(
+        F.when(F.col("blocks") == 1, shared_bin).otherwise(F.xxhash64("neighbourhood", "block")).alias("bin"),
+        "item",
+        F.lit(True).alias("seeks"),
+    )
+
+
 def _tiles(strays: DataFrame, members: DataFrame, stray_blocks: DataFrame) -> DataFrame:
     """Seats such that every block of a neighbourhood's strays shares a bin with every block of its members."""
 
