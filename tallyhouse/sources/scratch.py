@@ -6,8 +6,10 @@ folder that this application makes for itself and that is removed when the appli
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,9 @@ _OWN_FOLDER = f"tallyhouse-{uuid.uuid4().hex}"
 # collection happens to notice.
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The tables that the innermost `scratch_scope` has written.
+_SCOPED_TABLES: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scoped_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -53,6 +58,32 @@ def materialize(frame: DataFrame) -> DataFrame:
     return IterationState().advance(frame)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that are written inside when it ends. No frame that reads one may be used afterwards."""
+    outer = _SCOPED_TABLES.set(written := [])
+    try:
+        yield
+    finally:
+        _SCOPED_TABLES.reset(outer)
+        for spark, path in written:
+            _remove(spark, path)
+
+
+def written_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a function return its result as a written table, and remove the tables that it wrote on the way."""
+
+    @wraps(job)
+    def run(*arguments, **named) -> DataFrame:
+        with scratch_scope():
+            result = materialize(job(*arguments, **named))
+            kept = _SCOPED_TABLES.get().pop()
+        _SCOPED_TABLES.get([]).append(kept)
+        return result
+
+    return run
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for a while. Its lineage stays, so a lost part is computed again."""
@@ -72,10 +103,15 @@ class IterationState:
         """Write the next state and return it. Frames that earlier calls returned are no longer valid."""
         spark = frame.sparkSession
         path = new_scratch_path(spark, "table")
+        _SCOPED_TABLES.get([]).append((spark, path))
         with changed_settings(spark, FREE_SHUFFLE_FILES):
             frame.write.parquet(path)
         if self._written:
-            file_system, location = locate(spark, self._written)
-            file_system.delete(location, True)
+            _remove(spark, self._written)
         self._written = path
         return spark.read.schema(frame.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, own_table: str) -> None:
+    file_system, location = locate(spark, own_table)
+    file_system.delete(location, True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.session import changed_settings
 from tallyhouse.sources import key_ranges, stored
 from tallyhouse.sources.literal import literal_rows
-from tallyhouse.sources.scratch import IterationState, materialize, shared_folder
+from tallyhouse.sources.scratch import IterationState, materialize, shared_folder, written_result
 from tallyhouse.sources.stored import StoredTable
 from tests.support import assert_same_rows, planned, rows_of
 
@@ -105,6 +105,21 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_own_ones_are_removed(s
     assert (tmp_path / "foreign").exists()
 
 
+def test_a_written_result_leaves_no_intermediate_table_and_spares_its_input(spark):
+    def tables():
+        return set(Path(shared_folder(spark)).glob("*/table-*"))
+
+    @written_result
+    def doubled(rows, times):
+        once = materialize(rows.withColumn("id", F.col("id") * 2))
+        return doubled(once, times - 1) if times > 1 else once
+
+    rows = materialize(spark.range(3))
+    before = tables()
+    assert_same_rows(doubled(rows, 2), [(0,), (4,), (8,)])
+    assert before < tables() and len(tables() - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
