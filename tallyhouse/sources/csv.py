@@ -22,6 +22,18 @@ from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import FILES_PER_BATCH, TABLES, table_path, table_schema
 
+__all__ = [
+    "ID",
+    "NUMBER",
+    "CsvFiles",
+    "CsvSource",
+    "import_table",
+    "read_csv",
+    "read_csv_text",
+    "read_mixed_csv",
+    "stream_csv",
+]
+
 _log = logging.getLogger(__name__)
 
 # Types that the values decide, in one more pass over the files. An id is a bigint if that gives back the text of every

@@ -85,8 +85,8 @@ def read_records(
 ) -> DataFrame:
     """One row per record: its ``file``, its ``verdict``, its text ``fields``, and if it is damaged the ``record``.
 
-    Every file's header must list the ``columns``, or else be that of the first file; so columns in another order fail
-    the job instead of swapping their values. Where records span lines, there is no telling where one with an open
+    All files must have the same header, which must list the ``columns`` if any are given; so columns in another order
+    fail the job instead of swapping their values. Where records span lines, there is no telling where one with an open
     quote was meant to end, so that fails the job too. ``reader`` makes readers other than the session's own.
     """
     files, reader = as_files(source), reader or (lambda: spark.read)
@@ -96,7 +96,7 @@ def read_records(
     header = _first_line(spark, files)
     expected = files.dialect["sep"].join(columns or ())
     if header and header.lower() != expected.lower():
-        found = _column_names(spark, files)
+        found = _plain_names(header, files) or _column_names(spark, files)
         if columns and [name.lower() for name in found] != [name.lower() for name in columns]:
             raise ValueError(f"CSV header does not conform to the columns {expected} in {files.path}: {header}")
         columns = columns or found
@@ -142,6 +142,12 @@ def _as_text(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
+def _plain_names(header: str, files: CsvFiles) -> list[str] | None:
+    """The names in a header, unless it takes Spark's parser to unquote them or to make them unique."""
+    names = header.split(files.dialect["sep"])
+    return names if all(map(str.isidentifier, names)) and len(set(map(str.lower, names))) == len(names) else None
+
+
 def _column_names(spark: SparkSession, files: CsvFiles) -> list[str]:
     return spark.read.options(**files.dialect | _CHECKED | {"multiline": files.spans_lines}).csv(files.path).columns
 
