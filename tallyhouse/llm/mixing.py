@@ -19,12 +19,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import ranges, scramble
 from tallyhouse.llm.corpus import KEY, WHITE_SPACE, WORD, keyed, with_texts
-from tallyhouse.operators.slices import SUM, Running, run_in_slices
+from tallyhouse.operators.joins import balanced_pieces
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.scratch import materialize
@@ -164,16 +164,25 @@ class _Recipe(NamedTuple):
 
 
 def _lay_out(docs: DataFrame, seed: int) -> DataFrame:
-    """Give each ``row`` its ``size`` and its ``start`` among the words of its source."""
+    """Give each ``row`` its ``size`` and its ``start`` among the words of its source.
+
+    The order is by a hash, whose leading bits cut every source into even strata; so no source is summed in one task.
+    """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint")
     # The row's number only parts rows that are alike, so it doesn't matter which of them gets which.
-    lot = F.struct(F.xxhash64(F.lit(seed), *KEY).alias("hash"), F.monotonically_increasing_id().alias("row"))
-    rows = keyed(docs, F.col("source").cast("string"), size.alias("size")).withColumn("lot", lot)
-    words_so_far = Running(
-        lambda window: F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)), F.sum("size"), SUM
-    )
-    summed = run_in_slices(rows, ["source"], "lot", {"end": words_so_far})
-    return materialize(summed.select(*KEY, "source", "size", "lot.row", (F.col("end") - F.col("size")).alias("start")))
+    order = {"lot": F.xxhash64(F.lit(seed), *KEY), "row": F.monotonically_increasing_id()}
+    rows = materialize(keyed(docs, F.col("source").cast("string"), size.alias("size")).withColumns(order))
+    leading_bits = F.shiftright("lot", 64 - balanced_pieces(rows).bit_length())
+    rows = rows.withColumn("stratum", F.struct("source", leading_bits.alias("number")))
+
+    def words_before(window: WindowSpec) -> Column:
+        return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+
+    strata = rows.groupBy("stratum").agg(F.sum("size").alias("size"))
+    earlier_strata = words_before(Window.partitionBy("stratum.source").orderBy("stratum.number"))
+    placed = rows.join(strata.select("stratum", earlier_strata.alias("origin")), "stratum")
+    start = F.col("origin") + words_before(Window.partitionBy("stratum").orderBy(*order))
+    return materialize(placed.select(*KEY, "source", "size", "row", start.alias("start")))
 
 
 def _source_sizes(laid_out: DataFrame) -> tuple[list[str | None], list[int]]:
