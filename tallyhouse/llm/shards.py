@@ -14,7 +14,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -78,7 +78,7 @@ def with_totals(
         owners = (entries.hashes >> 32) * base**hops >> 32
         return _Addressed(owners, entries.names.astype(tally.name_type, copy=False), values, entries.context)
 
-    shards = rows.withColumn("shard", F.pmod(F.xxhash64(*by), F.lit(base**hops)))
+    shards = rows.withColumn("shard", F.pmod(F.xxhash64(*by), F.lit(base**hops)).cast("int"))
     return _relay(shards, tally, addressed, finish, schema, base, base ** (hops - 1))
 
 
@@ -102,7 +102,7 @@ def _relay(
 ) -> DataFrame:
     """One hop there and back, by the digit of the owner's number that is worth ``place``; 0 is past the last."""
     value_columns = [f"value_{number}" for number in range(len(tally.folds))]
-    reply_schema = ", ".join(["shard bigint", "sender bigint", *(f"{name} binary" for name in value_columns)])
+    reply_schema = ", ".join(["shard int", "sender int", *(f"{name} binary" for name in value_columns)])
     route_type = np.min_scalar_type(place)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -123,9 +123,9 @@ def _relay(
         digits, routes = np.divmod(combined.routes.astype(np.uint32), place)
         firsts = np.flatnonzero(changes(digits))
         bounds = np.append(firsts, len(digits))
-        receivers = own + (digits[firsts].astype(np.int64) - own // place % base) * place
+        receivers = own + (digits[firsts].astype(np.int32) - own // place % base) * place
         keys = {"routes": pack(routes.astype(route_type), bounds), "names": pack(combined.names, bounds)}
-        address = {"shard": receivers, "sender": np.full(len(firsts), own)}
+        address = {"shard": receivers, "sender": np.full_like(receivers, own)}
         return pa.table(address | packed(combined.values, bounds) | keys)
 
     def open_parcels(parcels: pa.Table) -> _Addressed:
@@ -142,10 +142,15 @@ def _relay(
         return finish(entries.context, _spread(totals, *_sort(entries))).cast(arrow_schema)
 
     if not place:
-        return rows.groupBy("shard").applyInArrow(settle, schema)
-    sent = rows.groupBy("shard").applyInArrow(send, f"{reply_schema}, routes binary, names binary")
+        return _by_shard(rows).applyInArrow(settle, schema)
+    sent = _by_shard(rows).applyInArrow(send, f"{reply_schema}, routes binary, names binary")
     answered = _relay(sent, tally, open_parcels, reply, reply_schema, base, place // base)
-    return rows.groupBy("shard").cogroup(answered.groupBy("shard")).applyInArrow(receive, schema)
+    return _by_shard(rows).cogroup(_by_shard(answered)).applyInArrow(receive, schema)
+
+
+def _by_shard(rows: DataFrame) -> GroupedData:
+    """Shards are of equal size, so dealing them out in turn loads the tasks evenly, which hashing would not."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "shard").groupBy("shard")
 
 
 def _sort(entries: _Addressed) -> tuple[np.ndarray, np.ndarray]:

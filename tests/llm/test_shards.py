@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import scramble
 from tallyhouse.llm.shards import SHARD_BYTES, Entries, Tally, with_totals
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, final_plan, rows_of
 
 
 @pytest.mark.parametrize(("name_type", "fan_out"), [(np.uint32, 4096), (np.uint32, 3), (np.uint64, 5)])
@@ -29,3 +29,5 @@ def test_totals_equal_those_of_a_window_over_any_number_of_hops(spark, name_type
     counts, least = Counter(keys.values()), {key: row for row, key in sorted(keys.items(), reverse=True)}
     assert counts[0] > 255
     assert_same_rows(result, [(row, min(counts[key], 255), least[key]) for row, key in keys.items()])
+    plan = final_plan(result).partition("Initial Plan")[0]
+    assert "ReusedExchange" in plan and "hashpartitioning" not in plan
