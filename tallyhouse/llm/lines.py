@@ -44,6 +44,7 @@ _STRETCH_CHARS = 12
 _STRETCHES = Tally(np.uint32, [(np.uint8, np.add)])
 
 _HASH_BASE = 0xD6E8FEB86659FD93
+_HELD_BYTES = 1 << 18
 _POINTS_AT_ONCE = 1 << 16
 _PAIRS_AT_ONCE = 1 << 18
 
@@ -168,8 +169,9 @@ def _shorten(docs: DataFrame, firsts: DataFrame, use: Callable[..., DataFrame])
 
 
 def _split_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines that aren't blank. Copies are merged before the shuffle, so a frequent line can't crowd a shard."""
-    for chunk in arrays.text_chunks(batches, 4 * SHARD_BYTES):
+    """The lines that aren't blank. The most copied are held back and merged, so each leaves a task about once."""
+    held = []
+    for chunk in arrays.text_chunks(batches, SHARD_BYTES):
         split = pc.split_pattern(chunk["text"], "\n")
         rows, numbers = arrays.ranges(np.zeros(len(chunk), np.int64), split.value_lengths().to_numpy())
         lines = (
@@ -178,7 +180,12 @@ def _split_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             .append_column("line", pc.ascii_trim_whitespace(split.flatten()))
             .append_column("copies", pa.array(np.ones(len(rows), np.int64)))
         )
-        yield from _merge_copies(lines).to_batches()
+        merged = _merge_copies(pa.concat_tables([*held, lines]))
+        by_copies = np.argsort(-merged["copies"].to_numpy(), kind="stable")
+        is_held = np.cumsum(pc.binary_length(merged["line"]).to_numpy()[by_copies]) <= _HELD_BYTES
+        held = [merged.take(by_copies[is_held])]
+        yield from merged.take(by_copies[~is_held]).to_batches()
+    yield from (batch for lines in held for batch in lines.to_batches())
 
 
 def _merge_copies(lines: pa.Table) -> pa.Table:
