@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import KEY, annotate, keyed, with_texts, without
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import fits_broadcast
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, written_result
 
 WINDOW_WORDS = 10
 
@@ -70,6 +70,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     return without(docs, find_leaks(docs, benchmark, window_words))
 
 
+@written_result
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The key of each contaminated document, the places of its ``hit_words`` (from 0), and the ``item_ids``."""
     if window_words < 1:
@@ -80,11 +81,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW
     passages = materialize(reduce(DataFrame.union, (_suspects(docs, windows, _Winnowing(span)) for span in spans)))
     leaks = lookup_join(passages, windows.select("passage", "item_id"), "passage").groupBy(*KEY)
     covered = F.transform(F.collect_set("place"), lambda at: F.sequence(at["start"], at["start"] + at["length"] - 1))
-    return materialize(
-        leaks.agg(
-            F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+    return leaks.agg(
+        F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
 
 

@@ -28,7 +28,7 @@ from tallyhouse.llm.edit_distance import MAX_EDITS, Strings, code_points, within
 from tallyhouse.llm.neighbourhoods import find_partners
 from tallyhouse.llm.shards import SHARD_BYTES, Entries, Tally, with_totals
 from tallyhouse.operators.conversion import computed_once
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, written_result
 
 EDITS = 3
 MIN_CHARS = 32
@@ -83,8 +83,9 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = EDITS, min_chars: int
     return _shorten(docs, first_lines(docs, max_edits, min_chars), keep_rest)
 
 
+@written_result
 def first_lines(docs: DataFrame, max_edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """The document key and ``line_number`` (from 0) of every line that is not blank and repeats no earlier one."""
+    """Per document key, the ``numbers`` (from 0) of the lines that aren't blank and repeat no earlier one, if any."""
     if not 0 <= max_edits <= MAX_EDITS or min_chars <= max_edits:
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}, and min_chars above it")
     rule = _Rule(max_edits, min_chars)
@@ -116,7 +117,8 @@ def first_lines(docs: DataFrame, max_edits: int = EDITS, min_chars: int = MIN_CH
         settles=F.lit(True),
         viable=partial(_matchable, candidates=lines, max_edits=max_edits),
     )
-    return distinct.select(*_PLACE).join(repeats.select("item.*"), _PLACE, "left_anti")
+    firsts = distinct.select(*_PLACE).join(repeats.select("item.*"), _PLACE, "left_anti")
+    return firsts.groupBy(*KEY).agg(F.collect_list("line_number").alias("numbers"))
 
 
 def _matchable(members: DataFrame, candidates: DataFrame, max_edits: int) -> DataFrame:
@@ -165,7 +167,7 @@ def _shorten(docs: DataFrame, firsts: DataFrame, use: Callable[..., DataFrame])
         n_lines = (F.size(lines) - F.size(blanks)).cast("bigint")
         return use(computed_once(rows, *helpers), text, n_lines, n_removed).drop(*helpers)
 
-    return attach(docs, materialize(firsts.groupBy(*KEY).agg(F.collect_list("line_number").alias("numbers"))), apply)
+    return attach(docs, firsts, apply)
 
 
 def _split_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,7 +31,7 @@ from tallyhouse.llm.neighbourhoods import find_partners
 from tallyhouse.llm.shards import Entries, Tally, with_totals
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, written_result
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -81,6 +81,7 @@ def required_collisions(similarity: float, coordinates: int) -> int:
     return required
 
 
+@written_result
 def _groups(docs: DataFrame, shingle_words: int, similarity: float, coordinates: int) -> DataFrame:
     """Each document's key, its ``n_shingles``, and the key of the ``first`` document of its group."""
     if shingle_words < 1:
@@ -113,7 +114,7 @@ def _groups(docs: DataFrame, shingle_words: int, similarity: float, coordinates:
     firsts = sets.join(components, "item", "left").select("digest", F.coalesce("component", "item").alias("first"))
     documents = lookup_join(sketches.drop("signature"), firsts, "digest", "left")
     first = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("first")), own_key)
-    return materialize(documents.select(*KEY, "n_shingles", first.alias("first")).distinct())
+    return documents.select(*KEY, "n_shingles", first.alias("first")).distinct()
 
 
 def _neighbourhoods(sets: DataFrame, coordinates: int, prefix_length: int) -> tuple[DataFrame, DataFrame]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import Words, consecutive_runs, ranges, rolling_hashes, split_words, text_slices
 from tallyhouse.llm.corpus import KEY, KEY_SCHEMA, attach, keyed, with_fields
 from tallyhouse.llm.shards import SHARD_BYTES, Entries, Tally, with_totals
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, written_result
 
 MIN_WORDS = 13
 
@@ -48,6 +48,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return attach(docs, materialize(repeats), apply)
 
 
+@written_result
 def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per repeat: its document's key, ``first_word`` (from 0), ``n_words`` and ``source_id``.
 

@@ -28,7 +28,7 @@ from tallyhouse.llm.lexicons import CHUNK_BYTES, STEM_LENGTHS, Bags, Lexicon, mi
 from tallyhouse.llm.voters import Voters
 from tallyhouse.operators.narrowing import possible_matches
 from tallyhouse.sources.literal import literal_rows
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 
 _log = logging.getLogger(__name__)
 
@@ -85,6 +85,7 @@ class ToxicityModel(NamedTuple):
         return self.score(docs, name).where(F.col(name) < threshold).drop(name)
 
 
+@scratch_scope()
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame | None = None,
