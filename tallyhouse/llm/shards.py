@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.llm.arrays import changes, offsets, pack, unpack
 from tallyhouse.session import shuffle_partitions
 
-SHARD_BYTES = 4 << 20
+# A shard is one partition's share of the rows, within these limits.
+_MIN_SHARD_BYTES, SHARD_BYTES = 512 << 10, 4 << 20
 _FAN_OUT = 4096
 
 
@@ -68,7 +69,9 @@ def with_totals(
     ``finish`` gets the context of the shard's entries and, for each value, every entry's total over all shards.
     ``entries_of`` runs twice on a shard and must give the same keys in whatever order the rows come.
     """
-    wanted = max(math.ceil(total_bytes / SHARD_BYTES), shuffle_partitions(rows.sparkSession), 2)
+    share = math.ceil(total_bytes / shuffle_partitions(rows.sparkSession))
+    shard_bytes = min(max(share, _MIN_SHARD_BYTES), SHARD_BYTES)
+    wanted = max(math.ceil(total_bytes / shard_bytes), 2)
     hops = math.ceil(math.log(wanted, fan_out))
     base = math.ceil(wanted ** (1 / hops))
 
