@@ -3,8 +3,8 @@
 The caller puts items that share an index entry into a *neighbourhood*, named after the most typical of them, its
 leader. Small neighbourhoods are packed into bins, and a task searches each bin in memory. A large one is cut into
 blocks, each of which is searched together with the leader; that settles nearly all of a group of near copies in
-linear time. Only the *strays* that it leaves are then held against every block, tile by tile. So no candidate is
-passed over, and no task holds more than a few blocks.
+linear time. Only the *strays* that it leaves are then held against the other blocks, tile by tile, until
+they are settled or have met them all. So no candidate is passed over, and no task holds more than a few blocks.
 """
 
 import math
@@ -25,6 +25,8 @@ MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 256 << 10, 4 << 20
 _MIN_ITEM_BYTES = 2 << 10
 # A block has room for this many of its longest items; else very long ones would be copied to many empty blocks.
 _MIN_BLOCK_ITEMS = 2
+# Strays meet this many blocks first, and those that are still unsettled then this many times more, and so on.
+PORTION_GROWTH = 16
 
 # Takes a bin's rows, and gives for each the number of a row that is its partner, or -1.
 Search = Callable[[pa.Table], np.ndarray]
@@ -51,7 +53,7 @@ def find_partners(
     large = materialize(_count_blocks(members, block_bytes, "blocks").where(F.col("blocks") > 1))
     members = lookup_join(members, large, "neighbourhood", "left").fillna({"blocks": 1})
     found = _search_bins(_first_seats(members, max(math.ceil(total / block_bytes), 1)), contents, search)
-    if large.isEmpty():
+    if not (most_blocks := large.agg(F.max("blocks")).first()[0]):
         return found
 
     def strays_among(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -65,9 +67,14 @@ def find_partners(
     if not stray_blocks.where(F.col("stray_blocks") > 1).isEmpty():
         divided = viable(divided)
         strays, stray_blocks = strays_among(divided)
-    if stray_blocks.isEmpty():
-        return found
-    return found.union(_search_bins(_tiles(strays, divided, stray_blocks), contents, search))
+    portion = range(PORTION_GROWTH)
+    while not stray_blocks.isEmpty():
+        found = found.union(_search_bins(_tiles(strays, divided, stray_blocks, portion), contents, search))
+        if portion.stop >= most_blocks:
+            break
+        strays, stray_blocks = strays_among(strays.where(F.col("blocks") > portion.stop))
+        portion = range(portion.stop, portion.stop * PORTION_GROWTH)
+    return found
 
 
 def _count_blocks(members: DataFrame, block_bytes: int, name: str) -> DataFrame:
@@ -99,8 +106,8 @@ def _first_seats(members: DataFrame, shared_bins: int) -> DataFrame:
     )
 
 
-def _tiles(strays: DataFrame, members: DataFrame, stray_blocks: DataFrame) -> DataFrame:
-    """Seats such that every block of a neighbourhood's strays shares a bin with every block of its members."""
+def _tiles(strays: DataFrame, members: DataFrame, stray_blocks: DataFrame, portion: range) -> DataFrame:
+    """Seats such that every block of a neighbourhood's strays shares a bin with each of a portion of its blocks."""
 
     def seats(rows: DataFrame, stray_block: Column, block: Column, seeks: bool) -> DataFrame:
         placed = lookup_join(rows, stray_blocks, "neighbourhood")
@@ -108,8 +115,10 @@ def _tiles(strays: DataFrame, members: DataFrame, stray_blocks: DataFrame) -> Da
         tile = F.xxhash64("neighbourhood", "stray_block", "block")
         return placed.select(tile.alias("bin"), "item", F.lit(seeks).alias("seeks"))
 
-    seeking = seats(strays, _own_block("stray_blocks"), F.explode(_all_blocks("blocks")), True)
-    return seeking.union(seats(members, F.explode(_all_blocks("stray_blocks")), _own_block("blocks"), False))
+    blocks_met = F.slice(_all_blocks("blocks"), portion.start + 1, len(portion))
+    met = members.where(_own_block("blocks").between(portion[0], portion[-1]))
+    seeking = seats(strays, _own_block("stray_blocks"), F.explode(blocks_met), True)
+    return seeking.union(seats(met, F.explode(_all_blocks("stray_blocks")), _own_block("blocks"), False))
 
 
 def _search_bins(seats: DataFrame, contents: DataFrame, search: Search) -> DataFrame:

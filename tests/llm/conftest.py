@@ -7,3 +7,4 @@ from tallyhouse.llm import neighbourhoods
 def small_blocks(monkeypatch: pytest.MonkeyPatch) -> None:
     """Divide every neighbourhood of more than eight items, as if it were a huge one."""
     monkeypatch.setattr(neighbourhoods, "MAX_BLOCK_BYTES", 16 << 10)
+    monkeypatch.setattr(neighbourhoods, "PORTION_GROWTH", 3)
