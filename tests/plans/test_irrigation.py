@@ -25,3 +25,8 @@ def test_job(spark, tmp_path):
 
 def test_without_waterings_there_is_no_top_crop(spark, tmp_path):
     assert rows_of(job.run(spark, write_csv(tmp_path / "waterings.csv", HEADER, [])).top_crop) == []
+
+
+def test_an_irrigation_date_may_carry_a_time(spark, tmp_path):
+    outputs = job.run(spark, write_csv(tmp_path / "a.csv", HEADER, [("Rice", "2025-02-01T06:00", 5.0)]))
+    assert_same_rows(outputs.monthly_water, [("Rice", date(2025, 2, 1), 5.0)])

@@ -25,3 +25,8 @@ def test_job(spark, tmp_path):
 def test_without_valid_swaps_the_top_type_is_empty(spark, tmp_path):
     outputs = job.run(spark, write_csv(tmp_path / "swaps.csv", HEADER, [("LFP", "2025-01-01", "")]))
     assert first_or_default(outputs.top_battery) == ("", 0.0)
+
+
+def test_a_swap_date_may_carry_a_time(spark, tmp_path):
+    outputs = job.run(spark, write_csv(tmp_path / "a.csv", HEADER, [("A", "2025-01-31 23:59:59", 2.0)]))
+    assert_same_rows(outputs.monthly_energy, [("A", datetime(2025, 1, 1), 2.0)])
