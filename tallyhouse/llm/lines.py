@@ -13,6 +13,7 @@ Candidates are verified by a banded bit-parallel edit distance.
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
@@ -261,15 +262,16 @@ def _with_neighbourhoods(context: tuple, totals: list[np.ndarray]) -> pa.Table:
 def _earlier_lines(rows: pa.Table, rule: _Rule) -> np.ndarray:
     """Join the lines of one bin; a line's partner is an earlier one that is near enough."""
     order = pc.sort_indices(rows.flatten(), [(f"item.{name}", "ascending") for name in _PLACE]).to_numpy()
-    strings, count = code_points(rows["line"].take(order)), len(rows)
-    keys, applies = _substring_keys(strings, rule, both_ways=True)
+    segments, count = rule.max_edits + 1, len(rows)
+    strings = code_points(pa.chunked_array([_without_common_ends(rows["line"].take(order).to_pylist(), segments)]))
+    keys, applies = _substring_keys(strings, rule._replace(min_chars=segments), both_ways=True)
     parities = _bigram_parities(strings)
 
     # With a line's number in the low bits of its keys, the earlier lines under a key are one range of the index.
     number_bits = (1 << count.bit_length()) - 1
     keys &= ~np.uint64(number_bits)
     numbered = keys | np.arange(count, dtype=np.uint64)[:, None]
-    index = np.sort(numbered[:, : rule.max_edits + 1], axis=None)
+    index = np.sort(numbered[:, :segments], axis=None)
     indexed_lines = (index & number_bits).astype(np.int64)
     applies &= rows["seeks"].to_numpy()[order, None]
     seekers, heads, ends = np.nonzero(applies)[0], *(np.searchsorted(index, each[applies]) for each in (keys, numbered))
@@ -290,6 +292,14 @@ def _earlier_lines(rows: pa.Table, rule: _Rule) -> np.ndarray:
     return earlier[np.argsort(order)]
 
 
+def _without_common_ends(lines: list[str], min_chars: int) -> list[str]:
+    """Cut off what all lines begin or end with. That changes no distance, and puts the segments where lines differ."""
+    spare = min(map(len, lines)) - min_chars
+    head = min(len(commonprefix(lines)), spare)
+    tail = min(len(commonprefix([line[::-1] for line in lines])), spare - head)
+    return [line[head : len(line) - tail] for line in lines]
+
+
 def _bigram_parities(strings: Strings) -> np.ndarray:
     """64 bits per line, one of which each two adjacent code points flip. An edit changes at most four of them."""
     points = strings.points

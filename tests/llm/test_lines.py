@@ -76,6 +76,12 @@ def test_lines_that_merely_begin_alike_are_not_compared_in_tiles(spark, small_bl
     assert {key for call in tiling.call_args_list for key in values_of(call.args[1], "item.doc_id")} <= {7, 300}
 
 
+def test_lines_that_differ_only_in_a_counter(spark, small_blocks):
+    chance = random.Random(3)
+    rows = [(key, f"This page had {chance.randrange(10 ** chance.randrange(1, 9))} visitors") for key in range(120)]
+    assert_same_rows(remove_repeated_lines(documents(spark, rows), 3, 12), by_all_pairs(rows, 3, 12))
+
+
 def test_very_long_lines_are_compared_to_their_end(spark):
     line = "".join(random.Random(1).choices("abcdefgh", k=200_000))
     rows = [(1, line), (2, f"x{line[1:100_000]}{line[100_001:]}y"), (3, f"{line[:-4]}zzzz")]
