@@ -15,6 +15,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to read a number of thousands of digits; its first eight already name no character.
+_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements by what they do to the flow of text.
@@ -100,7 +102,9 @@ class _Builder:
 
     def add_text(self, text: str) -> None:
         if not self.current.furniture:
-            self.pieces.append(text := unescape(text))
+            if "&" in text:
+                text = unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
+            self.pieces.append(text)
             self.current.chars += (size := len(text.strip()))
             self.current.link_chars += size * self.current.is_link
 

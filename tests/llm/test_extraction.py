@@ -73,6 +73,10 @@ def test_pathological_markup_takes_linear_time(piece):
     assert time.process_time() - began < 5
 
 
+def test_character_numbers_of_any_length_are_decoded():
+    assert main_text(f"&#{'0' * 5000}65; &#{'9' * 5000};") == "A \ufffd"
+
+
 def test_whole_pages_are_read_and_null_is_empty(spark):
     rows = [(f"<article>{f'<p>{ONE}' * 20_000}", "old"), (None, "old"), ("", None)]
     pages = literal_rows(spark, rows, "html string, text string")
