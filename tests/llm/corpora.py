@@ -49,9 +49,7 @@ def groups_by_all_pairs(texts: dict[int, str | None], width: int, similarity: st
     """The least id that each document reaches through similar ones."""
     sets, groups = {key: shingles_of(text, width) for key, text in texts.items()}, {key: {key} for key in texts}
     for a, b in combinations(texts, 2):
-        if groups[a] is not groups[b] and sets[a] and len(sets[a] & sets[b]) >= Fraction(similarity) * len(
-            sets[a] | sets[b]
-        ):
+        if sets[a] and len(sets[a] & sets[b]) >= Fraction(similarity) * len(sets[a] | sets[b]):
             merged = groups[a] | groups[b]
             groups.update(dict.fromkeys(merged, merged))
     return {key: min(group) for key, group in groups.items()}
