@@ -82,8 +82,8 @@ def team_members(patients: DataFrame) -> DataFrame:
 def sum_per_team(per_patient: DataFrame, members: DataFrame, *keys: str) -> DataFrame:
     """Add up totals per patient and key to totals per care team and key, counting each once per registration.
 
-    ``members`` comes from ``team_members``.
-    Both sides of the join are totals, so readings are never paired with registrations and no patient is hot.
+    ``members`` comes from ``team_members``. Both sides of the join are totals, so readings are never paired with
+    registrations and no patient is hot.
     """
     totals = [name for name in per_patient.columns if name not in ("patient_id", *keys)]
     return (

@@ -17,7 +17,7 @@ _COUNTS = ("critical_count", "warning_count")
 
 
 def hourly_alerts(raw_readings: DataFrame, members: DataFrame) -> DataFrame:
-    """Count the alerts per care team and hour, each once per registration of its patient."""
+    """Count the alerts per care team and hour, each once per registration in the ``team_members``."""
     per_patient = (
         job.on_timeline(job.alerts_only(job.grade_raw_readings(raw_readings)))
         .groupBy("patient_id", hour_start("reading_ts").alias("hour_start"))
