@@ -2,7 +2,8 @@
 
 Every paragraph passes points for its length and its commas to its ancestors, fewer the further up they are. An
 element's score is its points, discounted by the share of its text that lies in links. The best element is kept, with
-those of its siblings that score nearly as well or read like prose. Pages are independent, so nothing is shuffled.
+those of its siblings that score nearly as well, are of its kind or read like prose. Pages are independent, so nothing
+is shuffled.
 """
 
 import pyarrow as pa
@@ -10,12 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import text_or_empty
+from tallyhouse.llm.furniture import without_furniture
+from tallyhouse.llm.html_roles import Role
 from tallyhouse.llm.html_tree import PARAGRAPHS, Block, Element, parse
 
 # The shares of a paragraph's points that its container and the ancestors of that get.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-# Elements that say that they hold the content count this many times.
+# Elements that say that they hold the content count this many times: by their tag, or else by their name.
 _DECLARED = {"article": 4, "main": 2}
+_NAMED = 2
+# These are parts of a text, however much of it they hold.
+_INSETS = frozenset("blockquote dd details dl figure li ol ul".split())
 _FULL_PARAGRAPH_CHARS = 25
 _PROSE_CHARS = 80
 _SIBLING_SHARE = 0.2
@@ -39,13 +45,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article in one page."""
-    elements, blocks = parse(html)
+    elements, blocks = without_furniture(*parse(html))
     for block in blocks:
         _pass_points(block)
     best = max(elements, key=_score)
     if not _score(best) or _is_menu(best):
         return ""
-    chosen = _with_siblings(best.article or best, _score(best), elements, blocks)
+    chosen = _with_siblings(_whole_text_around(best), _score(best), elements, blocks)
     kept = set()
     for element in elements:
         if element in chosen or (element.parent in kept and not _is_menu(element)):
@@ -63,16 +69,20 @@ def _pass_points(block: Block) -> None:
             container = container.parent
 
 
-def _link_density(element: Element) -> float:
-    return element.link_chars / (element.chars or 1)
-
-
 def _score(element: Element) -> float:
-    return element.points and element.points * (1 - _link_density(element)) * _DECLARED.get(element.tag, 1)
+    weight = _DECLARED.get(element.tag, _NAMED if element.role is Role.ARTICLE else 1)
+    return element.points and element.points * (1 - element.link_density) * weight
 
 
 def _is_menu(element: Element) -> bool:
-    return element.links > 1 and _link_density(element) > _MENU_LINK_DENSITY
+    return element.links > 1 and element.link_density > _MENU_LINK_DENSITY
+
+
+def _whole_text_around(best: Element) -> Element:
+    """The outermost ``<article>`` around an element; else what is named as one; else the first that is no inset."""
+    if articles := [element for element in best.outwards() if element.article is element]:
+        return max(reversed(articles), key=lambda article: article.tag == "article")
+    return next(element for element in best.outwards() if element.tag not in _INSETS)
 
 
 def _with_siblings(container: Element, score: float, elements: list[Element], blocks: list[Block]) -> set[Element]:
@@ -91,10 +101,15 @@ def _with_siblings(container: Element, score: float, elements: list[Element], bl
     strong = {
         sibling
         for sibling in siblings
-        if best_within[sibling] >= _SIBLING_SHARE * score and sibling.chars >= _PROSE_CHARS
+        if sibling.chars >= _PROSE_CHARS
+        and (best_within[sibling] >= _SIBLING_SHARE * score or _are_of_a_kind(sibling, container))
     }
     prose = {block.element for block in blocks if block.element in siblings and _is_prose(block)}
-    return {container} | {sibling for sibling in strong | prose if _link_density(sibling) < _PROSE_LINK_DENSITY}
+    return {container} | {sibling for sibling in strong | prose if sibling.link_density < _PROSE_LINK_DENSITY}
+
+
+def _are_of_a_kind(one: Element, other: Element) -> bool:
+    return (one.tag, one.classes) == (other.tag, other.classes) and (one.tag == "section" or one.classes != "")
 
 
 def _is_prose(block: Block) -> bool:

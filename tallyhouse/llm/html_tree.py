@@ -1,11 +1,17 @@
-"""Read HTML, however sloppy, as blocks of text in a tree of elements. Page furniture is left out on the way."""
+"""Read HTML, however sloppy, as blocks of text in a tree of elements.
+
+Scripts, styles, hidden elements, and furniture within a line of text, such as a button, are left out on the way.
+"""
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
+from tallyhouse.llm.html_roles import HEADINGS, Role, role_of
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
       | <(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
@@ -14,13 +20,11 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Python refuses to read a number of thousands of digits; its first eight already name no character.
 _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements by what they do to the flow of text.
-PARAGRAPHS = frozenset("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary th".split())
+PARAGRAPHS = frozenset([*HEADINGS, *"address caption dd dt figcaption li p pre summary th".split()])
 _BLOCKS = PARAGRAPHS | set(
     "article aside blockquote body br center details dialog div dl fieldset figure footer form header hgroup hr html "
     "main menu nav ol section table tbody td tfoot thead tr ul".split()
@@ -35,34 +39,38 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Elements, and words in classes, ids and roles, that mark what is no part of an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav object select svg template".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog disclaimer footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split()
-)
-# Names that begin with these describe an element, as in "has-sidebar", and don't say what it is.
-_QUALIFIERS = frozenset("category has no tag with without".split())
-# So do compound names, as in "comments-open", on an element that one of these words declares to be content.
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
-    """An element. ``furniture`` is the tag or word that marks it, or the nearest such ancestor, as not the article."""
+    """An element. ``article`` is the nearest one around it, or itself, that says that it is an article."""
 
     tag: str
     parent: "Element | None" = None
+    role: Role = Role.PLAIN
+    classes: str = ""
     article: "Element | None" = None
-    furniture: str | None = None
     is_link: bool = False
+    is_muted: bool = False
+    has_end_tag: bool = False
+    own_chars: int = 0
+    # These three count all that lies below the element; see ``measure``.
     chars: int = 0
     link_chars: int = 0
     links: int = 0
     points: float = 0.0
 
+    @property
+    def link_density(self) -> float:
+        """The share of the text that lies in links."""
+        return self.link_chars / (self.chars or 1)
+
+    def outwards(self) -> Iterator["Element"]:
+        """This element and its ancestors, from the nearest on."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 class Block(NamedTuple):
     """A run of text between two block-level tags, and the element that holds it."""
@@ -85,11 +93,20 @@ def parse(html: str) -> tuple[list[Element], list[Block]]:
             builder.open(tag.lower(), attributes)
     builder.add_text(html[position:])
     builder.end_block()
-    for element in reversed(builder.elements[1:]):
+    measure(builder.elements)
+    return builder.elements, builder.blocks
+
+
+def measure(elements: list[Element]) -> None:
+    """Count the text and the links below each element of a tree, in which each comes after its parent."""
+    for element in elements:
+        element.chars = element.own_chars
+        element.link_chars = element.own_chars * element.is_link
+        element.links = int(element.is_link and element.tag == "a")
+    for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
         element.parent.links += element.links
-    return builder.elements, builder.blocks
 
 
 class _Builder:
@@ -101,12 +118,11 @@ class _Builder:
         self.open_tags, self.pieces = Counter(), []
 
     def add_text(self, text: str) -> None:
-        if not self.current.furniture:
+        if not self.current.is_muted:
             if "&" in text:
                 text = unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
             self.pieces.append(text)
-            self.current.chars += (size := len(text.strip()))
-            self.current.link_chars += size * self.current.is_link
+            self.current.own_chars += len(text.strip())
 
     def end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
@@ -124,53 +140,37 @@ class _Builder:
         elif tag == "a":
             self._leave("a")
         if tag not in _VOID and not (attributes.endswith("/") and not is_block and tag != "a"):
-            parent = self.current
-            furniture = _furniture(tag, attributes, parent)
-            if is_block or furniture or tag == "a":
-                self.current = Element(tag, parent, parent.article, furniture, parent.is_link)
-                if tag == "a" and not furniture and "href" in attributes.lower():
-                    self.current.is_link, self.current.links = True, 1
-                if tag == "article" and not parent.article:
-                    self.current.article = self.current
-                self.elements.append(self.current)
-                self.open_tags[tag] += 1
+            self._enter(tag, {name.lower(): "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes)})
         if is_block:
             self.holder = self.current
 
     def close(self, tag: str) -> None:
-        self._leave(tag)
         if tag in _BLOCKS:
             self.end_block()
-            self.holder = self.current
-
-    def _leave(self, tag: str) -> None:
-        """Close the innermost open element with a tag, and all that were left open inside it."""
-        if depth := self.open_tags.get(tag):
-            while self.open_tags[tag] == depth:
-                self.open_tags[self.current.tag] -= 1
-                self.current = self.current.parent
-
-
-def _furniture(tag: str, attributes: str, parent: Element) -> str | None:
-    # Some sites wrap all of a page into one form.
-    if tag in ("html", "body", "main") or (tag == "article" and parent.furniture == "form"):
-        return None
-    if parent.furniture not in (None, "form"):
-        return parent.furniture
-    marks = _marks_in(tag, attributes) if attributes else set()
-    if tag in _FURNITURE_TAGS:
-        marks.add(tag)
-    if parent.article:
-        marks.discard("header")
-    return min(marks, default=parent.furniture)
-
-
-def _marks_in(tag: str, attributes: str) -> set[str]:
-    values = {name.lower(): "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes)}
-    if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
-        return {"hidden"}
-    names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
-    if not _CONTENT_WORDS.isdisjoint([tag, *names]):
-        return set(map(str.lower, names)) & _FURNITURE_WORDS
-    split_names = ([part.lower() for part in _NAME_PARTS.findall(name)] for name in names)
-    return {part for parts in split_names if _QUALIFIERS.isdisjoint(parts[:1]) for part in parts} & _FURNITURE_WORDS
+        if closed := self._leave(tag):
+            closed.has_end_tag = True
+
+    def _enter(self, tag: str, attributes: dict[str, str]) -> None:
+        parent, is_block = self.current, tag in _BLOCKS
+        in_heading = tag in HEADINGS or parent.tag in HEADINGS
+        role = role_of(tag, attributes, parent.article is not None, in_heading, in_code=parent.tag == "pre")
+        is_muted = (parent.is_muted and tag != "main") or role is Role.HIDDEN or (role.is_marked and not is_block)
+        if is_block or is_muted or tag == "a":
+            is_link = not is_muted and (parent.is_link or (tag == "a" and "href" in attributes))
+            self.current = Element(tag, parent, role, attributes.get("class", ""), parent.article, is_link, is_muted)
+            if role is Role.ARTICLE and tag not in PARAGRAPHS:
+                self.current.article = self.current
+            self.elements.append(self.current)
+            self.open_tags[tag] += 1
+
+    def _leave(self, tag: str) -> Element | None:
+        """Close and return the innermost open element with a tag, if any, and close all that is open inside it."""
+        left, depth = None, self.open_tags.get(tag)
+        while depth and self.open_tags[tag] == depth:
+            left, self.current = self.current, self.current.parent
+            self.open_tags[left.tag] -= 1
+            if left.tag in _BLOCKS:
+                self.end_block()
+            if self.holder is left:
+                self.holder = self.current
+        return left

@@ -3,6 +3,8 @@
 import time
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyhouse.llm.extraction import extract_main_text, main_text
 from tallyhouse.sources.literal import literal_rows
@@ -13,6 +15,14 @@ ONE, TWO, THREE = (
 )
 LINKS = "".join(f'<li><a href="/{n}">A link with a long label, and a comma, number {n}</a>' for n in range(12))
 NOISE = f"<p>{'Other words, and more of them, ' * 20}</p>"
+MENU = "<div><a href=/>Home</a> <a href=/shop>Shop</a></div>"
+TEASER = f"<article><h3><a href=/other>Another story</a></h3><p>{'Short, but tempting, ' * 8}</p></article>"
+STORY = f"<p>{ONE}</p><p>{TWO}</p>"
+TAG_SOUP = [
+    markup
+    for tag in ("a", "article", "br", "button", "div", "form", "h2", "li", "main", "nav", "p", "pre", "span", "td")
+    for markup in (f"<{tag} href=/>", f"</{tag}>", f"<{tag} class=post>", f"<{tag} id=left-sidebar>", f"<{tag} hidden>")
+]
 
 
 @pytest.mark.parametrize(
@@ -20,6 +30,10 @@ NOISE = f"<p>{'Other words, and more of them, ' * 20}</p>"
     [
         *(f"<{tag}>{NOISE}</{tag}>" for tag in ("nav", "footer", "aside", "form", "script", "style", "noscript")),
         *(f"<div class='box {name}'>{NOISE}</div>" for name in ("ad", "cookie-notice", "leftSidebar", "share_bar")),
+        *(f"<div id={name}>{NOISE}</div>" for name in ("disqus_thread", "commentlist", "advertising", "gdpr")),
+        f"<ins class=adsbygoogle>{NOISE}</ins>",
+        f"<div><h2>3 Comments</h2><article>{NOISE}</article><h2>Leave a reply</h2>{NOISE}</div>",
+        f"<div>{TEASER * 3}</div>",
         f"<section id=comments><article>{NOISE}</article></section>",
         f'<div hidden>{NOISE}</div><span style="display: none">unseen</span><!-- {NOISE} -->',
         f"<ul>{LINKS}</ul>",
@@ -66,13 +80,72 @@ def test_layouts(page, blocks):
     assert main_text(page) == "\n".join(blocks)
 
 
-@pytest.mark.parametrize("piece", ["<div>", "</p>", "<a href=x>", '<p a="', "<", "<!--", "<script>", "<b><li>", "<x "])
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=layout-sidebar-right>{MENU}<div>{STORY}</div><div class=sidebar>{NOISE}</div></div>",
+        f"<div class=content-sidebar-wrap><article>{STORY}</article><aside>{NOISE}</aside></div><footer>{NOISE}",
+        f"<form>{MENU}<div id=content>{STORY}</div><button>Send</button></form>",
+        f"<div class=header>{MENU}<article>{STORY}</article>",
+        f"<body><nav>{MENU}<div class=post>{STORY}</div></body>",
+        f"<div class=modal-open>{MENU}<main>{STORY}</main></div>",
+    ],
+    ids=lambda html: html[:28],
+)
+def test_a_marked_element_that_encloses_the_article_does_not_take_it_along(page):
+    assert main_text(page) == f"{ONE}\n{TWO}"
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        f"<aside><article>{NOISE}</article></aside>",
+        f"<div class=cookie-notice>{NOISE}<a href=/more>More</a></div>",
+        f"<form>{NOISE}<button>Send</button></form>",
+        f"<div id=comments>{MENU}{NOISE * 20}",
+    ],
+    ids=lambda html: html[:28],
+)
+def test_furniture_is_no_article_even_if_it_fills_the_page(furniture):
+    assert main_text(f"{MENU}{furniture}") == ""
+    assert main_text(f"{MENU}<div>{STORY}</div>{furniture}") == f"{ONE}\n{TWO}"
+
+
+@pytest.mark.parametrize(
+    ("article", "blocks"),
+    [
+        (f"<section>{STORY * 15}</section><section><p>{THREE}</section>", [*[ONE, TWO] * 15, THREE]),
+        (f"<div class=entry><div>Lead</div><div>{ONE * 30}</div><div>End</div></div>", ["Lead", ONE * 30, "End"]),
+        (f"<p>It reads<blockquote>{STORY * 4}</blockquote><ul><li>a</ul>", ["It reads", *[ONE, TWO] * 4, "a"]),
+        (f"{STORY}<pre><code>x = 1 <span class=comment># one</span></code></pre>", [ONE, TWO, "x = 1 # one"]),
+        (f"<h2 id=social-history class=section-header>Social history</h2>{STORY}", ["Social history", ONE, TWO]),
+        (f"<h2>Comments</h2><p>{ONE}<h2>Strings</h2><p>{TWO}", ["Comments", ONE, "Strings", TWO]),
+        (f"<p>{ONE}<div class=commentary>{TWO}</div><p>{THREE}", [ONE, TWO, THREE]),
+        (f"{STORY}<button><div>Send</div></button>End<a href=/><div class=ad>Buy</a>Bye", [ONE, TWO, "End", "Bye"]),
+    ],
+    ids=["short section", "divs", "long quote", "code", "anchor", "chapter", "commentary", "text after furniture"],
+)
+def test_no_part_of_the_article_is_lost(article, blocks):
+    assert main_text(f"{MENU}<div>{article}</div><div>Imprint</div>") == "\n".join(blocks)
+
+
+@pytest.mark.parametrize(
+    "piece",
+    ["<div>", "</p>", "<a href=x>", '<p a="', "<", "<!--", "<script>", "<b><li>", "<x ", "<nav><main>", "<h2>Comments"],
+)
 def test_pathological_markup_takes_linear_time(piece):
     began = time.process_time()
     assert main_text(f"<article><p>{ONE}</p></article>{piece * 100_000}").startswith((ONE, "<<<"))
     assert time.process_time() - began < 5
 
 
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.sampled_from(TAG_SOUP), max_size=30))
+def test_any_tag_soup_gives_each_word_at_most_once_and_in_order(tags):
+    words = [int(word) for word in main_text("".join(f"{tag} {place} " for place, tag in enumerate(tags))).split()]
+    assert words == sorted(set(words))
+
+
 def test_character_numbers_of_any_length_are_decoded():
     assert main_text(f"&#{'0' * 5000}65; &#{'9' * 5000};") == "A \ufffd"
 
