@@ -8,8 +8,12 @@ Winnowing (Schleimer, Wilkerson and Aiken, 2003) hashes all k-grams, and keeps t
 a fingerprint. That choice depends only on the span's own words, so a document and an item that share a span share
 its fingerprint, although fewer than a third of the hashes are kept. Each fingerprint that they have in common is
 extended to the windows that may have chosen it, and these are compared word for word.
+
+Many items may share a window, such as the instruction that they all begin with, and many documents may quote it.
+Documents are therefore never paired with items: ids are listed once for all documents that match the same ones.
 """
 
+from collections.abc import Callable, Mapping
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
@@ -27,6 +31,9 @@ WINDOW_WORDS = 10
 # Java looks single characters up in a table, but tests ranges one after another, which is several times slower.
 _WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
+# Takes a sorted array of item ids, and gives columns by their names.
+Describe = Callable[[Column], Mapping[str, Column]]
+
 
 class _Winnowing(NamedTuple):
     """The settings that guarantee a common fingerprint for every shared run of ``span`` words."""
@@ -45,46 +52,74 @@ class _Winnowing(NamedTuple):
         return F.xxhash64(*(words[start + shift] for shift in range(self.gram_words)))
 
 
-def mark_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def _as_list(item_ids: Column) -> dict[str, Column]:
+    return {"item_ids": item_ids}
+
+
+def mark_contamination(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, describe_items: Describe = _as_list
+) -> DataFrame:
     """Add ``n_words``, ``n_hit``, the sorted ``item_ids`` whose windows occur, and whether it is ``contaminated``.
 
     ``benchmark`` has ``item_id`` and ``text``. A null text has no words. An item without an id hits words like any
     other, but isn't listed; items that share an id are listed once. Documents need no id.
+
+    ``describe_items`` may make other columns of the ids in their place, such as their number. It is applied before
+    documents get their list, so a long one that many of them share is never copied.
     """
-    no_items = F.array().cast(f"array<{benchmark.schema['item_id'].dataType.simpleString()}>")
+    of_no_items = describe_items(F.array().cast(f"array<{benchmark.schema['item_id'].dataType.simpleString()}>"))
 
     def columns(leak: Column) -> dict[str, Column]:
         return {
             "n_hit": F.coalesce(F.array_size(leak["hit_words"]), F.lit(0)).cast("bigint"),
-            "item_ids": F.coalesce(leak["item_ids"], no_items),
+            **{name: F.when(leak.isNull(), none).otherwise(leak[name]) for name, none in of_no_items.items()},
             "contaminated": leak.isNotNull(),
         }
 
     # Counting before the join keeps the texts out of it, if the caller wants only the counts.
     counted = docs.withColumn("n_words", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("bigint"))
-    return annotate(counted, find_leaks(docs, benchmark, window_words), columns)
+    return annotate(counted, find_leaks(docs, benchmark, window_words, describe_items), columns)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Keep the documents in which no window of the benchmark occurs."""
-    return without(docs, find_leaks(docs, benchmark, window_words))
+    return without(docs, find_leaks(docs, benchmark, window_words, describe_items=lambda item_ids: {}))
 
 
 @written_result
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, describe_items: Describe = _as_list
+) -> DataFrame:
     """The key of each contaminated document, the places of its ``hit_words`` (from 0), and the ``item_ids``."""
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
-    windows = materialize(_windows(benchmark, window_words))
+    item_windows = materialize(_windows(benchmark, window_words))
+    # One name stands for all the items that have a window, so an occurrence is one row however many they are.
+    group = F.concat_ws(":", F.min("item_id"), F.bit_xor(F.xxhash64("item_id"))).alias("group")
+    windows = materialize(item_windows.groupBy("passage", "length", "span").agg(group))
     # There is one span for the full windows, and one for each power of two below their length.
     spans = [span for (span,) in windows.select("span").distinct().collect()] or [window_words]
     passages = materialize(reduce(DataFrame.union, (_suspects(docs, windows, _Winnowing(span)) for span in spans)))
-    leaks = lookup_join(passages, windows.select("passage", "item_id"), "passage").groupBy(*KEY)
+
+    groups = windows.select("passage", "group")
     covered = F.transform(F.collect_set("place"), lambda at: F.sequence(at["start"], at["start"] + at["length"] - 1))
-    return leaks.agg(
-        F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
+    hit_words = F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words")
+    per_document = lookup_join(passages, groups, "passage").groupBy(*KEY)
+    if not (described := describe_items(F.col("item_ids"))):
+        return per_document.agg(hit_words)
+    leaks = materialize(per_document.agg(hit_words, F.sort_array(F.collect_set("group")).alias("groups")))
+    members = lookup_join(item_windows, groups, "passage").select("group", "item_id").distinct()
+    return _with_items(leaks, materialize(members), described)
+
+
+def _with_items(leaks: DataFrame, members: DataFrame, described: Mapping[str, Column]) -> DataFrame:
+    """Replace the ``groups`` of each leak by columns of their ``item_ids``, worked out once per combination."""
+    leaks = leaks.withColumn("combination", F.sha2(F.to_json("groups"), 256))
+    combinations = leaks.select("combination", F.explode("groups").alias("group")).distinct()
+    items = lookup_join(combinations, members, "group", many_to_many=True).groupBy("combination")
+    lists = items.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    descriptions = lists.select("combination", *(column.alias(name) for name, column in described.items()))
+    return lookup_join(leaks.drop("groups"), materialize(descriptions), "combination").drop("combination")
 
 
 def _words() -> Column:

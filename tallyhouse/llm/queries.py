@@ -37,11 +37,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in passages of benchmark items, and a digest of the ids of those items."""
-    marked = mark_contamination(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
-    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    n_items = F.size("item_ids").cast("bigint").alias("n_items")
-    digest = F.sha2(items, 256).alias("items_sha256")
-    return marked.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
+
+    def summary(item_ids: Column) -> dict[str, Column]:
+        listed = F.array_join(F.sort_array(item_ids.cast("array<string>")), ",")
+        return {"n_items": F.size(item_ids).cast("bigint"), "items_sha256": F.sha2(listed, 256)}
+
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    marked = mark_contamination(_texts(spark, data_dir), benchmark, describe_items=summary)
+    return marked.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
 
 
 def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

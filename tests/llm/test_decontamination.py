@@ -3,9 +3,11 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import decontamination
 from tallyhouse.llm.decontamination import drop_contaminated, mark_contamination
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import changed_settings
 from tallyhouse.sources.literal import literal_rows
 from tests.llm.corpora import babble, documents, fold_case
@@ -67,6 +69,23 @@ def test_only_ascii_capitals_are_folded_and_no_python_runs(spark):
         assert not re.search("Python|Arrow|Pandas", planned(frame))
 
 
+def test_documents_are_not_paired_with_the_items_that_share_a_window(spark):
+    lead = "the following are multiple choice questions with answers about many subjects"
+    docs = documents(spark, [(key, f"{lead} page{key}") for key in range(400)] + [(400, "clean")])
+    items = benchmark_of(spark, [(key, f"{lead} item{key}") for key in range(300)])
+    joined_rows = []
+
+    def counted_join(*arguments, **named):
+        joined = lookup_join(*arguments, **named)
+        joined_rows.append(joined.count())
+        return joined
+
+    with mock.patch.object(decontamination, "lookup_join", counted_join):
+        marked = mark_contamination(docs, items, describe_items=lambda item_ids: {"n_items": F.size(item_ids)})
+    assert_same_rows(marked.select("n_hit", "n_items"), [(11, 300)] * 400 + [(0, 0)])
+    assert max(joined_rows) <= 3 * 400
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     marked = mark_contamination(documents(spark, [(1, "a b")]), benchmark_of(spark, []))
     assert_same_rows(marked, [(1, "a b", 2, 0, [], False)])
