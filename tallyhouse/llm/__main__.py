@@ -22,7 +22,7 @@ def reports() -> dict[str, Callable]:
 
 def archives() -> dict[str, Callable]:
     """Jobs on WARC files."""
-    return _by_name(warc.normalise, warc.read_index, warc.read_pages)
+    return _by_name(warc.list_captures, warc.normalise, warc.read_index, warc.read_pages)
 
 
 def _by_name(*functions: Callable) -> dict[str, Callable]:

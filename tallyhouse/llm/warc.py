@@ -10,6 +10,7 @@ Tasks reach the files through ``pyarrow.fs``, so paths may be on a shared mount,
 import gzip
 import io
 import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -27,10 +28,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import slices_of
+from tallyhouse.llm.http_bodies import body_text
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import changed_settings
 from tallyhouse.sources.files import locate
-from tallyhouse.sources.scratch import FREE_SHUFFLE_FILES, materialize
+from tallyhouse.sources.scratch import FREE_SHUFFLE_FILES, materialize, written_result
 
 # A revisit record is longer than a smaller payload would be.
 MIN_REVISIT_BYTES = 100
@@ -40,9 +42,11 @@ _INDEX_SUFFIX = ".idx"
 _INDEXED_HEADERS = {"record_type": "warc-type", "record_id": "warc-record-id", "url": "warc-target-uri"}
 _HEADER_SCHEMA = "record_type string, record_id string, url string"
 _INDEX_SCHEMA = f"file string, offset bigint, length bigint, size bigint, {_HEADER_SCHEMA}"
-_RECORD_SCHEMA = f"{_HEADER_SCHEMA}, headers map<string, string>, payload binary"
+_RECORD_SCHEMA = f"{_HEADER_SCHEMA}, headers map<string, string>, http_head binary, payload binary"
 
 _LINE_END, _RECORD_END = "\r\n", "\r\n\r\n"
+# Some servers end their lines with a line feed alone.
+_HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _GZIP_MAGIC, _GZIP_FORMAT = b"\x1f\x8b", 31
 _PIECE_BYTES = 1 << 20
@@ -88,9 +92,9 @@ def normalise(spark: SparkSession, archives: str, folder: str, level: int = COMP
         raise FileExistsError(f"{folder} exists already; archives are only written to a new folder.")
     sources = spark.read.text(archives).inputFiles()
     file_system.mkdirs(location)
-    listed = spark.createDataFrame(pa.table({"source": pa.array(sorted(sources), pa.string())}))
+    listed = {"source": pa.array(sorted(sources), pa.string()), "task": pa.array(range(len(sources)), pa.int32())}
     rewrite = partial(_rewrite_all, folder=_uri(spark, folder), level=level)
-    one_per_task = listed.repartition(max(len(sources), 1))
+    one_per_task = spark.createDataFrame(pa.table(listed)).repartitionById(max(len(sources), 1), "task")
     return materialize(one_per_task.mapInArrow(rewrite, "source string, file string, records bigint"))
 
 
@@ -103,23 +107,56 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def read_records(index: DataFrame) -> DataFrame:
     """Fetch the records of any rows of an index: ``record_type``, ``record_id``, ``url``, ``headers`` and ``payload``.
 
-    The names of the headers are in lower case. The payload of an HTTP message is its body, as it was stored; that of
-    any other record is its whole block.
+    The names of the headers are in lower case. The payload of an HTTP message is its body, as it was stored, and
+    ``http_head`` what comes before. Any other record has its whole block as payload, and a null ``http_head``.
     """
     return index.mapInArrow(_fetch_all, _RECORD_SCHEMA)
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``page_id``, ``url`` and ``html`` of the responses in normalised archives. Revisits are left out."""
+    """The ``page_id``, ``url`` and ``html`` of the responses in normalised archives. Revisits are left out.
+
+    Bodies that were sent in chunks, compressed or in another encoding than UTF-8 are decoded; see ``body_text``.
+    """
+
+    @F.arrow_udf("string")
+    def texts(heads: pa.Array, bodies: pa.Array) -> pa.Array:
+        decoded = (body_text(head.as_py() or b"", body.as_py()) for head, body in zip(heads, bodies))
+        return pa.array(decoded, pa.string(), size=len(bodies))
+
     responses = read_records(read_index(spark, folder).where(F.col("record_type") == "response"))
-    return responses.select(
-        page_id_of("headers"), "url", F.make_valid_utf8(F.col("payload").cast("string")).alias("html")
+    return responses.select(_page_id(), "url", texts("http_head", "payload").alias("html"))
+
+
+@written_result
+def list_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each response and revisit: ``page_id``, ``url``, ``record_type``, ``payload_bytes`` and ``payload_digest``.
+
+    The digest is the SHA-256 of the bytes that are read. A revisit has the size and digest of its response, whose page
+    it ``refers_to``; all three are null if that record is in none of the archives.
+    """
+    is_response, refers_to = F.col("record_type") == "response", F.try_element_at("headers", F.lit("warc-refers-to"))
+    records = materialize(
+        read_records(read_index(spark, folder).where(F.col("record_type").isin("response", "revisit"))).select(
+            _page_id(),
+            "url",
+            "record_type",
+            F.length("payload").cast("bigint").alias("payload_bytes"),
+            F.sha2("payload", 256).alias("payload_digest"),
+            F.when(is_response, F.col("record_id")).otherwise(refers_to).alias("response"),
+        )
     )
+    responses, revisits = records.where(is_response), records.where(~is_response)
+    # A record may be stored more than once.
+    original = F.min(F.struct(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")).alias("original")
+    revisited = responses.groupBy("response").agg(original).join(revisits.select("response").distinct(), "response")
+    resolved = lookup_join(revisits, materialize(revisited), "response", "left")
+    resolved = resolved.select("page_id", "url", "record_type", "original.*")
+    return responses.drop("response").unionByName(resolved, allowMissingColumns=True)
 
 
-def page_id_of(headers: str) -> Column:
-    """The ``page_id`` in a record's headers, if there is one."""
-    return F.try_element_at(headers, F.lit("page-id")).try_cast("bigint").alias("page_id")
+def _page_id() -> Column:
+    return F.try_element_at("headers", F.lit("page-id")).try_cast("bigint").alias("page_id")
 
 
 def _record_id(page_id: str) -> Column:
@@ -262,10 +299,11 @@ def _read_block(stream: BinaryIO, size: int) -> Iterator[bytes]:
 
 def _fetch_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for entries in (batch[rows] for batch in batches for rows in slices_of(batch["size"].to_numpy(), _BATCH_BYTES)):
-        headers, payloads = zip(*map(_open_member, _members(entries)))
+        headers, http_heads, payloads = zip(*map(_open_member, _members(entries)))
         yield (
             entries.select(list(_INDEXED_HEADERS))
             .append_column("headers", pa.array(headers, pa.map_(pa.string(), pa.string())))
+            .append_column("http_head", pa.array(http_heads, pa.binary()))
             .append_column("payload", pa.array(payloads, pa.binary()))
         )
 
@@ -283,9 +321,11 @@ def _members(entries: pa.RecordBatch) -> Iterator[bytes]:
                 yield from map(io.BytesIO(file.read_at(sum(run_lengths), run_offsets[0])).read, run_lengths)
 
 
-def _open_member(member: bytes) -> tuple[dict[str, str], bytes]:
+def _open_member(member: bytes) -> tuple[dict[str, str], bytes | None, bytes]:
     stream = io.BytesIO(zlib.decompress(member, _GZIP_FORMAT))
     headers = _parse_head(_read_head(stream))
     block = stream.read(int(headers["content-length"]))
-    is_http = headers.get("content-type", "").startswith("application/http")
-    return headers, block.partition(_RECORD_END.encode())[2] if is_http else block
+    if not headers.get("content-type", "").startswith("application/http"):
+        return headers, None, block
+    http_head, *body = _HTTP_HEAD_END.split(block, maxsplit=1)
+    return headers, http_head, b"".join(body)

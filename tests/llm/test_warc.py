@@ -1,4 +1,5 @@
 import gzip
+import hashlib
 import random
 import zlib
 from pathlib import Path
@@ -13,10 +14,9 @@ from tests.support import assert_same_rows, rows_of
 PAGE = "<p>é語\r\n\r\nWARC/1.1\r\n" + "x" * 100
 
 
-def record(kind: str, block: bytes) -> bytes:
-    return b"WARC/1.0\r\nWARC-Type: %s\r\nNote: two\r\n lines\r\ncontent-length: %d\r\n\r\n%s\r\n\r\n" % (
-        kind.encode(), len(block), block
-    )
+def record(kind: str, block: bytes, *headers: str) -> bytes:
+    head = ["WARC/1.0", f"WARC-Type: {kind}", "Note: two\r\n lines", *headers, f"content-length: {len(block)}"]
+    return b"%s\r\n\r\n%s\r\n\r\n" % ("\r\n".join(head).encode(), block)
 
 
 def round_trip(spark, folder: Path, rows):
@@ -40,6 +40,25 @@ def test_pages_come_back_and_copies_become_revisits(spark, tmp_path):
 
 def test_no_pages_give_no_records(spark, tmp_path):
     assert round_trip(spark, tmp_path, []).isEmpty()
+    assert warc.list_captures(spark, f"{tmp_path}/seek able").isEmpty()
+
+
+def test_a_crawl_is_decoded_and_its_revisits_are_resolved_across_archives(spark, tmp_path):
+    # This crawl is made up for the test.
+    body, http = gzip.compress("<p>Grüße".encode("latin-1")), "Content-Type: application/http"
+    head = b"HTTP/1.0 200 OK\nContent-Encoding: gzip\nContent-Type: text/html; charset=iso-8859-1\n\n"
+    response = record("response", head + body, http, "WARC-Record-ID: <a>", "Page-ID: 1")
+    revisits = [record("revisit", head, http, f"WARC-Refers-To: <{name}>") for name in ("a", "lost")]
+    (tmp_path / "first.warc").write_bytes(record("warcinfo", b"about") + response * 2)
+    (tmp_path / "second.warc").write_bytes(b"".join(revisits))
+    warc.normalise(spark, f"{tmp_path}/*.warc", f"{tmp_path}/out")
+
+    assert rows_of(warc.read_pages(spark, f"{tmp_path}/out")) == [(1, None, "<p>Grüße")] * 2
+    stored = (len(body), hashlib.sha256(body).hexdigest())
+    assert_same_rows(
+        warc.list_captures(spark, f"{tmp_path}/out").drop("url"),
+        [*[(1, "response", *stored, None)] * 2, (None, "revisit", *stored, 1), (None, "revisit", None, None, None)],
+    )
 
 
 @pytest.mark.parametrize(
