@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.spelling import nearest_names
 from tallyhouse.plans.kyc.job import OPEN_STATUSES
 from tallyhouse.sources.scratch import materialize
 
@@ -26,7 +27,8 @@ def screen_names(customers: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     listed = materialize(rejected.groupBy("name").agg(F.min("merchant_id").alias("id")))
 
     exact = listed.select("name", _match(F.lit(0)))
-    near = _nearest(applicants.select("name").distinct().join(listed, "name", "left_anti"), listed, max_edits)
+    unlisted = applicants.select("name").distinct().join(listed, "name", "left_anti")
+    near = nearest_names(unlisted, listed, max_edits).select("name", _match(F.col("distance")))
     best = lookup_join(applicants, materialize(exact.union(near)), "name", "left").groupBy("merchant_id")
     nearest = F.min("match")
     return best.agg(nearest["id"].alias("matched_merchant_id"), nearest["distance"].alias("edit_distance"))
@@ -34,34 +36,3 @@ def screen_names(customers: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
 
 def _match(distance: Column) -> Column:
     return F.struct(distance.alias("distance"), "id").alias("match")
-
-
-def _nearest(names: DataFrame, listed: DataFrame, max_edits: int) -> DataFrame:
-    """The best ``match`` of each name that has one.
-
-    A listed name is cut into one piece more than there may be edits. A near name holds one piece unchanged, and shifted
-    by no more than the pieces on either side of it; so only names that do are compared.
-    """
-    pieces = max_edits + 1
-    cuts = [
-        (surplus, piece, shift)
-        for surplus in range(-max_edits, max_edits + 1)
-        for piece in range(pieces)
-        for shift in range(-piece, piece + 1)
-        if abs(surplus - shift) <= max_edits - piece
-    ]
-
-    def with_keys(rows: DataFrame, cuts: list[tuple[int, int, int]]) -> DataFrame:
-        surplus, piece, shift = (F.col("cut")[part] for part in range(3))
-        length = F.length("name") - surplus
-        start, end = ((number * length / pieces).cast("int") for number in (piece, piece + 1))
-        key = F.xxhash64(length, piece, F.substring("name", start + shift + 1, end - start))
-        return rows.withColumn("cut", F.explode(F.lit(list(map(list, cuts))))).withColumn("key", key).drop("cut")
-
-    index = with_keys(listed, [(0, piece, 0) for piece in range(pieces)]).withColumnRenamed("name", "listed_name")
-    pairs = lookup_join(with_keys(materialize(names), cuts), index, "key", many_to_many=True)
-    # The faster form of Spark's function, with a threshold, miscounts beyond ASCII.
-    both = F.concat("name", "listed_name")
-    distance = F.when(F.length(both) == F.octet_length(both), F.levenshtein("name", "listed_name", max_edits))
-    distance = distance.otherwise(F.levenshtein("name", "listed_name"))
-    return pairs.where(distance.between(0, max_edits)).groupBy("name").agg(F.min(_match(distance)).alias("match"))

@@ -1,7 +1,9 @@
 import random
 from datetime import date
+from string import ascii_lowercase
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.results import first_as_dict, first_or_default
 from tallyhouse.plans.kyc import consolidation, job, screening
@@ -113,3 +115,18 @@ def test_name_screening_equals_a_comparison_of_all_pairs(spark, at_scale):
         matches.setdefault(key, []).extend(match for match in distances if match[0] <= 3)
     expected = [(key, *min(found, default=(None, None))[::-1]) for key, found in matches.items()]
     assert_same_rows(screening.screen_names(customers), expected)
+
+
+def test_names_are_not_all_compared_because_they_share_some_words(spark, monkeypatch):
+    # The names are made up for the test. One applicant misspells a rejected name.
+    chance = random.Random(2)
+    names = ["".join(chance.choices(ascii_lowercase, k=12)) + " wholesale and trading company" for _ in range(600)]
+    names[300] = names[0][2:]
+    rows = [(f"M{number}", name, "REJECTED" if number < 300 else "REVIEW") for number, name in enumerate(names)]
+    pairs, distance = spark.sparkContext.accumulator(0), F.levenshtein
+    counted = F.udf(lambda one, other: pairs.add(1) or one, "string")
+    monkeypatch.setattr(F, "levenshtein", lambda one, other, *limit: distance(counted(one, other), other, *limit))
+
+    screened = screening.screen_names(raw_table(spark, "merchants", "merchant_id merchant_name kyc_status", rows))
+    assert_same_rows(screened, [("M300", "M0", 2), *((f"M{number}", None, None) for number in range(301, 600))])
+    assert 0 < pairs.value < 300 * 300 / 10
