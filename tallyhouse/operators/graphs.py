@@ -8,23 +8,29 @@ written table, such as one from ``materialize``.
 
 import itertools
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero
-from tallyhouse.operators.joins import balanced_pieces, kept_in_place, lookup_join
-from tallyhouse.sources.scratch import IterationState, materialize
+from tallyhouse.operators.joins import balanced_pieces, lookup_join
+from tallyhouse.session import changed_settings, shuffle_partitions
+from tallyhouse.sources.scratch import IterationState, cached, materialize
 
 _log = logging.getLogger(__name__)
 
 # This many steps form one Spark job, after which the state is written and tested for convergence.
 _STEPS_PER_JOB = 7
 
-_LINK_KEYS = ["node", "piece"]
+_LINK_KEYS = ["node", "piece", "block"]
 # The piece that holds only a node's link to itself, so that a silent node is joined with none of its edges.
 _OWN_PIECE = -1
+# Fewer links than this aren't worth a task of their own in every step.
+_LINKS_PER_TASK = 50_000
+# Without this, Spark shuffles a table again that is partitioned by only some of a join's keys.
+_JOIN_WHERE_PLACED = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def shortest_distances(edges: DataFrame, weight: str, origin: object) -> DataFrame:
@@ -80,50 +86,99 @@ def _propagate(
 
     In a step, each node that meets ``sends`` passes its row to the targets of its edges, and every node
     passes it to itself, with a null weight. ``update`` aggregates the rows that a node receives.
+
+    Steps shuffle only numbers, and what the edges of one block carry to a node is merged before it leaves their task.
     """
-    nodes, links = _split_hubs(edges)
+    nodes = _place_nodes(edges)
     is_own = F.col("weight").isNull()
     every_piece = F.explode(F.sequence(F.lit(_OWN_PIECE), F.col("pieces") - 1))
     next_row = [
         F.max(F.when(is_own, F.col("pieces"))).alias("pieces"),
-        F.max(F.when(is_own, F.col("out_weight"))).alias("out_weight"),
+        F.max(F.when(is_own, F.col("home"))).alias("home"),
         F.max(F.when(is_own, F.col("value"))).alias("previous"),
         update.alias("value"),
     ]
 
     progress = IterationState()
     state = nodes.withColumns({"previous": F.lit(None).cast("double"), "value": start})
-    with kept_in_place(links, _LINK_KEYS) as links:
+    state = state.select(F.col("number").alias("node"), "pieces", "home", "previous", "value")
+    with _kept_in_blocks(_links(edges, nodes)) as along_links:
         for steps in itertools.count(_STEPS_PER_JOB, _STEPS_PER_JOB):
             for _ in range(_STEPS_PER_JOB):
                 senders = state.withColumn("piece", every_piece).where((F.col("piece") == _OWN_PIECE) | sends)
-                state = senders.join(links, _LINK_KEYS).groupBy(F.col("target").alias("node")).agg(*next_row)
+                state = along_links(senders).groupBy(F.col("target").alias("node")).agg(*next_row)
             state = progress.advance(state)
             if is_settled(state):
                 break
             _log.info("The values are still changing after %d steps.", steps)
-    return state
+    named = state.withColumnRenamed("node", "number").join(nodes.hint("merge"), "number", "left")
+    return named.select("node", "value", "previous")
 
 
-def _split_hubs(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes with the number of pieces that their edges fall into, and the edges with their piece.
+def _place_nodes(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``number``, its ``out_weight``, the ``pieces`` that its edges fall into, and its ``home``.
 
-    Every node also gets a weightless link to itself. A hub, which has several pieces, holds more than one
-    piece's share of all edges; so there are fewer hubs than pieces, and they can be broadcast.
+    A node's neighbourhood is the least hash among itself and its targets, so the more targets two nodes share, the
+    likelier they share a home. A hub has several pieces, and a crowded neighbourhood several homes. The latter holds
+    more than one piece's share of all edges; so there are fewer of them than pieces, and they can be broadcast.
     """
     edges_per_piece = max(edges.count() / balanced_pieces(edges), 1)
-    ends = edges.select(F.col("source").alias("node"), "weight").union(edges.select("target", F.lit(None)))
+
+    def pieces(edge_count: Column) -> Column:
+        return F.greatest(F.ceil(edge_count / edges_per_piece), F.lit(1)).cast("int")
+
+    sources = edges.select(F.col("source").alias("node"), "weight", F.hash("target").alias("lot"))
+    ends = sources.union(edges.select("target", F.lit(None), F.lit(None)))
     nodes = materialize(
         ends.groupBy("node").agg(
-            F.greatest(F.ceil(F.count("weight") / edges_per_piece), F.lit(1)).cast("int").alias("pieces"),
+            F.count("weight").alias("edge_count"),
             F.sum("weight").alias("out_weight"),
+            F.least(F.min("lot"), F.hash("node")).alias("neighbourhood"),
         )
     )
-    hubs = nodes.where(F.col("pieces") > 1).select(F.col("node").alias("source"), "pieces")
-    links = edges.join(F.broadcast(hubs), "source", "left").select(
-        F.col("source").alias("node"), or_zero(F.pmod(F.hash("target"), "pieces")).alias("piece"), "target", "weight"
+    crowded = nodes.groupBy("neighbourhood").agg(pieces(F.sum("edge_count")).alias("homes")).where(F.col("homes") > 1)
+    return materialize(
+        nodes.join(F.broadcast(crowded), "neighbourhood", "left").select(
+            "node",
+            F.when(F.isnotnull("node"), F.monotonically_increasing_id()).alias("number"),
+            "out_weight",
+            pieces(F.col("edge_count")).alias("pieces"),
+            F.hash("neighbourhood", F.pmod(F.xxhash64("node"), "homes")).alias("home"),
+        )
     )
-    return nodes, links.union(nodes.select("node", F.lit(_OWN_PIECE), "node", F.lit(None)))
+
+
+def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges between the nodes' numbers, with piece and block, and a weightless link of each node to itself."""
+    sources = nodes.withColumnsRenamed({"node": "source", "number": "sender"})
+    targets = nodes.select(F.col("node").alias("target"), "number")
+    links = lookup_join(materialize(lookup_join(edges, targets, "target", "left").drop("target")), sources, "source")
+    links = links.select("sender", F.pmod(F.hash("number"), "pieces"), "home", "number", "weight", "out_weight")
+    own = nodes.select("number", F.lit(_OWN_PIECE), "home", "number", F.lit(None), F.lit(None))
+    links = links.union(own).toDF("node", "piece", "home", "target", "weight", "out_weight")
+    return links.withColumn("block", _block()).drop("home")
+
+
+def _block() -> Column:
+    """Where a piece is kept: a node's own piece and its first one at its home, a hub's others each somewhere else."""
+    return F.col("home").bitwiseXOR(F.greatest("piece", F.lit(0)))
+
+
+@contextmanager
+def _kept_in_blocks(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins senders with their links, which stay where they are, each block in one partition."""
+    spark, links = links.sparkSession, materialize(links)
+    partitions = min(shuffle_partitions(spark), 2 + links.count() // _LINKS_PER_TASK)
+    placed = links.repartition(partitions, "block").sortWithinPartitions(*_LINK_KEYS)
+
+    def along_links(senders: DataFrame) -> DataFrame:
+        moved = senders.withColumn("block", _block()).repartition(partitions, "block")
+        return moved.join(placed.hint("merge"), _LINK_KEYS)
+
+    with changed_settings(spark, _JOIN_WHERE_PLACED), cached(placed):
+        # Spark relies on the partitioning of a cache only once that is filled.
+        placed.count()
+        yield along_links
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:

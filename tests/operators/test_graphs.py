@@ -5,6 +5,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
+from tallyhouse.operators import graphs
 from tallyhouse.operators.graphs import connected_components, page_rank, shortest_distances
 from tallyhouse.sources.literal import literal_rows
 from tallyhouse.sources.scratch import IterationState
@@ -60,3 +61,28 @@ def test_only_nodes_whose_distance_fell_are_joined_with_their_edges(spark):
         shortest_distances(literal_rows(spark, [(0, 1, 1.0)], EDGES), "length", 0)
     above, below = planned(writes.call_args.args[1]).split("Join", 1)
     assert "Filter" not in above and re.search("Filter .*previous", below)
+
+
+def shuffled_rows(plan):
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(child)) for child in range(plan.children().size()))
+
+
+def test_a_step_among_close_neighbours_shuffles_a_few_rows_per_node(spark, at_scale, monkeypatch):
+    edges = [(one, other, 1.0) for one in range(600) for other in range(600) if one // 15 == other // 15]
+    advance, rows_per_step = IterationState.advance, []
+
+    def measured(progress, frame):
+        if "previous" in frame.columns:
+            frame.collect()
+            rows_per_step.append(shuffled_rows(frame._jdf.queryExecution().executedPlan()) / graphs._STEPS_PER_JOB)
+        return advance(progress, frame)
+
+    monkeypatch.setattr(IterationState, "advance", measured)
+    monkeypatch.setattr(graphs, "_LINKS_PER_TASK", 1)
+    assert_same_rows(page_rank(literal_rows(spark, edges, EDGES), "length"), [(node, 1 / 600) for node in range(600)])
+    assert 600 <= max(rows_per_step) <= 4 * 600
