library_open_loans_job: parse the loan CSV once

Symptom: The daily loan counts parsed the whole CSV export twice.
Evidence: One stage read all 600,000 loans only to choose bigint or string for book_id and member_id, which the report never uses.
Fix: load_circulation_data takes an id_type, and this query loads the ids as text. The default, the five columns and the refusal of damaged records stay as they were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 689 -> 565 s, shuffle 2.23 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 2.45 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2818 -> 2192 s, shuffle 13.59 -> 13.59 GB, spill 0.00 -> 0.00 GB, read 27.03 -> 15.22 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 734 -> 586 s, shuffle 2.17 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 2.42 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -13,9 +13,13 @@ LOAN_COLUMNS = ("book_id", "member_id", "borrow_date", "return_date", "category"
 LOAN_TYPES = {"borrow_date": CALENDAR_DAY, "return_date": CALENDAR_DAY, "category": "string"}
 
 
-def load_circulation_data(spark: SparkSession, source: CsvSource) -> DataFrame:
-    """Read the five loan columns of a circulation CSV, with both dates as dates."""
-    return read_csv(spark, source, LOAN_TYPES | {"book_id": ID, "member_id": ID}, keep=LOAN_COLUMNS)
+def load_circulation_data(spark: SparkSession, source: CsvSource, *, id_type: str = ID) -> DataFrame:
+    """Read the five loan columns of a circulation CSV, with both dates as dates.
+
+    By default, one more pass over the files finds the types of the ids. Results that show no ids can save it with
+    ``id_type="string"``, which holds any id.
+    """
+    return read_csv(spark, source, LOAN_TYPES | {"book_id": id_type, "member_id": id_type}, keep=LOAN_COLUMNS)
 
 
 def with_late_days(loans: DataFrame) -> DataFrame:

@@ -1,9 +1,25 @@
 from datetime import date
+from pathlib import Path
+
+import pytest
 
 from tallyhouse.plans.loans import job, reports
 from tests.support import assert_same_rows, rows_of, values_of, write_csv
 
 HEADER = "branch category book_id member_id borrow_date return_date"
+# Made up for the tests: loans with odd or missing ids, without a category, and with unreadable or missing dates.
+ODD_LOANS = [
+    ("North", "Art", "007", 1, "2025-01-01 10:00:00", "2025-01-03"),
+    ("North", "", "B-1", 2, "2025-01-01", "2025-01-01T09:15"),
+    ("North", "", "", "", "2025-01-01", "soon"),
+    ("North", "Art", 4, 3, "", "2025-01-03"),
+    ("", "", "", "", "", ""),
+]
+COPIES = 10_000
+
+
+def bytes_read(spark):
+    return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
 
 
 def test_job(spark, tmp_path):
@@ -35,3 +51,24 @@ def test_dates_may_carry_a_time_and_open_loans_are_counted_per_day(spark, tmp_pa
     assert_same_rows(
         reports.daily_circulation(loans), [("Art", date(2025, 1, 1), 2, 0, 2), ("Art", date(2025, 1, 3), 0, 1, 1)]
     )
+
+
+def test_loans_with_text_ids_are_counted_per_day_in_one_pass(spark, tmp_path):
+    path, before = write_csv(tmp_path / "loans.csv", HEADER, ODD_LOANS * COPIES), bytes_read(spark)
+    loans = job.load_circulation_data(spark, path, id_type="string")
+    counted = rows_of(reports.daily_circulation(loans))
+    assert round((bytes_read(spark) - before) / Path(path).stat().st_size) == 1
+
+    assert loans.columns == list(job.LOAN_COLUMNS)
+    first, third = date(2025, 1, 1), date(2025, 1, 3)
+    expected = [
+        ("Art", first, COPIES, 0, COPIES), ("Art", third, 0, COPIES, 0), (None, first, 2 * COPIES, COPIES, COPIES)
+    ]
+    assert_same_rows(counted, expected)
+    assert_same_rows(reports.daily_circulation(job.load_circulation_data(spark, path)), expected)
+
+
+def test_a_damaged_record_fails_the_daily_counts_with_text_ids_too(spark, tmp_path):
+    path = write_csv(tmp_path / "loans.csv", HEADER, [*ODD_LOANS, ("North", "Art")])
+    with pytest.raises(Exception, match="Damaged CSV record"):
+        reports.daily_circulation(job.load_circulation_data(spark, path, id_type="string")).collect()
