kyc_name_screening_job: cut only groups that are worth it

Symptom: Shuffle per applicant rose as the watch list got denser, from 0.24 MB in all at sf0.1 to 41.4 MB at ten times the rows.
Evidence: Any group of over 64 listed names was cut again, and each cut made several shuffled rows of every applicant in it (192,971 visits became 1,243,641 rows) to save a few cheap comparisons.
Fix: Groups of up to 256 names are compared directly. So that this takes no more memory or time per pair, groups are counted and joined as plain rows instead of being sorted into arrays, the best match comes from a hash aggregate, and pairs are no longer concatenated.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 703 -> 483 s, shuffle 0.51 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.23 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 151 -> 118 MB; at 6 GB of input CPU 1851 -> 1452 s, shuffle 3.95 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 1.92 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 269 -> 210 MB; with hot keys, at 1 GB of input CPU 778 -> 556 s, shuffle 0.51 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.23 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 151 -> 118 MB.

@@ -12,27 +12,37 @@ still lie, and its ``blanks`` which positions are taken to be edited. Positions
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import IterationState, materialize, written_result
 
-# These decide how the work is divided, never what is found. A group of more names is cut further.
-_SMALL_GROUP = 64
+# These decide how the work is divided, never what is found. A group of more names is cut further. That makes
+# several shuffled rows of every name that reaches it, which cost as much as some hundreds of comparisons.
+_SMALL_GROUP = 256
+# About so many names of a crowded group show where to cut it.
+_EXAMPLES = 64
 # A longer list is first searched with one edit less, which is much cheaper and settles more names the longer it is.
 _SHORT_LIST = 20_000
 
-_GROUP = ["key", "length", "spans", "blanks"]
+_GROUP = ["key", "length"]
 
 
 def nearest_names(names: DataFrame, listed: DataFrame, max_edits: int) -> DataFrame:
     """Each ``name`` that is within ``max_edits`` of a listed one, with the ``distance`` and ``id`` of the nearest.
 
     Both frames hold each ``name`` once, and ``listed`` also its ``id``. Ties go to the least id. The list is read
-    several times, so pass a written table, such as one from ``materialize``.
+    twice, so pass a written table, such as one from ``materialize``.
     """
+    # Numbers in the order of the ids stand in for them. To find the least text, Spark would sort all matches.
+    numbered = materialize(listed.orderBy("id").withColumn("number", F.monotonically_increasing_id()))
+    nearest = _search_nearer_first(names, numbered.select("name", "number"), max_edits)
+    return lookup_join(nearest, numbered.select("number", "id"), "number").select("name", "distance", "id")
+
+
+def _search_nearer_first(names: DataFrame, listed: DataFrame, max_edits: int) -> DataFrame:
     if max_edits <= 1 or listed.count() <= _SHORT_LIST:
         return _search(names, listed, max_edits)
     names = materialize(names)
@@ -47,6 +57,7 @@ def _search(names: DataFrame, listed: DataFrame, max_edits: int) -> DataFrame:
         {
             "tally": _tally(),
             "key": length.cast("bigint"),
+            "length": length,
             "spans": F.array_repeat(_span(F.lit(1), length + 1), max_edits),
             "blanks": F.array().cast("array<int>"),
         }
@@ -58,17 +69,19 @@ def _search(names: DataFrame, listed: DataFrame, max_edits: int) -> DataFrame:
 
     found, newest_groups, newest_members = [], IterationState(), IterationState()
     while True:
-        groups = newest_groups.advance(_groups(members, max_edits))
-        visits = materialize(_visit(visitors, groups, max_edits))
+        members = newest_members.advance(members)
+        crowded = newest_groups.advance(_crowded(members, max_edits))
+        visits = materialize(_visit(visitors, _groups(members, crowded), max_edits))
         found.append(visits.where(F.isnotnull("distance")))
         going_on = visits.where(F.isnull("distance"))
         if going_on.isEmpty():
             break
         visitors = _follow_cuts(going_on, max_edits)
-        members = _merge_blanked(newest_members.advance(_regroup(members, groups)))
+        members = _merge_blanked(_regroup(members, crowded))
 
-    nearest = F.min(F.struct("distance", "id")).alias("nearest")
-    return reduce(DataFrame.union, found).groupBy("name").agg(nearest).select("name", "nearest.*")
+    least = (F.min(F.when(F.col("distance") == edits, F.col("number"))) for edits in range(max_edits + 1))
+    matches = reduce(DataFrame.union, found).groupBy("name")
+    return matches.agg(F.min("distance").alias("distance"), F.coalesce(*least).alias("number"))
 
 
 def _tally() -> Column:
@@ -85,30 +98,31 @@ def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
 
-def _groups(members: DataFrame, max_edits: int) -> DataFrame:
-    """One row per group: a small one with its ``members``, a crowded one with the ``cuts`` that divide it.
+def _groups(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """One row per ``member`` of a small group, and one per crowded group with its ``cuts``."""
+    small = lookup_join(members, crowded, _GROUP, "left_anti")
+    member = F.struct("name", "tally", "number").alias("member")
+    return small.select("key", member).unionByName(crowded, allowMissingColumns=True)
+
 
-    A few names of a crowded group show where it is worth cutting. Cuts at any other places would find the same.
+def _crowded(members: DataFrame, max_edits: int) -> DataFrame:
+    """One row per crowded group, with the ``cuts`` that divide it.
+
+    A few of its names show where it is worth cutting. Cuts at any other places, or none at all, would find the same.
     """
-    turn = F.row_number().over(Window.partitionBy(*_GROUP).orderBy("lot", "name"))
-    drawn = members.withColumns({"length": F.length("name"), "lot": F.hash("key", "name")}).withColumn("turn", turn)
-    groups = drawn.where(F.col("turn") <= _SMALL_GROUP + 1).groupBy(*_GROUP)
-    groups = groups.agg(F.collect_list(F.struct("name", "tally", "id")).alias("members"))
+    sizes = materialize(members.groupBy(*_GROUP).count().where(F.col("count") > _SMALL_GROUP))
+    drawn = lookup_join(members, sizes, _GROUP).where(F.pmod(F.xxhash64("key", "name"), "count") < _EXAMPLES)
+    groups = drawn.groupBy(*_GROUP, "spans", "blanks").agg(F.collect_list("name").alias("examples"))
 
     def differs(position: Column) -> Column:
         return F.exists("letters", lambda letters: letters[position - 1] != F.col("letters")[0][position - 1])
 
-    is_crowded = F.size("members") > _SMALL_GROUP
-    varying = F.filter(F.array_except(F.sequence(F.lit(1), "length"), "blanks"), differs)
     return (
-        groups.withColumn("letters", F.when(is_crowded, F.transform("members.name", lambda name: F.split(name, ""))))
-        .withColumn("varying", F.when(is_crowded, varying))
-        .withColumn("stretch", F.when(is_crowded, F.array_max(F.transform("spans", _stretch))))
-        .select(
-            *_GROUP,
-            F.when(~is_crowded, F.col("members")).alias("members"),
-            F.when(is_crowded, _cuts(max_edits)).alias("cuts"),
-        )
+        groups.where(F.size("examples") > 1)
+        .withColumn("letters", F.transform("examples", lambda name: F.split(name, "")))
+        .withColumn("varying", F.filter(F.array_except(F.sequence(F.lit(1), "length"), "blanks"), differs))
+        .withColumn("stretch", F.array_max(F.transform("spans", _stretch)))
+        .select(*_GROUP, _cuts(max_edits).alias("cuts"))
     )
 
 
@@ -155,9 +169,8 @@ def _key_after_cut(shift: int = 0) -> Column:
     return F.xxhash64("key", "start", "end", piece)
 
 
-def _regroup(members: DataFrame, groups: DataFrame) -> DataFrame:
+def _regroup(members: DataFrame, crowded: DataFrame) -> DataFrame:
     """The members of the crowded groups, each in one smaller group per cut."""
-    crowded = groups.where(F.isnotnull("cuts")).select("key", "cuts")
 
     def narrowed(span: Column, edit: Column) -> Column:
         may_precede, may_follow = edit < F.col("before"), edit >= F.size("spans") - F.col("after")
@@ -168,27 +181,27 @@ def _regroup(members: DataFrame, groups: DataFrame) -> DataFrame:
 
     blanks = F.when(F.col("start") == F.col("end"), F.array_append("blanks", F.col("start"))).otherwise(F.col("blanks"))
     regrouped = {"key": _key_after_cut(), "spans": F.transform("spans", narrowed), "blanks": blanks}
-    cut = lookup_join(members, crowded, "key").select("*", F.inline("cuts"))
-    return cut.withColumns(regrouped).select("name", "tally", "id", *regrouped)
+    cut = lookup_join(members, crowded, _GROUP).select("*", F.inline("cuts"))
+    return cut.withColumns(regrouped).select("name", "tally", "number", "length", *regrouped)
 
 
 def _merge_blanked(members: DataFrame) -> DataFrame:
-    """Of a group's names that differ only in its blanks, keep the least id: the same edits reach them all."""
+    """Of a group's names that differ only in its blanks, keep the least number: the same edits reach them all."""
     has_blanks = F.size("blanks") > 0
     rest = F.aggregate("blanks", F.col("name"), lambda name, position: F.overlay(name, F.lit(" "), position))
-    alike = members.where(has_blanks).groupBy("key", "spans", "blanks", rest.alias("rest"))
-    merged = alike.agg(F.min(F.struct("id", "name", "tally")).alias("least"))
-    return members.where(~has_blanks).unionByName(merged.select("key", "spans", "blanks", "least.*"))
+    alike = members.where(has_blanks).groupBy(*_GROUP, "spans", "blanks", rest.alias("rest"))
+    merged = alike.agg(F.min(F.struct("number", "name", "tally")).alias("least"))
+    return members.where(~has_blanks).unionByName(merged.select(*_GROUP, "spans", "blanks", "least.*"))
 
 
 def _visit(visitors: DataFrame, groups: DataFrame, max_edits: int) -> DataFrame:
-    """The ``id`` and ``distance`` of each near member of a small group, and the ``cuts`` of each crowded group."""
-    met = lookup_join(visitors, groups, "key").withColumn("member", F.explode_outer("members"))
+    """The ``number`` and ``distance`` of each near member of a small group, and the ``cuts`` of each crowded group."""
+    met = lookup_join(visitors, groups, "key")
     own, other = F.col("tally"), F.col("member.tally")
     fewest_edits = F.greatest(F.bit_count(own), F.bit_count(other)) - F.bit_count(own.bitwiseAND(other))
     distance = F.when(fewest_edits <= max_edits, _distance(F.col("name"), F.col("member.name"), max_edits))
     met = met.where(F.isnotnull("cuts") | distance.isin(*range(max_edits + 1)))
-    return met.select("name", "tally", "member.id", distance.alias("distance"), "key", "length", "cuts")
+    return met.select("name", "tally", "member.number", distance.alias("distance"), "key", "length", "cuts")
 
 
 def _follow_cuts(visits: DataFrame, max_edits: int) -> DataFrame:
@@ -206,8 +219,9 @@ def _follow_cuts(visits: DataFrame, max_edits: int) -> DataFrame:
 
 def _distance(one: Column, other: Column, max_edits: int) -> Column:
     """The edit distance if it is at most ``max_edits``; otherwise a greater number, -1 or null."""
-    both, width = F.concat(one, other), (F.length(other) / (max_edits + 1)).cast("int")
+    width = (F.length(other) / (max_edits + 1)).cast("int")
     shared = (one.contains(F.substring(other, number * width + 1, width)) for number in range(max_edits + 1))
     # The faster form of Spark's function, with a threshold, miscounts beyond ASCII.
-    distance = F.when(F.length(both) == F.octet_length(both), F.levenshtein(one, other, max_edits))
+    is_ascii = (F.length(one) == F.octet_length(one)) & (F.length(other) == F.octet_length(other))
+    distance = F.when(is_ascii, F.levenshtein(one, other, max_edits))
     return distance.when(reduce(or_, shared), F.levenshtein(one, other))

@@ -1,10 +1,11 @@
 import random
+from string import ascii_lowercase
 
 import pytest
 
 from tallyhouse.operators import spelling
 from tallyhouse.sources.literal import literal_rows
-from tests.support import assert_same_rows, levenshtein
+from tests.support import assert_same_rows, levenshtein, planned
 
 LETTERS = "abcdeé語😀"
 
@@ -16,6 +17,29 @@ def misspelt(name, chance):
     return name
 
 
+def search(spark, names, listed, max_edits=3):
+    sought = literal_rows(spark, [(name,) for name in names], "name string")
+    return spelling.nearest_names(sought, literal_rows(spark, listed, "name string, id string"), max_edits)
+
+
+def made_up_names(count, stem_lengths, seed):
+    chance = random.Random(seed)
+    return ["".join(chance.choices(ascii_lowercase, k=chance.choice(stem_lengths))) + " ltd" for _ in range(count)]
+
+
+@pytest.fixture
+def lookups(monkeypatch):
+    """The number of rows that are joined with the groups, for each level of groups."""
+    counts, visit = [], spelling._visit
+
+    def counted(visitors, *others):
+        counts.append(visitors.count())
+        return visit(visitors, *others)
+
+    monkeypatch.setattr(spelling, "_visit", counted)
+    return counts
+
+
 @pytest.mark.parametrize("max_edits", [1, 3])
 def test_nearest_names_in_crowded_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, max_edits):
     monkeypatch.setattr(spelling, "_SMALL_GROUP", 6)
@@ -31,3 +55,32 @@ def test_nearest_names_in_crowded_groups_equal_a_comparison_of_all_pairs(spark,
     sought = literal_rows(spark, [(name,) for name in names], "name string")
     found = spelling.nearest_names(sought, literal_rows(spark, listed, "name string, id int"), max_edits)
     assert_same_rows(found, [row for row in nearest if row[1] <= max_edits])
+
+
+def test_two_hundred_names_of_one_kind_take_no_more_lookups_than_a_few(spark, lookups):
+    names, listed, totals = made_up_names(20, [12], seed=1), made_up_names(200, [12], seed=2), []
+    for size in (40, 200):
+        found = search(spark, [*names, listed[0][1:]], [(name, name) for name in listed[:size]])
+        assert_same_rows(found, [(listed[0][1:], 1, listed[0])])
+        totals.append(sum(lookups))
+        lookups.clear()
+    assert totals[0] == totals[1]
+
+
+def test_the_nearest_match_is_found_without_sorting_the_matches(spark):
+    listed = literal_rows(spark, [("acme", 1)], "name string, number bigint")
+    assert "Sort" not in planned(spelling._search.__wrapped__(listed.select("name"), listed, 3))
+
+
+def test_null_and_empty_names_and_null_and_repeated_ids(spark, at_scale):
+    # Made up for the test.
+    listed = [(None, "A"), ("", "B"), ("harbour inn", None), ("harbour inc", "A"), ("north star", "B")]
+    listed += [(f"bakery no {mark}", key) for mark, key in zip("abcde", ["é", "a", "M9", "😀", "M10"])]
+    names = [None, "", "abc", "abcd", "harbour ink", "north stars", "bakery no x", "bakery no a"]
+    expected = [("", 0, "B"), ("abc", 3, "B"), ("harbour ink", 1, None), ("north stars", 1, "B")]
+    assert_same_rows(search(spark, names, listed), [*expected, ("bakery no x", 1, "M10"), ("bakery no a", 0, "é")])
+
+
+@pytest.mark.parametrize(("names", "listed"), [([], [("acme", "A")]), (["acme"], [])])
+def test_nothing_is_found_if_either_side_is_empty(spark, names, listed):
+    assert_same_rows(search(spark, names, listed), [])
