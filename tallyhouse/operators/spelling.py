kyc_name_screening_job: look up nearby lengths together

Symptom: Each applicant was shuffled over 30 times before it met its first groups of similar names.
Evidence: Each of the seven lengths within reach had its own pieces and shifts; at ten times sf0.1, 33,379 names became 1,098,007 shuffled rows.
Fix: The first pieces have one width for several lengths and lie at fixed places from the nearer end of a name, so one lookup serves all these lengths and the level of groups by length alone is gone. The list is also numbered by id and name, so that a frequent id is spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 703 -> 483 s, shuffle 0.51 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.23 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 151 -> 118 MB; at 6 GB of input CPU 1851 -> 1452 s, shuffle 3.95 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 1.92 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 269 -> 210 MB; with hot keys, at 1 GB of input CPU 778 -> 556 s, shuffle 0.51 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.23 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 151 -> 118 MB.

@@ -2,11 +2,14 @@
 
 If a stretch of a listed name is cut into one piece more than it may have edits, a near name holds one piece unchanged,
 with no more edits on either side of it than there are pieces there (Li et al., "Pass-Join", 2011). So the listed names
-are grouped by length, and a crowded group is regrouped by such pieces, again and again, until every group is small.
+are grouped by length and by such a piece, and a crowded group is regrouped by further pieces until all are small.
 A name that is looked up follows the pieces that it holds, and is compared only with the small groups that it reaches.
 
 A group's ``key`` stands for the pieces that its names share. Its ``spans`` tell between which positions each edit can
 still lie, and its ``blanks`` which positions are taken to be edited. Positions count code points from 1.
+
+The first pieces have one ``width`` for several lengths, and lie at fixed places from the nearer end of a name. So the
+groups of these lengths share their keys, and one lookup reaches them all.
 """
 
 from functools import reduce
@@ -24,6 +27,8 @@ from tallyhouse.sources.scratch import IterationState, materialize, written_resu
 _SMALL_GROUP = 256
 # About so many names of a crowded group show where to cut it.
 _EXAMPLES = 64
+# Pieces of so many letters tell most names apart. Wider first pieces are multiples of it, so more lengths share them.
+_WIDTH_STEP = 4
 # A longer list is first searched with one edit less, which is much cheaper and settles more names the longer it is.
 _SHORT_LIST = 20_000
 
@@ -37,7 +42,7 @@ def nearest_names(names: DataFrame, listed: DataFrame, max_edits: int) -> DataFr
     twice, so pass a written table, such as one from ``materialize``.
     """
     # Numbers in the order of the ids stand in for them. To find the least text, Spark would sort all matches.
-    numbered = materialize(listed.orderBy("id").withColumn("number", F.monotonically_increasing_id()))
+    numbered = materialize(listed.orderBy("id", "name").withColumn("number", F.monotonically_increasing_id()))
     nearest = _search_nearer_first(names, numbered.select("name", "number"), max_edits)
     return lookup_join(nearest, numbered.select("number", "id"), "number").select("name", "distance", "id")
 
@@ -52,20 +57,10 @@ def _search_nearer_first(names: DataFrame, listed: DataFrame, max_edits: int) ->
 
 @written_result
 def _search(names: DataFrame, listed: DataFrame, max_edits: int) -> DataFrame:
-    length = F.length("name")
-    members = listed.withColumns(
-        {
-            "tally": _tally(),
-            "key": length.cast("bigint"),
-            "length": length,
-            "spans": F.array_repeat(_span(F.lit(1), length + 1), max_edits),
-            "blanks": F.array().cast("array<int>"),
-        }
-    )
-    lengths = F.sequence(length - max_edits, length + max_edits).cast("array<bigint>")
+    members = _first_members(listed.withColumn("tally", _tally()), max_edits)
     # Names take little room for the work that they make, so Spark would give them too few tasks.
     dealt = names.repartition(shuffle_partitions(names.sparkSession), "name")
-    visitors = materialize(dealt.withColumn("tally", _tally())).withColumn("key", F.explode(lengths))
+    visitors = _first_visitors(materialize(dealt.withColumn("tally", _tally())), max_edits)
 
     found, newest_groups, newest_members = [], IterationState(), IterationState()
     while True:
@@ -98,6 +93,52 @@ def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
 
+def _cut(start: Column, end: Column, before: Column, after: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"), before.alias("before"), after.alias("after"))
+
+
+def _first_width(length: Column, max_edits: int) -> Column:
+    widest = (length / (max_edits + 1)).cast("int")
+    return F.when(widest > _WIDTH_STEP, widest - widest % _WIDTH_STEP).otherwise(widest)
+
+
+def _first_cut(before: int, max_edits: int) -> Column:
+    """The first piece that has so many others ``before`` it. The letters that are left over lie in the middle."""
+    width, after = F.col("width"), max_edits - before
+    start = 1 + (before * width if before <= after else F.length("name") - (after + 1) * width)
+    return _cut(start, start + width, F.lit(before), F.lit(after))
+
+
+def _first_key(cut: Column, shift: int = 0) -> Column:
+    return F.xxhash64("width", cut["before"], F.substring("name", cut["start"] + shift, F.col("width")))
+
+
+def _first_members(listed: DataFrame, max_edits: int) -> DataFrame:
+    """Each listed name in one group per first piece. A name that is too short to be cut has one empty piece."""
+    length = F.length("name")
+    cuts = F.array(*(_first_cut(before, max_edits) for before in range(max_edits + 1)))
+    pieces = listed.withColumn("width", _first_width(length, max_edits)).withColumn("cut", F.explode(cuts))
+    pieces = pieces.select("*", "cut.*").where((F.col("width") > 0) | (F.col("before") == 0))
+    grouped = {
+        "key": _first_key(F.col("cut")),
+        "length": length,
+        "spans": _spans_after_cut(F.array_repeat(_span(F.lit(1), length + 1), max_edits)),
+        "blanks": F.array().cast("array<int>"),
+    }
+    return pieces.withColumns(grouped).select("name", "tally", "number", *grouped)
+
+
+def _first_visitors(names: DataFrame, max_edits: int) -> DataFrame:
+    """Each name with the keys of the first pieces of its near names. Only edits towards the nearer end shift one."""
+    keys = []
+    for before in range(max_edits + 1):
+        cut, reach = _first_cut(before, max_edits), min(before, max_edits - before)
+        keys += [_first_key(cut, shift) for shift in range(-reach, reach + 1)]
+    widths = (_first_width(F.length("name") + change, max_edits) for change in range(-max_edits, max_edits + 1))
+    per_width = names.withColumn("width", F.explode(F.array_distinct(F.array(*widths))))
+    return per_width.select("name", "tally", F.explode(F.array_distinct(F.array(*keys))).alias("key"))
+
+
 def _groups(members: DataFrame, crowded: DataFrame) -> DataFrame:
     """One row per ``member`` of a small group, and one per crowded group with its ``cuts``."""
     small = lookup_join(members, crowded, _GROUP, "left_anti")
@@ -147,9 +188,6 @@ def _cuts(max_edits: int) -> Column:
     """
     stretch, position, anywhere = F.col("stretch"), F.col("varying")[0], F.lit(max_edits)
 
-    def cut(start: Column, end: Column, before: Column, after: Column) -> Column:
-        return F.struct(start.alias("start"), end.alias("end"), before.alias("before"), after.alias("after"))
-
     def border(number: Column) -> Column:
         inner = stretch["varying"][(number * stretch["per_piece"]).cast("int")]
         first = F.when(number == 0, stretch["span"]["start"])
@@ -157,30 +195,33 @@ def _cuts(max_edits: int) -> Column:
 
     def piece(number: Column) -> Column:
         before = stretch["before"] + number
-        return cut(border(number), border(number + 1), before, max_edits - before)
+        return _cut(border(number), border(number + 1), before, max_edits - before)
 
     pieces = F.transform(F.sequence(F.lit(0), stretch["edits"]), piece)
-    kept_or_edited = F.array(*(cut(position, position + width, anywhere, anywhere) for width in (1, 0)))
+    kept_or_edited = F.array(*(_cut(position, position + width, anywhere, anywhere) for width in (1, 0)))
     return F.when(stretch["per_piece"] >= 1, pieces).otherwise(kept_or_edited)
 
 
 def _key_after_cut(shift: int = 0) -> Column:
     piece = F.substring("name", F.col("start") + shift, F.col("end") - F.col("start"))
-    return F.xxhash64("key", "start", "end", piece)
+    return F.xxhash64(*_GROUP, "start", "end", piece)
 
 
-def _regroup(members: DataFrame, crowded: DataFrame) -> DataFrame:
-    """The members of the crowded groups, each in one smaller group per cut."""
-
+def _spans_after_cut(spans: Column) -> Column:
     def narrowed(span: Column, edit: Column) -> Column:
-        may_precede, may_follow = edit < F.col("before"), edit >= F.size("spans") - F.col("after")
+        may_precede, may_follow = edit < F.col("before"), edit >= F.size(spans) - F.col("after")
         return _span(
             F.when(may_precede, span["start"]).otherwise(F.greatest(span["start"], "end")),
             F.when(may_follow, span["end"]).otherwise(F.least(span["end"], "start")),
         )
 
+    return F.transform(spans, narrowed)
+
+
+def _regroup(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The members of the crowded groups, each in one smaller group per cut."""
     blanks = F.when(F.col("start") == F.col("end"), F.array_append("blanks", F.col("start"))).otherwise(F.col("blanks"))
-    regrouped = {"key": _key_after_cut(), "spans": F.transform("spans", narrowed), "blanks": blanks}
+    regrouped = {"key": _key_after_cut(), "spans": _spans_after_cut(F.col("spans")), "blanks": blanks}
     cut = lookup_join(members, crowded, _GROUP).select("*", F.inline("cuts"))
     return cut.withColumns(regrouped).select("name", "tally", "number", "length", *regrouped)
 
@@ -213,7 +254,7 @@ def _follow_cuts(visits: DataFrame, max_edits: int) -> DataFrame:
         return F.when(is_possible, _key_after_cut(shift))
 
     keys = F.array_distinct(F.array(*map(key, range(-max_edits, max_edits + 1))))
-    cut = visits.withColumn("surplus", surplus).select("name", "tally", "key", "surplus", F.inline("cuts"))
+    cut = visits.withColumn("surplus", surplus).select("name", "tally", *_GROUP, "surplus", F.inline("cuts"))
     return cut.select("name", "tally", F.explode_outer(keys).alias("key")).where(F.isnotnull("key"))
 
 

@@ -84,3 +84,29 @@ def test_null_and_empty_names_and_null_and_repeated_ids(spark, at_scale):
 @pytest.mark.parametrize(("names", "listed"), [([], [("acme", "A")]), (["acme"], [])])
 def test_nothing_is_found_if_either_side_is_empty(spark, names, listed):
     assert_same_rows(search(spark, names, listed), [])
+
+
+def test_neighbouring_lengths_are_looked_up_together(spark, monkeypatch, lookups):
+    monkeypatch.setattr(spelling, "_SMALL_GROUP", 6)
+    # Made up for the test: many listed names of each of the seven lengths that can be near.
+    chance = random.Random(3)
+    listed = ["".join(chance.choices(ascii_lowercase, k=length)) for length in range(17, 24) for _ in range(30)]
+    names = {f"?{name[1:]}": name for name in listed if len(name) == 20}
+    found = search(spark, names, [(name, name) for name in listed])
+    assert_same_rows(found, [(name, 1, key) for name, key in names.items()])
+    assert sum(lookups) <= 8 * len(names)
+
+
+@pytest.mark.parametrize("max_edits", range(5))
+def test_names_of_every_length_equal_a_comparison_of_all_pairs(spark, max_edits):
+    # Made up for the test: the edits take names across the lengths at which the first pieces get wider.
+    chance = random.Random(max_edits)
+    listed = sorted({"".join(chance.choices(LETTERS, k=length)) for length in [*range(44)] * 2})
+    names = sorted({misspelt(name, chance) for name in listed * 12})
+
+    def nearest(name):
+        close = (other for other in listed if abs(len(name) - len(other)) <= max_edits)
+        return min(((levenshtein(name, other), other) for other in close), default=(max_edits + 1, None))
+
+    expected = [(name, *match) for name in names if (match := nearest(name))[0] <= max_edits]
+    assert_same_rows(search(spark, names, [(name, name) for name in listed], max_edits), expected)
