library_top_category_job: type loan ids only when shown

Symptom: Naming the most borrowed category parsed the whole CSV export twice.
Evidence: One stage read all 600,000 loans only to choose the types of book_id and member_id, which appear in neither the counts nor the top category.
Fix: The job's outputs are built on first use and reached by name, as for settlements, instead of as a tuple. Only valid_loans takes the pass over the ids, and it keeps the same rows and types.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 693 -> 530 s, shuffle 1.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.14 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2690 -> 1712 s, shuffle 10.44 -> 10.44 GB, spill 0.00 -> 0.00 GB, read 23.35 -> 13.39 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 719 -> 501 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.10 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,13 +1,17 @@
 """Find the validly returned book loans and the categories that are borrowed most."""
 
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.conversion import CALENDAR_DAY, converted
+from tallyhouse.operators.conversion import CALENDAR_DAY, convert, converted
 from tallyhouse.operators.ranking import top_n
-from tallyhouse.sources.csv import ID, CsvSource, read_csv
+from tallyhouse.operators.results import LazyOutputs
+from tallyhouse.sources.csv import ID, CsvSource, read_csv, settle_types
+from tallyhouse.sources.csv_records import as_files
 
 LOAN_COLUMNS = ("book_id", "member_id", "borrow_date", "return_date", "category")
 LOAN_TYPES = {"borrow_date": CALENDAR_DAY, "return_date": CALENDAR_DAY, "category": "string"}
@@ -43,21 +47,37 @@ def top_category(popularity: DataFrame) -> DataFrame:
     return top_n(popularity, 1, "borrows", ties=["category"])
 
 
-class LoanOutputs(NamedTuple):
-    """The valid loans with their length, their number per category, and the top category."""
+@dataclass
+class LoanOutputs(LazyOutputs):
+    """The outputs of the job. Each is built when it is first used."""
 
-    valid_loans: DataFrame
-    popularity: DataFrame
-    top_category: DataFrame
+    _loans: DataFrame
+    _untyped_ids: Sequence[str]
 
+    @cached_property
+    def valid_loans(self) -> DataFrame:
+        """The valid loans with their length. Only they show ids, so only they take the pass that types them."""
+        id_types = settle_types(self._loans, dict.fromkeys(self._untyped_ids, ID))
+        return filter_valid_loans(with_late_days(convert(self._loans, id_types)))
 
-def analyse(loans: DataFrame) -> LoanOutputs:
-    """Compute all outputs from a table of loans."""
-    valid = filter_valid_loans(with_late_days(loans))
-    popularity = category_popularity(valid)
-    return LoanOutputs(valid, popularity, top_category(popularity))
+    @cached_property
+    def popularity(self) -> DataFrame:
+        """The number of valid loans per category."""
+        return category_popularity(filter_valid_loans(with_late_days(self._loans)))
+
+    @cached_property
+    def top_category(self) -> DataFrame:
+        """The category with the most valid loans."""
+        return top_category(self.popularity)
+
+
+def analyse(loans: DataFrame, untyped_ids: Sequence[str] = ()) -> LoanOutputs:
+    """All outputs from a table of loans. ``untyped_ids`` are text columns that get the type their values allow."""
+    return LoanOutputs(loans, untyped_ids)
 
 
 def run(spark: SparkSession, loans: CsvSource) -> LoanOutputs:
     """Count the validly returned loans in a CSV and name the most borrowed category."""
-    return analyse(load_circulation_data(spark, loans))
+    declared = {name.lower() for name in as_files(loans).types}
+    untyped_ids = [name for name in ("book_id", "member_id") if name not in declared]
+    return analyse(load_circulation_data(spark, loans, id_type="string"), untyped_ids)

@@ -31,6 +31,7 @@ __all__ = [
     "read_csv",
     "read_csv_text",
     "read_mixed_csv",
+    "settle_types",
     "stream_csv",
 ]
 
@@ -66,7 +67,7 @@ def read_csv(
     from_schema = {column.name: column.dataType.simpleString() for column in schema or ()}
     declared = {name.lower(): kind for layer in (from_schema, types or {}, files.types) for name, kind in layer.items()}
     column_types = {name: declared.get(name.lower()) for name in rows.columns}
-    if inferred := _settle(rows, column_types) | _infer(rows, column_types):
+    if inferred := settle_types(rows, column_types) | _infer(rows, column_types):
         _log.info("Inferred %s from %s; declare these types to save a pass.", inferred, files.path)
 
     typed = convert(rows, column_types | inferred)
@@ -107,8 +108,8 @@ def stream_csv(spark: SparkSession, inbox: CsvSource, name: str, files_per_batch
     return convert(sound_fields(records), TABLES[name])
 
 
-def _settle(rows: DataFrame, types: Mapping[str, str | None]) -> dict[str, str]:
-    """The SQL types of the ids and numbers."""
+def settle_types(rows: DataFrame, types: Mapping[str, str | None]) -> dict[str, str]:
+    """The SQL types of the text columns that are declared as ``ID`` or ``NUMBER``. Finding them takes one pass."""
 
     def as_id(text: Column) -> Column:
         is_changed = ~text.try_cast("bigint").cast("string").eqNullSafe(F.trim(text))

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.plans.loans import job, reports
+from tallyhouse.sources.csv import CsvFiles
 from tests.support import assert_same_rows, rows_of, values_of, write_csv
 
 HEADER = "branch category book_id member_id borrow_date return_date"
@@ -72,3 +73,35 @@ def test_a_damaged_record_fails_the_daily_counts_with_text_ids_too(spark, tmp_pa
     path = write_csv(tmp_path / "loans.csv", HEADER, [*ODD_LOANS, ("North", "Art")])
     with pytest.raises(Exception, match="Damaged CSV record"):
         reports.daily_circulation(job.load_circulation_data(spark, path, id_type="string")).collect()
+
+
+def test_the_top_category_takes_one_pass(spark, tmp_path):
+    path, before = write_csv(tmp_path / "loans.csv", HEADER, ODD_LOANS * COPIES), bytes_read(spark)
+    assert rows_of(job.run(spark, path).top_category) == [(None, COPIES)]
+    assert round((bytes_read(spark) - before) / Path(path).stat().st_size) == 1
+
+
+@pytest.mark.parametrize(
+    ("known", "id_types"),
+    [
+        ({}, ["string", "bigint"]),
+        ({"parse_once": True}, ["string", "bigint"]),
+        ({"types": {"book_id": "int", "MEMBER_ID": "string"}}, ["int", "string"]),
+    ],
+)
+def test_ids_of_valid_loans_are_typed_as_declared_or_by_all_loans(spark, tmp_path, known, id_types):
+    # Made up for the test: the only id that is no number belongs to an open loan.
+    returned = [("North", "Art", *ids, "2025-01-01", "2025-01-03") for ids in [(1, 2), (1, 2), ("", "")]]
+    rows = [*returned, ("North", "Art", "B-1", 3, "2025-01-01", "")]
+    source = CsvFiles(write_csv(tmp_path / "loans.csv", HEADER, rows), **known)
+    outputs = job.run(spark, source)
+    assert list(outputs._asdict()) == ["valid_loans", "popularity", "top_category"]
+    assert [kind for _, kind in outputs.valid_loans.dtypes[:2]] == id_types
+    assert_same_rows(outputs.valid_loans, job.analyse(job.load_circulation_data(spark, source)).valid_loans)
+    assert_same_rows(outputs.popularity, [("Art", 3)])
+
+
+def test_a_damaged_record_fails_the_top_category(spark, tmp_path):
+    path = write_csv(tmp_path / "loans.csv", HEADER, [*ODD_LOANS, ("North", "Art")])
+    with pytest.raises(Exception, match="Damaged CSV record"):
+        job.run(spark, path).top_category.collect()
